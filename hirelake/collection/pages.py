@@ -1,0 +1,25 @@
+"""What both boards' job pages have in common: visible lines and a heading."""
+
+from pyspark.sql import DataFrame
+
+from hirelake.collection import screening
+from hirelake.functions import html
+
+# City names that mark a line as a work place.
+CITIES = ("台北", "新北", "桃園", "新竹", "台中", "台南", "高雄")
+
+# How many results of a search a collection run follows, unless it is told otherwise.
+LIMIT_PER_KEYWORD = 20
+
+
+def readable_pages(job_pages: DataFrame) -> DataFrame:
+    """The chosen pages with their visible ``markup``, ``lines``, ``text`` and ``heading``."""
+    pages = screening.chosen(job_pages, "page").selectExpr(
+        "response_id", "run_id", "source", "url", "fetched_at", f"{html.visible('body')} AS markup"
+    )
+    return pages.selectExpr(
+        "*",
+        f"{html.text(html.first_element('markup', 'h1'))} AS heading",
+        f"{html.lines('markup')} AS lines",
+        r"array_join(lines, '\n') AS text",
+    )

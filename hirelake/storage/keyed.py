@@ -1,0 +1,116 @@
+"""Upserts on plain Parquet whose cost follows the size of the change, not of the table.
+
+Each upsert writes only the changed keys' rows, to ``TABLE/revision=N``, and readers take every
+key from its newest revision. A revision counts once its marker exists, so a stopped upsert is
+invisible and the next one takes its place. Every ``COMPACT_EVERY``-th revision holds all rows,
+which bounds how many a reader opens; those before it may be expired.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hirelake.functions.sqltext import sql
+from hirelake.session import together
+from hirelake.storage import files
+
+COMPACT_EVERY = 50
+
+_MARKER = "_COMMITTED"
+
+
+@dataclass(frozen=True)
+class KeyedTables:
+    """A main table and tables derived from it, which change together key by key.
+
+    Attributes:
+        key: the column by which rows are replaced. Every table has it.
+        main: the name of the table that callers write.
+        schemas: the schema of each table by name.
+        derived: how each other table follows from the main rows of the same keys.
+    """
+
+    spark: SparkSession
+    folder: str
+    key: str
+    main: str
+    schemas: Mapping[str, str]
+    derived: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+
+    def latest_revision(self) -> int:
+        """The number of the last finished write, or -1 before the first."""
+        root = f"{self.folder}/{self.main}"
+        folders = (name for name in files.names_in(self.spark, root) if name.startswith("revision="))
+        for revision in sorted((int(name.split("=")[1]) for name in folders), reverse=True):
+            if files.exists(self.spark, f"{root}/revision={revision}/{_MARKER}"):
+                return revision
+        return -1
+
+    def read(self, name: str, revision: int | None = None) -> DataFrame:
+        """A table as it stands now, or as it stood after an earlier ``revision``."""
+        revision = self.latest_revision() if revision is None else revision
+        if revision < 0:
+            return files.no_rows(self.spark, self.schemas[name])
+        base = revision - revision % COMPACT_EVERY
+        rows = self._scan(name, base, revision)
+        if base == revision:
+            return rows.drop("revision")
+        return sql(
+            f"""
+            SELECT * EXCEPT (revision)
+            FROM $rows stored
+            ANTI JOIN (SELECT {self.key} AS changed_key, max(revision) AS newest
+                       FROM $changes GROUP BY {self.key})
+              ON {self.key} = changed_key AND revision < newest
+            """,
+            rows=rows,
+            changes=self._scan(self.main, base + 1, revision),
+        )
+
+    def replace(self, rows: DataFrame) -> None:
+        """Start over with ``rows``. Until the next upsert, any Parquet reader can read the tables."""
+
+        def write(name: str, table: DataFrame) -> None:
+            writer = table.selectExpr("*", "0 AS revision").write.partitionBy("revision")
+            writer.option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.folder}/{name}", mode="overwrite")
+
+        self._commit(rows, 0, write)
+
+    def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
+        """Replace everything stored for the keys in ``rows``.
+
+        A stream passes its batch id as ``revision``, so that a replayed batch rewrites its own rows.
+        """
+        revision = self.latest_revision() + 1 if revision is None else revision
+        if revision and revision % COMPACT_EVERY == 0:
+            changed = rows.select(self.key).distinct()
+            rows = self.read(self.main, revision - 1).join(changed, self.key, "anti").unionByName(rows)
+
+        def write(name: str, table: DataFrame) -> None:
+            table.write.parquet(self._path(name, revision), mode="overwrite")
+
+        self._commit(rows, revision, write)
+
+    def _commit(self, rows: DataFrame, revision: int, write: Callable[[str, DataFrame], None]) -> None:
+        write(self.main, rows)
+        if self.derived:
+            path = self._path(self.main, revision)
+            stored = files.read_if_present(self.spark, path, self.schemas[self.main])
+
+            def derive(name: str) -> None:
+                write(name, self.derived[name](stored))
+
+            together(self.spark, *(partial(derive, name) for name in self.derived))
+        for name in (*self.derived, self.main):
+            files.touch(self.spark, f"{self._path(name, revision)}/{_MARKER}")
+
+    def _scan(self, name: str, first: int, last: int) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schemas[name]}, revision bigint")
+        paths = (self._path(name, revision) for revision in range(first, last + 1))
+        return reader.option("basePath", f"{self.folder}/{name}").parquet(*paths)
+
+    def _path(self, name: str, revision: int) -> str:
+        return f"{self.folder}/{name}/revision={revision}"
