@@ -94,7 +94,7 @@ def _scan_in_slices(
 
     Only one summary row per slice of a group ever meets in a single task.
     """
-    ranges = rows.repartitionByRange(_shuffle_partitions(rows), *keys, *order)
+    ranges = rows.repartitionByRange(_shuffle_partitions(rows), *keys, *map(F.expr, order))
     sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
 
     group = f"PARTITION BY {listed(*keys)}"
