@@ -11,6 +11,10 @@ from hirelake.operators.skew import scan_groups
 from hirelake.operators.taxonomy import Rules
 from hirelake.session import materialize
 
+# A digest of what an edit changes. The lengths keep a text from passing for its neighbour.
+_CONTENT = """unhex(sha2(
+    concat_ws(' ', length(title), length(salary_raw), title, salary_raw, jd_text), 256))"""
+
 
 def sighting_history(events: DataFrame) -> DataFrame:
     """Per posting: when it was first and last seen, how often, and its longest absence.
@@ -49,7 +53,7 @@ def posting_versions(records: DataFrame, rules: Rules) -> DataFrame:
     fetches = fetches.selectExpr(
         "posting_id",
         "fetched_at",
-        "sha2(to_json(struct(title, jd_text, salary_raw)), 256) AS content",
+        f"{_CONTENT} AS content",
         "role",
         "salary.monthly_point",
         "skills.skill_id AS skills",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hirelake.functions.roles import OTHER
 from hirelake.functions.salary import LEAST_PLAUSIBLE, MOST_PLAUSIBLE, parse_salary, salary_pattern
 from hirelake.functions.sqltext import listed, sql
-from hirelake.operators.classification import scores, title_role, winning_role
+from hirelake.operators.classification import scores, skill_points, title_role, winning_role
 from hirelake.operators.matching import is_effective, with_mentions, with_skills
 from hirelake.operators.taxonomy import Rules
 
@@ -51,7 +51,7 @@ def title_role_mismatch(postings: DataFrame, rules: Rules) -> DataFrame:
     roles = with_skills(postings, rules).selectExpr(
         f"coalesce({title_role(rules)}, 'none') AS title_role",
         f"{winning_role(rules, scores(rules))} AS role",
-        f"{winning_role(rules, scores(rules, title_bonus=0))} AS role_by_skills",
+        f"{winning_role(rules, skill_points(rules))} AS role_by_skills",
     )
     return sql(
         """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hirelake.collection import screening
-from hirelake.collection.pages import CITIES, LIMIT_PER_KEYWORD, readable_pages
+from hirelake.collection.parsing import CITIES, LIMIT_PER_KEYWORD, parse_pages, parse_searches
 from hirelake.functions import html
 from hirelake.functions.sqltext import let, literal, literals
 from hirelake.functions.strict_json import json_object, typed
@@ -30,7 +30,6 @@ _DETAIL = """struct<
     jobDetail: struct<jobDescription: string>, salary: string, address: string,
     condition: struct<other: string, specialty: array<string>, skill: array<string>,
                       workExp: string>>"""
-_SEARCH = ("run_id", "keyword_ord", "keyword", "fetched_at")
 
 
 def search_url(keyword: str) -> str:
@@ -45,13 +44,10 @@ def list_rows(search_responses: DataFrame, limit: int = LIMIT_PER_KEYWORD) -> Da
     The entry as sent is kept in ``entry``.
     """
     entries = typed(json_object("body"), _LIST_ENTRIES, "$.data.list")
-    listed = _searches(search_responses).selectExpr(
-        *_SEARCH, f"posexplode(slice({entries}, 1, {limit:d})) AS (place, entry)"
-    )
+    listed = parse_searches(search_responses, SOURCE, entries, "entry", limit)
     job_id = first_filled("entry.jobNo", "entry.link.job", "entry.job_id")
     return listed.selectExpr(
-        "* EXCEPT (place)",
-        "place + 1 AS list_pos",
+        "*",
         f"regexp_replace({job_id}, '^job/', '') AS job_id",
         f"IF(job_id = '', '', concat('{HOST}/job/', job_id)) AS url",
         f"{first_filled('entry.jobName', 'entry.title')} AS title",
@@ -67,28 +63,22 @@ def search_links(search_responses: DataFrame, limit: int = LIMIT_PER_KEYWORD) ->
     """The leading distinct job URLs of each search that was answered with HTML."""
     job_links = f"filter({html.links(html.visible('body'))}, link -> contains(link, '/job/'))"
     url = without_query(f"IF(startswith(link, 'http'), link, concat('{HOST}', link))")
-    urls = f"slice(array_distinct(transform({job_links}, link -> {url})), 1, {limit:d})"
-    pages = _searches(search_responses).selectExpr(
-        *_SEARCH, f"posexplode(IF({json_object('body')} IS NULL, {urls}, NULL)) AS (place, url)"
-    )
-    return pages.selectExpr(
-        "* EXCEPT (place)", "place + 1 AS list_pos", f"{last_segment('url')} AS job_id"
-    )
+    urls = f"array_distinct(transform({job_links}, link -> {url}))"
+    unless_json = f"IF({json_object('body')} IS NULL, {urls}, NULL)"
+    links = parse_searches(search_responses, SOURCE, unless_json, "url", limit)
+    return links.selectExpr("*", f"{last_segment('url')} AS job_id")
 
 
 def details(detail_responses: DataFrame) -> DataFrame:
     """Each chosen JSON detail, flattened, with its description assembled and its skill ``tags``."""
     unwrapped = let("sent", json_object("body"), "coalesce(try_variant_get(sent, '$.data'), sent)")
-    payloads = screening.chosen(detail_responses, "detail").selectExpr(
-        "run_id",
-        "job_id",
-        "fetched_at",
-        f"{unwrapped} AS payload",
-        f"{typed('payload', _DETAIL)} AS detail",
+    payloads = screening.usable(detail_responses).selectExpr(
+        "*", f"{unwrapped} AS payload", f"{typed('payload', _DETAIL)} AS detail"
     )
     paragraphs = """array(detail.jobDetail.jobDescription, detail.condition.other,
         array_join(detail.condition.specialty, ' '), array_join(detail.condition.skill, ' '))"""
-    return payloads.selectExpr(
+    parsed = payloads.selectExpr(
+        "response_id",
         "run_id",
         "job_id",
         "payload IS NOT NULL AS parsed",
@@ -99,6 +89,7 @@ def details(detail_responses: DataFrame) -> DataFrame:
         "flatten(array_compact(array(detail.condition.specialty, detail.condition.skill))) AS tags",
         "fetched_at",
     )
+    return screening.latest(parsed, "detail").drop("response_id")
 
 
 def url_entries(url_lists: DataFrame) -> DataFrame:
@@ -114,17 +105,13 @@ def url_entries(url_lists: DataFrame) -> DataFrame:
 
 def page_fields(job_pages: DataFrame) -> DataFrame:
     """Each chosen job page's title, company, captioned values, fallback hints and ``text``."""
-    return readable_pages(job_pages.where(f"source = '{SOURCE}'")).selectExpr(
-        "response_id",
-        "run_id",
-        "url",
+    return parse_pages(
+        job_pages.where(f"source = '{SOURCE}'"),
         f"{first_filled('heading', 'get(lines, 0)')} AS title",
         f"{_company('markup')} AS company",
         *(f"{_line_after('lines', caption)} AS {name}" for name, caption in CAPTIONS.items()),
         f"{salary_hint('lines')} AS salary_hint",
         f"{location_hint('lines')} AS location_hint",
-        "text",
-        "fetched_at",
     )
 
 
@@ -138,10 +125,6 @@ def location_hint(lines: str) -> str:
     return first_where(lines, "line", contains_any("line", CITIES))
 
 
-def _searches(search_responses: DataFrame) -> DataFrame:
-    return screening.chosen(search_responses.where(f"source = '{SOURCE}'"), "search")
-
-
 def _company(markup: str) -> str:
     """The longest of the leading header links that reads like a company name."""
     anchors = html.elements("header", "a", nested=True)

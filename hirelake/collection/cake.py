@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from hirelake.collection import screening
-from hirelake.collection.pages import CITIES, LIMIT_PER_KEYWORD, readable_pages
+from hirelake.collection.parsing import CITIES, LIMIT_PER_KEYWORD, parse_pages, parse_searches
 from hirelake.functions import html
 from hirelake.functions.sqltext import let, literal, sql
 from hirelake.functions.text import contains_any, first_filled, first_where, strip
@@ -18,11 +17,11 @@ HOST = f"https://{DOMAIN}"
 # Words that mark a short line as a work place.
 PLACES = (*CITIES, "Taipei", "Hsinchu", "Taichung", "Kaohsiung", "remote", "遠端")
 # What a line about pay contains: a pay word, a monthly unit, or a figure with a currency.
-PAY_PATTERN = (
-    r"(?iU)月薪|年薪|時薪|面議|negotiable|TWD\s*/\s*月|\d,*+\s*+\+?\s*+(?:TWD|NT\$|NTD|新台幣)"
-)
+PAY_PATTERN = r"月薪|年薪|時薪|面議|negotiable|TWD\s*/\s*月|\d,*+\s*+\+?\s*+(?:TWD|NT\$|NTD|新台幣)"
 
 _LONG_LINE = 80
+# Testing the first character once is much faster than trying every alternative everywhere.
+_ABOUT_PAY = literal(rf"(?=[月年時面nNtT\p{{Nd}}])(?iU:{PAY_PATTERN})")
 
 
 def search_url(keyword: str) -> str:
@@ -34,22 +33,14 @@ def search_links(search_responses: DataFrame, limit: int = LIMIT_PER_KEYWORD) ->
     """The leading job links of each chosen search page, as canonical URLs with job ids."""
     is_job = "contains(link, '/companies/') AND contains(link, '/jobs/')"
     job_links = f"array_distinct(filter({html.links(html.visible('body'))}, link -> {is_job}))"
-    trimmed = f"transform(slice({job_links}, 1, {limit:d}), link -> {without_query(strip('link'))})"
-    searches = screening.chosen(search_responses.where(f"source = '{SOURCE}'"), "search")
-    links = searches.selectExpr(
-        "run_id", "keyword_ord", "keyword", f"posexplode({trimmed}) AS (place, link)"
-    )
+    trimmed = f"transform({job_links}, link -> {without_query(strip('link'))})"
+    links = parse_searches(search_responses, SOURCE, trimmed, "link", limit)
     url = f"""concat(CASE WHEN startswith(link, 'http') THEN ''
                           WHEN startswith(link, '//') THEN 'https:'
                           WHEN startswith(link, '/') THEN '{HOST}'
                           ELSE '{HOST}/' END, link)"""
     return links.selectExpr(
-        "run_id",
-        "keyword_ord",
-        "place + 1 AS list_pos",
-        "keyword",
-        f"{url} AS url",
-        f"{_job_id('url')} AS job_id",
+        "* EXCEPT (link, fetched_at)", f"{url} AS url", f"{_job_id('url')} AS job_id"
     )
 
 
@@ -76,16 +67,12 @@ def page_fields(job_pages: DataFrame) -> DataFrame:
     subheading = html.first_element("markup", "h2")
     company_link = html.first_element("markup", "a", html.attribute("href", "/companies/"))
     is_place = f"length(line) < {_LONG_LINE} AND {contains_any('line', PLACES)}"
-    return readable_pages(job_pages.where(f"source = '{SOURCE}'")).selectExpr(
-        "response_id",
-        "run_id",
-        "url",
+    return parse_pages(
+        job_pages.where(f"source = '{SOURCE}'"),
         "heading AS title",
         f"{first_filled(html.text(subheading), html.text(company_link))} AS company",
         f"{_salary('markup', 'lines')} AS salary_raw",
         f"{first_where('lines', 'line', is_place)} AS location",
-        "text",
-        "fetched_at",
     )
 
 
@@ -105,5 +92,5 @@ def _salary(markup: str, lines: str) -> str:
     priced = let("spans", spans, f"transform(array('twd', 'nt$'), currency -> {with_currency})")
     styled = html.first_element(markup, having=html.attribute("class", "salary", anywhere=True))
     candidates = f"concat({priced}, array({html.text(styled)}), {lines})"
-    keep_first = f"IF(found = '' AND candidate RLIKE {literal(PAY_PATTERN)}, candidate, found)"
+    keep_first = f"IF(found = '' AND candidate RLIKE {_ABOUT_PAY}, candidate, found)"
     return f"aggregate({candidates}, '', (found, candidate) -> {keep_first})"

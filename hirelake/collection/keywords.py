@@ -41,5 +41,5 @@ def keyword_yield(search_responses: DataFrame) -> DataFrame:
         links_104=board104.search_links(searches),
         links_cake=cake.search_links(searches),
         judged=screening.with_verdict(searches),
-        chosen=screening.chosen(searches, "search"),
+        chosen=screening.latest(screening.usable(searches), "search"),
     )

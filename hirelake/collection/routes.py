@@ -7,7 +7,7 @@ an entry that needs a page and has none.
 from pyspark.sql import DataFrame
 
 from hirelake.collection import board104, cake, screening
-from hirelake.collection.pages import LIMIT_PER_KEYWORD
+from hirelake.collection.parsing import LIMIT_PER_KEYWORD
 from hirelake.functions.sqltext import listed, literal
 from hirelake.functions.text import first_filled, strip
 from hirelake.operators.skew import look_up
@@ -20,11 +20,22 @@ LIST_POSITION = ("line_id", "run_id")
 _LINE_BREAK = literal(r"[\r\n  ]")
 
 
-def api_postings(
-    search_responses: DataFrame, detail_responses: DataFrame, limit: int = LIMIT_PER_KEYWORD
-) -> DataFrame:
-    """Board 104, when no search was blocked: list rows completed by the same run's JSON details."""
-    listing = materialize(board104.list_rows(_runs_searches(search_responses, blocked=False), limit))
+def search_listing(search_responses: DataFrame, limit: int = LIMIT_PER_KEYWORD) -> DataFrame:
+    """Everything that board 104's searches listed, in JSON or in HTML, materialized.
+
+    ``challenged`` marks the runs in which a search was blocked, so that a browser took over.
+    """
+    rows = board104.list_rows(search_responses, limit).selectExpr("*", "true AS in_json")
+    links = board104.search_links(search_responses, limit).selectExpr("*", "false AS in_json")
+    listing = materialize(rows.unionByName(links, allowMissingColumns=True))
+    judged = screening.with_verdict(search_responses.where(f"source = '{board104.SOURCE}'"))
+    blocked = judged.where("verdict = 'blocked'").selectExpr("run_id", "true AS challenged")
+    return materialize(look_up(listing, blocked.distinct(), ["run_id"], listed(*SEARCH_POSITION)))
+
+
+def api_postings(listing: DataFrame, detail_responses: DataFrame) -> DataFrame:
+    """Board 104, if no search was blocked: list rows completed by the same run's JSON details."""
+    listing = listing.where("in_json AND challenged IS NULL")
     details = board104.details(detail_responses.where("job_id <> ''"))
     return _postings(
         _attach(listing, SEARCH_POSITION, details, "job_id", "detail"),
@@ -40,20 +51,14 @@ def api_postings(
     )
 
 
-def browser_postings(
-    search_responses: DataFrame, pages: DataFrame, limit: int = LIMIT_PER_KEYWORD
-) -> DataFrame:
+def browser_postings(listing: DataFrame, pages: DataFrame) -> DataFrame:
     """Board 104, after a blocked search: parsed job ``pages``, with gaps filled from the listing.
 
     A list entry without a job number was never opened, so it stands for itself.
     """
-    searches = _runs_searches(search_responses, blocked=True)
-    rows = board104.list_rows(searches, limit).selectExpr(
-        "*", "coalesce(entry.jobNo, '') <> '' AS opened"
+    listing = listing.where("challenged").selectExpr(
+        "*", "NOT in_json OR coalesce(entry.jobNo, '') <> '' AS opened"
     )
-    links = board104.search_links(searches, limit).selectExpr("*", "true AS opened")
-    listing = materialize(rows.unionByName(links, allowMissingColumns=True))
-
     text, summary = "coalesce(page.text, '')", "coalesce(description, '')"
     extended = strip(rf"concat({text}, '\n', {summary})")
     joined = _attach(listing, SEARCH_POSITION, pages, "url", "page").selectExpr(
@@ -115,14 +120,6 @@ def cake_postings(
     )
 
 
-def _runs_searches(search_responses: DataFrame, blocked: bool) -> DataFrame:
-    """Board 104's searches in the runs that did, or did not, meet a challenge."""
-    searches = search_responses.where(f"source = '{board104.SOURCE}'")
-    challenges = screening.with_verdict(searches).where("verdict = 'blocked'")
-    runs = challenges.select("run_id").distinct()
-    return look_up(searches, runs, ["run_id"], "response_id", "semi" if blocked else "anti")
-
-
 def _attach(
     listing: DataFrame, position: tuple[str, ...], answers: DataFrame, key: str, name: str
 ) -> DataFrame:

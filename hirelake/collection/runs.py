@@ -1,13 +1,13 @@
 """Pick each collection run's routes and unite the boards."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from hirelake.collection import board104, cake, routes
-from hirelake.collection.pages import LIMIT_PER_KEYWORD
+from hirelake.collection.parsing import LIMIT_PER_KEYWORD
 from hirelake.operators.skew import look_up, scan_groups
 from hirelake.session import materialize, together
 
@@ -40,11 +40,9 @@ def collect_entries(
     """
     if not sources or set(sources) - set(BOARDS):
         raise ValueError(f"sources must be some of {BOARDS}, not {sources!r}")
-    by_route = _board104_routes(stored, limit) if board104.SOURCE in sources else {}
-    if cake.SOURCE in sources:
-        by_route["cake"] = routes.cake_postings(stored.search_responses, stored.job_pages, limit)
-    labelled = (rows.selectExpr(f"'{route}' AS route", "*") for route, rows in by_route.items())
-    return materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled))
+    boards = {board104.SOURCE: _board104_entries, cake.SOURCE: _cake_entries}
+    collectors = (partial(boards[source], stored, limit) for source in sorted(set(sources)))
+    return _unite(together(stored.url_lists.sparkSession, *collectors))
 
 
 def numbered(postings: DataFrame) -> DataFrame:
@@ -56,18 +54,34 @@ def numbered(postings: DataFrame) -> DataFrame:
     )
 
 
-def _board104_routes(stored: StoredResponses, limit: int) -> dict[str, DataFrame]:
+def _board104_entries(stored: StoredResponses, limit: int) -> DataFrame:
+    def searched() -> DataFrame:
+        listed_runs = stored.url_lists.select("run_id").distinct()
+        searches = look_up(stored.search_responses, listed_runs, ["run_id"], "response_id", "anti")
+        return routes.search_listing(searches, limit)
+
     spark = stored.url_lists.sparkSession
-    listed_runs = stored.url_lists.select("run_id").distinct()
-    searches, pages = together(
-        spark,
-        lambda: look_up(stored.search_responses, listed_runs, ["run_id"], "response_id", "anti"),
-        lambda: materialize(board104.page_fields(stored.job_pages)),
+    listing, pages = together(
+        spark, searched, lambda: materialize(board104.page_fields(stored.job_pages))
     )
     api, browser, url_list = together(
         spark,
-        lambda: routes.api_postings(searches, stored.detail_responses, limit),
-        lambda: routes.browser_postings(searches, pages, limit),
-        lambda: routes.url_list_postings(stored.url_lists, pages),
+        partial(routes.api_postings, listing, stored.detail_responses),
+        partial(routes.browser_postings, listing, pages),
+        partial(routes.url_list_postings, stored.url_lists, pages),
     )
-    return {"api": api, "browser": browser, "url_list": url_list}
+    return _labelled(api=api, browser=browser, url_list=url_list)
+
+
+def _cake_entries(stored: StoredResponses, limit: int) -> DataFrame:
+    entries = routes.cake_postings(stored.search_responses, stored.job_pages, limit)
+    return _labelled(cake=entries.selectExpr("*", "bigint(NULL) AS line_id"))
+
+
+def _labelled(**by_route: DataFrame) -> DataFrame:
+    parts = (rows.selectExpr(f"'{route}' AS route", "*") for route, rows in by_route.items())
+    return materialize(_unite(parts))
+
+
+def _unite(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

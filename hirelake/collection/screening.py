@@ -1,10 +1,13 @@
-"""Tell usable responses from challenge pages and failures, and choose one answer per request."""
+"""Tell usable responses from challenge pages and failures, and choose one answer per request.
+
+Parsers work on all ``usable`` responses and pick the ``latest`` afterwards, so that what they
+extract is shuffled instead of the much larger bodies.
+"""
 
 from pyspark.sql import DataFrame
 
-from hirelake.functions.sqltext import let, sql
+from hirelake.functions.sqltext import literal, sql
 from hirelake.functions.strict_json import json_object
-from hirelake.functions.text import contains_any
 from hirelake.operators.ranking import first_rows
 from hirelake.session import materialize
 
@@ -15,27 +18,28 @@ REQUEST_KEYS = {
     "page": ("run_id", "source", "url"),
 }
 
-# Signs of a bot challenge. They count only near the top: further down they may be a job's own words.
+# Signs of a bot challenge. They count only near the top; further down they may be a job's words.
 CHALLENGE_MARKERS = ("just a moment", "cloudflare", "cf-mitigated", "cf-chl")
 CHALLENGE_REACH = 2000
 
+_INITIALS = "".join(marker[0] for marker in CHALLENGE_MARKERS)
+_CHALLENGE = literal(f"(?i)(?=[{_INITIALS}])(?:{'|'.join(CHALLENGE_MARKERS)})")
+
 
 def with_verdict(responses: DataFrame) -> DataFrame:
     """Add ``verdict``: ``blocked``, ``failed`` or ``usable``."""
-    top = f"lower(left(body, {CHALLENGE_REACH}))"
-    challenged = let("top", top, contains_any("top", CHALLENGE_MARKERS))
     verdict = f"""CASE
         WHEN status IN (403, 503) THEN 'blocked'
-        WHEN {challenged}
+        WHEN left(body, {CHALLENGE_REACH}) RLIKE {_CHALLENGE}
             THEN IF(status < 400 AND {json_object("body")} IS NOT NULL, 'usable', 'blocked')
         WHEN status < 400 AND body <> '' THEN 'usable'
         ELSE 'failed' END"""
     return responses.selectExpr("*", f"{verdict} AS verdict")
 
 
-def chosen(responses: DataFrame, kind: str) -> DataFrame:
-    """Each request's latest usable response. A failed retry does not displace it."""
-    return _latest_usable(with_verdict(responses), kind)
+def usable(responses: DataFrame) -> DataFrame:
+    """The responses that can be parsed, retries and repeated rows included."""
+    return with_verdict(responses).where("verdict = 'usable'").drop("verdict")
 
 
 def unusable(responses: DataFrame) -> DataFrame:
@@ -43,6 +47,11 @@ def unusable(responses: DataFrame) -> DataFrame:
     return with_verdict(responses).where("verdict <> 'usable'").distinct()
 
 
+def latest(answers: DataFrame, kind: str) -> DataFrame:
+    """Each request's last usable response. A failed retry does not displace it."""
+    return first_rows(answers, REQUEST_KEYS[kind], "fetched_at DESC, response_id DESC")
+
+
 def screening_report(responses: DataFrame, kind: str) -> DataFrame:
     """One row per response with its verdict and whether it is the chosen answer."""
     judged = materialize(with_verdict(responses).drop("body").distinct())
@@ -53,10 +62,5 @@ def screening_report(responses: DataFrame, kind: str) -> DataFrame:
         FROM $judged judged LEFT JOIN $winners winners USING (response_id)
         """,
         judged=judged,
-        winners=_latest_usable(judged, kind),
+        winners=latest(judged.where("verdict = 'usable'"), kind),
     )
-
-
-def _latest_usable(judged: DataFrame, kind: str) -> DataFrame:
-    usable = judged.where("verdict = 'usable'")
-    return first_rows(usable, REQUEST_KEYS[kind], "fetched_at DESC, response_id DESC")

@@ -15,7 +15,9 @@ _BLOCK_NAMES = "br|p|div|li|dt|dd|h[1-6]|header|footer"
 _HIDDEN = literal(
     rf"(?is)<(?:!--.*?(?:-->|\z)|(head|script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*+>|\z))"
 )
-_INLINE_TAG = literal(rf"(?i)(</?(?:{_BLOCK_NAMES}){_NAME_END}[^>]*+>|<[^>]*+\z)|<[^>]*+>")
+_UP_TO_INLINE_TAG = literal(
+    rf"(?i)\G((?:[^<]++|</?(?:{_BLOCK_NAMES}){_NAME_END}[^>]*+>)*+)(?:<[^>]*+>|(<[^>]*+)?\z)"
+)
 _LINE_BREAK = literal(r"<[^>]*+>|[\r\n\u2028\u2029]")
 _LEADING_ENTITY = literal(rf"\A&({'|'.join(ENTITIES)}|#0*\d{{1,7}}|#[xX]0*\p{{XDigit}}{{1,6}});")
 
@@ -27,7 +29,7 @@ def visible(html: str) -> str:
 
 def lines(html: str) -> str:
     """The non-empty lines that a reader sees, decoded and trimmed."""
-    pieces = f"split(regexp_replace({html}, {_INLINE_TAG}, '$1'), {_LINE_BREAK})"
+    pieces = f"split(regexp_replace({html}, {_UP_TO_INLINE_TAG}, '$1$2'), {_LINE_BREAK})"
     cleaned = f"transform(array_remove({pieces}, ''), piece -> {strip(decode_entities('piece'))})"
     return f"array_remove({cleaned}, '')"
 

@@ -1,5 +1,6 @@
 """Building blocks for composing Spark SQL text."""
 
+import json
 import re
 from collections.abc import Iterable
 
@@ -23,6 +24,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def constant(value: list | dict, schema: str) -> str:
+    """A nested value as a constant, which parses far faster than one literal per item."""
+    return f"from_json({literal(json.dumps(value))}, {literal(schema)})"
+
+
 def listed(*expressions: str) -> str:
     """Comma-separated expressions, for select, group and order lists."""
     return ", ".join(expressions)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.analytics import marts
 from hirelake.collection import runs, screening
-from hirelake.collection.pages import LIMIT_PER_KEYWORD
+from hirelake.collection.parsing import LIMIT_PER_KEYWORD
 from hirelake.collection.runs import BOARDS, StoredResponses
 from hirelake.functions.sqltext import sql
 from hirelake.operators import normalize, validation

@@ -4,14 +4,14 @@ A posting is the array ``point`` of its skills' places in the dictionary. Each p
 postings is one aggregation, and all that it returns is a matrix of groups by skills.
 """
 
-import json
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.functions.sqltext import let, literal, literals, sql
+from hirelake.functions.sqltext import constant, let, listed, sql
 from hirelake.operators.taxonomy import Rules
+from hirelake.session import materialize
 
 # Distances this close to the least count as equal to it.
 TIE_TOLERANCE = 1e-9
@@ -35,11 +35,11 @@ class Centroids(NamedTuple):
         """An expression for the group nearest to ``point``; the least wins a tie."""
         tied = f"filter(spans, span -> span <= array_min(spans) + {TIE_TOLERANCE})"
         place = let("spans", self._distances(), f"int(array_position(spans, get({tied}, 0)))")
-        return f"get({_constant(self.groups, 'array<int>')}, {place} - 1)"
+        return f"get({constant(self.groups, 'array<int>')}, {place} - 1)"
 
     def distance_to(self, group: str) -> str:
         """An expression for the squared distance from ``point`` to a group's mean."""
-        place = f"int(array_position({_constant(self.groups, 'array<int>')}, {group}))"
+        place = f"int(array_position({constant(self.groups, 'array<int>')}, {group}))"
         return f"greatest(get({self._distances()}, {place} - 1), 0D)"
 
     def profiles(self, spark: SparkSession, rules: Rules) -> DataFrame:
@@ -51,29 +51,36 @@ class Centroids(NamedTuple):
             if share
         ]
         schema = "array<struct<group: int, size: bigint, skill_id: string, share: double>>"
-        return spark.sql(f"SELECT inline({_constant(rows, schema)})")
+        return spark.sql(f"SELECT inline({constant(rows, schema)})")
 
     def _distances(self) -> str:
         """For a 0/1 vector, |x - c|² is |c|² plus 1 - 2c at each of its ones."""
         terms = [{"base": mean @ mean, "step": (1 - 2 * mean).tolist()} for mean in self.means]
-        centres = _constant(terms, "array<struct<base: double, step: array<double>>>")
+        centres = constant(terms, "array<struct<base: double, step: array<double>>>")
         total = "aggregate(point, centre.base, (sum, place) -> sum + centre.step[place])"
         return f"transform({centres}, centre -> {total})"
 
 
 def point(rules: Rules) -> str:
     """An expression for a refined posting's ``point``."""
-    places = f"cast(array({literals(skill.skill_id for skill in rules.skills)}) AS array<string>)"
+    places = constant([skill.skill_id for skill in rules.skills], "array<string>")
     return f"transform(skills, skill -> int(array_position({places}, skill.skill_id)) - 1) AS point"
 
 
+def distinct_points(postings: DataFrame, *keys: str) -> DataFrame:
+    """Each ``point`` once per combination of ``keys``, with its number of postings, materialized."""
+    columns = listed(*keys, "point")
+    counted = sql(f"SELECT {columns}, count(*) AS n FROM $postings GROUP BY ALL", postings=postings)
+    return materialize(counted.repartition(postings.sparkSession.sparkContext.defaultParallelism))
+
+
 def centroids_of(points: DataFrame, group: str, rules: Rules) -> Centroids:
-    """The mean vector of each value of the integer expression ``group``."""
+    """The mean vector of each value of the integer expression ``group`` over distinct points."""
     n_skills = len(rules.skills)
     counts = sql(
         f"""
-        SELECT member_of, place, count(*) AS n
-        FROM (SELECT {group} AS member_of, point FROM $points)
+        SELECT member_of, place, sum(n) AS n
+        FROM (SELECT {group} AS member_of, point, n FROM $points)
         LATERAL VIEW explode(array_append(point, {n_skills})) AS place
         GROUP BY member_of, place
         """,
@@ -84,7 +91,3 @@ def centroids_of(points: DataFrame, group: str, rules: Rules) -> Centroids:
     for member_of, place, n in counts:
         totals[groups.index(member_of), place] = n
     return Centroids(groups, totals[:, -1].tolist(), totals[:, :-1] / totals[:, -1:])
-
-
-def _constant(value: list, schema: str) -> str:
-    return f"from_json({literal(json.dumps(value))}, {literal(schema)})"

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hirelake.functions.sqltext import sql
-from hirelake.learning.centroids import Centroids, centroids_of, point
+from hirelake.learning.centroids import Centroids, centroids_of, distinct_points, point
 from hirelake.operators.taxonomy import Rules
 from hirelake.session import materialize
 
@@ -26,28 +26,29 @@ def discover_clusters(
 
     Returns each posting's cluster and distance to its mean, and each cluster's size and skill shares.
     """
-    points = materialize(
+    postings = materialize(
         refined.where("size(skills) > 0").selectExpr("posting_id", "role", point(rules))
     )
-    centres = _seeds(points, rules, n_clusters)
+    points = distinct_points(postings)
+    centres = _seeds(postings, rules, n_clusters)
     means = centroids_of(points, centres.nearest(), rules)
     for _ in range(max_passes - 1):
         centres, means = means, centroids_of(points, means.nearest(), rules)
         if means.scatter() >= centres.scatter() * (1 - tolerance):
             break
 
-    members = points.selectExpr("*", f"{centres.nearest()} AS cluster_id").selectExpr(
+    members = postings.selectExpr("*", f"{centres.nearest()} AS cluster_id").selectExpr(
         "posting_id", "role", "cluster_id", f"{means.distance_to('cluster_id')} AS distance"
     )
     profiles = means.profiles(points.sparkSession, rules)
     return members, profiles.toDF("cluster_id", "cluster_size", "skill_id", "share")
 
 
-def _seeds(points: DataFrame, rules: Rules, n_clusters: int) -> Centroids:
+def _seeds(postings: DataFrame, rules: Rules, n_clusters: int) -> Centroids:
     """Greedily pick the candidates that bring the other candidates closest to some seed."""
     candidates = sql(
-        f"SELECT point FROM $points ORDER BY xxhash64(posting_id) LIMIT {SEED_CANDIDATES}",
-        points=points,
+        f"SELECT point FROM $postings ORDER BY xxhash64(posting_id) LIMIT {SEED_CANDIDATES}",
+        postings=postings,
     ).collect()
     vectors = np.zeros((len(candidates), len(rules.skills)))
     for vector, candidate in zip(vectors, candidates):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hirelake.functions.roles import ROLES, report_order
 from hirelake.functions.sqltext import literals
-from hirelake.learning.centroids import centroids_of, point
+from hirelake.learning.centroids import centroids_of, distinct_points, point
 from hirelake.operators.taxonomy import Rules
 from hirelake.session import materialize
 
@@ -17,8 +17,9 @@ def refine_prototypes(
     Returns each posting's first and final role with its distance, and the final prototypes as
     (role, skill_id, weight).
     """
-    points = refined.selectExpr("posting_id", f"{report_order('role')} AS start", point(rules))
-    points = materialize(points).where(f"start <= {len(ROLES)}")
+    postings = refined.selectExpr("posting_id", f"{report_order('role')} AS start", point(rules))
+    postings = materialize(postings).where(f"start <= {len(ROLES)}")
+    points = distinct_points(postings, "start")
     prototypes = centroids_of(points, "start", rules)
     for _ in range(max_passes - 1):
         moved = centroids_of(points, prototypes.nearest(), rules)
@@ -26,7 +27,7 @@ def refine_prototypes(
             break
         prototypes = moved
 
-    assignments = points.selectExpr("*", f"{prototypes.nearest()} AS final").selectExpr(
+    assignments = postings.selectExpr("*", f"{prototypes.nearest()} AS final").selectExpr(
         "posting_id",
         f"{_role_at('start')} AS start_role",
         f"{_role_at('final')} AS final_role",

@@ -1,25 +1,53 @@
 """Assign roles by skill fingerprint. Titles are too inconsistent to be more than a weak prior.
 
-The prototypes are compiled into the expressions, so scoring needs neither a join nor a shuffle.
+The prototypes become constants in the expressions, so scoring needs neither a join nor a shuffle.
 Arrays of scores and hits have one item per prototype, in declared order.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from hirelake.functions.roles import OTHER, ROLES
-from hirelake.functions.sqltext import let, listed, literal, literals
-from hirelake.functions.text import contains_any
-from hirelake.operators.taxonomy import CORE_WEIGHT, SUPPORT_WEIGHT, TITLE_BONUS, Prototype, Rules
+from hirelake.functions.sqltext import constant, let
+from hirelake.operators.taxonomy import CORE_WEIGHT, SUPPORT_WEIGHT, TITLE_BONUS, Rules
 
 _SKILL_IDS = "skills.skill_id"
 
 
-def scores(rules: Rules, skill_ids: str = _SKILL_IDS, title_bonus: float = TITLE_BONUS) -> str:
-    """An expression for a posting's array of scores."""
-    each = (_score(*_evidence(prototype), title_bonus) for prototype in rules.prototypes)
-    return _per_prototype(each, "double", skill_ids)
+def skill_points(
+    rules: Rules,
+    skill_ids: str = _SKILL_IDS,
+    core: int = CORE_WEIGHT,
+    support: int = SUPPORT_WEIGHT,
+) -> str:
+    """An expression for the points that a posting's skills earn with each prototype."""
+    prototypes = rules.prototypes
+    wanted = sorted({skill for p in prototypes for skill in p.core_skills + p.supporting_skills})
+    worth = {
+        skill: [
+            core * (skill in p.core_skills) + support * (skill in p.supporting_skills)
+            for p in prototypes
+        ]
+        for skill in wanted
+    }
+    earned = f"transform({skill_ids}, id -> {constant(worth, 'map<string, array<double>>')}[id])"
+    nothing = f"array_repeat(0D, {len(prototypes)})"
+    add = "(total, more) -> zip_with(total, more, (a, b) -> a + b)"
+    return f"aggregate(array_compact({earned}), {nothing}, {add})"
+
+
+def title_hits(rules: Rules) -> str:
+    """An expression for whether each prototype has a keyword in the posting's title."""
+    keywords = constant([p.title_keywords for p in rules.prototypes], "array<array<string>>")
+    hits = f"transform({keywords}, words -> exists(words, word -> contains(lowered, word)))"
+    return let("lowered", "lower(title)", hits)
+
+
+def scores(rules: Rules, skill_ids: str = _SKILL_IDS) -> str:
+    """An expression for a posting's score with each prototype: skill points plus title bonus."""
+    total = f"(points, hit) -> points + IF(hit, {TITLE_BONUS}D, 0D)"
+    return f"zip_with({skill_points(rules, skill_ids)}, {title_hits(rules)}, {total})"
 
 
 def winning_role(rules: Rules, scored: str, floor: float | None = None) -> str:
@@ -30,14 +58,13 @@ def winning_role(rules: Rules, scored: str, floor: float | None = None) -> str:
     """
     floor = rules.score_floor if floor is None else floor
     earned = (p.role if p.role in ROLES else OTHER for p in rules.prototypes)
-    winner = f"IF(array_max(points) >= {floor}D, {_name_of_best(earned, 'points')}, NULL)"
-    return f"coalesce({let('points', scored, winner)}, '{OTHER}')"
+    winner = f"IF(array_max(scored) >= {floor}D, {_name_of_best(earned, 'scored')}, NULL)"
+    return f"coalesce({let('scored', scored, winner)}, '{OTHER}')"
 
 
 def title_role(rules: Rules) -> str:
     """An expression for the first prototype with a keyword in the title, else null."""
-    each = (f"IF({_evidence(p)[2]}, {literal(p.role)}, NULL)" for p in rules.prototypes)
-    return f"get(array_compact({_per_prototype(each, 'string')}), 0)"
+    return _name_at((p.role for p in rules.prototypes), title_hits(rules), "true")
 
 
 def with_best_prototype(postings: DataFrame, rules: Rules) -> DataFrame:
@@ -53,35 +80,23 @@ def with_best_prototype(postings: DataFrame, rules: Rules) -> DataFrame:
 
 def role_scores(postings: DataFrame, rules: Rules) -> DataFrame:
     """One row per posting and prototype, with the evidence behind its score."""
-    each = (f"struct({listed(literal(p.role), *_evidence(p))})" for p in rules.prototypes)
-    row_type = "struct<role: string, core_hits: int, support_hits: int, title_hit: boolean>"
-    evidence = postings.selectExpr("posting_id", f"inline({_per_prototype(each, row_type)})")
-    score = _score("core_hits", "support_hits", "title_hit", TITLE_BONUS)
-    return evidence.selectExpr("*", f"{score} AS score")
-
-
-def _evidence(prototype: Prototype) -> tuple[str, str, str]:
-    """Core hits, supporting hits and title hit of the ``subject`` bound by ``_per_prototype``."""
-    keywords = prototype.title_keywords
-    title_hit = contains_any("subject.title", keywords) if keywords else "false"
-    return _hits(prototype.core_skills), _hits(prototype.supporting_skills), title_hit
-
-
-def _hits(wanted: Sequence[str]) -> str:
-    return f"size(filter(subject.ids, id -> id IN ({literals(wanted)})))" if wanted else "0"
-
-
-def _score(core_hits: str, support_hits: str, title_hit: str, title_bonus: float) -> str:
-    skill_points = f"{CORE_WEIGHT} * {core_hits} + {SUPPORT_WEIGHT} * {support_hits}"
-    return f"{skill_points} + IF({title_hit}, {title_bonus}D, 0D)"
+    evidence = f"""arrays_zip(
+        {constant([prototype.role for prototype in rules.prototypes], "array<string>")},
+        cast({skill_points(rules, core=1, support=0)} AS array<int>),
+        cast({skill_points(rules, core=0, support=1)} AS array<int>),
+        {title_hits(rules)})"""
+    rows = postings.selectExpr(
+        "posting_id", f"inline({evidence}) AS (role, core_hits, support_hits, title_hit)"
+    )
+    points = f"{CORE_WEIGHT} * core_hits + {SUPPORT_WEIGHT} * support_hits"
+    return rows.selectExpr("*", f"{points} + IF(title_hit, {TITLE_BONUS}D, 0D) AS score")
 
 
-def _per_prototype(items: Iterable[str], item_type: str, skill_ids: str = _SKILL_IDS) -> str:
-    subject = f"named_struct('ids', {skill_ids}, 'title', lower(title))"
-    return let("subject", subject, f"cast(array({listed(*items)}) AS array<{item_type}>)")
+def _name_of_best(names: Iterable[str], scored: str) -> str:
+    return _name_at(names, scored, f"nullif(array_max({scored}), 0D)")
 
 
-def _name_of_best(names: Iterable[str], scored: str) -> str:
-    names = f"cast(array({literals(names)}) AS array<string>)"
-    best = f"int(array_position({scored}, array_max({scored}))) - 1"
-    return f"IF(array_max({scored}) > 0, get({names}, {best}), NULL)"
+def _name_at(names: Iterable[str], values: str, wanted: str) -> str:
+    """The name in the first place where ``values`` holds ``wanted``, else null."""
+    place = f"int(array_position({values}, {wanted})) - 1"
+    return f"get({constant(list(names), 'array<string>')}, {place})"

@@ -5,7 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.collection import board104, cake, keywords, pages, routes, screening
+from hirelake.collection import board104, cake, keywords, parsing, routes, screening
 from hirelake.functions.sqltext import sql
 from hirelake.jobs import collect
 from hirelake.operators.validation import POSTING_ID
@@ -58,19 +58,18 @@ def url_list_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text and heading of each stored job page."""
-    return pages.readable_pages(read_table(spark, folder, "job_pages")).selectExpr(
-        "response_id", "run_id", "source", "url", "heading", "text", "size(lines) AS n_lines"
-    )
+    pages = parsing.parse_pages(Corpus(spark, folder).job_pages(), "heading", "size(lines) AS n_lines")
+    return pages.selectExpr("response_id", "run_id", "source", "url", "heading", "text", "n_lines")
 
 
 def page_fields_104(spark: SparkSession, folder: str) -> DataFrame:
     """Title, company, captioned values and hints of board 104's job pages."""
-    return board104.page_fields(read_table(spark, folder, "job_pages")).drop("text", "fetched_at")
+    return board104.page_fields(Corpus(spark, folder).job_pages()).drop("source", "fetched_at", "text")
 
 
 def page_fields_cake(spark: SparkSession, folder: str) -> DataFrame:
     """Title, company, salary line and location of the board cake's job pages."""
-    return cake.page_fields(read_table(spark, folder, "job_pages")).drop("text", "fetched_at")
+    return cake.page_fields(Corpus(spark, folder).job_pages()).drop("source", "fetched_at", "text")
 
 
 def keyword_yield(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,22 +81,23 @@ def collect_api_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Write the postings of board 104's search lists and JSON details."""
     searches = read_table(spark, folder, "search_responses")
     details = read_table(spark, folder, "detail_responses")
-    route = partial(routes.api_postings, searches, details)
+    route = partial(routes.api_postings, routes.search_listing(searches), details)
     return _run_route(spark, route, search=searches, detail=details)
 
 
 def collect_browser_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Write the postings of board 104's job pages in the runs whose search was blocked."""
     searches = read_table(spark, folder, "search_responses")
-    job_pages = read_table(spark, folder, "job_pages")
-    route = partial(routes.browser_postings, searches, board104.page_fields(job_pages))
+    job_pages = Corpus(spark, folder).job_pages()
+    listing, pages = routes.search_listing(searches), board104.page_fields(job_pages)
+    route = partial(routes.browser_postings, listing, pages)
     return _run_route(spark, route, search=searches, page=job_pages)
 
 
 def collect_url_list_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Write the postings of the hand-kept URL lists."""
     url_lists = read_table(spark, folder, "url_lists")
-    job_pages = read_table(spark, folder, "job_pages")
+    job_pages = Corpus(spark, folder).job_pages()
     route = partial(routes.url_list_postings, url_lists, board104.page_fields(job_pages))
     return _run_route(spark, route, page=job_pages)
 
@@ -105,7 +105,7 @@ def collect_url_list_postings(spark: SparkSession, folder: str) -> DataFrame:
 def collect_cake_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Write the postings of the board cake, each URL once per run."""
     searches = read_table(spark, folder, "search_responses")
-    job_pages = read_table(spark, folder, "job_pages")
+    job_pages = Corpus(spark, folder).job_pages()
     route = partial(routes.cake_postings, searches, job_pages)
     return _run_route(spark, route, search=searches, page=job_pages)
 

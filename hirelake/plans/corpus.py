@@ -22,9 +22,14 @@ class Corpus(Dictionary):
         """The lines of the event log."""
         return event_log.read_lines(self.spark, self.log)
 
+    def job_pages(self) -> DataFrame:
+        """The stored pages, in enough tasks to be parsed right away."""
+        return spread(self.table("job_pages"))
+
     def responses(self) -> StoredResponses:
         """What the crawler stored."""
-        return StoredResponses(*map(self.table, StoredResponses._fields))
+        searches, details = self.table("search_responses"), self.table("detail_responses")
+        return StoredResponses(searches, details, self.job_pages(), self.table("url_lists"))
 
     def records(self) -> DataFrame:
         """Every valid record, for work that shuffles them first."""

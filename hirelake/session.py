@@ -9,12 +9,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Matching text costs much more per byte than Spark assumes when it merges small partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session in UTC. The master and all sizing come from ``settings`` or spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName("hirelake")
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

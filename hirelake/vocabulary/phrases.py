@@ -9,7 +9,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from hirelake.functions.sqltext import literal, sql
+from hirelake.functions.sqltext import constant, literal, sql
 from hirelake.functions.text import HAN
 from hirelake.operators.ranking import top_rows
 from hirelake.operators.taxonomy import Rules
@@ -53,14 +53,16 @@ def discover_skill_phrases(
         )
     )
     shares = _slot_tokens(gaps)
-    slots = rf"(?s)({_any_token(shares['open'])}){_BLANK}(?=({_PHRASE}){_BLANK}({_any_token(shares['close'])}))"
-    opener, phrase, closer = (f"regexp_extract_all(gap, {literal(slots)}, {n})" for n in (1, 2, 3))
+    opener, closer = _any_token(shares["open"]), _any_token(shares["close"])
+    slot = f"({opener}){_BLANK}({_PHRASE}){_BLANK}({closer})"
+    opening, phrase, closing = (f"regexp_extract(slot, {literal(slot)}, {n})" for n in (1, 2, 3))
+    known_shares = constant(shares, "map<string, map<string, double>>")
     scored = sql(
         f"""
         WITH filled AS (
-            SELECT posting_id, phrase, opener, closer
+            SELECT posting_id, {phrase} AS phrase, {opening} AS opener, {closing} AS closer
             FROM $gaps
-            LATERAL VIEW inline(arrays_zip({opener}, {phrase}, {closer})) AS opener, phrase, closer
+            LATERAL VIEW explode(regexp_extract_all(gap, {literal(f"(?=({slot}))")})) AS slot
         ), once AS (
             SELECT phrase, min_by(struct(opener, closer), xxhash64(posting_id, opener, closer)) AS slot
             FROM filled GROUP BY phrase, posting_id
@@ -70,8 +72,7 @@ def discover_skill_phrases(
             GROUP BY ALL
         ), sides AS (
             SELECT phrase, sum(n) AS n_postings,
-                   sum(sqrt(n * IF(side = 'open', {_share_of(shares["open"])},
-                                   {_share_of(shares["close"])}))) / sqrt(sum(n)) AS overlap
+                   sum(sqrt(n * {known_shares}[side][token])) / sqrt(sum(n)) AS overlap
             FROM neighbours GROUP BY phrase, side
         )
         SELECT phrase AS surface, n_postings, round(min(overlap), 6) AS score
@@ -121,8 +122,3 @@ def _any_token(tokens: dict[str, float]) -> str:
     choices = [f"[{marks}]"] if marks else []
     choices += [f"(?<![a-z0-9])(?:{'|'.join(words)})(?![a-z0-9])"] if words else []
     return "|".join(choices) or "(?!)"
-
-
-def _share_of(tokens: dict[str, float]) -> str:
-    cases = "".join(f", {literal(token)}, {share}D" for token, share in tokens.items())
-    return f"map('', 0D{cases})[token]"
