@@ -1,6 +1,6 @@
 """The hand-kept tables that configure refinement."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +13,15 @@ from hirelake.storage import files
 
 @dataclass(frozen=True)
 class Dictionary:
-    """A folder that holds ``skill_defs``, ``skill_facets`` and ``role_prototypes``."""
+    """A folder that holds ``skill_defs``, ``skill_facets`` and ``role_prototypes``.
+
+    ``context_window`` and ``score_floor`` go into its ``Rules``.
+    """
 
     spark: SparkSession
     folder: str
+    context_window: int = Rules.context_window
+    score_floor: float = Rules.score_floor
 
     def table(self, name: str) -> DataFrame:
         """An input table of this folder."""
@@ -32,11 +37,12 @@ class Dictionary:
 
     def rules(self) -> Rules:
         """The rules for finding skills and assigning roles."""
-        return Rules(*together(self.spark, self._skills, self._prototypes))
+        skills, prototypes = together(self.spark, self._skills, self._prototypes)
+        return Rules(skills, prototypes, self.context_window, self.score_floor)
 
     def skill_rules(self) -> Rules:
         """The rules for finding skills, for work that assigns no roles."""
-        return Rules(self._skills())
+        return Rules(self._skills(), context_window=self.context_window)
 
     def write_version(self, revised: DataFrame, folder: str) -> "Dictionary":
         """Write a copy of this dictionary whose skills are the resolved ones in ``revised``."""
@@ -47,7 +53,7 @@ class Dictionary:
             .selectExpr("monotonically_increasing_id() + 1 AS entry_no", "* EXCEPT (facet_name)")
         )
         files.write_tables({f"{name}.parquet": rows for name, rows in tables.items()}, folder)
-        return Dictionary(self.spark, folder)
+        return replace(self, folder=folder)
 
     def _skills(self) -> tuple[Skill, ...]:
         return taxonomy.load_skills(self.taxonomy())
