@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from hirelake.collection import board104, cake, screening
 from hirelake.collection.parsing import LIMIT_PER_KEYWORD
 from hirelake.functions.sqltext import listed, literal
-from hirelake.functions.text import first_filled, strip
+from hirelake.functions.text import first_filled, split_lines, strip
 from hirelake.operators.skew import look_up
 from hirelake.schemas import POSTING_FIELDS
 from hirelake.session import materialize
@@ -17,8 +17,6 @@ from hirelake.session import materialize
 SEARCH_POSITION = ("run_id", "keyword_ord", "list_pos")
 LIST_POSITION = ("line_id", "run_id")
 
-_LINE_BREAK = literal(r"[\r\n  ]")
-
 
 def search_listing(search_responses: DataFrame, limit: int = LIMIT_PER_KEYWORD) -> DataFrame:
     """Everything that board 104's searches listed, in JSON or in HTML, materialized.
@@ -64,7 +62,7 @@ def browser_postings(listing: DataFrame, pages: DataFrame) -> DataFrame:
     joined = _attach(listing, SEARCH_POSITION, pages, "url", "page").selectExpr(
         "*", f"IF(contains({text}, {summary}), {text}, {extended}) AS body"
     )
-    lines = f"transform(split(body, {_LINE_BREAK}), piece -> {strip('piece')})"
+    lines = f"transform({split_lines('body')}, piece -> {strip('piece')})"
     salary = first_filled("page.salary_label", "entry.salaryDesc", board104.salary_hint(lines))
     place = first_filled("page.location_label", "entry.jobAddrNoDesc", board104.location_hint(lines))
     return _postings(

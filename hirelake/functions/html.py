@@ -5,7 +5,7 @@ next closing tag of its name, or to the end of the page. All but ``visible`` exp
 """
 
 from hirelake.functions.sqltext import let, literal, literals
-from hirelake.functions.text import strip
+from hirelake.functions.text import split_lines, strip
 
 # The named entities that are decoded; any other stays as written.
 ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "nbsp": "\xa0"}
@@ -15,10 +15,6 @@ _BLOCK_NAMES = "br|p|div|li|dt|dd|h[1-6]|header|footer"
 _HIDDEN = literal(
     rf"(?is)<(?:!--.*?(?:-->|\z)|(head|script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*+>|\z))"
 )
-_UP_TO_INLINE_TAG = literal(
-    rf"(?i)\G((?:[^<]++|</?(?:{_BLOCK_NAMES}){_NAME_END}[^>]*+>)*+)(?:<[^>]*+>|(<[^>]*+)?\z)"
-)
-_LINE_BREAK = literal(r"<[^>]*+>|[\r\n\u2028\u2029]")
 _LEADING_ENTITY = literal(rf"\A&({'|'.join(ENTITIES)}|#0*\d{{1,7}}|#[xX]0*\p{{XDigit}}{{1,6}});")
 
 
@@ -29,7 +25,12 @@ def visible(html: str) -> str:
 
 def lines(html: str) -> str:
     """The non-empty lines that a reader sees, decoded and trimmed."""
-    pieces = f"split(regexp_replace({html}, {_UP_TO_INLINE_TAG}, '$1$2'), {_LINE_BREAK})"
+    block_tag = f"</?(?:{_BLOCK_NAMES}){_NAME_END}"
+    # Anchoring each match to the last keeps this linear even if many "<" are never closed.
+    to_block_tag = literal(rf"(?i)\G({_up_to(block_tag)})<[^>]*+>")
+    to_any_tag = literal(r"\G([^<]*+)<[^>]*+>")
+    plain = rf"regexp_replace(regexp_replace({html}, {to_block_tag}, '$1\n'), {to_any_tag}, '$1')"
+    pieces = split_lines(plain)
     cleaned = f"transform(array_remove({pieces}, ''), piece -> {strip(decode_entities('piece'))})"
     return f"array_remove({cleaned}, '')"
 

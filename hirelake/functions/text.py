@@ -16,6 +16,7 @@ HAN = "\u4e00-\u9fff"
 
 _OTHER_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x80, 0x20000))))
 _THEIR_VALUES = "".join(str(int(digit)) for digit in _OTHER_DIGITS)
+_LINE_BREAK = literal(r"[\r\n\x{2028}\x{2029}]")
 _SPACE_RUN = literal(r"\p{IsWhite_Space}+")
 
 
@@ -24,6 +25,11 @@ def strip(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
+def split_lines(text: str) -> str:
+    """Split at carriage returns, line feeds and the Unicode line and paragraph separators."""
+    return f"split({text}, {_LINE_BREAK})"
+
+
 def fold(text: str) -> str:
     """Lower-case, squeeze white space and trim, so that spellings of one name compare equal."""
     return f"btrim(regexp_replace(lower({text}), {_SPACE_RUN}, ' '))"

@@ -15,7 +15,7 @@ _SCHEMA = listed(
     *(f"{name} string" for name in POSTING_FIELDS),
     "unparsed string",
 )
-_FIRST_CHARACTER = literal(r"([^\s﻿])")
+_FIRST_CHARACTER = literal(r"([^\s\ufeff])")
 
 
 def read_postings(spark: SparkSession, path: str, layout: str = "auto") -> DataFrame:

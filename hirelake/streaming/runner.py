@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.session import materialize, spread, together
+from hirelake.session import spread, together
 from hirelake.sources import event_log
 from hirelake.streaming.tables import BatchTable
 
@@ -49,12 +49,15 @@ class LogStream:
 
         def process(lines: DataFrame, batch_id: int) -> None:
             self.quarantine.refuse_stale(lines.sparkSession, batch_id)
-            parsed = materialize(event_log.parse_lines(spread(lines)))
-            together(
-                lines.sparkSession,
-                lambda: handler(event_log.events(parsed), batch_id),
-                lambda: self.quarantine.write(event_log.bad_lines(parsed), batch_id),
-            )
+            parsed = event_log.parse_lines(spread(lines)).persist()
+            try:
+                together(
+                    lines.sparkSession,
+                    lambda: handler(event_log.events(parsed), batch_id),
+                    lambda: self.quarantine.write(event_log.bad_lines(parsed), batch_id),
+                )
+            finally:
+                parsed.unpersist()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         lines = event_log.stream_lines(self.spark, self.log, self.batch_bytes)

@@ -3,8 +3,8 @@ import os
 import pytest
 
 from hirelake.operators.skew import HOT_KEY_SETTING
+from hirelake.plans.corpus import Corpus
 from hirelake.session import build_session
-from hirelake.sources.dictionary import Dictionary
 from tests import made_up
 
 
@@ -49,5 +49,10 @@ def odd_folder(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def rules(spark, odd_folder):
-    return Dictionary(spark, odd_folder).rules()
+def odd(spark, odd_folder):
+    return Corpus(spark, odd_folder)
+
+
+@pytest.fixture(scope="session")
+def rules(odd):
+    return odd.rules()

@@ -24,7 +24,7 @@ DICTIONARY = {
     "skill_facets": [(1, "base", False), (2, "generative", True), (3, "web", None)],
     "skill_defs": [
         (1, "loom", "Draft", 2, None, None, ["team"]),
-        (2, "loom", "Loom", 1, None, None, [" LOOM　", "loom.io", "", None, "織布"]),
+        (2, "loom", "Loom", 1, None, None, [" LOOM\u3000", "loom.io", "", None, "織布"]),
         (3, "kiln", "kiln", 1, None, False, ["kiln", "k++", "hot oven"]),
         (4, "sieve", "Sieve, fine", 1, None, None, ["sieve", "k", "篩網"]),
         (5, "muse", "Muse", 2, None, True, ["muse", "靈感 ai"]),
@@ -85,16 +85,18 @@ def event_line(event_time: datetime | str | None, fields: dict) -> str:
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
     """Write all input tables from tuples or dicts; those not given are empty."""
-    for name, columns in INPUT_TABLES.items():
-        schema = pa.schema({c.split()[0]: _TYPES[c.split()[1]] for c in columns.split(",")})
-        records = [
-            row if isinstance(row, dict) else dict(zip(schema.names, row))
-            for row in tables.get(name, [])
-        ]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    for name in INPUT_TABLES:
+        pq.write_table(table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def table(name: str, rows: list) -> pa.Table:
+    columns = map(str.split, INPUT_TABLES[name].split(","))
+    schema = pa.schema({column: _TYPES[kind] for column, kind in columns})
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
+
+
 def odd_tables(seed: int = 1) -> dict[str, list]:
     """A whole corpus in which one posting and one employer each hold a third of the rows."""
     pick = random.Random(seed)
@@ -117,10 +119,10 @@ def _record(pick: random.Random) -> dict:
         source=pick.choices(("104", "cake", "other", "Cake", None), (20, 10, 3, 1, 1))[0],
         url=pick.choice((None, "?only", f"/{pick.randrange(60)}", f"/{pick.randrange(60)}?x")),
         title=pick.choice((None, "HTML Developer", "Science clerk", "後端", ' "Care", \\ \r\nx ')),
-        company=pick.choice((" Big　 Agency", "big agency", None, "小店", "Inkwell", "Umber")),
+        company=pick.choice((" Big\u3000 Agency", "big agency", None, "小店", "Inkwell", "Umber")),
         salary_raw=pick.choice(SALARIES),
         posted_date=pick.choices(("2026-01-05", None, "2026-02-30", "2026-1-5"), (20, 5, 1, 1))[0],
-        seniority_raw=pick.choice((None, "不拘", "1~3年", "５　年", "0年", "7年", "2026年")),
+        seniority_raw=pick.choice((None, "不拘", "1~3年", "５\u3000年", "0年", "7年", "2026年")),
         fetched_at=pick.choice((None, *map(at, (0, 0.03, 1, 29, 95, 130, 130.000001, 160)))),
     )
 
@@ -130,7 +132,7 @@ def _log(pick: random.Random) -> list[tuple]:
     lines = [event_line(pick.choice(times), _record(pick)) for _ in range(240)]
     lines += lines[:9]
     # Deliberately corrupted lines.
-    lines += [None, "", "　\t", "[]", "null", lines[0][:-9], lines[0] + " tail", lines[0] * 2]
+    lines += [None, "", "\u3000\t", "[]", "null", lines[0][:-9], lines[0] + " tail", lines[0] * 2]
     lines += ['{"posting": "x"}', '{"posting": {}}', "{'posting': {}}", '{"event_time": 1}']
     lines += [event_line(None, posting(7)), event_line(None, posting("7", location=["a"]))]
     lines += [event_line(None, posting("7", fetched_at="2026-01-31 10:00:00"))]
@@ -185,7 +187,7 @@ def _responses() -> dict[str, list]:
         (1, "cake", "https://cake.example/companies/a/jobs/b", 200, cake_page),
         (1, "cake", "http://far.example/companies/c/jobs/d", 200, "<style>"),
     ]
-    urls = [None, "　# note", "stray", "/", "/job/14", "//board104.example/job/13?x"]
+    urls = [None, "\u3000# note", "stray", "/", "/job/14", "//board104.example/job/13?x"]
     urls += [" /job/13\t"] * 9
 
     def stored(responses: list[tuple]) -> list[tuple]:

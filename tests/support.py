@@ -19,6 +19,12 @@ def expected(folder: str, query: str) -> pa.Table:
         return pa.table(connection.sql(with_dependencies(query)))
 
 
+def evaluate(spark, expression: str, values, input_type: str = "string") -> list:
+    """An expression over the column ``value``, for each of the values in order."""
+    inputs = spark.createDataFrame([(value,) for value in values], f"value {input_type}")
+    return inputs.selectExpr(f"{expression} AS result").toArrow()["result"].to_pylist()
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that floating-point noise does not disturb."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
