@@ -26,7 +26,8 @@ def skill_cooccurrence(refined: DataFrame) -> DataFrame:
         f"""
         WITH counts AS (
             SELECT role, ai_skill_id, base_skill_id, count(*) AS n_both
-            FROM (SELECT role, {_AI_SKILLS} AS ai_skills, {_BASE_SKILLS} AS base_skills FROM $refined)
+            FROM (SELECT role, {_AI_SKILLS} AS ai_skills, {_BASE_SKILLS} AS base_skills
+                  FROM $refined)
             LATERAL VIEW explode(array_append(ai_skills, NULL)) AS ai_skill_id
             LATERAL VIEW explode(array_append(base_skills, NULL)) AS base_skill_id
             GROUP BY ALL
@@ -64,6 +65,7 @@ def skill_bundles(
         )
     )
     totals = sql("SELECT role, sum(n) AS n_role FROM $baskets GROUP BY role", baskets=baskets)
+    # There are at most eight roles.
     totals = F.broadcast(materialize(totals))
     growing = sql(
         """

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from hirelake.functions.display import NO_VALUE, percent
 from hirelake.functions.roles import FOCUS
 from hirelake.functions.sqltext import sql
-from hirelake.functions.text import sorted_list
+from hirelake.functions.text import distinct_items, sorted_list
 from hirelake.operators.matching import with_mentions
 from hirelake.operators.taxonomy import Rules
 from hirelake.session import materialize
 
-# Syllabi that teach up to this many skills in all are broadcast; more are joined by a salted shuffle.
+# Syllabi that teach up to this many skills in all are broadcast; more go through a salted shuffle.
 MAX_BROADCAST_SKILLS = 1_000_000
 _SALTS = 256
 
 
 def curriculum_gap(charted: DataFrame, syllabi: DataFrame) -> DataFrame:
-    """Overlay each syllabus on its target role's ``top_skills_mixed``. Untaught rows are the gap."""
+    """Overlay each syllabus on its role's ``top_skills_mixed``. Untaught rows are the gap."""
     return _overlay(charted, syllabi).selectExpr(
         "syllabus_id",
         "skill_id",
@@ -57,7 +57,7 @@ def curriculum_gap_summary(charted: DataFrame, syllabi: DataFrame) -> DataFrame:
 def syllabus_topics(syllabi: DataFrame, taxonomy: DataFrame, rules: Rules) -> DataFrame:
     """Check taught ids against the dictionary, and look for its aliases in free-text topics."""
     taught, untracked = (
-        syllabi.selectExpr("syllabus_id", f"explode(array_distinct(array_compact({items}))) AS topic")
+        syllabi.selectExpr("syllabus_id", f"explode({distinct_items(items)}) AS topic")
         for items in ("taught", "untracked")
     )
     return sql(
@@ -130,14 +130,15 @@ def curriculum_next_skills(refined: DataFrame, syllabi: DataFrame, steps: int =
     progress = courses.selectExpr("syllabus_id", "cast(array() AS array<string>) AS added")
     picks = []
     for step in range(1, steps + 1):
-        progress = materialize(_pick_next(_join_courses(gaps, progress, "syllabus_id", "missing", fits), step))
-        picks.append(progress.drop("added"))
-        progress = progress.select("syllabus_id", "added")
+        so_far = _join_courses(gaps, progress, "syllabus_id", "missing", fits)
+        picked = materialize(_pick_next(so_far, step))
+        picks.append(picked.drop("added"))
+        progress = picked.select("syllabus_id", "added")
     return reduce(DataFrame.union, picks)
 
 
 def _pick_next(gaps: DataFrame, step: int) -> DataFrame:
-    """One greedy step, given the skills ``added`` so far. A null skill stands for covered postings."""
+    """One greedy step after the skills ``added`` so far. A null skill counts covered postings."""
     return sql(
         f"""
         WITH gains AS (
@@ -166,7 +167,7 @@ def _courses(syllabi: DataFrame) -> DataFrame:
         "provider",
         "program",
         f"coalesce(target_role, '{FOCUS}') AS role",
-        "array_distinct(array_compact(coalesce(taught, array()))) AS taught",
+        f"{distinct_items('taught')} AS taught",
     )
 
 

@@ -34,25 +34,23 @@ def role_brief(penetration: DataFrame, premium: DataFrame) -> DataFrame:
 
 def role_headlines(penetration: DataFrame, premium: DataFrame) -> DataFrame:
     """Each reported role's findings as one sentence, with a caution where salaries are few."""
+    ai, others = money("ai_median"), money("non_ai_median")
+    change = f"coalesce(concat(' (', {signed_percent('premium_pct')}, ', ', trend, ')'), '')"
+    pay = f"""CASE availability
+        WHEN 'both'
+            THEN printf('they pay a median of %s a month against %s%s', {ai}, {others}, {change})
+        WHEN 'ai_only'
+            THEN printf('they pay a median of %s a month and no other posting states its pay', {ai})
+        WHEN 'non_ai_only'
+            THEN printf('only the others state their pay, a median of %s a month', {others})
+        ELSE 'no posting states its pay' END"""
     return sql(
         f"""
         SELECT role,
-               concat(role_label, ': ', {percent("ai_inflected_share * 100")}, ' of ', n_postings,
-                      ' postings ask for an AI-era skill; ',
-                      CASE availability
-                          WHEN 'both' THEN concat(
-                              'they pay a median of ', {money("ai_median")}, ' a month against ',
-                              {money("non_ai_median")},
-                              coalesce(concat(' (', {signed_percent("premium_pct")}, ', ', trend, ')'), ''))
-                          WHEN 'ai_only' THEN concat(
-                              'they pay a median of ', {money("ai_median")},
-                              ' a month and no other posting states its pay')
-                          WHEN 'non_ai_only' THEN concat(
-                              'only the others state their pay, a median of ',
-                              {money("non_ai_median")}, ' a month')
-                          ELSE 'no posting states its pay' END,
-                      '.') AS headline,
-               IF(small_sample, concat('Only ', least(ai_n, non_ai_n), ' stated on the smaller side.'),
+               printf('%s: %s of %d postings ask for an AI-era skill; %s.', role_label,
+                      {percent("ai_inflected_share * 100")}, n_postings, {pay}) AS headline,
+               IF(small_sample,
+                  printf('Only %d stated on the smaller side.', least(ai_n, non_ai_n)),
                   '') AS caution
         FROM $penetration JOIN $comparison USING (role)
         """,

@@ -26,7 +26,7 @@ def top_skills(demand: DataFrame, limit: int = 15) -> DataFrame:
 
 
 def top_skills_mixed(demand: DataFrame, foundational: int = 10, ai_era: int = 5) -> DataFrame:
-    """Each role's leading foundational and AI-era skills, ranked apart so that both stay visible."""
+    """Each role's leading foundational and AI-era skills, ranked apart to keep both visible."""
     return sql(
         f"""
         SELECT role, skill_id, name, ai_era, count, pct_of_role * 100 AS pct, side_rank,

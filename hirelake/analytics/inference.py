@@ -81,8 +81,8 @@ def adjusted_ai_premium(refined: DataFrame) -> DataFrame:
 def _resampled_middles(cells: DataFrame, draws: int) -> DataFrame:
     """For each group and draw, the ranks that the two middle values of a resample came from.
 
-    Nothing is actually resampled. The k-th least of n uniform numbers is Beta(k, n + 1 - k), and the
-    next lies a Beta(1, n - k) part of the way from there to 1, so a draw costs the same for any n.
+    No rows are resampled. The k-th least of n uniform numbers is Beta(k, n + 1 - k), and the next
+    lies a Beta(1, n - k) part of the way from there to 1, so a draw costs the same for any n.
     """
 
     def draw(cell: pd.DataFrame) -> pd.DataFrame:

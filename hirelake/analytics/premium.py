@@ -18,7 +18,9 @@ MIN_SAMPLE = 8
 FLAT_WITHIN = 5
 
 
-def side_by_side(cells: DataFrame, keys: Sequence[str], expected: DataFrame | None = None) -> DataFrame:
+def side_by_side(
+    cells: DataFrame, keys: Sequence[str], expected: DataFrame | None = None
+) -> DataFrame:
     """Pivot medians by ``ai_inflected`` and add ``premium_pct``.
 
     Every combination of ``keys`` in ``expected`` gets a row, even without postings.

@@ -30,8 +30,8 @@ def buzzword_filter_impact(
                   FROM $postings)
             LATERAL VIEW explode(array({listed(*map(str, windows), "NULL")})) AS width
         ), judged AS (
-            SELECT coalesce(string(width), 'off') AS context_window, title, n_mentioned, mentions_ai,
-                   array_contains(skills.ai_era, true) AS is_ai,
+            SELECT coalesce(string(width), 'off') AS context_window, title, n_mentioned,
+                   mentions_ai, array_contains(skills.ai_era, true) AS is_ai,
                    array_distinct(skills.skill_id) AS skill_ids
             FROM settings
         )
@@ -73,7 +73,8 @@ def role_floor_sweep(
         f"""
         WITH outcomes AS (
             SELECT ai_inflected, best_score, winner, tied, count(*) AS n
-            FROM (SELECT ai_inflected, best_score, {winning_role(rules, "scores", floor=0)} AS winner,
+            FROM (SELECT ai_inflected, best_score,
+                         {winning_role(rules, "scores", floor=0)} AS winner,
                          best_score > 0
                          AND size(scores) - size(array_remove(scores, best_score)) > 1 AS tied
                   FROM (SELECT *, array_max(scores) AS best_score FROM $scored))

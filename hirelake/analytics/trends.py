@@ -59,11 +59,12 @@ def skill_trend(snapshots: DataFrame) -> DataFrame:
 def emerging_skills(
     snapshots: DataFrame, recent_months: int = 3, min_recent: int = 5, limit: int = 5
 ) -> DataFrame:
-    """The skills whose share of a reported role rose most from earlier months to the recent ones."""
+    """The skills whose share of a reported role rose most from earlier months to recent ones."""
     rising = sql(
         f"""
         WITH dated AS (
-            SELECT *, month > (SELECT add_months(max(month), -{recent_months:d}) FROM $tally) AS recent
+            SELECT *,
+                   month > (SELECT add_months(max(month), -{recent_months:d}) FROM $tally) AS recent
             FROM $tally WHERE {is_reported("role")}
         ), periods AS (
             SELECT role, skill_id, ai_era, sum(IF(recent, n, 0)) AS n_recent,

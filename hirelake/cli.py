@@ -20,6 +20,7 @@ from hirelake.session import build_session
 from hirelake.sources import event_log, posting_files
 from hirelake.sources.dictionary import Dictionary
 from hirelake.sources.dictionary_files import import_dictionary
+from hirelake.sources.url_files import import_url_list
 from hirelake.storage import files
 from hirelake.storage.lake import open_lake
 from hirelake.storage.marts import MartStore
@@ -32,7 +33,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables"},
     "--dictionary": {"required": True, "help": "folder of dictionary tables"},
     "--context-window": {"type": int, "default": Rules.context_window, "help": "reach of a cue"},
-    "--score-floor": {"type": float, "default": Rules.score_floor, "help": "least score for a role"},
+    "--score-floor": {"type": float, "default": Rules.score_floor, "help": "least winning score"},
     "--output": {"required": True, "help": "folder for the job's tables"},
     "--database": {"help": "catalog database for the serving tables"},
     "--log": {"required": True, "help": "the event log"},
@@ -44,7 +45,9 @@ _OPTIONS = {
     "--role": {"default": FOCUS, "help": "id of the role"},
     "--skills": {"required": True, "help": "YAML file of facets and skills"},
     "--roles": {"required": True, "help": "YAML file of role prototypes"},
-    "--syllabus": {"action": "append", "default": [], "help": "YAML file of a syllabus; repeatable"},
+    "--syllabus": {"action": "append", "default": [], "help": "YAML syllabus; repeatable"},
+    "--urls": {"required": True, "help": "text file with one URL per line"},
+    "--run-id": {"required": True, "type": int, "help": "the collection run that the list is for"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "--save": {"help": "folder to write the whole result under; otherwise a preview is shown"},
 }
@@ -57,8 +60,13 @@ def _import_dictionary(spark: SparkSession, args: argparse.Namespace) -> None:
     import_dictionary(spark, args.skills, args.roles, args.syllabus, args.dictionary)
 
 
+def _import_urls(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a hand-kept text file of board 104 URLs to the url_lists table, as one run's list."""
+    import_url_list(spark, args.urls, args.run_id, args.data)
+
+
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn stored board responses into postings, append them to the log and replace the snapshot."""
+    """Turn stored board responses into postings, log them and replace the snapshot."""
     stored, sources = Corpus(spark, args.data).responses(), args.source or BOARDS
     result = collect.collect(stored, args.output, args.log, args.snapshot, sources, args.limit)
     print(json.dumps({"appended": result.n_appended, "snapshot": result.n_snapshot}))
@@ -87,8 +95,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the log into the lake and republish the marts."""
-    actions = merge.merge_log(event_log.read_lines(spark, args.log), _rules(spark, args), args.output)
+    lines = event_log.read_lines(spark, args.log)
+    actions = merge.merge_log(lines, _rules(spark, args), args.output)
     refresh.publish(open_lake(spark, args.output), MartStore(spark, args.output, args.database))
+    _update_charts(spark, args)
     print(json.dumps(dict(actions.groupBy("action").count().collect())))
 
 
@@ -99,6 +109,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     postings = dedup.latest_postings(validation.accepted(records, "record_id"))
     cache = dictionary.table("alias_cache")
     changed = merge.backfill_synonyms(postings, dictionary, cache, args.output, args.database)
+    _update_charts(spark, args)
     print(json.dumps({"changed": changed.count()}))
 
 
@@ -154,6 +165,7 @@ def _stream_marts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS = {
     "import-dictionary": (_import_dictionary, "--skills --roles --syllabus --dictionary"),
+    "import-urls": (_import_urls, "--urls --run-id --data"),
     "collect": (_collect, "--data --source --limit --output --log --snapshot"),
     "log": (_log, "--input --layout --log --snapshot"),
     "replay": (_replay, "--log --output"),
@@ -195,6 +207,11 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
     return _dictionary(spark, args).rules()
 
 
+def _update_charts(spark: SparkSession, args: argparse.Namespace) -> None:
+    syllabi = _dictionary(spark, args).table("syllabi")
+    refresh.write_chart_data(MartStore(spark, args.output), args.output, syllabi)
+
+
 def _log_stream(spark: SparkSession, args: argparse.Namespace) -> LogStream:
     return LogStream(spark, args.log, args.output, args.progress, args.interval)
 

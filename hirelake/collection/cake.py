@@ -78,7 +78,7 @@ def page_fields(job_pages: DataFrame) -> DataFrame:
 
 def _job_id(url: str) -> str:
     """``company/job`` for a regular job URL, else its last path segment, else the URL."""
-    path = f"IF(contains({url}, '{DOMAIN}'), substr({url}, instr({url}, '{DOMAIN}') + {len(DOMAIN)}), '')"
+    path = rf"regexp_extract({url}, '(?s)\\Q{DOMAIN}\\E(.*)')"
     job_id = f"""IF(size(steps) >= 4 AND get(steps, 0) = 'companies' AND get(steps, 2) = 'jobs',
                     concat(get(steps, 1), '/', get(steps, 3)),
                     coalesce(try_element_at(steps, -1), {url}))"""

@@ -33,7 +33,7 @@ def parse_searches(
 def parse_pages(job_pages: DataFrame, *fields: str) -> DataFrame:
     """Each chosen page with its visible ``text`` and further ``fields``.
 
-    The fields are expressions over the page's visible ``markup``, its ``lines`` and its ``heading``.
+    The fields are expressions over the page's visible ``markup``, ``lines`` and ``heading``.
     """
     identity = ("response_id", "run_id", "source", "url", "fetched_at")
     pages = screening.usable(job_pages).selectExpr(*identity, f"{html.visible('body')} AS markup")

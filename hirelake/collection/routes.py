@@ -63,8 +63,9 @@ def browser_postings(listing: DataFrame, pages: DataFrame) -> DataFrame:
         "*", f"IF(contains({text}, {summary}), {text}, {extended}) AS body"
     )
     lines = f"transform({split_lines('body')}, piece -> {strip('piece')})"
-    salary = first_filled("page.salary_label", "entry.salaryDesc", board104.salary_hint(lines))
-    place = first_filled("page.location_label", "entry.jobAddrNoDesc", board104.location_hint(lines))
+    pay_hint, place_hint = board104.salary_hint(lines), board104.location_hint(lines)
+    salary = first_filled("page.salary_label", "entry.salaryDesc", pay_hint)
+    place = first_filled("page.location_label", "entry.jobAddrNoDesc", place_hint)
     return _postings(
         joined,
         SEARCH_POSITION,
@@ -121,7 +122,7 @@ def cake_postings(
 def _attach(
     listing: DataFrame, position: tuple[str, ...], answers: DataFrame, key: str, name: str
 ) -> DataFrame:
-    """Add the same run's answer for each entry's ``key`` as the struct ``name``, if there is one."""
+    """Add the same run's answer for each entry's ``key``, if any, as the struct ``name``."""
     packed = answers.selectExpr("run_id", key, f"struct(*) AS {name}")
     return look_up(listing, packed, ["run_id", key], listed(*position))
 

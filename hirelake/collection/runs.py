@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 
 from hirelake.collection import board104, cake, routes
 from hirelake.collection.parsing import LIMIT_PER_KEYWORD
+from hirelake.functions.sqltext import listed
 from hirelake.operators.skew import look_up, scan_groups
 from hirelake.session import materialize, together
 
 BOARDS = (board104.SOURCE, cake.SOURCE)
+# Where in its run and board an entry was listed. Each route fills only its own part.
+POSITION = "line_id, keyword_ord, list_pos"
 
 
 class StoredResponses(NamedTuple):
@@ -45,13 +48,15 @@ def collect_entries(
     return _unite(together(stored.url_lists.sparkSession, *collectors))
 
 
-def numbered(postings: DataFrame) -> DataFrame:
-    """Add ``seq``, a posting's place in its run: board 104 first, each board in listing order."""
-    order = [f"source <> '{board104.SOURCE}'", "line_id", "keyword_ord", "list_pos"]
-    placed = postings.selectExpr("*", f"struct({', '.join(order)}) AS place", "1 AS one")
-    return scan_groups(placed, ["run_id"], ["place"], summed=["one"]).selectExpr(
-        "* EXCEPT (place, one, running_one, total_one)", "int(running_one) AS seq"
-    )
+def numbered(postings: DataFrame, *columns: str) -> DataFrame:
+    """``run_id``, ``seq`` and the given columns. ``seq`` counts a run's postings from 1.
+
+    Board 104 comes first, and each board's postings are in the order in which they were listed.
+    """
+    place = f"struct(source <> '{board104.SOURCE}', {POSITION}) AS place"
+    placed = postings.selectExpr("run_id", place, "1 AS one", f"struct({listed(*columns)}) AS kept")
+    counted = scan_groups(placed, ["run_id"], ["place"], summed=["one"])
+    return counted.selectExpr("run_id", "int(running_one) AS seq", "kept.*")
 
 
 def _board104_entries(stored: StoredResponses, limit: int) -> DataFrame:

@@ -51,10 +51,15 @@ def first_filled(*texts: str) -> str:
 
 
 def first_where(texts: str, name: str, condition: str) -> str:
-    """The first item of an array that, called ``name``, meets ``condition``, else the empty text."""
+    """The first item that, called ``name``, meets ``condition``, else the empty text."""
     return f"coalesce(get(filter({texts}, {name} -> {condition}), 0), '')"
 
 
+def distinct_items(texts: str) -> str:
+    """An array without its nulls and repeats. A null array is empty."""
+    return f"array_distinct(array_compact(coalesce({texts}, array())))"
+
+
 def sorted_list(texts: str) -> str:
     """An array's items in code-point order, joined with commas."""
     return f"array_join(sort_array({texts}), ',')"

@@ -46,19 +46,17 @@ def collect(
     logged = event_log.logged_runs(spark, log)
     pending = postings
     if logged is not None:
-        pending = look_up(postings, logged, ["run_id"], "line_id, keyword_ord, list_pos", "anti")
+        pending = look_up(postings, logged, ["run_id"], runs.POSITION, "anti")
     newest = sql(
         "SELECT * FROM $postings WHERE run_id = (SELECT max(run_id) FROM $postings)",
         postings=postings,
     )
-    return Collected(
-        *together(
-            spark,
-            partial(runs.numbered, postings),
-            partial(event_log.append_events, pending, log, pending.select("run_id").distinct()),
-            partial(event_log.write_snapshot, newest, snapshot),
-        )
+    n_appended, n_snapshot = together(
+        spark,
+        partial(event_log.append_events, pending, log, pending.select("run_id").distinct()),
+        partial(event_log.write_snapshot, newest, snapshot),
     )
+    return Collected(postings, n_appended, n_snapshot)
 
 
 def gather(
@@ -78,7 +76,7 @@ def gather(
 
 
 def write_route(entries: DataFrame, output: str) -> DataFrame:
-    """Write one route's raw postings, set aside its entries without a page, and return the former."""
+    """Write and return one route's raw postings, and set aside its entries without a page."""
     entries = materialize(entries)
     postings, _ = together(
         entries.sparkSession,

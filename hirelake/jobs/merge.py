@@ -1,4 +1,4 @@
-"""Change the stored lake without rebuilding it: merge newer events, or apply a revised dictionary."""
+"""Change the stored lake without rebuilding it: merge newer events, or apply new synonyms."""
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ from hirelake.operators.dedup import latest_postings
 from hirelake.operators.taxonomy import Rules
 from hirelake.session import materialize
 from hirelake.sources.dictionary import Dictionary
-from hirelake.storage.lake import open_lake
+from hirelake.storage.lake import existing_lake
 from hirelake.storage.marts import MartStore
 from hirelake.vocabulary.tags import with_cached_synonyms
 
@@ -21,7 +21,7 @@ def merge_log(lines: DataFrame, rules: Rules, output: str) -> DataFrame:
     Late and repeated events lose that comparison, so a merge can be repeated at any time. Returns
     the changed postings' ids with the ``action``, ``inserted`` or ``updated``.
     """
-    lake = open_lake(lines.sparkSession, output)
+    lake = existing_lake(lines.sparkSession, output)
     events, _ = intake.split_log(lines, output)
     winners = sql(
         """
@@ -45,14 +45,14 @@ def backfill_synonyms(
     output: str,
     database: str | None = None,
 ) -> DataFrame:
-    """Make cached spellings aliases, update the postings that gain a skill, and republish the marts.
+    """Make cached spellings aliases, update the postings that gain a skill and republish the marts.
 
     ``postings`` holds the texts behind the lake's rows, one per posting. A stored row that came
     from another fetch is left alone. The revised dictionary is written beside the lake, named after
     the lake revision that it applies from. Returns how each changed posting changed.
     """
     spark = postings.sparkSession
-    lake = open_lake(spark, output)
+    lake = existing_lake(spark, output)
     revised = dictionary.write_version(
         with_cached_synonyms(dictionary.taxonomy(), alias_cache),
         f"{output}/dictionary/from-revision-{lake.latest_revision() + 1}",

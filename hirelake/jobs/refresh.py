@@ -47,8 +47,10 @@ def build_lake(records: DataFrame, rules: Rules, lake: KeyedTables, output: str)
         postings = latest_postings(validation.accepted(checked, "record_id"))
         lake.replace(normalize.nested(normalize.refine(postings, rules)))
 
-    quarantine = partial(files.write_parquet, validation.rejected(checked), output, RECORD_QUARANTINE)
-    together(lake.spark, write_postings, quarantine)
+    def write_quarantine() -> None:
+        files.write_parquet(validation.rejected(checked), output, RECORD_QUARANTINE)
+
+    together(lake.spark, write_postings, write_quarantine)
 
 
 def publish(lake: KeyedTables, store: MartStore) -> None:

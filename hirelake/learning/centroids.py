@@ -43,7 +43,7 @@ class Centroids(NamedTuple):
         return f"greatest(get({self._distances()}, {place} - 1), 0D)"
 
     def profiles(self, spark: SparkSession, rules: Rules) -> DataFrame:
-        """One row per ``group`` and skill that occurs in it, with its ``size`` and the ``share``."""
+        """One row per ``group`` and skill in it, with the group's ``size`` and the ``share``."""
         rows = [
             {"group": group, "size": size, "skill_id": skill.skill_id, "share": share}
             for group, size, mean in zip(self.groups, self.sizes, self.means.tolist())
@@ -68,7 +68,7 @@ def point(rules: Rules) -> str:
 
 
 def distinct_points(postings: DataFrame, *keys: str) -> DataFrame:
-    """Each ``point`` once per combination of ``keys``, with its number of postings, materialized."""
+    """Each ``point`` once per combination of ``keys`` with its ``n`` postings, materialized."""
     columns = listed(*keys, "point")
     counted = sql(f"SELECT {columns}, count(*) AS n FROM $postings GROUP BY ALL", postings=postings)
     return materialize(counted.repartition(postings.sparkSession.sparkContext.defaultParallelism))

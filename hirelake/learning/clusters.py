@@ -24,7 +24,7 @@ def discover_clusters(
     Seeds are chosen by hash and sums are whole numbers, so unlike MLlib's k-means the result does
     not depend on how the input is partitioned.
 
-    Returns each posting's cluster and distance to its mean, and each cluster's size and skill shares.
+    Returns each posting's cluster and distance to its mean, and each cluster's skill shares.
     """
     postings = materialize(
         refined.where("size(skills) > 0").selectExpr("posting_id", "role", point(rules))

@@ -11,7 +11,8 @@ def with_label(postings: DataFrame, role_labels: DataFrame) -> DataFrame:
     """Add ``label_role``: the latest label that names a known role, else null."""
     usable = role_labels.where(f"role IN ({literals(LABELS)})")
     latest = first_rows(usable, ["posting_id"], "labelled_at DESC, role")
-    return postings.join(latest.selectExpr("posting_id", "role AS label_role"), "posting_id", "left")
+    labels = latest.selectExpr("posting_id", "role AS label_role")
+    return postings.join(labels, "posting_id", "left")
 
 
 def role_rule_accuracy(labelled: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def with_features(postings: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """Per ``feature``, one column for each role that counts the postings with that ``label_role``."""
+    """Per ``feature``, a column for each role that counts the postings with that ``label_role``."""
     counts = listed(*(f"count_if(label_role = '{role}') AS {role}" for role in LABELS))
     return sql(
         f"""

@@ -1,6 +1,5 @@
 """Estimate the pay of the negotiable majority from the postings that state it."""
 
-import math
 from functools import partial
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -31,41 +30,29 @@ def impute_salaries(refined: DataFrame, folds: int = 4, max_features: int = 400)
     Log pay is fitted by ridge regression on the commonest traits. Postings fall into folds by id
     and each fold is predicted by a model of the others, so no salary informs its own estimate.
     """
-    postings = materialize(
-        refined.selectExpr(
-            "posting_id",
-            "role",
-            f"IF({is_plausible('salary.monthly_point')}, salary.monthly_point, NULL) AS stated_monthly",
-            f"pmod(hash(posting_id), {folds:d}) AS fold",
-            f"{_TRAITS} AS traits",
-        )
-    )
-    spark = postings.sparkSession
-    vocabulary, fold_sizes = together(
-        spark,
-        partial(_commonest_traits, postings, max_features),
-        lambda: dict(postings.where("stated_monthly IS NOT NULL").groupBy("fold").count().collect()),
+    pay = "salary.monthly_point"
+    postings = refined.selectExpr(
+        "posting_id",
+        "role",
+        f"IF({is_plausible(pay)}, {pay}, NULL) AS stated_monthly",
+        f"pmod(xxhash64(posting_id), {folds:d}) AS fold",
+        f"{_TRAITS} AS traits",
     )
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary or [""], "traits", "features")
+    postings = materialize(postings)
+    vocabulary = _commonest_traits(postings, max_features) or [""]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
     encoded = encoder.transform(postings)
 
-    def fit_without(fold: int) -> LinearRegressionModel | None:
-        size = sum(fold_sizes.values()) - fold_sizes.get(fold, 0)
-        if not size:
-            return None
-        training = encoded.where(f"stated_monthly IS NOT NULL AND fold <> {fold}")
-        ridge = LinearRegression(
-            solver="normal", regParam=SHRINKAGE * len(vocabulary) / size, predictionCol=f"log_pay_{fold}"
-        )
-        return ridge.fit(training.selectExpr("features", "ln(stated_monthly) AS label"))
-
+    stated = encoded.where("stated_monthly IS NOT NULL")
+    examples = materialize(stated.selectExpr("fold", "features", "ln(stated_monthly) AS label"))
+    fits = (partial(_fit_without, fold, examples, len(vocabulary)) for fold in range(folds))
     estimates = []
-    predicted = encoded
-    for model in together(spark, *(partial(fit_without, fold) for fold in range(folds))):
-        predicted = model.transform(predicted) if model else predicted
-        estimates.append(model.getPredictionCol() if model else f"{math.log(FALLBACK_MONTHLY)}D")
-    monthly = f"rint(exp(array({listed(*estimates)})[fold]))"
-    return predicted.selectExpr(
+    for model in together(postings.sparkSession, *fits):
+        encoded = model.transform(encoded) if model else encoded
+        estimates.append(f"exp({model.getPredictionCol()})" if model else f"{FALLBACK_MONTHLY}D")
+
+    monthly = f"round(array({listed(*estimates)})[fold], -2)"
+    return encoded.selectExpr(
         "posting_id",
         "role",
         "stated_monthly",
@@ -73,6 +60,15 @@ def impute_salaries(refined: DataFrame, folds: int = 4, max_features: int = 400)
     )
 
 
+def _fit_without(fold: int, examples: DataFrame, n_features: int) -> LinearRegressionModel | None:
+    training = examples.where(f"fold <> {fold}")
+    size = training.count()
+    if not size:
+        return None
+    ridge = LinearRegression(solver="normal", regParam=SHRINKAGE * n_features / size)
+    return ridge.setPredictionCol(f"log_pay_{fold}").fit(training)
+
+
 def _commonest_traits(postings: DataFrame, limit: int) -> list[str]:
     commonest = sql(
         f"""

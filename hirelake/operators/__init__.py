@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps that refine postings, and the skew-safe building blocks they share."""
+"""DataFrame-to-DataFrame steps that refine postings, and their skew-safe building blocks."""

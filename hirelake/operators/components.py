@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     leaders = materialize(
         sql(
             f"""
-            SELECT node, min_by(neighbour, struct(xxhash64({depth}, neighbour), neighbour)) AS leader
+            SELECT node, min_by(neighbour, (xxhash64({depth}, neighbour), neighbour)) AS leader
             FROM $edges
             LATERAL VIEW explode(array(a, b)) AS node
             LATERAL VIEW explode(array(a, b)) AS neighbour

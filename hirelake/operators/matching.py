@@ -115,5 +115,5 @@ def _catalog(rules: Rules) -> tuple[pa.Array, dict[str, list[tuple[int, bool]]]]
 
 
 def _scan(finder: Callable, item_type: str, text: str) -> Column:
-    # The scan is deterministic. Hiding that keeps Catalyst from copying it into pushed-down filters.
+    # The scan is deterministic, but saying so would let Catalyst copy it into pushed-down filters.
     return F.arrow_udf(finder, f"array<{item_type}>").asNondeterministic()(F.expr(text))

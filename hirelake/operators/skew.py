@@ -16,6 +16,8 @@ HOT_KEY_SETTING = "spark.hirelake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 # Bounds the broadcast list of salted keys. Any further key has under 1/10,000 of the rows.
 MAX_SALTED_KEYS = 10_000
+# Hashing can send several parts of a key to one task, so parts are cut this much finer than needed.
+_FINENESS = 16
 
 
 def rows_per_task(rows: DataFrame) -> int:
@@ -28,7 +30,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     most = rows_per_task(rows)
     return sql(
         f"""
-        SELECT {listed(*keys)}, ceil(count(*) / {most}) AS parts
+        SELECT {listed(*keys)}, ceil({_FINENESS} * count(*) / {most}) AS parts
         FROM $rows GROUP BY {listed(*keys)} HAVING count(*) > {most}
         """,
         rows=rows,
@@ -48,7 +50,7 @@ def look_up(
         return rows.join(table, keys, how)
 
     hot = F.broadcast(materialize(hot.orderBy(F.desc("parts")).limit(MAX_SALTED_KEYS)))
-    parts = f"least(coalesce(parts, 1), {_shuffle_partitions(rows)})"
+    parts = f"least(coalesce(parts, 1), {_FINENESS * _shuffle_partitions(rows)})"
     salted = rows.join(hot, keys, "left").selectExpr(
         "* EXCEPT (parts)", f"pmod(xxhash64({row_id}), {parts}) AS salt"
     )

@@ -1,4 +1,4 @@
-"""Resolve the hand-kept skill dictionary and role prototypes into the rules that refine postings."""
+"""Resolve the hand-kept skill dictionary and role prototypes into rules for refining postings."""
 
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 
 from hirelake.functions.roles import OTHER
 from hirelake.functions.sqltext import sql
-from hirelake.functions.text import strip
+from hirelake.functions.text import distinct_items, strip
 
 CORE_WEIGHT = 2
 SUPPORT_WEIGHT = 1
@@ -53,7 +53,7 @@ class Rules:
 
 def resolve_skills(skill_defs: DataFrame, facets: DataFrame) -> DataFrame:
     """One row per skill: its last declaration, with facet defaults and clean, sorted aliases."""
-    cleaned = _items(f"transform(skill.aliases, alias -> lower({strip('alias')}))")
+    cleaned = distinct_items(f"transform(skill.aliases, alias -> lower({strip('alias')}))")
     return sql(
         f"""
         SELECT skill_id, name, facet, facet_name,
@@ -72,13 +72,14 @@ def resolve_skills(skill_defs: DataFrame, facets: DataFrame) -> DataFrame:
 
 def resolve_prototypes(role_prototypes: DataFrame) -> DataFrame:
     """The prototypes with lists free of nulls and repeats, and title keywords in lower case."""
+    keywords = "transform(title_keywords, keyword -> lower(keyword))"
     return role_prototypes.selectExpr(
         "role",
         "role_ord",
         "coalesce(in_cluster, false) AS in_cluster",
-        f"{_items('transform(title_keywords, keyword -> lower(keyword))')} AS title_keywords",
-        f"{_items('core_skills')} AS core_skills",
-        f"{_items('supporting_skills')} AS supporting_skills",
+        f"{distinct_items(keywords)} AS title_keywords",
+        f"{distinct_items('core_skills')} AS core_skills",
+        f"{distinct_items('supporting_skills')} AS supporting_skills",
     )
 
 
@@ -122,10 +123,6 @@ def load_prototypes(prototypes: DataFrame) -> tuple[Prototype, ...]:
     )
 
 
-def _items(array: str) -> str:
-    return f"array_distinct(array_compact(coalesce({array}, array())))"
-
-
 def _fetch(rows: DataFrame, bound: int, what: str) -> list[Row]:
     fetched = rows.take(bound + 1)
     if len(fetched) > bound:

@@ -5,7 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.collection import board104, cake, keywords, parsing, routes, screening
+from hirelake.collection import board104, cake, keywords, parsing, routes, runs, screening
 from hirelake.functions.sqltext import sql
 from hirelake.jobs import collect
 from hirelake.operators.validation import POSTING_ID
@@ -36,7 +36,8 @@ def search_list_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def detail_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Board 104's JSON details, flattened, with each job's description assembled."""
-    return board104.details(read_table(spark, folder, "detail_responses")).drop("tags", "fetched_at")
+    details = board104.details(read_table(spark, folder, "detail_responses"))
+    return details.drop("tags", "fetched_at")
 
 
 def search_links_104(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,18 +59,21 @@ def url_list_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text and heading of each stored job page."""
-    pages = parsing.parse_pages(Corpus(spark, folder).job_pages(), "heading", "size(lines) AS n_lines")
+    job_pages = Corpus(spark, folder).job_pages()
+    pages = parsing.parse_pages(job_pages, "heading", "size(lines) AS n_lines")
     return pages.selectExpr("response_id", "run_id", "source", "url", "heading", "text", "n_lines")
 
 
 def page_fields_104(spark: SparkSession, folder: str) -> DataFrame:
     """Title, company, captioned values and hints of board 104's job pages."""
-    return board104.page_fields(Corpus(spark, folder).job_pages()).drop("source", "fetched_at", "text")
+    pages = board104.page_fields(Corpus(spark, folder).job_pages())
+    return pages.drop("source", "fetched_at", "text")
 
 
 def page_fields_cake(spark: SparkSession, folder: str) -> DataFrame:
     """Title, company, salary line and location of the board cake's job pages."""
-    return cake.page_fields(Corpus(spark, folder).job_pages()).drop("source", "fetched_at", "text")
+    pages = cake.page_fields(Corpus(spark, folder).job_pages())
+    return pages.drop("source", "fetched_at", "text")
 
 
 def keyword_yield(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,9 +118,8 @@ def collect_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole collection job into a new log and snapshot, and list each run's postings."""
     stored, output = Corpus(spark, folder).responses(), fresh_folder(spark, "collect")
     collected = collect.collect(stored, output, f"{output}/log", f"{output}/snapshot")
-    return collected.postings.selectExpr(
-        "run_id",
-        "seq",
+    return runs.numbered(
+        collected.postings,
         "route",
         f"{POSTING_ID} AS posting_id",
         "url",

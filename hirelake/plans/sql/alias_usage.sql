@@ -6,7 +6,8 @@ WITH uses AS (
     SELECT *, sum(effective::INT) OVER (PARTITION BY posting_id, skill_id) AS n_aliases FROM uses
 )
 SELECT skill_id, alias, coalesce(sum(n), 0)::BIGINT AS n_mentions, count(posting_id) AS n_postings,
-    count(*) FILTER (effective) AS n_effective, count(*) FILTER (effective AND n_aliases = 1) AS n_sole,
+    count(*) FILTER (effective) AS n_effective,
+    count(*) FILTER (effective AND n_aliases = 1) AS n_sole,
     count(*) OVER (PARTITION BY alias) > 1 AS shared
 FROM skill_aliases LEFT JOIN rivals USING (skill_id, alias)
 GROUP BY skill_id, alias

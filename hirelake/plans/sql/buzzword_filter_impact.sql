@@ -7,7 +7,8 @@ tested AS (
 ), fingerprints AS (
     SELECT context_window || ' ' || posting_id AS id, context_window, title,
         coalesce(list(skill_id) FILTER (counts), []) AS skill_list,
-        count(*) FILTER (counts AND ai_era) > 0 AS is_ai, count(*) FILTER (ai_era) > 0 AS mentions_ai,
+        count(*) FILTER (counts AND ai_era) > 0 AS is_ai,
+        count(*) FILTER (ai_era) > 0 AS mentions_ai,
         count(*) FILTER (NOT counts) AS n_failed
     FROM settings CROSS JOIN latest_postings LEFT JOIN tested USING (context_window, posting_id)
     GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH postings AS (
     SELECT role, ai_inflected::INT AS is_ai,
-        CASE role WHEN 'backend' THEN 'control' WHEN 'other' THEN 'other' ELSE 'cluster' END AS segment
+        CASE role WHEN 'backend' THEN 'control' WHEN 'other' THEN 'other' ELSE 'cluster' END
+            AS segment
     FROM refined_postings
 )
 SELECT coalesce(segment, 'all') AS segment, coalesce(role, 'all') AS role, count(*) AS n_postings,

@@ -3,7 +3,8 @@ spellings AS (SELECT * FROM skill_aliases),
 postings AS (
     -- include refined_subjects
 )
-SELECT run_id, role, count(*) AS n_postings, count(*) FILTER (postings.ai_inflected) AS ai_inflected,
+SELECT run_id, role, count(*) AS n_postings,
+    count(*) FILTER (postings.ai_inflected) AS ai_inflected,
     avg(postings.ai_inflected::INT) AS ai_inflected_share,
     median(monthly_point) FILTER (postings.ai_inflected AND role <> 'other') AS ai_median,
     median(monthly_point) FILTER (NOT postings.ai_inflected AND role <> 'other') AS non_ai_median,

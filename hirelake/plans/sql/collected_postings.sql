@@ -6,5 +6,6 @@ WITH routed AS (
     UNION ALL BY NAME SELECT 'cake' AS route, * FROM collect_cake_postings
 )
 SELECT *,
-    row_number() OVER (PARTITION BY run_id ORDER BY source, keyword_ord, list_pos, line_id)::INT AS seq
+    row_number() OVER (PARTITION BY run_id ORDER BY source, keyword_ord, list_pos, line_id)::INT
+        AS seq
 FROM routed

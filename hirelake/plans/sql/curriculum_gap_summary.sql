@@ -5,7 +5,8 @@ SELECT syllabus_id, coalesce(syllabi.provider, '') AS provider,
     count(*) FILTER (NOT ai_era)::INT AS foundational_total,
     count(*) FILTER (ai_era AND gap.taught)::INT AS ai_era_taught,
     count(*) FILTER (ai_era)::INT AS ai_era_total,
-    coalesce(first(format('{} ({}%)', name, round_even(pct, 0)::INT) ORDER BY count DESC, name, skill_id)
+    coalesce(first(format('{} ({}%)', name, round_even(pct, 0)::INT) ORDER BY count DESC, name,
+        skill_id)
              FILTER (ai_era AND NOT gap.taught), '—') AS biggest_uncovered_ai
 FROM curriculum_gap gap JOIN syllabi USING (syllabus_id)
 GROUP BY ALL

@@ -7,7 +7,8 @@ WITH RECURSIVE steps AS (
         SELECT syllabus_id, step, picked, n_covered, candidate, count(*) AS demand,
             count(*) FILTER (len(lacking) = 1) AS completes
         FROM (SELECT *, unnest(lacking) AS candidate
-              FROM (SELECT steps.*, [s.skill_id FOR s IN untaught IF s.skill_id NOT IN picked] AS lacking
+              FROM (SELECT steps.*,
+                  [s.skill_id FOR s IN untaught IF s.skill_id NOT IN picked] AS lacking
                     FROM steps JOIN syllabus_markets USING (syllabus_id) WHERE step < 5))
         GROUP BY ALL
     )

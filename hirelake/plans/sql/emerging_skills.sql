@@ -5,7 +5,8 @@ WITH marked AS (
 ), counts AS (
     SELECT role, skill_id, ai_era,
         count(*) FILTER (recent AND held) AS n_recent, count(*) FILTER (recent) AS all_recent,
-        count(*) FILTER (NOT recent AND held) AS n_earlier, count(*) FILTER (NOT recent) AS all_earlier,
+        count(*) FILTER (NOT recent AND held) AS n_earlier,
+        count(*) FILTER (NOT recent) AS all_earlier,
         n_recent * all_earlier - n_earlier * all_recent AS rise
     FROM marked GROUP BY role, skill_id, ai_era
 )

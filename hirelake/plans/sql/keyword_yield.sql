@@ -9,7 +9,8 @@ WITH hits AS (
           FROM hits WHERE job_id <> '')
     GROUP BY ALL
 ), asked AS (
-    SELECT source, keyword, count(*) AS n_responses, count(*) FILTER (verdict = 'blocked') AS n_blocked,
+    SELECT source, keyword, count(*) AS n_responses,
+        count(*) FILTER (verdict = 'blocked') AS n_blocked,
         count(*) FILTER (chosen) AS n_chosen
     FROM (SELECT DISTINCT response_id, source, keyword FROM search_responses)
     JOIN screen_responses USING (response_id)

@@ -8,7 +8,8 @@ WITH pages AS (
     FROM page_parts WHERE source = '104'
 )
 SELECT response_id, run_id, url, coalesce(nullif(headings[1], ''), lines[1], '') AS title,
-    coalesce([a FOR a IN names IF length(a) = list_max([length(b) FOR b IN names])][1], '') AS company,
+    coalesce([a FOR a IN names IF length(a) = list_max([length(b) FOR b IN names])][1], '')
+        AS company,
     stated[1] AS salary_label, stated[2] AS location_label, stated[3] AS seniority_label,
     regexp_extract(text, '.*(薪|待遇|NT\$|TWD).*') AS salary_hint,
     regexp_extract(text, '.*(台北|新北|桃園|新竹|台中|台南|高雄).*') AS location_hint

@@ -12,9 +12,11 @@ WITH pages AS (
         regexp_extract_all(markup, '(?is)<h2\b[^>]*>(.*?)(</h2>|$)', 1),
         regexp_extract_all(markup, '(?is)<span\b[^>]*>(.*?)(</span>|$)', 1),
         regexp_extract_all(markup, '(?is)<a\s[^>]*href=["'']/companies/[^>]*>(.*?)(</a>|$)', 1),
-        regexp_extract_all(markup, '(?is)<\w+\s[^>]*class="[^"]*salary[^>]*>(.*?)(</(p|div|span)>|$)', 1),
+        regexp_extract_all(markup,
+            '(?is)<\w+\s[^>]*class="[^"]*salary[^>]*>(.*?)(</(p|div|span)>|$)', 1),
         flatten([regexp_extract_all(header, '(?is)<a\b[^>]*>(.*?)(</a>|$)', 1)
-                 FOR header IN regexp_extract_all(markup, '(?is)<header\b[^>]*>(.*?)(</header>|$)', 1)])
+                 FOR header IN regexp_extract_all(markup, '(?is)<header\b[^>]*>(.*?)(</header>|$)',
+                     1)])
     ] AS kinds
     FROM pages
 ), converted AS (
@@ -25,7 +27,8 @@ WITH pages AS (
                 , '^[\s\pZ]+|[\s\pZ]+$', '', 'g')
             FOR encoded IN regexp_split_to_array(
                 regexp_replace(
-                    regexp_replace(element, '(?i)</?(br|p|div|li|dt|dd|h[1-6]|header|footer)\b[^>]*>',
+                    regexp_replace(element,
+                        '(?i)</?(br|p|div|li|dt|dd|h[1-6]|header|footer)\b[^>]*>',
                                    chr(10), 'g'),
                     '<[^>]*>', '', 'g'),
                 '[\r\n\x{2028}\x{2029}]')
@@ -36,5 +39,6 @@ WITH pages AS (
 SELECT * EXCLUDE (parts, texts), parts[1][1] AS lines, texts[1][1] AS text, texts[2] AS headings,
     texts[3] AS subheadings, texts[4] AS spans, texts[5] AS company_links,
     texts[6] AS salary_elements, texts[7] AS header_links
-FROM (SELECT *, [[coalesce(array_to_string(e, chr(10)), '') FOR e IN kind] FOR kind IN parts] AS texts
+FROM (SELECT *,
+    [[coalesce(array_to_string(e, chr(10)), '') FOR e IN kind] FOR kind IN parts] AS texts
       FROM converted)

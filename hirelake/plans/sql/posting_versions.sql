@@ -3,13 +3,15 @@ WITH fetches AS (
     WHERE fetched_at IS NOT NULL
     QUALIFY record_id = max(record_id) OVER (PARTITION BY posting_id, fetched_at)
 ), marked AS (
-    SELECT *, content IS DISTINCT FROM lag(content) OVER (PARTITION BY posting_id ORDER BY fetched_at)
+    SELECT *, content IS DISTINCT FROM lag(content)
+        OVER (PARTITION BY posting_id ORDER BY fetched_at)
         AS edited
     FROM fetches
 ), versions AS (
     SELECT posting_id, version, min(fetched_at) AS valid_from, count(*) AS n_fetches, role,
         monthly_point, list_sort(skill_list) AS ids
-    FROM (SELECT *, sum(edited::INT) OVER (PARTITION BY posting_id ORDER BY fetched_at)::INT AS version
+    FROM (SELECT *,
+        sum(edited::INT) OVER (PARTITION BY posting_id ORDER BY fetched_at)::INT AS version
           FROM marked)
     GROUP BY ALL
 ), linked AS (

@@ -1,5 +1,6 @@
 WITH documents AS (
-    SELECT line_id, appended_at, if(json_valid(line), line, NULL)::JSON AS doc, doc -> '$.posting' AS p
+    SELECT line_id, appended_at, if(json_valid(line), line, NULL)::JSON AS doc,
+        doc -> '$.posting' AS p
     FROM posting_log WHERE regexp_matches(line, '[^\s\pZ]')
 ), timed AS (
     SELECT *, [
@@ -14,11 +15,13 @@ WITH documents AS (
             WHEN json_type(p) IS DISTINCT FROM 'OBJECT' OR list_bool_or([
                 json_type(p, '$.' || field) NOT IN ('VARCHAR', 'NULL')
                 FOR field IN ['source', 'source_job_id', 'url', 'title', 'company', 'jd_text',
-                              'salary_raw', 'location', 'posted_date', 'seniority_raw', 'fetched_at']
+                              'salary_raw', 'location', 'posted_date', 'seniority_raw',
+                              'fetched_at']
             ]) THEN 'corrupt'
             WHEN coalesce(p ->> 'source', '') NOT IN ('104', 'cake', 'other') THEN 'bad_source'
             WHEN (p ->> 'source_job_id') IS NULL THEN 'missing_id'
-            WHEN (p ->> 'posted_date') IS DISTINCT FROM try_cast(p ->> 'posted_date' AS DATE)::VARCHAR
+            WHEN (p ->> 'posted_date')
+                IS DISTINCT FROM try_cast(p ->> 'posted_date' AS DATE)::VARCHAR
                 THEN 'bad_date'
             WHEN (p ->> 'fetched_at') IS NOT NULL AND times[2] IS NULL THEN 'bad_time'
             ELSE 'valid'

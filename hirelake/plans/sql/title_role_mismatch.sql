@@ -1,4 +1,5 @@
-WITH fingerprints AS (SELECT posting_id AS id, NULL::VARCHAR AS title, skill_list FROM refined_postings),
+WITH fingerprints
+    AS (SELECT posting_id AS id, NULL::VARCHAR AS title, skill_list FROM refined_postings),
 untitled AS (
     -- include roles_of_fingerprints
 ), suggested AS (

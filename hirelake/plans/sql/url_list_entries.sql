@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT line_id, run_id, regexp_replace(line, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS text FROM url_lists
+    SELECT line_id, run_id, regexp_replace(line, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS text
+    FROM url_lists
 )
 SELECT line_id, run_id,
     split_part(CASE WHEN text LIKE '//%' THEN 'https:' WHEN text LIKE '/%'

@@ -22,7 +22,8 @@ def stream_land_events(spark: SparkSession, folder: str) -> DataFrame:
     return sql(
         f"""
         SELECT {utc_date("appended_at")} AS log_date, status, count(*) AS n_lines,
-               count_if(unix_micros(appended_at) - unix_micros(event_time) > {_DAY_MICROS}) AS n_late
+               count_if(unix_micros(appended_at) - unix_micros(event_time) > {_DAY_MICROS})
+                   AS n_late
         FROM (SELECT appended_at, 'valid' AS status, event_time FROM $landed
               UNION ALL SELECT appended_at, status, NULL FROM $quarantined)
         GROUP BY ALL

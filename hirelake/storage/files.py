@@ -54,7 +54,9 @@ def write_json(rows: DataFrame, folder: str, name: str) -> int:
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or no rows if it has not been written yet."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
+    if not exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -42,8 +42,8 @@ class KeyedTables:
     def latest_revision(self) -> int:
         """The number of the last finished write, or -1 before the first."""
         root = f"{self.folder}/{self.main}"
-        folders = (name for name in files.names_in(self.spark, root) if name.startswith("revision="))
-        for revision in sorted((int(name.split("=")[1]) for name in folders), reverse=True):
+        entries = (name.partition("revision=")[2] for name in files.names_in(self.spark, root))
+        for revision in sorted((int(number) for number in entries if number), reverse=True):
             if files.exists(self.spark, f"{root}/revision={revision}/{_MARKER}"):
                 return revision
         return -1
@@ -70,7 +70,7 @@ class KeyedTables:
         )
 
     def replace(self, rows: DataFrame) -> None:
-        """Start over with ``rows``. Until the next upsert, any Parquet reader can read the tables."""
+        """Start over with ``rows``. Until the next upsert, the tables are plain Parquet tables."""
 
         def write(name: str, table: DataFrame) -> None:
             writer = table.selectExpr("*", "0 AS revision").write.partitionBy("revision")
@@ -82,19 +82,22 @@ class KeyedTables:
     def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
         """Replace everything stored for the keys in ``rows``.
 
-        A stream passes its batch id as ``revision``, so that a replayed batch rewrites its own rows.
+        A stream passes its batch id as ``revision``, so that a replay rewrites its own rows.
         """
         revision = self.latest_revision() + 1 if revision is None else revision
         if revision and revision % COMPACT_EVERY == 0:
             changed = rows.select(self.key).distinct()
-            rows = self.read(self.main, revision - 1).join(changed, self.key, "anti").unionByName(rows)
+            kept = self.read(self.main, revision - 1).join(changed, self.key, "anti")
+            rows = kept.unionByName(rows)
 
         def write(name: str, table: DataFrame) -> None:
             table.write.parquet(self._path(name, revision), mode="overwrite")
 
         self._commit(rows, revision, write)
 
-    def _commit(self, rows: DataFrame, revision: int, write: Callable[[str, DataFrame], None]) -> None:
+    def _commit(
+        self, rows: DataFrame, revision: int, write: Callable[[str, DataFrame], None]
+    ) -> None:
         write(self.main, rows)
         if self.derived:
             path = self._path(self.main, revision)

@@ -21,6 +21,14 @@ def open_lake(spark: SparkSession, output: str, layouts: Iterable[str] = LAYOUTS
     return KeyedTables(spark, f"{output}/lake", "posting_id", "postings", LAKE_TABLES, derived)
 
 
+def existing_lake(spark: SparkSession, output: str) -> KeyedTables:
+    """The lake of a finished refresh. Raises ``NotPublishedError`` if there is none."""
+    lake = open_lake(spark, output)
+    if lake.latest_revision() < 0:
+        raise files.NotPublishedError(f"There is no complete lake at {lake.folder}; refresh first.")
+    return lake
+
+
 def export_csv(lake: KeyedTables, layout: str) -> None:
     """Replace the CSV copy of one layout with the lake's present rows."""
     files.write_csv(lake.read(layout), lake.folder, f"{layout}.csv")

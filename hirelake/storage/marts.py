@@ -30,7 +30,8 @@ class MartStore:
     def __init__(self, spark: SparkSession, output: str, database: str | None = None):
         self.spark = spark
         self.folder = files.absolute(spark, f"{output}/marts")
-        self.database = database or f"hirelake_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(self.folder.encode()).hexdigest()
+        self.database = database or f"hirelake_{digest[:12]}"
 
     def publish(self, name: str, mart: DataFrame) -> DataFrame:
         """Replace a mart and return it as published.
@@ -62,5 +63,5 @@ class MartStore:
         """A published mart. Raises ``NotPublishedError`` if there is none."""
         path = f"{self.folder}/{name}"
         if not any(entry.endswith(".parquet") for entry in files.names_in(self.spark, path)):
-            raise files.NotPublishedError(f"The mart {name} is missing at {path}; run a refresh first.")
+            raise files.NotPublishedError(f"The mart {name} is missing at {path}; refresh first.")
         return self.spark.read.schema(MARTS[name]).parquet(path)

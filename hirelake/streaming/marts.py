@@ -68,7 +68,8 @@ def maintain_marts(
         spark = events.sparkSession
         current = current_postings(spark, stream.output)
         store = MartStore(spark, stream.output, database)
-        changes = materialize(_newer_versions(events, current.read(current.main, batch_id - 1), rules))
+        stored = current.read(current.main, batch_id - 1)
+        changes = materialize(_newer_versions(events, stored, rules))
         signed = sql(
             """
             SELECT role, ai_inflected, skills, salary, 1 AS sign FROM $changes
@@ -79,7 +80,8 @@ def maintain_marts(
 
         def republish(tally: Tally) -> None:
             table = BatchTable(f"{stream.output}/{tally.name}", tally.schema)
-            totals = table.add_to_totals(tally.of_postings(signed, weight="sign"), tally.counts, batch_id)
+            change = tally.of_postings(signed, weight="sign")
+            totals = table.add_to_totals(change, tally.counts, batch_id)
             store.publish_from(totals, tally.marts)
 
         upsert = partial(current.upsert, changes.drop("replaced"), batch_id)
@@ -89,14 +91,15 @@ def maintain_marts(
 
 
 def _newer_versions(events: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
-    """The batch's refined postings that are new or newer than stored, with what they ``replaced``."""
+    """The batch's refined postings that are new or newer, with the version they ``replaced``."""
     latest = first_rows(events, ["posting_id"], "event_time DESC, line_id DESC")
     return sql(
         """
         SELECT new.*, IF(old.posting_id IS NULL, NULL,
                          struct(old.role, old.ai_inflected, old.skills, old.salary)) AS replaced
         FROM $arrived new LEFT JOIN $stored old USING (posting_id)
-        WHERE old.posting_id IS NULL OR (new.event_time, new.line_id) > (old.event_time, old.line_id)
+        WHERE old.posting_id IS NULL
+              OR (new.event_time, new.line_id) > (old.event_time, old.line_id)
         """,
         arrived=normalize.nested(normalize.refine(latest, rules), "line_id", "event_time"),
         stored=stored,

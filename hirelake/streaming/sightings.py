@@ -37,7 +37,8 @@ def dedup_sightings(stream: LogStream) -> StreamingQuery:
             """,
             events=events,
         )
-        first_sightings(stream.output).append_unseen(sightings, ["posting_id", "seen_date"], batch_id)
+        table = first_sightings(stream.output)
+        table.append_unseen(sightings, ["posting_id", "seen_date"], batch_id)
 
     return stream.start(append)
 

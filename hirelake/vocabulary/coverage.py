@@ -20,8 +20,8 @@ _TERM_PATTERNS = {
 
 def skill_mentions(postings: DataFrame, rules: Rules) -> DataFrame:
     """One row per occurrence of an alias, with its position and whether a cue is near."""
-    mentions = with_mentions(postings, rules).selectExpr("posting_id", "explode(mentions) AS mention")
-    return mentions.selectExpr(
+    matched = with_mentions(postings, rules)
+    return matched.selectExpr("posting_id", "explode(mentions) AS mention").selectExpr(
         "posting_id",
         "mention.skill.skill_id",
         "mention.alias",

@@ -17,6 +17,8 @@ from hirelake.session import materialize
 from hirelake.vocabulary.coverage import with_gaps
 from hirelake.vocabulary.resolvers import Resolver
 
+Shares = dict[str, dict[str, float]]
+
 # How many of the commonest opening and closing tokens define the slots.
 SLOT_TOKENS = 40
 # A token that borders fewer of the known mentions than this defines no slot.
@@ -26,7 +28,8 @@ _BLANK = r"\h*+"
 _TOKEN = r"[a-z0-9]++|[^\ha-z0-9]"
 _WORD = r"[a-z][a-z0-9+#]*+(?:[.\-][a-z0-9+#]++)*+"
 _PHRASE = rf"(?<![a-z0-9]){_WORD}(?: {_WORD}){{0,2}}?|[{HAN}](?: ?[{HAN}]){{1,7}}?"
-_AFTER_MENTION = literal(rf"(?s)\A.{_BLANK}({_TOKEN}).")
+# A gap's edge is a mention's outermost character, or a line feed at the ends of the text.
+_AFTER_MENTION = literal(rf"\A[^\n]{_BLANK}({_TOKEN})")
 _LINE_ENDS = literal(r"\R")
 
 
@@ -40,68 +43,67 @@ def discover_skill_phrases(
     """Phrases outside the dictionary that read like skills, for its keepers to check.
 
     ``score``, from 0 to 1, is the overlap (Bhattacharyya coefficient) between the phrase's and the
-    known skills' neighbouring tokens, on its weaker side. A phrase that ``resolver`` recognises is a
-    ``synonym`` of ``skill_id``; any other is a ``new_skill``.
+    known skills' neighbouring tokens, on its weaker side. A phrase that ``resolver`` recognises
+    is a ``synonym`` of ``skill_id``; any other is a ``new_skill``.
     """
-    gaps = materialize(
-        sql(
-            f"""
-            SELECT posting_id, regexp_replace(gap, {_LINE_ENDS}, '\\n') AS gap
-            FROM $postings LATERAL VIEW explode(gaps) AS gap
-            """,
-            postings=with_gaps(postings, rules),
-        )
-    )
+    gaps = with_gaps(postings, rules).selectExpr("posting_id", "explode_outer(gaps) AS gap")
+    with_plain_breaks = rf"regexp_replace(gap, {_LINE_ENDS}, '\n') AS gap"
+    gaps = materialize(gaps.selectExpr("posting_id", with_plain_breaks))
     shares = _slot_tokens(gaps)
+    scored = _scored(_filled_slots(gaps, shares), shares)
+    likely = materialize(scored.where(f"n_postings >= {min_postings:d} AND score >= {min_score}"))
+    return likely.join(resolver(likely.select("surface")), "surface", "left").selectExpr(
+        "surface AS phrase",
+        "IF(skill_id IS NULL, 'new_skill', 'synonym') AS suggestion",
+        "skill_id",
+        "n_postings",
+        "score",
+    )
+
+
+def _filled_slots(gaps: DataFrame, shares: Shares) -> DataFrame:
+    """Every phrase between an opening and a closing token, once per posting, with those tokens."""
     opener, closer = _any_token(shares["open"]), _any_token(shares["close"])
     slot = f"({opener}){_BLANK}({_PHRASE}){_BLANK}({closer})"
     opening, phrase, closing = (f"regexp_extract(slot, {literal(slot)}, {n})" for n in (1, 2, 3))
-    known_shares = constant(shares, "map<string, map<string, double>>")
-    scored = sql(
+    return sql(
         f"""
-        WITH filled AS (
-            SELECT posting_id, {phrase} AS phrase, {opening} AS opener, {closing} AS closer
-            FROM $gaps
-            LATERAL VIEW explode(regexp_extract_all(gap, {literal(f"(?=({slot}))")})) AS slot
-        ), once AS (
-            SELECT phrase, min_by(struct(opener, closer), xxhash64(posting_id, opener, closer)) AS slot
-            FROM filled GROUP BY phrase, posting_id
-        ), neighbours AS (
-            SELECT phrase, side, token, count(*) AS n
-            FROM once LATERAL VIEW explode(map('open', slot.opener, 'close', slot.closer)) AS side, token
-            GROUP BY ALL
-        ), sides AS (
-            SELECT phrase, sum(n) AS n_postings,
-                   sum(sqrt(n * {known_shares}[side][token])) / sqrt(sum(n)) AS overlap
-            FROM neighbours GROUP BY phrase, side
-        )
-        SELECT phrase AS surface, n_postings, round(min(overlap), 6) AS score
-        FROM sides WHERE n_postings >= {min_postings:d}
-        GROUP BY phrase, n_postings HAVING score >= {min_score}
+        SELECT {phrase} AS surface,
+               min_by(map('open', {opening}, 'close', {closing}), xxhash64(posting_id, slot))
+                   AS neighbours
+        FROM $gaps LATERAL VIEW explode(regexp_extract_all(gap, {literal(f"(?=({slot}))")})) AS slot
+        GROUP BY surface, posting_id
         """,
         gaps=gaps,
     )
-    scored = materialize(scored)
-    return scored.join(resolver(scored.select("surface")), "surface", "left").selectExpr(
-        "surface AS phrase",
-        "IF(skill_id IS NULL, 'new_skill', 'synonym') AS suggestion",
-        "skill_id",
-        "n_postings",
-        "score",
+
+
+def _scored(slots: DataFrame, shares: Shares) -> DataFrame:
+    known = constant(shares, "map<string, map<string, double>>")
+    return sql(
+        f"""
+        WITH counts AS (
+            SELECT surface, side, token, count(*) AS n
+            FROM $slots LATERAL VIEW explode(neighbours) AS side, token GROUP BY ALL
+        ), sides AS (
+            SELECT surface, sum(n) AS n_postings,
+                   sum(sqrt(n * {known}[side][token])) / sqrt(sum(n)) AS overlap
+            FROM counts GROUP BY surface, side
+        )
+        SELECT surface, n_postings, round(min(overlap), 6) AS score FROM sides GROUP BY ALL
+        """,
+        slots=slots,
     )
 
 
-def _slot_tokens(gaps: DataFrame) -> dict[str, dict[str, float]]:
+def _slot_tokens(gaps: DataFrame) -> Shares:
     """The tokens that most often ``open`` and ``close`` a known mention, with their shares."""
+    closing = f"regexp_extract(gap, {_AFTER_MENTION})"
+    opening = f"reverse(regexp_extract(reverse(gap), {_AFTER_MENTION}))"
     counts = sql(
-        rf"""
+        f"""
         SELECT side, token, count(*) AS n
-        FROM $gaps
-        LATERAL VIEW explode(map(
-            'close', IF(startswith(gap, '\n'), '', regexp_extract(concat(gap, ' '), {_AFTER_MENTION})),
-            'open', IF(endswith(gap, '\n'), '',
-                       reverse(regexp_extract(concat(reverse(gap), ' '), {_AFTER_MENTION})))
-        )) AS side, token
+        FROM $gaps LATERAL VIEW stack(2, 'open', {opening}, 'close', {closing}) AS side, token
         WHERE token <> '' GROUP BY ALL
         """,
         gaps=gaps,

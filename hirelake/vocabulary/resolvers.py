@@ -20,8 +20,8 @@ MIN_LENGTH_FOR_TYPO = 5
 
 _SEPARATORS = literal(r"[\p{IsWhite_Space}._\-]")
 _INSTRUCTION = (
-    "Map each spelling from a job posting to the id of the skill that it means. Reply with one JSON "
-    "object whose keys are the spellings and whose values are ids, or null if no listed skill fits."
+    "Map each spelling from a job posting to the id of the skill that it means. Reply with one "
+    "JSON object from spelling to id, using null where no listed skill fits."
 )
 
 
@@ -89,7 +89,7 @@ def model_resolver(
         return [
             (spelling, answer)
             for spelling, answer in answers.items()
-            if spelling in spellings and (answer is None or isinstance(answer, str) and answer in names)
+            if spelling in spellings and answer in (None, *names)
         ]
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

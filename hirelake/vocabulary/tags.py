@@ -1,4 +1,4 @@
-"""Resolve the skill tags that employers type, through the dictionary and a cache of past answers."""
+"""Resolve the skill tags that employers type, by the dictionary and a cache of past answers."""
 
 from pyspark.sql import DataFrame
 
@@ -55,8 +55,8 @@ def with_cached_synonyms(taxonomy: DataFrame, alias_cache: DataFrame) -> DataFra
         SELECT * EXCEPT (aliases, synonyms),
                sort_array(array_union(aliases, coalesce(synonyms, array()))) AS aliases
         FROM $taxonomy
-        LEFT JOIN (SELECT skill_id, collect_set(surface) AS synonyms FROM $answers GROUP BY skill_id)
-        USING (skill_id)
+        LEFT JOIN (SELECT skill_id, collect_set(surface) AS synonyms
+                   FROM $answers WHERE skill_id IS NOT NULL GROUP BY skill_id) USING (skill_id)
         """,
         taxonomy=taxonomy,
         answers=current_answers(alias_cache),

@@ -30,7 +30,7 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     records = table.select(columns or table.column_names).to_pylist()
     tuples = [tuple(map(_in_utc, record.values())) for record in records]
-    return sorted(tuples, key=lambda row: (repr([v for v in row if type(v) is not float]), repr(row)))
+    return sorted(tuples, key=lambda row: repr(([v for v in row if type(v) is not float], row)))
 
 
 def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:

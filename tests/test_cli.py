@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hirelake.cli import main
+from hirelake.plans.boards import url_list_entries
 from tests import made_up
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -52,11 +53,20 @@ def test_from_yaml_and_json_files_to_answers(run, tmp_path):
 
 def test_collect_and_query(run, spark, odd_folder, tmp_path):
     folders = f"--output {tmp_path} --log {tmp_path}/log --snapshot {tmp_path}/snapshot"
-    assert run(f"collect --data {odd_folder} --source cake {folders}") == {"appended": 2, "snapshot": 2}
+    counts = run(f"collect --data {odd_folder} --source cake {folders}")
+    assert counts == {"appended": 2, "snapshot": 2}
     run(f"query load_skill_taxonomy --data {odd_folder} --save {tmp_path}")
     assert spark.read.parquet(f"{tmp_path}/load_skill_taxonomy").count() == 9
 
 
+def test_url_files_are_imported_once_per_run(run, spark, tmp_path):
+    (tmp_path / "urls.txt").write_text("# made up\r\n/job/b?x\n\n //host/job/a/ \n")
+    for run_id in (7, 8, 7):
+        run(f"import-urls --urls {tmp_path}/urls.txt --run-id {run_id} --data {tmp_path}")
+    entries = url_list_entries(spark, str(tmp_path)).orderBy("line_id").collect()
+    assert [(e.run_id, e.job_id) for e in entries] == [(7, "b"), (7, "a"), (8, "b"), (8, "a")]
+
+
 def test_a_missing_mart_is_reported_plainly(run, tmp_path):
     with pytest.raises(SystemExit, match="role_skill_demand is missing"):
         run(f"skills --output {tmp_path}")

@@ -66,7 +66,8 @@ def test_skill_reach_is_close_to_the_distinct_counts(spark, folder):
         GROUP BY ALL
         """,
     )
-    for got, wanted in zip(rows(skills.approx_skill_reach(spark, folder)), rows(exact), strict=True):
+    estimated = skills.approx_skill_reach(spark, folder)
+    for got, wanted in zip(rows(estimated), rows(exact), strict=True):
         assert got[:3] == wanted[:3]
         assert got[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 
@@ -92,7 +93,8 @@ def test_the_interval_agrees_with_real_resampling(spark, folder, postings):
 
 def test_refined_prototypes_match_brute_force(spark, folder, postings):
     result = models.refine_role_prototypes(spark, folder).toPandas()
-    assert dict(zip(result.posting_id, result.start_role)) == dict(postings.query("role != 'other'").role)
+    reported = postings.role[postings.role != "other"]
+    assert dict(zip(result.posting_id, result.start_role)) == dict(reported)
     vectors, assigned = vectors_of(postings, result.posting_id), result.start_role.to_numpy()
     for _ in range(10):
         left = [role for role in ROLES if role in assigned]

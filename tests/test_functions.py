@@ -35,8 +35,10 @@ def test_salary_periods_and_amounts(spark):
         "2026-03 起 50,000~9": ("monthly", 2026, 3, 1014.5),
         "x - 1 2 — — 3": ("monthly", 1, 3, 2),
     }
-    for (raw, wanted), got in zip(cases.items(), evaluate(spark, salary.parse_salary("value"), cases)):
-        assert (got["salary_period"], got["amount_min"], got["amount_max"], got["monthly_point"]) == wanted
+    parsed = evaluate(spark, salary.parse_salary("value"), cases)
+    fields = ("salary_period", "amount_min", "amount_max", "monthly_point")
+    for (raw, wanted), got in zip(cases.items(), parsed):
+        assert tuple(got[field] for field in fields) == wanted
         assert (got["raw"], got["salary_known"]) == (raw, wanted != unknown)
 
 
@@ -48,7 +50,8 @@ def test_seniority(spark):
     years = {"1~3年": 3, "1.5年": 5, "１０\u3000年": 10, "0" * 30 + "7年": 7, "2147483647年": 2**31 - 1}
     unreadable = dict.fromkeys((None, "兩年", "3+ years", "2147483648年 1年"))
     check(spark, seniority.seniority_years, years | unreadable)
-    bands = {0: "0-2", 2: "0-2", 3: "3-5", 5: "3-5", 6: "6+", 60: "6+", 61: "unknown", None: "unknown"}
+    bands = {0: "0-2", 2: "0-2", 3: "3-5", 5: "3-5", 6: "6+", 60: "6+"}
+    bands |= {61: "unknown", None: "unknown"}
     check(spark, seniority.seniority_band, bands, "int")
 
 
@@ -65,7 +68,7 @@ def test_dates_must_be_real_and_exact(spark):
 def test_times_are_utc_in_any_session(either_spark):
     noon = datetime(2026, 3, 8, 12, tzinfo=UTC)
     good = ("2026-03-08T12:00:00", "2026-03-08T12:00:00.0000009Z", "2026-03-08T20:00:00+08:00")
-    bad = ("2026-03-08 12:00:00", "2026-03-08T12:00", "2026-03-08T24:00:00", "2026-03-08T12:00:00 UTC")
+    bad = [f"2026-03-08{time}" for time in (" 12:00:00", "T12:00", "T24:00:00", "T12:00:00 UTC")]
     check(either_spark, times.iso_timestamp, dict.fromkeys(good, noon) | dict.fromkeys(bad))
     days = {"1969-12-31T23:59:59.9": date(1969, 12, 31), "2026-02-01T00:00:00": date(2026, 2, 1)}
     check(either_spark, lambda value: times.utc_date(times.iso_timestamp(value)), days)
@@ -75,7 +78,8 @@ def test_json_is_all_or_nothing(spark):
     objects = ("{}", ' \n{"a": [1, {"b": "}"}]}\r\n', '{"a": "\\ud83c\\udf89"}', '{"a": 1, "a": 2}')
     others = ("", "[]", "1", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}')
     parsed = evaluate(spark, f"to_json({json_object('value')})", objects + others)
-    assert [p and json.loads(p) for p in parsed] == [*map(json.loads, objects), *[None] * len(others)]
+    assert [json.loads(found) for found in parsed[: len(objects)]] == list(map(json.loads, objects))
+    assert parsed[len(objects) :] == [None] * len(others)
 
 
 def test_display_formats(spark):

@@ -35,7 +35,8 @@ def test_refresh_publishes_everything_and_replaces_an_earlier_run(spark, odd, ru
 
     files.write_json(odd.table("raw_postings"), str(tmp_path), "input")
     summary = refresh.refresh(spark, f"{tmp_path}/input", output, rules, odd.table("syllabi"))
-    assert rows(summary, "n_lake_postings", "n_lake_skills") == rows(summary, "n_postings", "n_demands")
+    in_lake = rows(summary, "role", "n_lake_postings", "n_lake_skills")
+    assert in_lake == rows(summary, "role", "n_postings", "n_demands")
     lake, store = open_lake(spark, output), MartStore(spark, output)
     assert_same(lake.read("normalized_postings"), stated(odd, "lake_postings"))
     assert_same(lake.read("posting_skills"), stated(odd, "lake_posting_skills"))
@@ -72,6 +73,8 @@ def test_a_replayed_log_is_valid_input_for_a_refresh(spark, odd, tmp_path):
 
 
 def test_merging_twice_changes_nothing_and_skills_follow_the_winners(odd, rules, tmp_path):
+    with pytest.raises(files.NotPublishedError, match="no complete lake"):
+        merge.merge_log(odd.log_lines(), rules, str(tmp_path))
     lake = built_lake(odd, rules, str(tmp_path))
     actions = merge.merge_log(odd.log_lines(), rules, str(tmp_path))
     assert set(rows(actions, "action")) == {("inserted",), ("updated",)}
@@ -84,7 +87,8 @@ def test_merging_twice_changes_nothing_and_skills_follow_the_winners(odd, rules,
 def test_a_backfill_equals_a_rebuild_with_the_revised_dictionary(spark, odd, rules, tmp_path):
     output, rebuilt_output = f"{tmp_path}/backfilled", f"{tmp_path}/rebuilt"
     lake = built_lake(odd, rules, output)
-    assert not merge.backfill_synonyms(odd.postings(), odd, odd.table("alias_cache"), output).isEmpty()
+    changed = merge.backfill_synonyms(odd.postings(), odd, odd.table("alias_cache"), output)
+    assert not changed.isEmpty()
 
     (version,) = (tmp_path / "backfilled" / "dictionary").iterdir()
     rebuilt = built_lake(odd, Dictionary(spark, str(version)).rules(), rebuilt_output)
@@ -92,7 +96,7 @@ def test_a_backfill_equals_a_rebuild_with_the_revised_dictionary(spark, odd, rul
     for name in LAKE_TABLES:
         assert_same(lake.read(name), rebuilt.read(name))
     for name in MARTS:
-        assert_same(MartStore(spark, output).read(name), MartStore(spark, rebuilt_output).read(name))
+        assert_same(*(MartStore(spark, folder).read(name) for folder in (output, rebuilt_output)))
 
 
 def test_a_restarted_collection_appends_no_run_twice(spark, odd, tmp_path, monkeypatch):
@@ -115,14 +119,16 @@ def test_a_restarted_collection_appends_no_run_twice(spark, odd, tmp_path, monke
     assert second.n_snapshot == newest.num_rows
 
     aside = f"{tmp_path}/set_aside"
-    assert rows(spark.read.parquet(f"{aside}/page_responses"), "status", "verdict") == [(503, "blocked")]
+    unusable_pages = spark.read.parquet(f"{aside}/page_responses")
+    assert rows(unusable_pages, "status", "verdict") == [(503, "blocked")]
     assert ("stray",) in rows(spark.read.parquet(f"{aside}/entries_without_page"), "url")
 
 
 def test_sources_and_limit_narrow_a_collection(odd, tmp_path):
     postings = collect.gather(odd.responses(), str(tmp_path), ["104"], limit=1)
     assert rows(postings.where("run_id = 1"), "route", "source_job_id") == [("api", "11")]
-    assert set(rows(collect.gather(odd.responses(), str(tmp_path), ["cake"]), "route")) == {("cake",)}
+    postings = collect.gather(odd.responses(), str(tmp_path), ["cake"])
+    assert set(rows(postings, "route")) == {("cake",)}
     with pytest.raises(ValueError, match="sources"):
         collect.gather(odd.responses(), str(tmp_path), ["Cake"])
 

@@ -33,7 +33,8 @@ def brute_force_mentions(text, alias):
         end = start + len(alias)
         touches = word.intersection(text[max(start - 1, 0) : start] + text[end : end + 1])
         if text[start:end] == alias and not (touches and alias.isascii()):
-            yield start, end, any(cue in text[max(start - WINDOW, 0) : end + WINDOW] for cue in CUES)
+            nearby = text[max(start - WINDOW, 0) : end + WINDOW]
+            yield start, end, any(cue in nearby for cue in CUES)
             start = end
         else:
             start += 1
@@ -52,7 +53,8 @@ def test_mentions_and_skills_match_brute_force(spark):
     }
     assert sorted(rows(skill_mentions(postings(spark, texts), rules))) == sorted(wanted)
 
-    held = with_skills(postings(spark, texts), rules).selectExpr("posting_id", "explode(skills.name)")
+    matched = with_skills(postings(spark, texts), rules)
+    held = matched.selectExpr("posting_id", "explode(skills.name)")
     assert sorted(rows(held)) == sorted({mention[:2] for mention in wanted if mention[-1]})
 
 

@@ -19,7 +19,8 @@ KEYS = ("hot", "hot", "hot", "warm", "cool", None)
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_look_up_equals_a_plain_join(strained_spark, how):
-    facts = strained_spark.range(300).selectExpr("IF(id % 3 = 0, id % 2, nullif(id, 7)) AS key", "id")
+    key = "IF(id % 3 = 0, id % 2, nullif(id, 7)) AS key"
+    facts = strained_spark.range(300).selectExpr(key, "id")
     table = strained_spark.range(1, 200, 2).selectExpr("id AS key", "-id AS looked_up")
     assert_same(look_up(facts, table, ["key"], "id", how), facts.join(table, "key", how))
 
@@ -38,8 +39,8 @@ def test_look_up_spreads_a_hot_key_over_tasks(strained_spark):
 
 def test_scan_groups(either_spark):
     pick = random.Random(2)
-    data = [(pick.choice(KEYS), n, pick.randrange(5), pick.choice("ab") or None) for n in range(200)]
-    data = [(key, n, size, None if n % 4 == 0 else tag) for key, n, size, tag in data]
+    labels = ("a", "b", None)
+    data = [(pick.choice(KEYS), n, pick.randrange(5), pick.choice(labels)) for n in range(200)]
     frame = either_spark.createDataFrame(data, "key string, n int, size int, tag string")
 
     wanted = []
@@ -47,13 +48,14 @@ def test_scan_groups(either_spark):
         members = list(members)
         running = list(accumulate(row[2] for row in members))
         tags = [None, *(row[3] for row in members), None]
-        wanted += [(*r, running[i], running[-1], tags[i], tags[i + 2]) for i, r in enumerate(members)]
+        for place, row in enumerate(members):
+            wanted.append((*row, running[place], running[-1], tags[place], tags[place + 2]))
     assert Counter(rows(scan_groups(frame, ["key"], ["-n"], ["size"], ["tag"]))) == Counter(wanted)
 
 
 def test_medians_are_exact(either_spark):
     pick = random.Random(4)
-    groups = {size: [pick.randrange(40) / 4 for _ in range(size)] for size in (0, 1, 2, 7, 500, 501)}
+    groups = {n: [pick.randrange(40) / 4 for _ in range(n)] for n in (0, 1, 2, 7, 500, 501)}
     counts = Counter((size, value) for size, values in groups.items() for value in (*values, None))
     histogram = either_spark.createDataFrame(
         [(*key, n) for key, n in counts.items()], "size int, value double, n bigint"

@@ -25,13 +25,14 @@ def read_csv(folder):
 
 def counters(spark, folder):
     """Tables in which key k with size n has n derived rows."""
+    units = "explode(array_repeat(size, size)) AS unit"
     return keyed.KeyedTables(
         spark,
         str(folder),
         key="key",
         main="sizes",
         schemas={"sizes": "key int, size int", "units": "key int, unit int"},
-        derived={"units": lambda r: r.selectExpr("key", "explode(array_repeat(size, size)) AS unit")},
+        derived={"units": lambda stored: stored.selectExpr("key", units)},
     )
 
 
@@ -41,7 +42,8 @@ def sizes(spark, values):
 
 def assert_holds(tables, values):
     assert rows(tables.read("sizes")) == sorted(values.items())
-    assert rows(tables.read("units")) == [(k, n) for k, n in sorted(values.items()) for _ in range(n)]
+    units = [(key, size) for key, size in sorted(values.items()) for _ in range(size)]
+    assert rows(tables.read("units")) == units
 
 
 def test_upserts_behave_like_a_dict_across_compactions(spark, tmp_path, monkeypatch):
@@ -73,7 +75,8 @@ def test_a_stopped_upsert_is_invisible_and_leaves_stored_files_alone(spark, tmp_
 
 def test_csv_keeps_every_text(spark, tmp_path):
     texts = [" padded ", 'a "b", c', "x\r\ny", "x\ry", "x\ny", "\\", '\\"', "#1", "資料 🎉", ""]
-    files.write_csv(spark.createDataFrame(zip(texts, texts), "a string, b string"), str(tmp_path), "t")
+    table = spark.createDataFrame(zip(texts, texts), "a string, b string")
+    files.write_csv(table, str(tmp_path), "t")
     assert sorted((r["a"], r["b"]) for r in read_csv(tmp_path / "t")) == sorted(zip(texts, texts))
 
 

@@ -13,7 +13,7 @@ from hirelake.storage.marts import MartStore
 from hirelake.streaming import landing, marts, sightings
 from hirelake.streaming.runner import LogStream
 from tests import made_up
-from tests.support import assert_same, expected, rows
+from tests.support import assert_same, expected
 
 
 @pytest.fixture
@@ -59,7 +59,8 @@ def feed(tmp_path, monkeypatch):
 
 def test_every_line_lands_exactly_once(spark, stream, feed, odd_folder):
     feed(lambda: landing.land_events(stream))
-    landed = landing.raw_events(stream.output).read(spark).selectExpr("line_id", "'valid' AS status")
+    landed = landing.raw_events(stream.output).read(spark)
+    landed = landed.selectExpr("line_id", "'valid' AS status")
     stored = landed.union(stream.quarantine.read(spark).select("line_id", "status"))
     assert_same(stored, expected(odd_folder, "SELECT line_id, status FROM read_event_log"))
 
@@ -74,7 +75,7 @@ def test_normalized_events(spark, stream, feed, rules, odd_folder):
 def test_each_posting_is_passed_on_once_per_day(spark, stream, feed, odd_folder):
     feed(lambda: sightings.dedup_sightings(stream))
     stored = sightings.first_sightings(stream.output).read(spark)
-    wanted = expected(odd_folder, "SELECT posting_id, seen_date, source FROM stream_dedup_sightings")
+    wanted = expected(odd_folder, "SELECT * EXCLUDE (line_id) FROM stream_dedup_sightings")
     assert_same(stored.select(wanted.column_names), wanted)
 
 
@@ -96,11 +97,11 @@ def test_marts_withdraw_replaced_versions(spark, stream, feed, rules, odd_folder
 
 def test_the_json_lines_log_can_be_tailed_but_not_with_lost_progress(spark, odd, tmp_path):
     log, output = f"{tmp_path}/log", f"{tmp_path}/output"
-    appended = 0
+    stream, appended = LogStream(spark, log, output, f"{tmp_path}/progress"), 0
     for board in ("104", "cake"):
         records = odd.table("raw_postings").where(f"source = '{board}'")
         appended += intake.log_postings(records, log, f"{tmp_path}/snapshot")
-        landing.land_events(LogStream(spark, log, output, f"{tmp_path}/progress")).awaitTermination()
+        landing.land_events(stream).awaitTermination()
         assert landing.raw_events(output).read(spark).count() == appended
     with pytest.raises(StreamingQueryException, match="other progress"):
         landing.land_events(LogStream(spark, log, output, f"{tmp_path}/new")).awaitTermination()

@@ -16,10 +16,8 @@ def spellings(spark, surfaces):
 
 
 def test_spelling_resolver_answers_only_clear_near_misses(spark):
-    taxonomy = spark.createDataFrame(
-        [("oven", ["hot oven"]), ("porch", ["porch"]), ("torch", ["torch"]), ("kiln", ["kiln", "窯爐"])],
-        "skill_id string, aliases array<string>",
-    )
+    skills = {"oven": ["hot oven"], "porch": ["porch"], "torch": ["torch"], "kiln": ["kiln", "窯爐"]}
+    taxonomy = spark.createDataFrame(skills.items(), "skill_id string, aliases array<string>")
     answers = {"hot-oven": "oven", "hto oven": "oven", "hot ove": "oven", "hotovens": "oven"}
     answers |= {"por ch": "porch", "tor.ch": "torch", "窯 爐": "kiln"}
     unclear = ["orch", "zorch", "kilt", "otovenh", "-", "hot oven" * 1000]
