@@ -1,9 +1,6 @@
-"""Set training syllabi against what the market asks for."""
-
-from functools import reduce
+"""Set training syllabi against the dictionary and the most demanded skills."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hirelake.functions.display import NO_VALUE, percent
 from hirelake.functions.roles import FOCUS
@@ -11,11 +8,6 @@ from hirelake.functions.sqltext import sql
 from hirelake.functions.text import distinct_items, sorted_list
 from hirelake.operators.matching import with_mentions
 from hirelake.operators.taxonomy import Rules
-from hirelake.session import materialize
-
-# Syllabi that teach up to this many skills in all are broadcast; more go through a salted shuffle.
-MAX_BROADCAST_SKILLS = 1_000_000
-_SALTS = 256
 
 
 def curriculum_gap(charted: DataFrame, syllabi: DataFrame) -> DataFrame:
@@ -77,91 +69,8 @@ def syllabus_topics(syllabi: DataFrame, taxonomy: DataFrame, rules: Rules) -> Da
     )
 
 
-def syllabus_coverage(refined: DataFrame, syllabi: DataFrame) -> DataFrame:
-    """How many of its target role's postings a graduate of each syllabus could serve."""
-    courses = _courses(syllabi)
-    return sql(
-        """
-        SELECT syllabus_id, role AS target_role, coalesce(n_postings, 0) AS n_postings,
-               coalesce(n_covered, 0) AS n_covered, coalesce(n_one_short, 0) AS n_one_short,
-               coalesce(n_only_ai_short, 0) AS n_only_ai_short, mean_coverage
-        FROM $courses
-        LEFT JOIN (
-            SELECT syllabus_id, sum(n) AS n_postings,
-                   sum(IF(size(missing) = 0, n, 0)) AS n_covered,
-                   sum(IF(size(missing) = 1, n, 0)) AS n_one_short,
-                   sum(IF(size(missing) > 0 AND NOT arrays_overlap(missing, foundational), n, 0))
-                       AS n_only_ai_short,
-                   sum(n * (size(wanted) - size(missing)) / size(wanted)) / sum(n) AS mean_coverage
-            FROM $shortfalls GROUP BY syllabus_id
-        ) USING (syllabus_id)
-        """,
-        courses=courses,
-        shortfalls=_shortfalls(_market(refined), courses),
-    )
-
-
-def curriculum_next_skills(refined: DataFrame, syllabi: DataFrame, steps: int = 5) -> DataFrame:
-    """For each syllabus, greedily add the skills that complete the most postings of its market.
-
-    The market is read once. Only postings that lack at most ``steps`` skills can ever be
-    completed, so the steps work on those shortfalls alone.
-    """
-    courses = _courses(syllabi)
-    market = materialize(_market(refined))
-    # A row with n = 0 enters a skill as a candidate and carries its overall demand for ties.
-    gaps = sql(
-        f"""
-        SELECT syllabus_id, missing, sum(n) AS n, 0L AS demand
-        FROM $shortfalls WHERE size(missing) <= {steps:d} GROUP BY syllabus_id, missing
-        UNION ALL
-        SELECT syllabus_id, array(skill_id), 0, demand
-        FROM (SELECT role, skill_id, sum(n) AS demand
-              FROM $market LATERAL VIEW explode(wanted) AS skill_id GROUP BY ALL)
-        JOIN $courses USING (role)
-        WHERE NOT array_contains(taught, skill_id)
-        """,
-        shortfalls=_shortfalls(market, courses),
-        market=market,
-        courses=courses,
-    )
-    gaps = materialize(gaps)
-    fits = _fits_broadcast(courses)
-    progress = courses.selectExpr("syllabus_id", "cast(array() AS array<string>) AS added")
-    picks = []
-    for step in range(1, steps + 1):
-        so_far = _join_courses(gaps, progress, "syllabus_id", "missing", fits)
-        picked = materialize(_pick_next(so_far, step))
-        picks.append(picked.drop("added"))
-        progress = picked.select("syllabus_id", "added")
-    return reduce(DataFrame.union, picks)
-
-
-def _pick_next(gaps: DataFrame, step: int) -> DataFrame:
-    """One greedy step after the skills ``added`` so far. A null skill counts covered postings."""
-    return sql(
-        f"""
-        WITH gains AS (
-            SELECT syllabus_id, added, get(lacking, 0) AS skill_id, sum(n) AS gain,
-                   max(demand) AS demand
-            FROM (SELECT *, array_except(missing, added) AS lacking
-                  FROM $gaps WHERE size(missing) <= {step})
-            WHERE size(lacking) <= 1 GROUP BY ALL
-        ), choices AS (
-            SELECT syllabus_id, added, sum(IF(skill_id IS NULL, gain, 0)) AS n_before,
-                   min_by(struct(skill_id, gain), struct(-gain, -demand, skill_id))
-                       FILTER (WHERE skill_id IS NOT NULL) AS best
-            FROM gains GROUP BY syllabus_id, added
-        )
-        SELECT syllabus_id, {step} AS step, best.skill_id, best.gain,
-               n_before + best.gain AS n_covered, array_append(added, best.skill_id) AS added
-        FROM choices WHERE best IS NOT NULL
-        """,
-        gaps=gaps,
-    )
-
-
-def _courses(syllabi: DataFrame) -> DataFrame:
+def courses_of(syllabi: DataFrame) -> DataFrame:
+    """The syllabi with their target ``role`` defaulted and their ``taught`` ids made distinct."""
     return syllabi.selectExpr(
         "syllabus_id",
         "provider",
@@ -172,40 +81,5 @@ def _courses(syllabi: DataFrame) -> DataFrame:
 
 
 def _overlay(charted: DataFrame, syllabi: DataFrame) -> DataFrame:
-    overlay = _courses(syllabi).join(charted, "role")
+    overlay = courses_of(syllabi).join(charted, "role")
     return overlay.selectExpr("*", "array_contains(taught, skill_id) AS is_taught")
-
-
-def _market(refined: DataFrame) -> DataFrame:
-    """Each role's distinct non-empty sets of ``wanted`` skills, with their number of postings."""
-    return sql(
-        """
-        SELECT role, skills.skill_id AS wanted,
-               filter(skills, skill -> NOT skill.ai_era).skill_id AS foundational, count(*) AS n
-        FROM $refined WHERE size(skills) > 0 GROUP BY ALL
-        """,
-        refined=refined,
-    )
-
-
-def _shortfalls(market: DataFrame, courses: DataFrame) -> DataFrame:
-    """Each skill set of the market with what every syllabus for its role leaves ``missing``."""
-    offered = courses.select("syllabus_id", "role", "taught")
-    joined = _join_courses(market, offered, "role", "wanted", _fits_broadcast(courses))
-    return joined.selectExpr("*", "array_except(wanted, taught) AS missing")
-
-
-def _fits_broadcast(courses: DataFrame) -> bool:
-    entries = courses.selectExpr("coalesce(sum(1 + size(taught)), 0)").first()[0]
-    return entries <= MAX_BROADCAST_SKILLS
-
-
-def _join_courses(
-    rows: DataFrame, courses: DataFrame, key: str, row_id: str, broadcast: bool
-) -> DataFrame:
-    """Join market-sized rows to per-syllabus rows on a key of which every value is hot."""
-    if broadcast:
-        return rows.join(F.broadcast(courses), key)
-    salted = rows.selectExpr("*", f"pmod(hash({row_id}), {_SALTS}) AS salt")
-    copied = courses.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    return salted.join(copied, [key, "salt"]).drop("salt")

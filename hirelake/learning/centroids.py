@@ -16,6 +16,9 @@ from hirelake.session import materialize
 # Distances this close to the least count as equal to it.
 TIE_TOLERANCE = 1e-9
 
+# For a 0/1 vector x, |x - c|² is the base |c|² plus a step of 1 - 2c at each of its ones.
+_DISTANCE = "aggregate(point, centre.base, (total, place) -> total + centre.step[place])"
+
 
 class Centroids(NamedTuple):
     """The non-empty groups in ascending order, their sizes, and their mean vectors as rows."""
@@ -33,14 +36,16 @@ class Centroids(NamedTuple):
 
     def nearest(self) -> str:
         """An expression for the group nearest to ``point``; the least wins a tie."""
-        tied = f"filter(spans, span -> span <= array_min(spans) + {TIE_TOLERANCE})"
-        place = let("spans", self._distances(), f"int(array_position(spans, get({tied}, 0)))")
+        spans = f"transform({self._centres()}, centre -> {_DISTANCE})"
+        reach = f"array_min(spans) + {TIE_TOLERANCE}"
+        ties = let("reach", reach, "transform(spans, span -> span <= reach)")
+        place = let("spans", spans, f"int(array_position({ties}, true))")
         return f"get({constant(self.groups, 'array<int>')}, {place} - 1)"
 
     def distance_to(self, group: str) -> str:
         """An expression for the squared distance from ``point`` to a group's mean."""
         place = f"int(array_position({constant(self.groups, 'array<int>')}, {group}))"
-        return f"greatest(get({self._distances()}, {place} - 1), 0D)"
+        return let("centre", f"get({self._centres()}, {place} - 1)", f"greatest({_DISTANCE}, 0D)")
 
     def profiles(self, spark: SparkSession, rules: Rules) -> DataFrame:
         """One row per ``group`` and skill in it, with the group's ``size`` and the ``share``."""
@@ -53,12 +58,9 @@ class Centroids(NamedTuple):
         schema = "array<struct<group: int, size: bigint, skill_id: string, share: double>>"
         return spark.sql(f"SELECT inline({constant(rows, schema)})")
 
-    def _distances(self) -> str:
-        """For a 0/1 vector, |x - c|² is |c|² plus 1 - 2c at each of its ones."""
+    def _centres(self) -> str:
         terms = [{"base": mean @ mean, "step": (1 - 2 * mean).tolist()} for mean in self.means]
-        centres = constant(terms, "array<struct<base: double, step: array<double>>>")
-        total = "aggregate(point, centre.base, (sum, place) -> sum + centre.step[place])"
-        return f"transform({centres}, centre -> {total})"
+        return constant(terms, "array<struct<base: double, step: array<double>>>")
 
 
 def point(rules: Rules) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.analytics import bundles, curriculum, demand, marts, sketches, trends
+from hirelake.analytics import bundles, course_fit, curriculum, demand, marts, sketches, trends
 from hirelake.operators.matching import with_skills
 from hirelake.plans.corpus import Corpus
 
@@ -76,13 +76,13 @@ def syllabus_topics(spark: SparkSession, folder: str) -> DataFrame:
 def syllabus_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many of its target role's postings each syllabus fully prepares for."""
     corpus = Corpus(spark, folder)
-    return curriculum.syllabus_coverage(corpus.refined(), corpus.table("syllabi"))
+    return course_fit.syllabus_coverage(corpus.refined(), corpus.table("syllabi"))
 
 
 def curriculum_next_skills(spark: SparkSession, folder: str) -> DataFrame:
     """The five skills whose addition lets each syllabus cover the most postings."""
     corpus = Corpus(spark, folder)
-    return curriculum.curriculum_next_skills(corpus.refined(), corpus.table("syllabi"))
+    return course_fit.curriculum_next_skills(corpus.refined(), corpus.table("syllabi"))
 
 
 def _demand(spark: SparkSession, folder: str) -> DataFrame:

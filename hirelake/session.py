@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Smaller Arrow batches let Python match one batch while the JVM scores the one before.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     # Lets Spark drop a checkpoint once nothing uses it, which matters to long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # JSON allows a key twice in one object; without this such a document counts as corrupt.

@@ -107,6 +107,11 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         for _ in range(150)
     ]
     tables = {"raw_postings": records, "posting_log": _log(pick), "role_labels": labels}
+    skill_ids = [skill[1] for skill in DICTIONARY["skill_defs"]]
+    tables["syllabi"] = DICTIONARY["syllabi"] + [
+        {"syllabus_id": number, "taught": pick.sample(skill_ids, pick.randrange(10))}
+        for number in range(10, 150)
+    ]
     return DICTIONARY | tables | _responses()
 
 
@@ -134,7 +139,7 @@ def _log(pick: random.Random) -> list[tuple]:
     # Deliberately corrupted lines.
     lines += [None, "", "\u3000\t", "[]", "null", lines[0][:-9], lines[0] + " tail", lines[0] * 2]
     lines += ['{"posting": "x"}', '{"posting": {}}', "{'posting': {}}", '{"event_time": 1}']
-    lines += [event_line(None, posting(7)), event_line(None, posting("7", location=["a"]))]
+    lines += [event_line(None, posting("7", url=url)) for url in (7, 1.5, 1e300, True, ["a"], {})]
     lines += [event_line(None, posting("7", fetched_at="2026-01-31 10:00:00"))]
     return [(number, at(number % 5), line) for number, line in enumerate(lines)]
 

@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 
 import pytest
 
-from hirelake.analytics import bundles, curriculum
+from hirelake.analytics import bundles, course_fit
 from hirelake.operators.components import connected_components
 from hirelake.operators.quantiles import medians
 from hirelake.operators.skew import look_up, scan_groups
@@ -78,5 +78,5 @@ def test_components_of_chains_and_stars(either_spark):
 @pytest.mark.parametrize("name", ["skill_bundles", "syllabus_coverage", "curriculum_next_skills"])
 def test_results_are_the_same_beyond_the_broadcast_bounds(name, spark, odd_folder, monkeypatch):
     monkeypatch.setattr(bundles, "MAX_BROADCAST_SETS", 0)
-    monkeypatch.setattr(curriculum, "MAX_BROADCAST_SKILLS", 0)
+    monkeypatch.setattr(course_fit, "MAX_BROADCAST_SKILLS", 0)
     assert_same(QUERIES[name](spark, odd_folder), expected(odd_folder, f"SELECT * FROM {name}"))
