@@ -86,8 +86,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the lake, the marts and the chart data from JSON posting files."""
-    syllabi = _dictionary(spark, args).table("syllabi")
-    rules = _rules(spark, args)
+    rules, syllabi = _rules(spark, args), _syllabi(spark, args)
     _print_json(
         refresh.refresh(spark, args.input, args.output, rules, syllabi, args.layout, args.database)
     )
@@ -207,9 +206,13 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
     return _dictionary(spark, args).rules()
 
 
+def _syllabi(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    dictionary = _dictionary(spark, args)
+    return dictionary.table("syllabi") if dictionary.has("syllabi") else None
+
+
 def _update_charts(spark: SparkSession, args: argparse.Namespace) -> None:
-    syllabi = _dictionary(spark, args).table("syllabi")
-    refresh.write_chart_data(MartStore(spark, args.output), args.output, syllabi)
+    refresh.write_chart_data(MartStore(spark, args.output), args.output, _syllabi(spark, args))
 
 
 def _log_stream(spark: SparkSession, args: argparse.Namespace) -> LogStream:

@@ -48,15 +48,13 @@ def backfill_synonyms(
     """Make cached spellings aliases, update the postings that gain a skill and republish the marts.
 
     ``postings`` holds the texts behind the lake's rows, one per posting. A stored row that came
-    from another fetch is left alone. The revised dictionary is written beside the lake, named after
-    the lake revision that it applies from. Returns how each changed posting changed.
+    from another fetch is left alone. The revised dictionary, which later jobs should use, becomes a
+    new version under ``dictionary``. Returns how each changed posting changed.
     """
     spark = postings.sparkSession
     lake = existing_lake(spark, output)
-    revised = dictionary.write_version(
-        with_cached_synonyms(dictionary.taxonomy(), alias_cache),
-        f"{output}/dictionary/from-revision-{lake.latest_revision() + 1}",
-    )
+    skills = with_cached_synonyms(dictionary.taxonomy(), alias_cache)
+    revised = dictionary.write_version(skills, f"{output}/dictionary")
     changed = sql(
         """
         SELECT new.*, array_except(new.skills.skill_id, old.skills.skill_id) AS added,

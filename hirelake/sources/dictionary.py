@@ -10,6 +10,8 @@ from hirelake.session import together
 from hirelake.sources.tables import read_table
 from hirelake.storage import files
 
+_UNREVISED_TABLES = ("skill_facets", "role_prototypes", "syllabi", "alias_cache")
+
 
 @dataclass(frozen=True)
 class Dictionary:
@@ -44,9 +46,15 @@ class Dictionary:
         """The rules for finding skills, for work that assigns no roles."""
         return Rules(self._skills(), context_window=self.context_window)
 
-    def write_version(self, revised: DataFrame, folder: str) -> "Dictionary":
-        """Write a copy of this dictionary whose skills are the resolved ones in ``revised``."""
-        tables = {name: self.table(name) for name in ("skill_facets", "role_prototypes")}
+    def has(self, name: str) -> bool:
+        """Whether this folder holds an optional table, such as ``syllabi``."""
+        return files.exists(self.spark, f"{self.folder}/{name}.parquet")
+
+    def write_version(self, revised: DataFrame, versions: str) -> "Dictionary":
+        """Add a copy of this dictionary, with the resolved skills ``revised``, as ``version-N``."""
+        number = max(files.numbered_in(self.spark, versions, "version-"), default=0) + 1
+        folder = f"{versions}/version-{number}"
+        tables = {name: self.table(name) for name in _UNREVISED_TABLES if self.has(name)}
         tables["skill_defs"] = (
             revised.repartition(1)
             .sortWithinPartitions("facet", "skill_id")

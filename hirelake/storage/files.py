@@ -77,6 +77,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def numbered_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers of a folder's entries that are named ``prefix`` plus a number, ascending."""
+    names = (name for name in names_in(spark, folder) if name.startswith(prefix))
+    return sorted(int(name.removeprefix(prefix)) for name in names)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its scheme, independent of the working directory."""
     store, location = _locate(spark, path)

@@ -42,8 +42,7 @@ class KeyedTables:
     def latest_revision(self) -> int:
         """The number of the last finished write, or -1 before the first."""
         root = f"{self.folder}/{self.main}"
-        entries = (name.partition("revision=")[2] for name in files.names_in(self.spark, root))
-        for revision in sorted((int(number) for number in entries if number), reverse=True):
+        for revision in reversed(files.numbered_in(self.spark, root, "revision=")):
             if files.exists(self.spark, f"{root}/revision={revision}/{_MARKER}"):
                 return revision
         return -1

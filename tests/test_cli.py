@@ -49,6 +49,8 @@ def test_from_yaml_and_json_files_to_answers(run, tmp_path):
     cache = made_up.table("alias_cache", [(1, "We sell", "trino", made_up.at(0))])
     pq.write_table(cache, tmp_path / "dictionary" / "alias_cache.parquet")
     assert run(f"backfill {postings} {dictionary} {output}") == {"changed": 1}
+    revised = f"--dictionary {tmp_path}/output/dictionary/version-1"
+    assert run(f"backfill {postings} {revised} {output}") == {"changed": 0}
 
 
 def test_collect_and_query(run, spark, odd_folder, tmp_path):
