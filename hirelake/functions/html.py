@@ -10,6 +10,7 @@ from hirelake.functions.text import split_lines, strip
 # The named entities that are decoded; any other stays as written.
 ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "nbsp": "\xa0"}
 
+_BYTE_ORDER_MARK = "0000FEFF"
 _NAME_END = r"(?![^\s/>])"
 _BLOCK_NAMES = "br|p|div|li|dt|dd|h[1-6]|header|footer"
 _HIDDEN = literal(
@@ -45,8 +46,9 @@ def decode_entities(encoded: str) -> str:
     named = f"map_from_arrays(array({literals(ENTITIES)}), array({literals(ENTITIES.values())}))"
     number = """IF(entity ILIKE '#x%', int(conv(substr(entity, 3), 16, 10)),
                    int(substr(entity, 2)))"""
-    character = """IF(code <= 1114111 AND (code < 55296 OR code > 57343),
-                      decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32'), NULL)"""
+    # Only real code points are decoded: none beyond U+10FFFF, and no surrogates.
+    character = f"""IF(code <= {0x10FFFF} AND (code < {0xD800} OR code > {0xDFFF}),
+        decode(unhex(concat('{_BYTE_ORDER_MARK}', lpad(hex(code), 8, '0'))), 'UTF-32'), NULL)"""
     decoded = f"""concat(
         IF(startswith(entity, '#'), {let("code", number, character)}, {named}[entity]),
         substr(chunk, length(entity) + 3))"""

@@ -1,7 +1,8 @@
 """Match the skill dictionary against whole texts, in Arrow batches and without a shuffle."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import alias_scan
 from hirelake.operators.alias_scan import AliasScanner, cue_distance
-from hirelake.operators.taxonomy import Rules
+from hirelake.operators.taxonomy import Rules, Skill, load_skills
 from hirelake.schemas import SKILL
+from hirelake.session import materialize
 
 cloudpickle.register_pickle_by_value(alias_scan)
 
@@ -39,8 +41,48 @@ def with_skills(postings: DataFrame, rules: Rules) -> DataFrame:
     Skills are distinct and ordered by facet and name. Those that employers sprinkle into
     boilerplate (``require_context``) count only near a requirement cue.
     """
-    catalog, meanings = _catalog(rules)
-    window = rules.context_window
+    find = partial(_find_skills, window=rules.context_window)
+    matched = _match_all_parts(postings, rules, "skills", find)
+    if rules.further_parts:
+        keyed = "transform(array_distinct(skills), s -> (s.facet, lower(s.name), s AS skill))"
+        matched = matched.withColumn("skills", F.expr(f"sort_array({keyed}).skill"))
+    return matched.selectExpr(
+        "*",
+        "array_distinct(skills.facet) AS facets_present",
+        "coalesce(array_contains(skills.ai_era, true), false) AS ai_inflected",
+    )
+
+
+def with_mentions(rows: DataFrame, rules: Rules, text: str = POSTING_TEXT) -> DataFrame:
+    """Add ``mentions``: every occurrence of an alias, once for each skill that has the alias.
+
+    Positions count code points of the lower-cased text, from 0, with the end excluded.
+    """
+    return _match_all_parts(rows, rules, "mentions", partial(_find_mentions, text=text))
+
+
+def in_context(mention: str, window: int | str) -> str:
+    """An expression for whether a requirement cue lies within ``window`` of a mention."""
+    return f"coalesce({mention}.cue_distance <= {window}, false)"
+
+
+def is_effective(mention: str, window: int | str) -> str:
+    """An expression for whether a mention gives the posting its skill."""
+    return f"(NOT {mention}.require_context OR {in_context(mention, window)})"
+
+
+def _match_all_parts(
+    rows: DataFrame, rules: Rules, name: str, find: Callable[[Sequence[Skill]], Column]
+) -> DataFrame:
+    """Add the array ``name`` of what ``find`` finds. A task holds one dictionary part at a time."""
+    matched = rows.withColumn(name, find(rules.skills))
+    for part in rules.further_parts:
+        matched = materialize(matched).withColumn(name, F.concat(name, find(load_skills(part))))
+    return matched
+
+
+def _find_skills(skills: Sequence[Skill], window: int) -> Column:
+    catalog, meanings = _catalog(skills)
 
     def find_skills(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = AliasScanner(meanings)
@@ -58,20 +100,11 @@ def with_skills(postings: DataFrame, rules: Rules) -> DataFrame:
                 offsets.append(len(numbers))
             yield pa.ListArray.from_arrays(offsets, catalog.take(pa.array(numbers, pa.int32())))
 
-    matched = postings.withColumn("skills", _scan(find_skills, SKILL, POSTING_TEXT))
-    return matched.selectExpr(
-        "*",
-        "array_distinct(skills.facet) AS facets_present",
-        "coalesce(array_contains(skills.ai_era, true), false) AS ai_inflected",
-    )
+    return _scan(find_skills, SKILL, POSTING_TEXT)
 
 
-def with_mentions(rows: DataFrame, rules: Rules, text: str = POSTING_TEXT) -> DataFrame:
-    """Add ``mentions``: every occurrence of an alias, once for each skill that has the alias.
-
-    Positions count code points of the lower-cased text, from 0, with the end excluded.
-    """
-    catalog, meanings = _catalog(rules)
+def _find_mentions(skills: Sequence[Skill], text: str) -> Column:
+    catalog, meanings = _catalog(skills)
 
     def find_mentions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = AliasScanner(meanings)
@@ -85,28 +118,18 @@ def with_mentions(rows: DataFrame, rules: Rules, text: str = POSTING_TEXT) -> Da
                         numbers.append(number)
                         places.append((needs_cue, alias, start, end, distance))
                 offsets.append(len(numbers))
-            skills = catalog.take(pa.array(numbers, pa.int32()))
+            meant = catalog.take(pa.array(numbers, pa.int32()))
             found = pa.StructArray.from_arrays(
-                [skills, *pa.array(places, _PLACE_TYPE).flatten()], ["skill", *_PLACE_TYPE.names]
+                [meant, *pa.array(places, _PLACE_TYPE).flatten()], ["skill", *_PLACE_TYPE.names]
             )
             yield pa.ListArray.from_arrays(offsets, found)
 
-    return rows.withColumn("mentions", _scan(find_mentions, _MENTION, text))
-
-
-def in_context(mention: str, window: int | str) -> str:
-    """An expression for whether a requirement cue lies within ``window`` of a mention."""
-    return f"coalesce({mention}.cue_distance <= {window}, false)"
-
-
-def is_effective(mention: str, window: int | str) -> str:
-    """An expression for whether a mention gives the posting its skill."""
-    return f"(NOT {mention}.require_context OR {in_context(mention, window)})"
+    return _scan(find_mentions, _MENTION, text)
 
 
-def _catalog(rules: Rules) -> tuple[pa.Array, dict[str, list[tuple[int, bool]]]]:
+def _catalog(skills: Sequence[Skill]) -> tuple[pa.Array, dict[str, list[tuple[int, bool]]]]:
     """The skills in output order, and for each alias its skills' places and context flags."""
-    skills = sorted(rules.skills, key=lambda s: (s.facet, s.name.lower(), s.skill_id))
+    skills = sorted(skills, key=lambda s: (s.facet, s.name.lower(), s.skill_id))
     meanings = defaultdict(list)
     for number, skill in enumerate(skills):
         for alias in skill.aliases:

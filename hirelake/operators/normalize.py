@@ -16,7 +16,7 @@ FACETS_PRESENT = "array_join(cast(facets_present AS array<string>), ',') AS face
 def refine(postings: DataFrame, rules: Rules) -> DataFrame:
     """Add skills, role, salary and seniority to valid postings.
 
-    A row depends only on itself and the rules, so this shuffles nothing and works on streams too.
+    A row depends only on itself and the rules, so this shuffles nothing.
     """
     return with_skills(postings, rules).selectExpr(
         "*",

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import taxonomy
-from hirelake.operators.taxonomy import Prototype, Rules, Skill
+from hirelake.operators.taxonomy import Rules
 from hirelake.session import together
 from hirelake.sources.tables import read_table
 from hirelake.storage import files
@@ -39,12 +39,14 @@ class Dictionary:
 
     def rules(self) -> Rules:
         """The rules for finding skills and assigning roles."""
-        skills, prototypes = together(self.spark, self._skills, self._prototypes)
-        return Rules(skills, prototypes, self.context_window, self.score_floor)
+        rules, prototypes = together(
+            self.spark, self.skill_rules, lambda: taxonomy.load_prototypes(self.prototypes())
+        )
+        return replace(rules, prototypes=prototypes, score_floor=self.score_floor)
 
     def skill_rules(self) -> Rules:
         """The rules for finding skills, for work that assigns no roles."""
-        return Rules(self._skills(), context_window=self.context_window)
+        return replace(taxonomy.load_rules(self.taxonomy()), context_window=self.context_window)
 
     def has(self, name: str) -> bool:
         """Whether this folder holds an optional table, such as ``syllabi``."""
@@ -62,9 +64,3 @@ class Dictionary:
         )
         files.write_tables({f"{name}.parquet": rows for name, rows in tables.items()}, folder)
         return replace(self, folder=folder)
-
-    def _skills(self) -> tuple[Skill, ...]:
-        return taxonomy.load_skills(self.taxonomy())
-
-    def _prototypes(self) -> tuple[Prototype, ...]:
-        return taxonomy.load_prototypes(self.prototypes())

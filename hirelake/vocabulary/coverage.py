@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from hirelake.functions.sqltext import literal, sql
+from hirelake.functions.sqltext import let, literal, sql
 from hirelake.functions.text import HAN
 from hirelake.operators.matching import POSTING_TEXT, in_context, is_effective, with_mentions
 from hirelake.operators.skew import scan_groups
@@ -71,16 +71,14 @@ def with_gaps(postings: DataFrame, rules: Rules) -> DataFrame:
     that patterns can tell whether a word goes on into a mention. Sorting starts and ends apart
     pairs them up rightly even where mentions overlap.
     """
-    matched = with_mentions(postings, rules).selectExpr(
-        "*", rf"explode(array(concat('\n', lower({POSTING_TEXT}), '\n'))) AS padded"
-    )
+    # In UTF-32 a position is reached at once, however long the text is.
+    padded = rf"encode(concat('\n', lower({POSTING_TEXT}), '\n'), 'UTF-32')"
     ends = "array_prepend(sort_array(mentions.end_pos), 0)"
-    starts = "array_append(sort_array(mentions.start_pos), length(padded) - 2)"
-    gap = "IF(since < until, substr(padded, since + 1, until - since + 2), NULL)"
-    return matched.selectExpr(
-        "* EXCEPT (padded)",
-        f"array_compact(zip_with({ends}, {starts}, (since, until) -> {gap})) AS gaps",
-    )
+    starts = "array_append(sort_array(mentions.start_pos), int(length(padded) / 4) - 2)"
+    gap = "decode(substr(padded, 4 * since + 1, 4 * (until - since + 2)), 'UTF-32')"
+    gaps = f"zip_with({ends}, {starts}, (since, until) -> IF(since < until, {gap}, NULL))"
+    matched = with_mentions(postings, rules)
+    return matched.selectExpr("*", f"array_compact({let('padded', padded, gaps)}) AS gaps")
 
 
 def uncovered_terms(

@@ -65,6 +65,13 @@ def test_lines_and_heading_of_tag_soup(spark):
         assert got == [lines_of(pieces), [heading_of(pieces)]], page
 
 
+def test_numeric_entities_cover_all_planes(spark):
+    codes = (0x41, 0xFF, 0x4E00, 0xFEFF, 0xFFFE, 0x10FFFF)
+    encoded = [form.format(code) for code in codes for form in ("&#{:09};", "&#X{:x};")]
+    decoded = [chr(code) for code in codes for _ in range(2)]
+    assert evaluate(spark, html.decode_entities("value"), encoded) == decoded
+
+
 def test_links(spark):
     page = """<a href=bare><abbr href="no"><a data-href="no"><a title=" href='no'" HREF = 'x"y'>
         <A\nhref="a?b&amp;c"><b title="<a href='no'>"><a href=""><a href="cut" """

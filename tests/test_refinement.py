@@ -11,8 +11,9 @@ from hirelake.operators.alias_scan import CUES
 from hirelake.operators.classification import with_best_prototype
 from hirelake.operators.matching import with_skills
 from hirelake.operators.taxonomy import Rules, Skill
-from hirelake.vocabulary.coverage import skill_mentions
-from tests.support import rows
+from hirelake.plans.catalog import QUERIES
+from hirelake.vocabulary.coverage import skill_mentions, uncovered_terms
+from tests.support import assert_same, expected, rows
 
 ALIASES = ("a", "a a", "a.", ".a", "a語", "語語", "求", "需求語", "skills", "i")
 PIECES = ("a", "A", " ", ".", "語", "需", "求", "İ", "🎉", "9", "Ａ", "skills", "killS", "\n")
@@ -63,6 +64,12 @@ def test_the_end_of_a_long_text_counts(spark, rules):
     assert [skill.skill_id for skill in found.first().skills] == ["loom"]
 
 
+def test_terms_are_found_between_very_many_mentions(spark, rules):
+    text = "🎉織布 loom、" * 100_000 + "福利 night shift"
+    terms = uncovered_terms(postings(spark, [("", text)]), rules, min_postings=1, max_percent=100)
+    assert set(rows(terms, "term")) == {("福利",), ("night",), ("shift",), ("night shift",)}
+
+
 def test_a_cue_must_fit_wholly_into_the_window(spark, rules):
     texts = [("熟悉", "🎉" * gap + "muse") for gap in (157, 158)]
     found = with_skills(postings(spark, texts), rules)
@@ -87,7 +94,15 @@ def test_ties_title_bonus_and_floor(spark, rules, title, text, floor, outcome):
     assert rows(judged, "role", "best_prototype", "best_score") == [outcome]
 
 
-def test_an_oversized_dictionary_is_refused(odd, monkeypatch):
+@pytest.mark.parametrize("name", ["extract_skills", "skill_mentions", "uncovered_terms"])
+def test_a_dictionary_with_too_many_aliases_is_matched_in_passes(name, odd, monkeypatch):
+    monkeypatch.setattr(taxonomy, "MAX_ALIASES", 14)
+    assert len(odd.rules().further_parts) == 2
+    wanted = expected(odd.folder, f"SELECT * FROM {name}")
+    assert_same(QUERIES[name](odd.spark, odd.folder), wanted)
+
+
+def test_a_dictionary_whose_skills_alone_are_too_many_is_refused(odd, monkeypatch):
     monkeypatch.setattr(taxonomy, "MAX_ALIASES", 5)
     with pytest.raises(ValueError, match="too many"):
         odd.rules()
