@@ -47,10 +47,10 @@ def posting_versions(records: DataFrame, rules: Rules) -> DataFrame:
     """One row per edit of a posting's title, text or salary, with its validity and skill changes.
 
     Going back to earlier content is an edit too. Records without a fetch time are left out.
+    Texts are reduced to a digest where they are read, so they are never shuffled.
     """
-    timed = records.where("fetched_at IS NOT NULL")
-    fetches = refine(first_rows(timed, ["posting_id", "fetched_at"], "record_id DESC"), rules)
-    fetches = fetches.selectExpr(
+    refined = refine(records.where("fetched_at IS NOT NULL"), rules).selectExpr(
+        "record_id",
         "posting_id",
         "fetched_at",
         f"{_CONTENT} AS content",
@@ -59,6 +59,7 @@ def posting_versions(records: DataFrame, rules: Rules) -> DataFrame:
         "skills.skill_id AS skills",
         "1 AS fetch",
     )
+    fetches = first_rows(refined, ["posting_id", "fetched_at"], "record_id DESC")
     compared = _along_time(fetches, summed=["fetch"], shifted=["content"])
     edits = compared.where("NOT content <=> previous_content").selectExpr(
         "* EXCEPT (content, previous_content, fetch)", "1 AS edit"

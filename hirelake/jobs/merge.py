@@ -29,10 +29,10 @@ def merge_log(lines: DataFrame, rules: Rules, output: str) -> DataFrame:
         FROM $candidates candidate LEFT JOIN $stored stored USING (posting_id)
         WHERE stored.posting_id IS NULL OR struct(candidate.fetched_at) > struct(stored.fetched_at)
         """,
-        candidates=normalize.nested(normalize.refine(latest_postings(events, "line_id"), rules)),
+        candidates=latest_postings(events, "line_id"),
         stored=lake.read("postings"),
     )
-    winners = materialize(winners)
+    winners = materialize(normalize.nested(normalize.refine(winners, rules), "action"))
     if not winners.isEmpty():
         lake.upsert(winners.drop("action"))
     return winners.select("posting_id", "action")

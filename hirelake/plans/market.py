@@ -45,7 +45,7 @@ def sighting_history(spark: SparkSession, folder: str) -> DataFrame:
 def posting_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Write the history of each posting's edits, with the skills gained and lost."""
     corpus = Corpus(spark, folder)
-    versions = history.posting_versions(corpus.records(), corpus.rules())
+    versions = history.posting_versions(corpus.spread_records(), corpus.rules())
     return files.write_parquet(versions, fresh_folder(spark, "history"), "posting_versions")
 
 

@@ -79,8 +79,8 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def numbered_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers of a folder's entries that are named ``prefix`` plus a number, ascending."""
-    names = (name for name in names_in(spark, folder) if name.startswith(prefix))
-    return sorted(int(name.removeprefix(prefix)) for name in names)
+    endings = (name.partition(prefix)[2] for name in names_in(spark, folder))
+    return sorted(int(ending) for ending in endings if ending.isdigit())
 
 
 def absolute(spark: SparkSession, path: str) -> str:

@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet whose cost follows the size of the change, not of the table.
+"""Upserts on plain Parquet that do not rewrite the table.
 
 Each upsert writes only the changed keys' rows, to ``TABLE/revision=N``, and readers take every
 key from its newest revision. A revision counts once its marker exists, so a stopped upsert is

@@ -92,8 +92,7 @@ def maintain_marts(
 
 def _newer_versions(events: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
     """The batch's refined postings that are new or newer, with the version they ``replaced``."""
-    latest = first_rows(events, ["posting_id"], "event_time DESC, line_id DESC")
-    return sql(
+    newer = sql(
         """
         SELECT new.*, IF(old.posting_id IS NULL, NULL,
                          struct(old.role, old.ai_inflected, old.skills, old.salary)) AS replaced
@@ -101,6 +100,7 @@ def _newer_versions(events: DataFrame, stored: DataFrame, rules: Rules) -> DataF
         WHERE old.posting_id IS NULL
               OR (new.event_time, new.line_id) > (old.event_time, old.line_id)
         """,
-        arrived=normalize.nested(normalize.refine(latest, rules), "line_id", "event_time"),
+        arrived=first_rows(events, ["posting_id"], "event_time DESC, line_id DESC"),
         stored=stored,
     )
+    return normalize.nested(normalize.refine(newer, rules), "replaced", "line_id", "event_time")

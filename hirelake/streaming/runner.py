@@ -48,7 +48,7 @@ class LogStream:
         """Quarantine each batch's bad lines and pass its valid events and id to ``handler``."""
 
         def process(lines: DataFrame, batch_id: int) -> None:
-            self.quarantine.refuse_stale(lines.sparkSession, batch_id)
+            self.quarantine.expect_next(lines.sparkSession, batch_id)
             parsed = event_log.parse_lines(spread(lines)).persist()
             try:
                 together(

@@ -30,10 +30,11 @@ class BatchTable:
         rows.write.parquet(f"{self.path}/batch={batch_id}", "overwrite", list(partition_by))
         return self.read_batch(rows.sparkSession, batch_id)
 
-    def refuse_stale(self, spark: SparkSession, batch_id: int) -> None:
-        """Fail if the table is ahead of the stream, as after its progress folder was lost."""
-        if files.exists(spark, f"{self.path}/batch={batch_id + 1}"):
-            raise RuntimeError(f"{self.path} was written by a stream with other progress.")
+    def expect_next(self, spark: SparkSession, batch_id: int) -> None:
+        """Fail unless this batch comes next, which it does not once progress or output was lost."""
+        behind = batch_id > 0 and not files.exists(spark, f"{self.path}/batch={batch_id - 1}")
+        if behind or files.exists(spark, f"{self.path}/batch={batch_id + 1}"):
+            raise RuntimeError(f"{self.path} belongs to a stream with other progress.")
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         """Store and return the rows whose ``keys`` no earlier batch had.

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the batches, arrival order, restarts and replays."""
 
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -95,7 +96,7 @@ def test_marts_withdraw_replaced_versions(spark, stream, feed, rules, odd_folder
         assert_same(MartStore(spark, stream.output).read(name), build(current))
 
 
-def test_the_json_lines_log_can_be_tailed_but_not_with_lost_progress(spark, odd, tmp_path):
+def test_the_json_lines_log_can_be_tailed_but_not_with_a_lost_folder(spark, odd, tmp_path):
     log, output = f"{tmp_path}/log", f"{tmp_path}/output"
     stream, appended = LogStream(spark, log, output, f"{tmp_path}/progress"), 0
     for board in ("104", "cake"):
@@ -103,5 +104,21 @@ def test_the_json_lines_log_can_be_tailed_but_not_with_lost_progress(spark, odd,
         appended += intake.log_postings(records, log, f"{tmp_path}/snapshot")
         landing.land_events(stream).awaitTermination()
         assert landing.raw_events(output).read(spark).count() == appended
-    with pytest.raises(StreamingQueryException, match="other progress"):
-        landing.land_events(LogStream(spark, log, output, f"{tmp_path}/new")).awaitTermination()
+    for lost in ("progress", "output"):
+        intake.log_postings(records, log, f"{tmp_path}/snapshot")
+        mismatched = replace(stream, **{lost: f"{tmp_path}/new-{lost}"})
+        with pytest.raises(StreamingQueryException, match="other progress"):
+            landing.land_events(mismatched).awaitTermination()
+
+
+def test_a_running_stream_waits_for_a_log_that_does_not_exist_yet(spark, odd, tmp_path):
+    log, output = f"{tmp_path}/log", f"{tmp_path}/output"
+    stream = LogStream(spark, log, output, f"{tmp_path}/progress", interval="100 milliseconds")
+    running = landing.land_events(stream)
+    try:
+        running.processAllAvailable()
+        appended = intake.log_postings(odd.table("raw_postings"), log, f"{tmp_path}/snapshot")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert landing.raw_events(output).read(spark).count() == appended
