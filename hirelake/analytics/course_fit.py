@@ -29,7 +29,7 @@ def syllabus_coverage(refined: DataFrame, syllabi: DataFrame) -> DataFrame:
     """
     market, courses, broadcast = _prepare(refined, syllabi)
     kinds = f"""map_entries(map('covered', fit.lacking_none, 'one_short', fit.lacking_one,
-                                'founded', {_fit("foundational")}.lacking_none))"""
+                                'has_basics', {_fit("foundational")}.lacking_none))"""
     outcomes = _count_by_seat(market, courses, let("fit", _fit("wanted"), kinds), broadcast)
     return sql(
         """
@@ -44,13 +44,13 @@ def syllabus_coverage(refined: DataFrame, syllabi: DataFrame) -> DataFrame:
         ), counts AS (
             SELECT role, panel, seat, sum(n) FILTER (WHERE outcome = 'covered') AS covered,
                    sum(n) FILTER (WHERE outcome = 'one_short') AS one_short,
-                   sum(n) FILTER (WHERE outcome = 'founded') AS founded
+                   sum(n) FILTER (WHERE outcome = 'has_basics') AS has_basics
             FROM $outcomes GROUP BY ALL
         )
         SELECT syllabus_id, role AS target_role, n_postings, coalesce(covered, 0) AS n_covered,
                coalesce(one_short, 0) AS n_one_short,
-               coalesce(founded, 0) - n_covered AS n_only_ai_short,
-               try_divide(taught_weight, n_postings) AS mean_coverage
+               coalesce(has_basics, 0) - n_covered AS n_only_ai_short,
+               try_divide(least(taught_weight, n_postings), n_postings) AS mean_coverage
         FROM overall LEFT JOIN counts USING (role, panel, seat)
         """,
         market=market,

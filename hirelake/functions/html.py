@@ -59,7 +59,7 @@ def decode_entities(encoded: str) -> str:
 
 
 def first_element(html: str, name: str = "[a-z][a-z0-9-]*+", having: str = "") -> str:
-    """The content of the first element with this name and ``attribute`` test, else empty."""
+    """The content of the first element of this name ``having`` an ``attribute``, else empty."""
     before = _up_to(f"<{name}{_NAME_END}{having}")
     content = _up_to(rf"</\1{_NAME_END}")
     pattern = rf"(?i)\A{before}<({name})[^>]*+>({content})"
