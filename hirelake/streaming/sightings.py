@@ -9,20 +9,20 @@ from hirelake.operators.normalize import refine
 from hirelake.operators.taxonomy import Rules
 from hirelake.storage import files
 from hirelake.streaming.runner import LogStream
-from hirelake.streaming.tables import BatchTable
+from hirelake.streaming.tables import BatchTable, Ledger
 
 _SIGHTING_KEYS = ("posting_id", "event_time", "role", "ai_inflected")
-_SIGHTING = "posting_id string, event_time timestamp, role string, ai_inflected boolean, month date"
+_SIGHTING = "posting_id string, event_time timestamp, role string, ai_inflected boolean"
 _DAY_COUNTS = "day date, role string, n_sightings bigint, n_ai_inflected bigint"
 _DAILY_TABLE = "daily_role_sightings"
 _DAILY = """window_start timestamp, role string, window_end timestamp, n_sightings bigint,
     n_ai_inflected bigint, ai_inflected_share double"""
 
 
-def first_sightings(output: str) -> BatchTable:
+def first_sightings(output: str) -> Ledger:
     """The table that ``dedup_sightings`` fills."""
-    schema = "posting_id string, seen_date date, source string, line_id bigint, month date"
-    return BatchTable(f"{output}/first_sightings", schema)
+    schema = "posting_id string, seen_date date, source string, line_id bigint"
+    return Ledger(f"{output}/first_sightings", schema, ("posting_id", "seen_date"))
 
 
 def dedup_sightings(stream: LogStream) -> StreamingQuery:
@@ -37,8 +37,7 @@ def dedup_sightings(stream: LogStream) -> StreamingQuery:
             """,
             events=events,
         )
-        table = first_sightings(stream.output)
-        table.append_unseen(sightings, ["posting_id", "seen_date"], batch_id)
+        first_sightings(stream.output).append_unseen(sightings, batch_id)
 
     return stream.start(append)
 
@@ -50,7 +49,7 @@ def daily_role_sightings(spark: SparkSession, output: str) -> DataFrame:
 
 def count_daily_sightings(stream: LogStream, rules: Rules) -> StreamingQuery:
     """Count distinct sightings, and their AI share, per role and UTC day of the event."""
-    seen = BatchTable(f"{stream.output}/role_sightings", _SIGHTING)
+    seen = Ledger(f"{stream.output}/role_sightings", _SIGHTING, _SIGHTING_KEYS)
     totals = BatchTable(f"{stream.output}/daily_totals", _DAY_COUNTS)
 
     def update(events: DataFrame, batch_id: int) -> None:
@@ -62,7 +61,7 @@ def count_daily_sightings(stream: LogStream, rules: Rules) -> StreamingQuery:
                    count_if(ai_inflected) AS n_ai_inflected
             FROM $unseen GROUP BY ALL
             """,
-            unseen=seen.append_unseen(sightings, _SIGHTING_KEYS, batch_id),
+            unseen=seen.append_unseen(sightings, batch_id),
         )
         days = totals.add_to_totals(added, ["n_sightings", "n_ai_inflected"], batch_id).selectExpr(
             f"{utc_midnight('day')} AS window_start",

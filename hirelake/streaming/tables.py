@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.functions.sqltext import listed, literals, sql
+from hirelake.functions.sqltext import listed, sql
 from hirelake.session import materialize
 from hirelake.storage import files
 
@@ -25,9 +25,9 @@ class BatchTable:
         """The rows of one batch."""
         return files.read_if_present(spark, f"{self.path}/batch={batch_id}", self.schema)
 
-    def write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        rows.write.parquet(f"{self.path}/batch={batch_id}", "overwrite", list(partition_by))
+        rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
         return self.read_batch(rows.sparkSession, batch_id)
 
     def expect_next(self, spark: SparkSession, batch_id: int) -> None:
@@ -36,20 +36,6 @@ class BatchTable:
         if behind or files.exists(spark, f"{self.path}/batch={batch_id + 1}"):
             raise RuntimeError(f"{self.path} belongs to a stream with other progress.")
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """Store and return the rows whose ``keys`` no earlier batch had.
-
-        ``rows`` has each key once, and a ``month`` that follows from the key. The table is
-        partitioned by it, so only the months that the batch touches are searched.
-        """
-        if batch_id:
-            rows = materialize(rows)
-            months = rows.selectExpr("string(month)").distinct().collect()
-            touched = f"month IN ({literals(month for (month,) in months) or 'NULL'})"
-            earlier = self.read(rows.sparkSession).where(f"batch < {batch_id} AND {touched}")
-            rows = rows.join(earlier, list(keys), "anti")
-        return self.write(rows.hint("rebalance", "month"), batch_id, ["month"])
-
     def add_to_totals(self, change: DataFrame, counts: Sequence[str], batch_id: int) -> DataFrame:
         """Store and return the previous batch's totals plus ``change``.
 
@@ -64,3 +50,41 @@ class BatchTable:
             rows=previous.unionByName(change),
         )
         return self.write(totals.where(f"{counts[0]} <> 0"), batch_id)
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """An append-only Parquet table that holds each combination of ``keys`` once.
+
+    Rows have a ``month`` that follows from their keys, and lie in ``month=M/batch=N``. A batch
+    therefore lists and searches only the months that it touches, however long the stream has run.
+    """
+
+    path: str
+    schema: str
+    keys: tuple[str, ...]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, with their ``month`` and ``batch``."""
+        return files.read_if_present(spark, self.path, self._stored_schema)
+
+    def append_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Of ``rows``, which have each key once, store and return those new to the table."""
+        spark, rows = rows.sparkSession, materialize(rows)
+        if months := self._stored_months_of(rows):
+            reader = spark.read.schema(self._stored_schema).option("basePath", self.path)
+            earlier = reader.parquet(*months).where(f"batch < {batch_id}")
+            rows = materialize(rows.join(earlier, list(self.keys), "anti"))
+        writer = rows.selectExpr("*", f"{batch_id} AS batch").hint("rebalance", "month").write
+        writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=["month", "batch"])
+        return rows
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, month date, batch bigint"
+
+    def _stored_months_of(self, rows: DataFrame) -> list[str]:
+        stored = set(files.names_in(rows.sparkSession, self.path))
+        touched = rows.selectExpr("concat('month=', month)").distinct().collect() if stored else []
+        return [f"{self.path}/{name}" for (name,) in touched if name in stored]

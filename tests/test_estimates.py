@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from hirelake.functions.roles import ROLES
-from hirelake.learning import clusters, labels, role_model, salary_model
+from hirelake.learning import clusters, labels, prototypes, role_model, salary_model
 from hirelake.plans import models, salaries, skills
 from hirelake.session import materialize
 from tests.support import assert_same, expected, rows
@@ -116,6 +116,21 @@ def test_clusters_are_tight_and_distances_are_to_their_own_means(spark, folder,
     assert result.distance.sum() <= 0.82 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+def test_cluster_profiles_describe_the_returned_members(refined, rules):
+    members, profiles = clusters.discover_clusters(refined, rules)
+    held = members.join(refined.selectExpr("posting_id", "inline(skills)"), "posting_id")
+    sizes = members.groupBy("cluster_id").count().toDF("cluster_id", "cluster_size")
+    counted = held.groupBy("cluster_id", "skill_id").count().join(sizes, "cluster_id")
+    columns = ("cluster_id", "cluster_size", "skill_id", "count / cluster_size AS share")
+    assert_same(profiles, counted.selectExpr(*columns))
+
+
+def test_the_first_prototypes_are_the_roles_skill_shares(refined, rules, odd_folder):
+    _, weights = prototypes.refine_prototypes(refined, rules, max_passes=1)
+    shares = "SELECT role, skill_id, pct_of_role AS weight FROM role_skill_demand"
+    assert_same(weights, expected(odd_folder, f"{shares} WHERE role <> 'other'"))
+
+
 def test_clusters_do_not_depend_on_partitioning(refined, rules):
     results = [clusters.discover_clusters(refined.repartition(n), rules) for n in (1, 5)]
     for first, second in zip(*results):

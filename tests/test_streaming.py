@@ -13,6 +13,7 @@ from hirelake.storage import keyed
 from hirelake.storage.marts import MartStore
 from hirelake.streaming import landing, marts, sightings
 from hirelake.streaming.runner import LogStream
+from hirelake.streaming.tables import Ledger
 from tests import made_up
 from tests.support import assert_same, expected
 
@@ -80,6 +81,21 @@ def test_each_posting_is_passed_on_once_per_day(spark, stream, feed, odd_folder)
     assert_same(stored.select(wanted.column_names), wanted)
 
 
+def test_a_ledger_reads_only_the_months_that_a_batch_touches(spark, tmp_path):
+    ledger = Ledger(str(tmp_path), "id bigint", ("id",))
+
+    def append(batch_id, month, count):
+        ids = spark.range(count).selectExpr("id", f"date '{month}' AS month")
+        return ledger.append_unseen(ids, batch_id).count()
+
+    assert [append(0, "2026-01-01", 2), append(1, "2026-02-01", 2)] == [2, 2]
+    # January is corrupted on purpose, so that reading it would fail.
+    (tmp_path / "month=2026-01-01" / "batch=0" / "broken.parquet").write_text("not Parquet")
+    assert [append(2, "2026-02-01", 5), append(2, "2026-02-01", 5)] == [3, 3]
+    assert append(3, "2026-02-01", 5) == 0
+    assert ledger.read(spark).where("month = '2026-02-01'").count() == 5
+
+
 def test_daily_sightings(spark, stream, feed, rules, odd_folder):
     feed(lambda: sightings.count_daily_sightings(stream, rules))
     wanted = expected(odd_folder, "SELECT * FROM stream_daily_role_sightings")
