@@ -1,66 +1,55 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirelake.functions.sqltext import sql
-from hirelake.operators.skew import look_up, rows_per_task
+from hirelake.operators.skew import attach
 from hirelake.session import materialize
 
+# Passes that rank the nodes alike pull a whole shallow component onto its first node.
+_PASSES_PER_RANKING = 3
 
-def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """Label each ``node`` of the string edges (a, b) with one node of its ``component``.
 
-    Every pass merges each node into its neighbour with the least hash. That removes a constant
-    share of the nodes even along a chain, so the number of passes grows with the logarithm of the
-    graph's size. Once the remaining edges are few enough for one task, it finishes them.
-    """
-    edges = materialize(edges)
-    if edges.count() <= rows_per_task(edges):
-        return _union_find(edges)
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the never-null edges (a, b) with the least node of its ``component``.
 
-    leaders = materialize(
-        sql(
-            f"""
-            SELECT node, min_by(neighbour, (xxhash64({depth}, neighbour), neighbour)) AS leader
-            FROM $edges
-            LATERAL VIEW explode(array(a, b)) AS node
-            LATERAL VIEW explode(array(a, b)) AS neighbour
-            GROUP BY node
-            """,
-            edges=edges,
-        )
+    Every pass merges each node into its first-ranked neighbour, until no edge is left. The first
+    ranking is the nodes' own order, which settles stars around their least node at once. Later
+    ones are hashes, which remove a constant share of the nodes even along a sorted chain, so the
+    number of passes grows with the logarithm of the largest component.
+    """
+    edges = materialize(edges.select("a", "b"))
+    merges: list[DataFrame] = []
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_leaders(edges, len(merges) // _PASSES_PER_RANKING)))
+        edges = materialize(_contract(edges, merges[-1]))
+
+    roots = merges.pop().toDF("node", "root")
+    for leaders in reversed(merges):
+        followed = attach(leaders, roots.toDF("leader", "root"), ["leader"], "node")
+        roots = materialize(followed.selectExpr("node", "coalesce(root, leader) AS root"))
+    least = materialize(roots.groupBy("root").agg(F.min("node").alias("component")))
+    return materialize(attach(roots, least, ["root"], "node").select("node", "component"))
+
+
+def _leaders(edges: DataFrame, ranking: int) -> DataFrame:
+    """For each node, the first-ranked among itself and its neighbours."""
+    hashed = f"min_by(neighbour, xxhash64({ranking}, neighbour))"
+    return sql(
+        f"""
+        SELECT node, {hashed if ranking else "min(neighbour)"} AS leader
+        FROM $edges
+        LATERAL VIEW explode(array(a, b)) AS node
+        LATERAL VIEW explode(array(a, b)) AS neighbour
+        GROUP BY node
+        """,
+        edges=edges,
     )
-    half_done = materialize(_relabel_and_turn(edges, leaders))
-    contracted = _relabel_and_turn(half_done, leaders).where("a <> b")
-    remaining = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    merged = connected_components(remaining, depth + 1).withColumnRenamed("node", "leader")
-    labelled = look_up(leaders, merged, ["leader"], "node")
-    return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
-
-
-def _relabel_and_turn(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace each edge's first end by its leader, and swap the ends."""
-    led = look_up(edges, leaders.withColumnRenamed("node", "a"), ["a"], "b", "inner")
-    return led.selectExpr("b AS a", "leader AS b").distinct()
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
 
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
 
-    return edges.coalesce(1).mapInPandas(label, "node string, component string")
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges that remain between different leaders."""
+    half_done = attach(edges, leaders.toDF("a", "x"), ["a"], "b", "inner")
+    led = attach(half_done, leaders.toDF("b", "y"), ["b"], "a", "inner")
+    return led.where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()

@@ -1,7 +1,8 @@
 """Joins and ordered scans that stay parallel when one key holds a large part of all rows.
 
 Both count rows per key first and take the plain plan if no key is hot, so pass them a table scan or
-materialized rows. ``spark.hirelake.hotKeyRows`` sets how many rows make a key hot.
+materialized rows. ``spark.hirelake.hotKeyRows`` sets how many rows make a key hot, and
+``spark.hirelake.broadcastRows`` how many narrow rows may be sent to every executor.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from hirelake.session import materialize
 
 HOT_KEY_SETTING = "spark.hirelake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+BROADCAST_SETTING = "spark.hirelake.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 300_000
 # Bounds the broadcast list of salted keys. Any further key has under 1/10,000 of the rows.
 MAX_SALTED_KEYS = 10_000
 # Hashing can send several parts of a key to one task, so parts are cut this much finer than needed.
@@ -27,30 +30,50 @@ def rows_per_task(rows: DataFrame) -> int:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and into how many ``parts`` to split each."""
-    most = rows_per_task(rows)
-    return sql(
-        f"""
-        SELECT {listed(*keys)}, ceil({_FINENESS} * count(*) / {most}) AS parts
-        FROM $rows GROUP BY {listed(*keys)} HAVING count(*) > {most}
-        """,
-        rows=rows,
-    )
+    return _hot_among(rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows")), keys, "n_rows")
 
 
-def look_up(
+def _hot_among(counts: DataFrame, keys: Sequence[str], n_rows: str) -> DataFrame:
+    most = rows_per_task(counts)
+    parts = f"ceil({_FINENESS} * {n_rows} / {most}) AS parts"
+    return counts.where(f"{n_rows} > {most}").selectExpr(*keys, parts)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a narrow, materialized table is short enough to send to every executor."""
+    most = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    return table.count() <= int(most)
+
+
+def attach(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
+) -> DataFrame:
+    """``look_up`` in a narrow, materialized table, without a shuffle if the table is short."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return look_up(rows, table, keys, row_id, how)
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "left",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key, salting the hot keys.
 
-    ``row_id`` is an expression that tells the rows of one key apart.
+    ``row_id`` is an expression that tells the rows of one key apart. If a column of ``table``
+    already counts each key's rows, naming it as ``counted_in`` saves a pass over them.
     """
     keys = list(keys)
-    hot = hot_keys(rows, keys)
+    hot = _hot_among(table, keys, counted_in) if counted_in else hot_keys(rows, keys)
     if hot.isEmpty():
         return rows.join(table, keys, how)
 
     hot = F.broadcast(materialize(hot.orderBy(F.desc("parts")).limit(MAX_SALTED_KEYS)))
-    parts = f"least(coalesce(parts, 1), {_FINENESS * _shuffle_partitions(rows)})"
+    parts = f"least(coalesce(parts, 1), {_FINENESS * shuffle_partitions(rows)})"
     salted = rows.join(hot, keys, "left").selectExpr(
         "* EXCEPT (parts)", f"pmod(xxhash64({row_id}), {parts}) AS salt"
     )
@@ -66,14 +89,15 @@ def scan_groups(
     order: Sequence[str],
     summed: Sequence[str] = (),
     shifted: Sequence[str] = (),
+    leading: Sequence[str] = (),
 ) -> DataFrame:
     """Walk each group in ascending ``order``, which must have no ties, as a window would.
 
-    Adds ``running_X`` and ``total_X`` for each never-null column X in ``summed``, and
-    ``previous_X`` and ``next_X`` for each in ``shifted``.
+    Adds ``running_X`` and ``total_X`` for each never-null column X in ``summed``,
+    ``previous_X`` and ``next_X`` for each in ``shifted``, and ``first_X`` for each in ``leading``.
     """
     if not hot_keys(rows, keys).isEmpty():
-        return _scan_in_slices(rows, keys, order, summed, shifted)
+        return _scan_in_slices(rows, keys, order, summed, shifted, leading)
     group = f"PARTITION BY {listed(*keys)}"
     walk = f"{group} ORDER BY {listed(*order)}"
     return rows.selectExpr(
@@ -82,6 +106,7 @@ def scan_groups(
         *(f"sum({x}) OVER ({group}) AS total_{x}" for x in summed),
         *(f"lag({x}) OVER ({walk}) AS previous_{x}" for x in shifted),
         *(f"lead({x}) OVER ({walk}) AS next_{x}" for x in shifted),
+        *(f"first({x}) OVER ({walk} ROWS UNBOUNDED PRECEDING) AS first_{x}" for x in leading),
     )
 
 
@@ -91,12 +116,13 @@ def _scan_in_slices(
     order: Sequence[str],
     summed: Sequence[str],
     shifted: Sequence[str],
+    leading: Sequence[str],
 ) -> DataFrame:
     """Cut the sorted rows into even slices, scan each, and carry sums and edges across the cuts.
 
     Only one summary row per slice of a group ever meets in a single task.
     """
-    ranges = rows.repartitionByRange(_shuffle_partitions(rows), *keys, *map(F.expr, order))
+    ranges = rows.repartitionByRange(shuffle_partitions(rows), *keys, *map(F.expr, order))
     sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
 
     group = f"PARTITION BY {listed(*keys)}"
@@ -107,6 +133,7 @@ def _scan_in_slices(
         *(f"sum(sum({x})) OVER ({group}) AS total_{x}" for x in summed),
         *(f"lag(max_by({x}, {position})) OVER ({across}) AS before_{x}" for x in shifted),
         *(f"lead(min_by({x}, {position})) OVER ({across}) AS after_{x}" for x in shifted),
+        *(f"first(min_by({x}, {position})) OVER ({across}) AS first_{x}" for x in leading),
     )
     walk = f"PARTITION BY piece ORDER BY {listed(*order)}"
     results = listed(
@@ -117,6 +144,7 @@ def _scan_in_slices(
         *(f"total_{x}" for x in summed),
         *(f"lag({x}, 1, before_{x}) OVER ({walk}) AS previous_{x}" for x in shifted),
         *(f"lead({x}, 1, after_{x}) OVER ({walk}) AS next_{x}" for x in shifted),
+        *(f"first_{x}" for x in leading),
     )
     piece = f"struct({listed(*keys)}, slice) AS piece"
     return sql(
@@ -130,5 +158,6 @@ def _scan_in_slices(
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from hirelake.operators.skew import HOT_KEY_SETTING
+from hirelake.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from hirelake.plans.corpus import Corpus
 from hirelake.session import build_session
 from tests import made_up
@@ -26,10 +26,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained_spark(spark):
-    """A session far from UTC in which a handful of rows already makes a key hot."""
+    """A session far from UTC in which a handful of rows is a hot key, or too many to broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     session.conf.set(HOT_KEY_SETTING, "6")
+    session.conf.set(BROADCAST_SETTING, "12")
     return session
 
 

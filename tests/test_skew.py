@@ -10,7 +10,7 @@ import pytest
 from hirelake.analytics import bundles, course_fit
 from hirelake.operators.components import connected_components
 from hirelake.operators.quantiles import medians
-from hirelake.operators.skew import look_up, scan_groups
+from hirelake.operators.skew import attach, look_up, scan_groups
 from hirelake.plans.catalog import QUERIES
 from tests.support import assert_same, expected, rows
 
@@ -25,6 +25,22 @@ def test_look_up_equals_a_plain_join(strained_spark, how):
     assert_same(look_up(facts, table, ["key"], "id", how), facts.join(table, "key", how))
 
 
+def test_attach_broadcasts_only_short_tables(spark, strained_spark):
+    for session, broadcast in ((spark, True), (strained_spark, False)):
+        facts = session.range(40).selectExpr("id AS key", "id")
+        table = session.range(20).selectExpr("id AS key", "-id AS looked_up")
+        joined = attach(facts, table, ["key"], "id")
+        assert ("strategy=broadcast" in joined._jdf.queryExecution().toString()) == broadcast
+        assert_same(joined, facts.join(table, "key", "left"))
+
+
+def test_look_up_can_take_its_counts_from_the_table(strained_spark):
+    facts = strained_spark.range(300).selectExpr("IF(id % 3 = 0, 0, id % 70) AS key", "id")
+    sizes = facts.groupBy("key").count()
+    joined = look_up(facts, sizes, ["key"], "id", counted_in="count")
+    assert_same(joined, facts.join(sizes, "key"))
+
+
 def test_look_up_spreads_a_hot_key_over_tasks(strained_spark):
     session = strained_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -49,8 +65,10 @@ def test_scan_groups(either_spark):
         running = list(accumulate(row[2] for row in members))
         tags = [None, *(row[3] for row in members), None]
         for place, row in enumerate(members):
-            wanted.append((*row, running[place], running[-1], tags[place], tags[place + 2]))
-    assert Counter(rows(scan_groups(frame, ["key"], ["-n"], ["size"], ["tag"]))) == Counter(wanted)
+            around = tags[place], tags[place + 2], tags[1]
+            wanted.append((*row, running[place], running[-1], *around))
+    scanned = scan_groups(frame, ["key"], ["-n"], ["size"], ["tag"], ["tag"])
+    assert Counter(rows(scanned)) == Counter(wanted)
 
 
 def test_medians_are_exact(either_spark):
@@ -71,8 +89,18 @@ def test_components_of_chains_and_stars(either_spark):
     edges += [("star", f"star{n}") for n in range(60)] + [("pair1", "pair2"), ("loop", "loop")]
     labelled = rows(connected_components(either_spark.createDataFrame(edges, "a string, b string")))
     assert sorted(node for node, _ in labelled) == sorted({node for edge in edges for node in edge})
-    pairings = {(node[:4], component) for node, component in labelled}
-    assert len(pairings) == len({component for _, component in pairings}) == 4
+    assert {(node[:4], component) for node, component in labelled} == {
+        ("chai", "chain0"),
+        ("star", "star"),
+        ("pair", "pair1"),
+        ("loop", "loop"),
+    }
+
+
+def test_components_of_a_sorted_chain_and_of_no_edges(spark):
+    chain = spark.range(400).selectExpr("id AS a", "id + 1 AS b")
+    assert set(rows(connected_components(chain))) == {(node, 0) for node in range(401)}
+    assert rows(connected_components(chain.limit(0))) == []
 
 
 @pytest.mark.parametrize("name", ["skill_bundles", "syllabus_coverage", "curriculum_next_skills"])
