@@ -26,7 +26,7 @@ from hirelake.llm.labelled import training_sample
 from hirelake.llm.toxicity_features import (
     STRENGTH_TIERS,
     Lexicon,
-    dense_features,
+    named_features,
     plain_spellings,
     terms_of,
 )
@@ -126,11 +126,12 @@ def _features(lexicons: Sequence[Lexicon], choice: Column) -> Column:
 
     def describe(block: pa.RecordBatch) -> pa.Array:
         choices = block["choice"].to_numpy()
-        parts = [
-            dense_features(block["text"].filter(choices == number), lexicons[number])
+        parts = (
+            named_features(block["text"].filter(choices == number), lexicons[number])
             for number in np.unique(choices)
-        ]
-        matrix = np.vstack(parts)[np.argsort(np.argsort(choices, kind="stable"))]
+        )
+        matrix = np.vstack([np.column_stack(list(part.values())) for part in parts])
+        matrix = matrix[np.argsort(np.argsort(choices, kind="stable"))]
         return pa.ListArray.from_arrays(np.arange(len(block) + 1) * matrix.shape[1], matrix.ravel())
 
     return array_to_vector(block_column(describe, "array<double>", choice.alias("choice")))

@@ -65,8 +65,8 @@ def terms_of(spellings: pa.Array) -> pa.Array:
     return pa.concat_arrays([whole, *stems])
 
 
-def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """One row per text: lexicon densities, second-person proximity, style and obfuscation."""
+def named_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
+    """For each text: lexicon densities, second-person proximity, style and obfuscation."""
     words = split_words(texts)
     spellings = plain_spellings(words.vocabulary)
 
@@ -81,27 +81,26 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     def count(flags: np.ndarray) -> np.ndarray:
         return np.bincount(words.owners[flags], minlength=len(texts))
 
-    hits = [count(strengths >= tier) for tier in STRENGTH_TIERS] + [count(insults)]
-    rated = (
-        addresses,
-        words.matching(r"\p{Lu}\p{Lu}"),
-        words.matching(r"[!?]"),
-        words.matching(r"[!?*#@$%&]{2}"),
-        words.matching(_STRETCHED),
-        disguised,
-    )
+    hits = {f"terms from {tier}": count(strengths >= tier) for tier in STRENGTH_TIERS}
+    hits["insults"] = count(insults)
+    styles = {
+        "second person": addresses,
+        "capitals": words.matching(r"\p{Lu}\p{Lu}"),
+        "exclamation": words.matching(r"[!?]"),
+        "punctuation run": words.matching(r"[!?*#@$%&]{2}"),
+        "stretching": words.matching(_STRETCHED),
+        "disguise": disguised,
+    }
     n_words = np.maximum(words.counts, 1)
-    return np.column_stack(
-        [
-            *hits,
-            *(n / n_words for n in hits),
-            # One hit can be chance, however short the text.
-            *(np.maximum(n - 1, 0) / n_words for n in hits),
-            count(_near(words, offensive, addresses)),
-            count(offensive & disguised),
-            *(count(flags) / n_words for flags in rated),
-        ]
-    )
+    return {
+        **hits,
+        **{f"density of {name}": n / n_words for name, n in hits.items()},
+        # One hit can be chance, however short the text.
+        **{f"density of further {name}": np.maximum(n - 1, 0) / n_words for name, n in hits.items()},
+        "aimed at the reader": count(_near(words, offensive, addresses)),
+        "disguised insults": count(offensive & disguised),
+        **{f"{name} rate": count(flags) / n_words for name, flags in styles.items()},
+    }
 
 
 def _near(words: Words, chosen: np.ndarray, others: np.ndarray) -> np.ndarray:
