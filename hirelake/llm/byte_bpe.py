@@ -79,8 +79,9 @@ class ByteBpe:
             self._library.encode(word, add_special_tokens=False).ids
             for word in words.filter(~everyday).to_pylist()
         ]
-        parts = pa.array(others, pa.list_(pa.uint32())), self._encode_at_once(words.filter(everyday))
-        return pa.concat_arrays(parts).take(np.argsort(np.argsort(everyday, kind="stable")))
+        merged = self._encode_at_once(words.filter(everyday))
+        encoded = pa.concat_arrays([pa.array(others, merged.type), merged])
+        return encoded.take(np.argsort(np.argsort(everyday, kind="stable")))
 
     def _encode_at_once(self, words: pa.Array) -> pa.ListArray:
         """Encode the words as one text, and find their borders again by the tokens' lengths."""
@@ -112,5 +113,7 @@ class ByteBpe:
             raise ValueError("Expected a vocabulary that is numbered in the order of its merges.")
         lengths = np.zeros(max(ranks.values()) + 1, np.int32)
         lengths[list(ranks.values())] = [len(token) for token in ranks]
-        encoding = tiktoken.Encoding("own", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            "byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
         return encoding, lengths

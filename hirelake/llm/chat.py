@@ -160,7 +160,8 @@ def _assign_windows(positions: DataFrame, history: int) -> DataFrame:
         WITH cells AS (
             SELECT *, greatest(ceil((stop - room) / ({stride})), 0) AS cell FROM $positions),
         halves AS (
-            SELECT *, place > min(place) OVER cell AND stop - min(start) OVER cell > room AS overflow
+            SELECT *,
+                   place > min(place) OVER cell AND stop - min(start) OVER cell > room AS overflow
             FROM cells WINDOW cell AS (PARTITION BY conv_id, cell))
         SELECT *, min(place) OVER half AS own, max(place) OVER half + 1 AS following
         FROM halves WINDOW half AS (PARTITION BY conv_id, cell, overflow)

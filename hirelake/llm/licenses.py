@@ -17,6 +17,7 @@ from itertools import pairwise
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirelake.functions.sqltext import literal, sql
 from hirelake.llm.blocks import map_blocks
@@ -44,8 +45,11 @@ class TemplateIndex:
     """Unit TF-IDF vectors of the templates' words and word pairs, as an inverted file."""
 
     def __init__(self, templates: Mapping[str, Sequence[str]], min_similarity: float):
-        tagged = {name: (f"SPDX-License-Identifier: {name}", *templates[name]) for name in templates}
-        counted = [(name, _terms(text)) for name in sorted(tagged) for text in tagged[name]]
+        counted = [
+            (name, _terms(text))
+            for name in sorted(templates)
+            for text in (f"SPDX-License-Identifier: {name}", *templates[name])
+        ]
         holders = Counter(term for _, terms in counted for term in terms)
         self._min_similarity = min_similarity
         self._idf = {term: math.log(1 + len(counted) / n) for term, n in holders.items()}
@@ -130,7 +134,7 @@ def match_notices(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """The ``license`` that each file itself states, anywhere in its text, with its ``similarity``."""
+    """The ``license`` that each file states anywhere in its own text, with its ``similarity``."""
     index = TemplateIndex(templates, min_similarity)
 
     def match(block: pa.RecordBatch) -> dict:
@@ -168,14 +172,15 @@ def _nearest_declarations(located: DataFrame) -> DataFrame:
     )
     lineage = sql(
         """
-        SELECT folder, depth, (folder.repository, slice(folder.parts, 1, depth) AS parts) AS ancestor
+        SELECT folder, depth,
+               (folder.repository, slice(folder.parts, 1, depth) AS parts) AS ancestor
         FROM (SELECT DISTINCT folder FROM $placed)
         LATERAL VIEW explode(sequence(0, size(folder.parts))) AS depth
         """,
         placed=placed,
     )
     above = attach(lineage, materialize(declarations), ["ancestor"], "folder", "inner")
-    return sql("SELECT folder, max_by(declared, depth) AS nearest FROM $above GROUP BY 1", above=above)
+    return above.groupBy("folder").agg(F.max_by("declared", "depth").alias("nearest"))
 
 
 def _terms(text: str) -> Counter[str]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.blocks import offsets_of
 from hirelake.session import materialize
 
-# Bounds on the numbers in one block of queries, and in all blocks if they are to be broadcast.
+# Queries visit the segments in blocks, which are broadcast only while all together stay small.
 BLOCK_QUERIES = 256
 MAX_BROADCAST_NUMBERS = 4_000_000
 
@@ -123,7 +123,9 @@ def search(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
-def measure_recall(index: PermutationIndex, queries: DataFrame, found: DataFrame, k: int = 10) -> float:
+def measure_recall(
+    index: PermutationIndex, queries: DataFrame, found: DataFrame, k: int = 10
+) -> float:
     """The share of the queries' ``k`` nearest by brute force that ``found`` holds; 1 if none."""
     exact = search(index, queries, k, rerank_share=1.0)
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
@@ -141,7 +143,8 @@ def footrule_distances(segment: dict[str, np.ndarray], query_pivots: np.ndarray)
     sizes = starts[query_pivots + 1] - starts[query_pivots]
     read = np.arange(sizes.sum()) + np.repeat(starts[query_pivots] - offsets_of(sizes)[:-1], sizes)
     leads = prefix - np.maximum(segment["places"][read], np.repeat(np.arange(prefix), sizes))
-    return prefix * (prefix + 1) - 2 * np.bincount(segment["rows"][read], leads, len(segment["ids"]))
+    total_leads = np.bincount(segment["rows"][read], leads, len(segment["ids"]))
+    return prefix * (prefix + 1) - 2 * total_leads
 
 
 def _search_segment(pair: dict[str, np.ndarray], k: int, depth: int) -> pa.RecordBatch:

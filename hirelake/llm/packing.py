@@ -76,8 +76,8 @@ def pack(
     Both are null for any other row. Other columns pass through, and only lengths climb the tree.
     """
     item = unused_name(pieces, "item")
-    numbered = pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id())
-    numbered = materialize(numbered)
+    numbered = pieces.withColumn(item, F.monotonically_increasing_id())
+    numbered = materialize(numbered.drop("sequence_id", "offset"))
     fitting = numbered.where(F.col("length").between(1, capacity))
     items = fitting.selectExpr(f"{item} AS item", "bigint(length) AS size")
     places = _place(items, capacity, items_per_partition, level=0)
@@ -129,8 +129,8 @@ def _place(items: DataFrame, capacity: int, per_partition: int, level: int) -> D
         sizes = ordered["size"].to_numpy()
         openers, offsets = best_fit(sizes.tolist(), capacity)
         fills = np.bincount(openers, sizes).astype(np.int64)[openers]
-        names = ordered["item"]
-        return pa.table([names, names.take(openers), offsets, fills], ["item", "bin", "offset", "fill"])
+        bins = ordered["item"].take(openers)
+        return pa.table({"item": ordered["item"], "bin": bins, "offset": offsets, "fill": fills})
 
     n_items = items.count()
     partitions = max(math.ceil(n_items / per_partition), 1)

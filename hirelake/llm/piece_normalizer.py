@@ -86,7 +86,7 @@ class Normalizer:
         return b"".join([*parts, text[done:]]), np.concatenate([*origins, sources[done:]])
 
     def _longest_rules(self, data: np.ndarray, starts: np.ndarray) -> dict[int, tuple[int, bytes]]:
-        """By start, the end and replacement of the longest rule. All starts walk the trie at once."""
+        """By start, the end and replacement of the longest rule. All starts walk at once."""
         # The closing 256 is no node's label, so every walk ends with the text at the latest.
         data = np.append(data.astype(np.int16), 256)
         nodes, depth, rules = np.full(len(starts), _child_offsets(self.trie[0])), 0, {}

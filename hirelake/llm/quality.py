@@ -74,7 +74,9 @@ def with_score(docs: DataFrame, model: QualityModel, name: str = "score") -> Dat
     return docs.withColumn(name, _score(model))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score at least ``threshold``, unchanged."""
     return docs.where(_score(model) >= threshold)
 

@@ -96,7 +96,7 @@ def named_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
         **hits,
         **{f"density of {name}": n / n_words for name, n in hits.items()},
         # One hit can be chance, however short the text.
-        **{f"density of further {name}": np.maximum(n - 1, 0) / n_words for name, n in hits.items()},
+        **{f"density of further {name}": (n - (n > 0)) / n_words for name, n in hits.items()},
         "aimed at the reader": count(_near(words, offensive, addresses)),
         "disguised insults": count(offensive & disguised),
         **{f"{name} rate": count(flags) / n_words for name, flags in styles.items()},

@@ -19,7 +19,8 @@ ODD_TEXTS = (
 
 def prose(pick: random.Random, n_words: int) -> str:
     """Sentences of random words, of which the short ones recur often."""
-    words = ["".join(pick.choices(string.ascii_lowercase[:12], k=pick.randint(1, 7))) for _ in range(n_words)]
+    letters = string.ascii_lowercase[:12]
+    words = ["".join(pick.choices(letters, k=pick.randint(1, 7))) for _ in range(n_words)]
     return " ".join(word + "." * (pick.random() < 0.1) for word in words)
 
 

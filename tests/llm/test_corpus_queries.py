@@ -59,8 +59,8 @@ def test_digests_and_neighbours_cover_their_tables(spark, folder, tokenizer_dir)
 @pytest.mark.usefixtures("tokenizer_dir")
 def test_the_pipeline_packs_what_the_operators_keep_one_after_another(spark, folder):
     docs = queries.read_table(spark, folder, "documents")
-    docs = docs.join(queries.quality_scores(spark, folder).where("predicted = 1"), "doc_id", "semi")
-    docs = docs.join(queries.toxicity_scores(spark, folder).where("predicted = 0"), "doc_id", "semi")
+    for scores, verdict in ((queries.quality_scores, 1), (queries.toxicity_scores, 0)):
+        docs = docs.join(scores(spark, folder).where(f"predicted = {verdict}"), "doc_id", "semi")
     for statement, stays in (
         (duckdb_statements.EXACT_COPIES_SQL, "kept"),
         (duckdb_statements.NEAR_DUPLICATE_COMPONENTS_SQL, "doc_id = component_id"),

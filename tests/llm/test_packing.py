@@ -65,8 +65,8 @@ def test_best_fit_takes_the_fullest_bin_with_room():
 
 
 def test_the_tree_merges_the_residue_of_many_partitions(spark):
-    pieces = with_clashing_columns(spark.range(3_000).selectExpr("1 + pmod(hash(id), 40) AS length"))
-    placed = packing.pack(pieces, capacity=1_000, items_per_partition=12)
+    pieces = spark.range(3_000).selectExpr("1 + pmod(hash(id), 40) AS length")
+    placed = packing.pack(with_clashing_columns(pieces), capacity=1_000, items_per_partition=12)
     least = math.ceil(sum(length for (length,) in rows(pieces, "length")) / 1_000)
     assert placed.count() == 3_000
     assert count_gapless_sequences(placed, 1_000) <= 1.2 * least
@@ -88,7 +88,8 @@ def test_lengths_that_fit_no_sequence_get_no_place(spark):
 def test_sequences_hold_every_document_whole(spark, bpe_file, library_ids):
     pick = random.Random(2)
     docs = list(enumerate(prose(pick, pick.randrange(60)) for _ in range(200)))
-    sequences, found = rows(packing.build_sequences(documents(spark, docs), bpe_file, 256)), defaultdict(list)
+    sequences = rows(packing.build_sequences(documents(spark, docs), bpe_file, 256))
+    found = defaultdict(list)
     for _, ids, doc_ids, offsets in sequences:
         for doc_id, part in zip(doc_ids, np.split(np.frombuffer(ids, "<u4"), offsets[1:])):
             found[doc_id] += part.tolist()

@@ -64,7 +64,7 @@ def test_held_out_accuracy(labelled, model):
 
 
 def test_metadata_can_decide(spark):
-    docs = spark.range(200).selectExpr("id AS doc_id", "string(id) AS text", "nullif(id % 2, 0) kind")
+    docs = spark.range(200).selectExpr("id doc_id", "string(id) text", "nullif(id % 2, 0) kind")
     labels = docs.where("doc_id < 150").selectExpr("doc_id", "doc_id % 2 AS quality")
     kept = quality.drop_low_quality(docs, quality.fit(docs, labels, ["kind"], steps=100))
     assert rows(kept, "kind") == [(1,)] * 100
