@@ -84,8 +84,8 @@ def links(html: str) -> str:
 
 
 def attribute(name: str, part: str, anywhere: bool = False) -> str:
-    """A test that a quoted attribute starts with ``part``, or holds it ``anywhere``."""
-    start = """(?:"[^">]*?|'[^'>]*?)""" if anywhere else """["']"""
+    """A test that an attribute, quoted or not, starts with ``part``, or holds it ``anywhere``."""
+    start = r"""(?:"[^">]*?|'[^'>]*?|(?!["'])[^\s>]*?)""" if anywhere else """["']?"""
     return rf"{_up_to_value(name)}{start}(?-i:\Q{part}\E)"
 
 

@@ -8,16 +8,22 @@ from hirelake.functions.sqltext import let, literal
 
 _OPENS_OBJECT = literal(r"\A[ \t\r\n]*+\{")
 _END_MARK = "hirelake: end of document"
+# A string with the colon that makes it a key, a brace, or a stretch without either.
+_TOKEN = literal(r'''(?s)("(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[^"{}]++|.)''')
 
 
 def json_object(text: str) -> str:
     """``text`` as a variant if it is exactly one valid JSON object, else null.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
-    first item of an array, ahead of an end mark, exposes any such tail.
+    first item of an array, ahead of an end mark, exposes any such tail. Of a key that an object
+    has twice, the last value counts, whatever the session's settings.
     """
+    listed = f"""concat('[', {text}, ',"{_END_MARK}"]')"""
+    second_try = f"""IF(json_array_length({listed}) = 2,
+                        try_parse_json({_with_distinct_keys(listed)}), NULL)"""
     wrapped = f"""IF({text} RLIKE {_OPENS_OBJECT},
-                     try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')), NULL)"""
+                     coalesce(try_parse_json({listed}), {second_try}), NULL)"""
     unwrapped = f"""IF(try_variant_get(wrapped, '$[1]', 'string') = '{_END_MARK}',
                        try_variant_get(wrapped, '$[0]'), NULL)"""
     return let("wrapped", wrapped, unwrapped)
@@ -26,3 +32,33 @@ def json_object(text: str) -> str:
 def typed(variant: str, schema: str, path: str = "$") -> str:
     """The value at ``path`` cast to ``schema``. Members that are absent or do not fit are null."""
     return f"try_variant_get({variant}, {literal(path)}, {literal(schema)})"
+
+
+def _with_distinct_keys(document: str) -> str:
+    """Well-formed JSON without the members whose key their object gives again later.
+
+    The tokens are walked backwards, building the ``rest`` of the text. Each ``open`` object knows
+    its ``keys`` so far, and the rest's length at the latest of them. A repeat cuts back to that.
+    """
+    key, innermost = "string(try_parse_json(left(token, length(token) - 1)))", "get(walk.open, 0)"
+    outer = "slice(walk.open, 2, size(walk.open))"
+
+    def state(rest: str, open_objects: str) -> str:
+        return f"named_struct('rest', {rest}, 'open', {open_objects})"
+
+    def opened(keys: str) -> str:
+        return f"array(named_struct('keys', {keys}, 'kept', length(token || walk.rest)))"
+
+    with_new_key = opened(f"{innermost}.keys || array({key})")
+    step = f"""CASE
+        WHEN token = '}}' THEN {state("token || walk.rest", f"{opened('array()')} || walk.open")}
+        WHEN token = '{{' THEN {state("token || walk.rest", outer)}
+        WHEN NOT (startswith(token, '"') AND endswith(token, ':'))
+            THEN {state("token || walk.rest", "walk.open")}
+        WHEN array_contains({innermost}.keys, {key})
+            THEN {state(f"right(walk.rest, {innermost}.kept)", "walk.open")}
+        ELSE {state("token || walk.rest", f"{with_new_key} || {outer}")}
+        END"""
+    start = state("''", "cast(array() AS array<struct<keys: array<string>, kept: int>>)")
+    tokens = f"reverse(regexp_extract_all({document}, {_TOKEN}))"
+    return f"aggregate({tokens}, {start}, (walk, token) -> {step}).rest"

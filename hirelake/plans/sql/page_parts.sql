@@ -11,9 +11,9 @@ WITH pages AS (
         regexp_extract_all(markup, '(?is)<h1\b[^>]*>(.*?)(</h1>|$)', 1),
         regexp_extract_all(markup, '(?is)<h2\b[^>]*>(.*?)(</h2>|$)', 1),
         regexp_extract_all(markup, '(?is)<span\b[^>]*>(.*?)(</span>|$)', 1),
-        regexp_extract_all(markup, '(?is)<a\s[^>]*href=["'']/companies/[^>]*>(.*?)(</a>|$)', 1),
+        regexp_extract_all(markup, '(?is)<a\s[^>]*href=["'']?/companies/[^>]*>(.*?)(</a>|$)', 1),
         regexp_extract_all(markup,
-            '(?is)<\w+\s[^>]*class="[^"]*salary[^>]*>(.*?)(</(p|div|span)>|$)', 1),
+            '(?is)<\w+\s[^>]*class=(?:"[^"]*|[^\s">]*)salary[^>]*>(.*?)(</(p|div|span)>|$)', 1),
         flatten([regexp_extract_all(header, '(?is)<a\b[^>]*>(.*?)(</a>|$)', 1)
                  FOR header IN regexp_extract_all(markup, '(?is)<header\b[^>]*>(.*?)(</header>|$)',
                      1)])

@@ -16,8 +16,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     # Lets Spark drop a checkpoint once nothing uses it, which matters to long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # JSON allows a key twice in one object; without this such a document counts as corrupt.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Matching text costs much more per byte than Spark assumes when it merges small partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }

@@ -4,9 +4,11 @@ import json
 from datetime import UTC, date, datetime
 from urllib.parse import quote_plus
 
+import pytest
+
 from hirelake.functions import display, salary, seniority, text, times, urls
 from hirelake.functions.sqltext import constant, literal, sql
-from hirelake.functions.strict_json import json_object
+from hirelake.functions.strict_json import json_object, typed
 from tests.support import evaluate
 
 
@@ -82,6 +84,17 @@ def test_json_is_all_or_nothing(spark):
     assert parsed[len(objects) :] == [None] * len(others)
 
 
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_the_last_of_a_repeated_key_counts_whatever_the_session_allows(spark, allowed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", allowed)
+    document = r'''{"a": {"b": "old"}, "x": [{"b": 1, "b": "}\":"}],
+                   "a" : {"b": "no", "c": {"b": 0}, "\u0062": "{new:"}, "x": null}'''
+    member = typed(json_object("value"), "string", "$.a.b")
+    texts = [document, document[:-1], f"{document} tail", document.replace("null", "'x'")]
+    assert evaluate(session, member, texts) == ["{new:", None, None, None]
+
+
 def test_display_formats(spark):
     amounts = {61_250.99: "NT$61,250", 0.5: "NT$0", 1e20: f"NT${10**20:,}", None: None}
     check(spark, display.money, amounts, "double")

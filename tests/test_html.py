@@ -86,6 +86,15 @@ def test_elements(spark):
     assert evaluate(spark, styled, [page, "<p>salary</p>"]) == ["4<b>5</b>", ""]
 
 
+def test_attributes_need_no_quotes(spark):
+    link = html.first_element("value", "a", html.attribute("href", "/companies/"))
+    pages = ["<a href=/x/companies/y>no</a><a id=1 href=/companies/x>Acme</a>", "<a href=/>no</a>"]
+    assert evaluate(spark, link, pages) == ["Acme", ""]
+    styled = html.first_element("value", having=html.attribute("class", "salary", anywhere=True))
+    pages = ["<p class=x salary>no</p><div class=job-salary>5</div>", '<p class="x"salary>no</p>']
+    assert evaluate(spark, styled, pages) == ["5", ""]
+
+
 def test_a_huge_page_is_read_whole(spark):
     script, links = "x<" * 200_000, '<a href="/j">a&amp;</a><p>' * 50_000
     page = f"<script>{script}</script>{links}" + "<p " * 50_000
