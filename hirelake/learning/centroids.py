@@ -27,6 +27,11 @@ class Centroids(NamedTuple):
     sizes: list[int]
     means: np.ndarray
 
+    @classmethod
+    def at(cls, means: np.ndarray) -> "Centroids":
+        """Centres that have no postings yet, numbered from 0."""
+        return cls(list(range(len(means))), [0] * len(means), means)
+
     def same_as(self, other: "Centroids") -> bool:
         return self.groups == other.groups and np.array_equal(self.means, other.means)
 
@@ -36,12 +41,15 @@ class Centroids(NamedTuple):
 
     def nearest(self) -> str:
         """An expression for the group nearest to ``point``; the least wins a tie."""
-        spans = f"transform({self._centres()}, centre -> {_DISTANCE})"
         reach = f"array_min(spans) + {TIE_TOLERANCE}"
         ties = let("reach", reach, "transform(spans, span -> span <= reach)")
-        place = let("spans", spans, f"int(array_position({ties}, true))")
+        place = let("spans", self._distances(), f"int(array_position({ties}, true))")
         return f"get({constant(self.groups, 'array<int>')}, {place} - 1)"
 
+    def least_distance(self) -> str:
+        """An expression for the squared distance from ``point`` to the nearest mean."""
+        return f"array_min({self._distances()})"
+
     def distance_to(self, group: str) -> str:
         """An expression for the squared distance from ``point`` to a group's mean."""
         place = f"int(array_position({constant(self.groups, 'array<int>')}, {group}))"
@@ -58,6 +66,9 @@ class Centroids(NamedTuple):
         schema = "array<struct<group: int, size: bigint, skill_id: string, share: double>>"
         return spark.sql(f"SELECT inline({constant(rows, schema)})")
 
+    def _distances(self) -> str:
+        return f"transform({self._centres()}, centre -> {_DISTANCE})"
+
     def _centres(self) -> str:
         terms = [{"base": mean @ mean, "step": (1 - 2 * mean).tolist()} for mean in self.means]
         return constant(terms, "array<struct<base: double, step: array<double>>>")

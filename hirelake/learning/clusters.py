@@ -4,12 +4,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hirelake.functions.sqltext import sql
-from hirelake.learning.centroids import Centroids, centroids_of, distinct_points, point
+from hirelake.learning.centroids import (
+    TIE_TOLERANCE,
+    Centroids,
+    centroids_of,
+    distinct_points,
+    point,
+)
 from hirelake.operators.taxonomy import Rules
 from hirelake.session import materialize
 
-# The first centres are picked among this many postings. Every later pass uses all of them.
-SEED_CANDIDATES = 1000
+# k-means|| (Bahmani et al., VLDB 2012): each pass draws this many centres for every cluster.
+SEEDING_PASSES = 3
+OVERSAMPLING = 2
 
 
 def discover_clusters(
@@ -21,8 +28,8 @@ def discover_clusters(
 ) -> tuple[DataFrame, DataFrame]:
     """k-means over the postings that have a skill, until a pass gains less than ``tolerance``.
 
-    Seeds are chosen by hash and sums are whole numbers, so unlike MLlib's k-means the result does
-    not depend on how the input is partitioned.
+    Seeding and every pass look at all postings. Draws come from hashes and sums are whole numbers,
+    so unlike MLlib's k-means the result does not depend on how the input is partitioned.
 
     Returns each posting's cluster and distance to its mean, and each cluster's skill shares.
     """
@@ -30,11 +37,13 @@ def discover_clusters(
         refined.where("size(skills) > 0").selectExpr("posting_id", "role", point(rules))
     )
     points = distinct_points(postings)
-    centres = _seeds(postings, rules, n_clusters)
+    centres = _seeds(points, rules, n_clusters)
     means = centroids_of(points, centres.nearest(), rules)
     for _ in range(max_passes - 1):
-        centres, means = means, centroids_of(points, means.nearest(), rules)
-        if means.scatter() >= centres.scatter() * (1 - tolerance):
+        # A cluster that lost all its postings starts again far from the others.
+        centres = _with_draws(means.means, points, n_clusters - len(means.groups))
+        before, means = means.scatter(), centroids_of(points, centres.nearest(), rules)
+        if means.scatter() >= before * (1 - tolerance):
             break
 
     members = postings.selectExpr("*", f"{centres.nearest()} AS cluster_id").selectExpr(
@@ -44,21 +53,43 @@ def discover_clusters(
     return members, profiles.toDF("cluster_id", "cluster_size", "skill_id", "share")
 
 
-def _seeds(postings: DataFrame, rules: Rules, n_clusters: int) -> Centroids:
-    """Greedily pick the candidates that bring the other candidates closest to some seed."""
-    candidates = sql(
-        f"SELECT point FROM $postings ORDER BY xxhash64(posting_id) LIMIT {SEED_CANDIDATES}",
-        postings=postings,
-    ).collect()
-    vectors = np.zeros((len(candidates), len(rules.skills)))
-    for vector, candidate in zip(vectors, candidates):
-        vector[candidate.point] = 1
-    lengths = vectors.sum(axis=1)
-    distances = lengths[:, None] + lengths - 2 * vectors @ vectors.T
+def _seeds(points: DataFrame, rules: Rules, n_clusters: int) -> Centroids:
+    """Draw many centres, give each its postings, and merge those groups down to ``n_clusters``."""
+    drawn = Centroids.at(np.zeros((0, len(rules.skills))))
+    for _ in range(SEEDING_PASSES):
+        drawn = _with_draws(drawn.means, points, OVERSAMPLING * n_clusters)
+    groups = centroids_of(points, drawn.nearest(), rules)
+
+    means, sizes = groups.means, np.array(groups.sizes, float)
+    while len(means) > n_clusters:
+        # Ward's criterion: how much scatter the merger of two groups adds.
+        gaps = np.array([np.square(means - mean).sum(axis=1) for mean in means])
+        costs = gaps / np.add.outer(1 / sizes, 1 / sizes) + np.diag(np.full(len(sizes), np.inf))
+        pair = list(np.unravel_index(costs.argmin(), costs.shape))
+        merged = np.average(means[pair], axis=0, weights=sizes[pair])
+        means = np.vstack([np.delete(means, pair, axis=0), merged])
+        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
+    return Centroids.at(means)
+
 
-    chosen: list[int] = []
-    to_nearest = np.full(len(candidates), np.inf)
-    while len(chosen) < n_clusters and to_nearest.any():
-        chosen.append(int(np.minimum(distances, to_nearest).sum(axis=1).argmin()))
-        to_nearest = np.minimum(to_nearest, distances[chosen[-1]])
-    return Centroids(list(range(len(chosen))), [1] * len(chosen), vectors[chosen])
+def _with_draws(centres: np.ndarray, points: DataFrame, n_draws: int) -> Centroids:
+    """Add centres drawn from all points, each by its postings times its squared distance.
+
+    Every point rings an exponential clock at that rate, and the first ones to ring are drawn.
+    """
+    if n_draws == 0:
+        return Centroids.at(centres)
+    distance = Centroids.at(centres).least_distance() if len(centres) else "1D"
+    uniform = f"(pmod(xxhash64({len(centres)}, point), {2**52}) + 0.5D) / {2**52}"
+    drawn = sql(
+        f"""
+        SELECT point FROM (SELECT *, explode(array({distance})) AS distance FROM $points)
+        WHERE distance > {TIE_TOLERANCE}
+        ORDER BY -ln({uniform}) / (n * distance), point LIMIT {n_draws:d}
+        """,
+        points=points,
+    ).collect()
+    vectors = np.zeros((len(drawn), centres.shape[1]))
+    for vector, row in zip(vectors, drawn):
+        vector[row.point] = 1
+    return Centroids.at(np.vstack([centres, vectors]))

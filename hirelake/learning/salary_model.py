@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
@@ -15,8 +15,8 @@ from hirelake.session import materialize, together
 
 # The estimate when no other posting states a salary.
 FALLBACK_MONTHLY = 50_000
-# The ridge penalty is this times features per training posting, so it fades as data grows.
-SHRINKAGE = 0.3
+# The ridge penalty is this divided by the training postings, so it fades as data grows.
+SHRINKAGE = 6.0
 
 _TRAITS = f"""concat({features.SKILLS}, {features.TITLE_TERMS}, array_compact(array(
     concat('role:', role), IF(ai_inflected, concat('ai:', role), NULL), concat('source:', source),
@@ -24,11 +24,12 @@ _TRAITS = f"""concat({features.SKILLS}, {features.TITLE_TERMS}, array_compact(ar
     concat('place:', {fold("location")}))))"""
 
 
-def impute_salaries(refined: DataFrame, folds: int = 4, max_features: int = 400) -> DataFrame:
+def impute_salaries(refined: DataFrame, folds: int = 4, n_hashes: int = 2**15) -> DataFrame:
     """Each posting's plausible ``stated_monthly``, if any, and its ``predicted_monthly``.
 
-    Log pay is fitted by ridge regression on the commonest traits. Postings fall into folds by id
-    and each fold is predicted by a model of the others, so no salary informs its own estimate.
+    Log pay is fitted by ridge regression on all traits, hashed into ``n_hashes`` weights. Postings
+    fall into folds by id and each fold is predicted by a model of the others, so no salary informs
+    its own estimate.
     """
     pay = "salary.monthly_point"
     postings = refined.selectExpr(
@@ -38,14 +39,12 @@ def impute_salaries(refined: DataFrame, folds: int = 4, max_features: int = 400)
         f"pmod(xxhash64(posting_id), {folds:d}) AS fold",
         f"{_TRAITS} AS traits",
     )
-    postings = materialize(postings)
-    vocabulary = _commonest_traits(postings, max_features) or [""]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-    encoded = encoder.transform(postings)
+    encoder = HashingTF(numFeatures=n_hashes, binary=True, inputCol="traits", outputCol="features")
+    encoded = encoder.transform(materialize(postings))
 
     stated = encoded.where("stated_monthly IS NOT NULL")
     examples = materialize(stated.selectExpr("fold", "features", "ln(stated_monthly) AS label"))
-    fits = (partial(_fit_without, fold, examples, len(vocabulary)) for fold in range(folds))
+    fits = (partial(_fit_without, fold, examples) for fold in range(folds))
     estimates = []
     for model in together(postings.sparkSession, *fits):
         encoded = model.transform(encoded) if model else encoded
@@ -60,21 +59,12 @@ def impute_salaries(refined: DataFrame, folds: int = 4, max_features: int = 400)
     )
 
 
-def _fit_without(fold: int, examples: DataFrame, n_features: int) -> LinearRegressionModel | None:
+def _fit_without(fold: int, examples: DataFrame) -> LinearRegressionModel | None:
     training = examples.where(f"fold <> {fold}")
     size = training.count()
     if not size:
         return None
-    ridge = LinearRegression(solver="normal", regParam=SHRINKAGE * n_features / size)
-    return ridge.setPredictionCol(f"log_pay_{fold}").fit(training)
-
-
-def _commonest_traits(postings: DataFrame, limit: int) -> list[str]:
-    commonest = sql(
-        f"""
-        SELECT trait FROM $postings LATERAL VIEW explode(traits) AS trait
-        GROUP BY trait ORDER BY count(*) DESC, trait LIMIT {limit:d}
-        """,
-        postings=postings,
+    ridge = LinearRegression(
+        solver="l-bfgs", regParam=SHRINKAGE / size, standardization=False, maxIter=60, tol=1e-4
     )
-    return [row.trait for row in commonest.collect()]
+    return ridge.setPredictionCol(f"log_pay_{fold}").fit(training)

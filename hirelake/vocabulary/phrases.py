@@ -5,32 +5,19 @@ Employers list unknown skills in the same slots as known ones: after 熟悉 or "
 Chinese prose, and a phrase is skill-like if its neighbours vary the way a known skill's do.
 """
 
-import re
-
 from pyspark.sql import DataFrame
 
-from hirelake.functions.sqltext import constant, literal, sql
+from hirelake.functions.sqltext import literal, sql
 from hirelake.functions.text import HAN
-from hirelake.operators.ranking import top_rows
+from hirelake.operators.skew import attach
 from hirelake.operators.taxonomy import Rules
 from hirelake.session import materialize
 from hirelake.vocabulary.coverage import with_gaps
 from hirelake.vocabulary.resolvers import Resolver
 
-Shares = dict[str, dict[str, float]]
-
-# How many of the commonest opening and closing tokens define the slots.
-SLOT_TOKENS = 40
-# A token that borders fewer of the known mentions than this defines no slot.
-MIN_TOKEN_SHARE = 0.005
-
-_BLANK = r"\h*+"
-_TOKEN = r"[a-z0-9]++|[^\ha-z0-9]"
-_WORD = r"[a-z][a-z0-9+#]*+(?:[.\-][a-z0-9+#]++)*+"
-_PHRASE = rf"(?<![a-z0-9]){_WORD}(?: {_WORD}){{0,2}}?|[{HAN}](?: ?[{HAN}]){{1,7}}?"
-# A gap's edge is a mention's outermost character, or a line feed at the ends of the text.
-_AFTER_MENTION = literal(rf"\A[^\n]{_BLANK}({_TOKEN})")
-_LINE_ENDS = literal(r"\R")
+_LATIN_TAIL = r"[a-z0-9+#]*+(?:[.\-][a-z0-9+#]++)*+"
+# A Latin word or any other single character, with the blank before it.
+_TOKEN = literal(f"( ?+(?:[a-z0-9]{_LATIN_TAIL}|[^ ]))")
 
 
 def discover_skill_phrases(
@@ -39,18 +26,22 @@ def discover_skill_phrases(
     resolver: Resolver,
     min_postings: int = 3,
     min_score: float = 0.4,
+    max_words: int = 4,
+    max_characters: int = 10,
 ) -> DataFrame:
     """Phrases outside the dictionary that read like skills, for its keepers to check.
 
+    A phrase is up to ``max_words`` Latin words, or from two to ``max_characters`` Han characters.
+    It starts after any token that ever precedes a known mention, and ends before one that follows
+    known mentions more often than chance would have it.
+
     ``score``, from 0 to 1, is the overlap (Bhattacharyya coefficient) between the phrase's and the
     known skills' neighbouring tokens, on its weaker side. A phrase that ``resolver`` recognises
     is a ``synonym`` of ``skill_id``; any other is a ``new_skill``.
     """
-    gaps = with_gaps(postings, rules).selectExpr("posting_id", "explode_outer(gaps) AS gap")
-    with_plain_breaks = rf"regexp_replace(gap, {_LINE_ENDS}, '\n') AS gap"
-    gaps = materialize(gaps.selectExpr("posting_id", with_plain_breaks))
-    shares = _slot_tokens(gaps)
-    scored = _scored(_filled_slots(gaps, shares), shares)
+    gaps = materialize(_tokenized_gaps(postings, rules))
+    slots = _filled_slots(gaps, materialize(_border_tokens(gaps)), max_words, max_characters)
+    scored = _scored(slots)
     likely = materialize(scored.where(f"n_postings >= {min_postings:d} AND score >= {min_score}"))
     return likely.join(resolver(likely.select("surface")), "surface", "left").selectExpr(
         "surface AS phrase",
@@ -61,66 +52,88 @@ def discover_skill_phrases(
     )
 
 
-def _filled_slots(gaps: DataFrame, shares: Shares) -> DataFrame:
-    """Every phrase between an opening and a closing token, once per posting, with those tokens."""
-    opener, closer = _any_token(shares["open"]), _any_token(shares["close"])
-    slot = f"({opener}){_BLANK}({_PHRASE}){_BLANK}({closer})"
-    opening, phrase, closing = (f"regexp_extract(slot, {literal(slot)}, {n})" for n in (1, 2, 3))
-    return sql(
-        f"""
-        SELECT {phrase} AS surface,
-               min_by(map('open', {opening}, 'close', {closing}), xxhash64(posting_id, slot))
-                   AS neighbours
-        FROM $gaps LATERAL VIEW explode(regexp_extract_all(gap, {literal(f"(?=({slot}))")})) AS slot
-        GROUP BY surface, posting_id
+def _tokenized_gaps(postings: DataFrame, rules: Rules) -> DataFrame:
+    """The ``tokens`` of each stretch between mentions, and on which sides it has a mention."""
+    gaps = with_gaps(postings, rules).selectExpr("posting_id", "explode_outer(gaps) AS gap")
+    # A gap's edge is a mention's outermost character, or a line feed at the ends of the text.
+    inner = "substr(gap, 1 + int(follows), length(gap) - int(follows) - int(precedes))"
+    plain = rf"regexp_replace(regexp_replace({inner}, '\\R', '\n'), '\\h+', ' ')"
+    return gaps.selectExpr(
+        "posting_id",
+        r"NOT startswith(gap, '\n') AS follows",
+        r"NOT endswith(gap, '\n') AS precedes",
+        f"regexp_extract_all({plain}, {_TOKEN}) AS tokens",
+    )
+
+
+def _border_tokens(gaps: DataFrame) -> DataFrame:
+    """Each token beside a known mention: its shares of ``opening``, ``closing`` and all places."""
+    counts = sql(
+        """
+        SELECT ltrim(token) AS token, count(*) AS n, count_if(follows AND place = 0) AS n_closing,
+               count_if(precedes AND place = size(tokens) - 1) AS n_opening
+        FROM $gaps LATERAL VIEW posexplode(tokens) AS place, token GROUP BY 1
         """,
         gaps=gaps,
     )
+    return sql(
+        """
+        SELECT token, n / (SELECT sum(n) FROM $counts) AS overall,
+               try_divide(n_opening, (SELECT sum(n_opening) FROM $counts)) AS opening,
+               try_divide(n_closing, (SELECT sum(n_closing) FROM $counts)) AS closing
+        FROM $counts WHERE n_opening + n_closing > 0
+        """,
+        counts=materialize(counts),
+    )
 
 
-def _scored(slots: DataFrame, shares: Shares) -> DataFrame:
-    known = constant(shares, "map<string, map<string, double>>")
+def _filled_slots(
+    gaps: DataFrame, borders: DataFrame, max_words: int, max_characters: int
+) -> DataFrame:
+    """Every phrase from an opening to the next closing token, once per posting, with both."""
+    openers = borders.where("opening > 0").selectExpr("token AS opener", "opening")
+    closers = borders.where("closing > overall").selectExpr("token AS closer", "closing")
+    starts = gaps.selectExpr("*", "posexplode(tokens) AS (place, token)").selectExpr(
+        "posting_id",
+        "ltrim(token) AS opener",
+        f"slice(tokens, place + 2, {max(max_words, max_characters) + 1:d}) AS ahead",
+    )
+    opened = attach(starts, openers, ["opener"], "posting_id", "inner")
+    ends = opened.selectExpr("*", "posexplode(ahead) AS (size, token)").where("size > 0")
+    ends = ends.selectExpr("*", "ltrim(token) AS closer")
+
+    word, character = f"[a-z]{_LATIN_TAIL}", f"[{HAN}]"
+    latin = f"{word}(?: {word}){{0,{max_words - 1:d}}}"
+    han = f"{character}(?: ?{character}){{1,{max_characters - 1:d}}}"
     return sql(
         f"""
+        WITH closed AS (
+            SELECT *, ltrim(array_join(slice(ahead, 1, size), '')) AS surface,
+                   array(('open' AS side, opener AS token, opening AS share),
+                         ('close' AS side, closer AS token, closing AS share)) AS neighbours
+            FROM $ends),
+        shortest AS (
+            SELECT posting_id, min(surface) AS surface, min_by(neighbours, size) AS neighbours
+            FROM closed WHERE surface RLIKE {literal(rf"\A(?:{latin}|{han})\z")}
+            GROUP BY posting_id, xxhash64(opener, ahead))
+        SELECT surface, min_by(neighbours, xxhash64(posting_id, neighbours.token)) AS neighbours
+        FROM shortest GROUP BY surface, posting_id
+        """,
+        ends=attach(ends, closers, ["closer"], "posting_id", "inner"),
+    )
+
+
+def _scored(slots: DataFrame) -> DataFrame:
+    return sql(
+        """
         WITH counts AS (
-            SELECT surface, side, token, count(*) AS n
-            FROM $slots LATERAL VIEW explode(neighbours) AS side, token GROUP BY ALL
+            SELECT surface, side, token, share, count(*) AS n
+            FROM (SELECT surface, inline(neighbours) FROM $slots) GROUP BY ALL
         ), sides AS (
-            SELECT surface, sum(n) AS n_postings,
-                   sum(sqrt(n * {known}[side][token])) / sqrt(sum(n)) AS overlap
+            SELECT surface, sum(n) AS n_postings, sum(sqrt(n * share)) / sqrt(sum(n)) AS overlap
             FROM counts GROUP BY surface, side
         )
         SELECT surface, n_postings, round(min(overlap), 6) AS score FROM sides GROUP BY ALL
         """,
         slots=slots,
     )
-
-
-def _slot_tokens(gaps: DataFrame) -> Shares:
-    """The tokens that most often ``open`` and ``close`` a known mention, with their shares."""
-    closing = f"regexp_extract(gap, {_AFTER_MENTION})"
-    opening = f"reverse(regexp_extract(reverse(gap), {_AFTER_MENTION}))"
-    counts = sql(
-        f"""
-        SELECT side, token, count(*) AS n
-        FROM $gaps LATERAL VIEW stack(2, 'open', {opening}, 'close', {closing}) AS side, token
-        WHERE token <> '' GROUP BY ALL
-        """,
-        gaps=gaps,
-    )
-    leading = top_rows(counts, ["side"], "n DESC, token", SLOT_TOKENS).collect()
-    shares = {}
-    for side in ("open", "close"):
-        counted = {row.token: row.n for row in leading if row.side == side}
-        total = sum(counted.values())
-        shares[side] = {t: n / total for t, n in counted.items() if n >= total * MIN_TOKEN_SHARE}
-    return shares
-
-
-def _any_token(tokens: dict[str, float]) -> str:
-    """A pattern for any of the tokens, where Latin words must be whole."""
-    words = sorted(token for token in tokens if re.fullmatch("[a-z0-9]+", token))
-    marks = "".join(rf"\x{{{ord(token):x}}}" for token in sorted(tokens) if token not in words)
-    choices = [f"[{marks}]"] if marks else []
-    choices += [f"(?<![a-z0-9])(?:{'|'.join(words)})(?![a-z0-9])"] if words else []
-    return "|".join(choices) or "(?!)"

@@ -116,6 +116,17 @@ def test_clusters_are_tight_and_distances_are_to_their_own_means(spark, folder,
     assert result.distance.sum() <= 0.82 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+def test_rare_skill_sets_get_clusters_of_their_own(spark, rules):
+    skill_ids = ", ".join(f"'{skill.skill_id}'" for skill in rules.skills)
+    skill = f"array({skill_ids})[IF(id < {len(rules.skills)}, id, 0)] AS skill_id"
+    postings = spark.range(100_000).selectExpr(
+        "string(id) AS posting_id", "'other' AS role", f"array(struct({skill})) AS skills"
+    )
+    members, _ = clusters.discover_clusters(postings, rules)
+    found = members.selectExpr("count(DISTINCT cluster_id)", "sum(distance)")
+    assert rows(found) == [(len(rules.skills), 0)]
+
+
 def test_cluster_profiles_describe_the_returned_members(refined, rules):
     members, profiles = clusters.discover_clusters(refined, rules)
     held = members.join(refined.selectExpr("posting_id", "inline(skills)"), "posting_id")
@@ -145,6 +156,19 @@ def test_imputed_salaries_beat_the_median_on_held_out_postings(spark, large_fold
     assert error <= 0.9 * (stated - stated.median()).abs().mean()
 
 
+def test_a_trait_that_hundreds_of_others_outnumber_still_moves_estimates(spark, refined):
+    alike = refined.limit(1).drop("posting_id", "title", "salary")
+    postings = alike.selectExpr("*", "explode(sequence(1, 30000)) AS n").selectExpr(
+        "*",
+        "string(n) AS posting_id",
+        "IF(n <= 30, 'rare', 'common' || n % 600) AS title",
+        "struct(CASE WHEN n <= 2 THEN NULL WHEN n <= 30 THEN 2e5 ELSE 4e4 + n % 7 * 5e3 END"
+        " AS monthly_point) AS salary",
+    )
+    unstated = salary_model.impute_salaries(postings).where("stated_monthly IS NULL")
+    assert min(rows(unstated, "predicted_monthly"))[0] > 80_000
+
+
 def test_a_salary_does_not_inform_its_own_estimate(refined):
     def estimates(pay):
         changed = f"IF(posting_id = '104:hot', {pay}, salary.monthly_point) AS monthly_point"
