@@ -2,18 +2,16 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators import alias_scan
 from hirelake.operators.alias_scan import AliasScanner, cue_distance
-from hirelake.operators.taxonomy import Rules, Skill, load_skills
+from hirelake.operators.taxonomy import Rules, Skill
 from hirelake.schemas import SKILL
-from hirelake.session import materialize
 
 cloudpickle.register_pickle_by_value(alias_scan)
 
@@ -41,11 +39,8 @@ def with_skills(postings: DataFrame, rules: Rules) -> DataFrame:
     Skills are distinct and ordered by facet and name. Those that employers sprinkle into
     boilerplate (``require_context``) count only near a requirement cue.
     """
-    find = partial(_find_skills, window=rules.context_window)
-    matched = _match_all_parts(postings, rules, "skills", find)
-    if rules.further_parts:
-        keyed = "transform(array_distinct(skills), s -> (s.facet, lower(s.name), s AS skill))"
-        matched = matched.withColumn("skills", F.expr(f"sort_array({keyed}).skill"))
+    found = _find_skills(_broadcast(postings, rules.skills), rules.context_window)
+    matched = postings.withColumn("skills", found)
     return matched.selectExpr(
         "*",
         "array_distinct(skills.facet) AS facets_present",
@@ -58,7 +53,7 @@ def with_mentions(rows: DataFrame, rules: Rules, text: str = POSTING_TEXT) -> Da
 
     Positions count code points of the lower-cased text, from 0, with the end excluded.
     """
-    return _match_all_parts(rows, rules, "mentions", partial(_find_mentions, text=text))
+    return rows.withColumn("mentions", _find_mentions(_broadcast(rows, rules.skills), text))
 
 
 def in_context(mention: str, window: int | str) -> str:
@@ -71,20 +66,9 @@ def is_effective(mention: str, window: int | str) -> str:
     return f"(NOT {mention}.require_context OR {in_context(mention, window)})"
 
 
-def _match_all_parts(
-    rows: DataFrame, rules: Rules, name: str, find: Callable[[Sequence[Skill]], Column]
-) -> DataFrame:
-    """Add the array ``name`` of what ``find`` finds. A task holds one dictionary part at a time."""
-    matched = rows.withColumn(name, find(rules.skills))
-    for part in rules.further_parts:
-        matched = materialize(matched).withColumn(name, F.concat(name, find(load_skills(part))))
-    return matched
-
-
-def _find_skills(skills: Sequence[Skill], window: int) -> Column:
-    catalog, meanings = _catalog(skills)
-
+def _find_skills(dictionary: Broadcast, window: int) -> Column:
     def find_skills(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        catalog, meanings = dictionary.value
         scanner = AliasScanner(meanings)
         for texts in batches:
             numbers, offsets = [], [0]
@@ -103,10 +87,9 @@ def _find_skills(skills: Sequence[Skill], window: int) -> Column:
     return _scan(find_skills, SKILL, POSTING_TEXT)
 
 
-def _find_mentions(skills: Sequence[Skill], text: str) -> Column:
-    catalog, meanings = _catalog(skills)
-
+def _find_mentions(dictionary: Broadcast, text: str) -> Column:
     def find_mentions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        catalog, meanings = dictionary.value
         scanner = AliasScanner(meanings)
         for texts in batches:
             numbers, places, offsets = [], [], [0]
@@ -127,14 +110,15 @@ def _find_mentions(skills: Sequence[Skill], text: str) -> Column:
     return _scan(find_mentions, _MENTION, text)
 
 
-def _catalog(skills: Sequence[Skill]) -> tuple[pa.Array, dict[str, list[tuple[int, bool]]]]:
+def _broadcast(rows: DataFrame, skills: Sequence[Skill]) -> Broadcast:
     """The skills in output order, and for each alias its skills' places and context flags."""
     skills = sorted(skills, key=lambda s: (s.facet, s.name.lower(), s.skill_id))
     meanings = defaultdict(list)
     for number, skill in enumerate(skills):
         for alias in skill.aliases:
             meanings[alias].append((number, skill.require_context))
-    return pa.array([skill._asdict() for skill in skills], _SKILL_TYPE), dict(meanings)
+    catalog = pa.array([skill._asdict() for skill in skills], _SKILL_TYPE)
+    return rows.sparkSession.sparkContext.broadcast((catalog, dict(meanings)))
 
 
 def _scan(finder: Callable, item_type: str, text: str) -> Column:

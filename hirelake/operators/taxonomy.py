@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, Row
 from hirelake.functions.roles import OTHER
 from hirelake.functions.sqltext import sql
 from hirelake.functions.text import distinct_items, strip
-from hirelake.session import materialize
 
 CORE_WEIGHT = 2
 SUPPORT_WEIGHT = 1
 TITLE_BONUS = 0.75
 
-# The rules travel to every task, so their size is checked when they are loaded. A dictionary with
-# more aliases than this is matched in several passes.
-MAX_ALIASES = 500_000
+# The rules are broadcast, so their size is checked when they are loaded.
+MAX_ALIASES = 2_000_000
 MAX_PROTOTYPES = 1_000
 
 
@@ -49,15 +47,12 @@ class Rules:
         prototypes: the roles that compete for a posting; the earlier one wins a tie.
         context_window: how many characters from a mention a requirement cue may lie.
         score_floor: the least score that earns a role.
-        further_parts: the same skills with the aliases that did not fit into ``skills``. Each
-            part is fetched only for its own pass over the texts.
     """
 
     skills: tuple[Skill, ...]
     prototypes: tuple[Prototype, ...] = ()
     context_window: int = 160
     score_floor: float = 2.0
-    further_parts: tuple[DataFrame, ...] = ()
 
 
 def resolve_skills(skill_defs: DataFrame, facets: DataFrame) -> DataFrame:
@@ -111,24 +106,6 @@ def prototype_terms(prototypes: DataFrame, skill_defs: DataFrame) -> DataFrame:
     )
 
 
-def load_rules(taxonomy: DataFrame) -> Rules:
-    """Rules, without prototypes, for a resolved dictionary with any number of aliases."""
-    try:
-        return Rules(load_skills(taxonomy))
-    except TooLargeError:
-        taxonomy = materialize(taxonomy)
-    # Half-full parts leave room for uneven hashing and for skills without an alias in the part.
-    n_parts = 2 * taxonomy.selectExpr("sum(size(aliases))").first()[0] // MAX_ALIASES + 1
-    first, *others = (
-        taxonomy.selectExpr(
-            "* EXCEPT (aliases)",
-            f"filter(aliases, alias -> pmod(hash(alias), {n_parts}) = {part}) AS aliases",
-        )
-        for part in range(n_parts)
-    )
-    return Rules(load_skills(first), further_parts=tuple(others))
-
-
 def load_skills(taxonomy: DataFrame) -> tuple[Skill, ...]:
     """Fetch a resolved dictionary. Raises ``TooLargeError`` beyond ``MAX_ALIASES``."""
     entries = taxonomy.selectExpr(

@@ -46,21 +46,29 @@ class Dictionary:
 
     def skill_rules(self) -> Rules:
         """The rules for finding skills, for work that assigns no roles."""
-        return replace(taxonomy.load_rules(self.taxonomy()), context_window=self.context_window)
+        return Rules(taxonomy.load_skills(self.taxonomy()), context_window=self.context_window)
 
     def has(self, name: str) -> bool:
         """Whether this folder holds an optional table, such as ``syllabi``."""
         return files.exists(self.spark, f"{self.folder}/{name}.parquet")
 
     def write_version(self, revised: DataFrame, versions: str) -> "Dictionary":
-        """Add a copy of this dictionary, with the resolved skills ``revised``, as ``version-N``."""
-        number = max(files.numbered_in(self.spark, versions, "version-"), default=0) + 1
-        folder = f"{versions}/version-{number}"
+        """Add a copy of this dictionary, with the resolved skills ``revised``, as ``version-N``.
+
+        If the newest version has the same rules already, that one is returned instead.
+        """
+        number = max(files.numbered_in(self.spark, versions, "version-"), default=0)
+        newest = replace(self, folder=f"{versions}/version-{number}")
+        if number and newest.rules() == replace(self.rules(), skills=taxonomy.load_skills(revised)):
+            return newest
+
+        draft, folder = f"{versions}/draft", f"{versions}/version-{number + 1}"
         tables = {name: self.table(name) for name in _UNREVISED_TABLES if self.has(name)}
         tables["skill_defs"] = (
             revised.repartition(1)
             .sortWithinPartitions("facet", "skill_id")
             .selectExpr("monotonically_increasing_id() + 1 AS entry_no", "* EXCEPT (facet_name)")
         )
-        files.write_tables({f"{name}.parquet": rows for name, rows in tables.items()}, folder)
+        files.write_tables({f"{name}.parquet": rows for name, rows in tables.items()}, draft)
+        files.rename(self.spark, draft, folder)
         return replace(self, folder=folder)

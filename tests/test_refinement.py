@@ -11,9 +11,8 @@ from hirelake.operators.alias_scan import CUES
 from hirelake.operators.classification import with_best_prototype
 from hirelake.operators.matching import with_skills
 from hirelake.operators.taxonomy import Rules, Skill
-from hirelake.plans.catalog import QUERIES
 from hirelake.vocabulary.coverage import skill_mentions, uncovered_terms
-from tests.support import assert_same, expected, rows
+from tests.support import expected, rows
 
 ALIASES = ("a", "a a", "a.", ".a", "a語", "語語", "求", "需求語", "skills", "i")
 PIECES = ("a", "A", " ", ".", "語", "需", "求", "İ", "🎉", "9", "Ａ", "skills", "killS", "\n")
@@ -94,15 +93,15 @@ def test_ties_title_bonus_and_floor(spark, rules, title, text, floor, outcome):
     assert rows(judged, "role", "best_prototype", "best_score") == [outcome]
 
 
-@pytest.mark.parametrize("name", ["extract_skills", "skill_mentions", "uncovered_terms"])
-def test_a_dictionary_with_too_many_aliases_is_matched_in_passes(name, odd, monkeypatch):
-    monkeypatch.setattr(taxonomy, "MAX_ALIASES", 14)
-    assert len(odd.rules().further_parts) == 2
-    wanted = expected(odd.folder, f"SELECT * FROM {name}")
-    assert_same(QUERIES[name](odd.spark, odd.folder), wanted)
+def test_a_large_dictionary_is_matched_in_one_pass(odd, rules):
+    unused = tuple(f"never used {number}" for number in range(200_000))
+    large = replace(rules, skills=(*rules.skills, Skill("rare", "Rare", 1, False, False, unused)))
+    found = with_skills(odd.postings(), large).selectExpr("posting_id", "skills.skill_id")
+    wanted = expected(odd.folder, "SELECT posting_id, skill_list FROM refined_postings")
+    assert rows(found) == rows(wanted)
 
 
-def test_a_dictionary_whose_skills_alone_are_too_many_is_refused(odd, monkeypatch):
+def test_a_dictionary_beyond_the_broadcast_bound_is_refused(odd, monkeypatch):
     monkeypatch.setattr(taxonomy, "MAX_ALIASES", 5)
     with pytest.raises(ValueError, match="too many"):
         odd.rules()
