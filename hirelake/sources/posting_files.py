@@ -1,11 +1,11 @@
 """Raw postings delivered as JSON files."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions.sqltext import listed, literal, sql
+from hirelake.operators.skew import attach
 from hirelake.schemas import POSTING_FIELDS
+from hirelake.session import materialize
 
 LAYOUTS = ("auto", "lines", "array")
 
@@ -15,7 +15,10 @@ _SCHEMA = listed(
     *(f"{name} string" for name in POSTING_FIELDS),
     "unparsed string",
 )
-_FIRST_CHARACTER = literal(r"([^\s\ufeff])")
+_VISIBLE = literal(r"[^\s\ufeff]")
+_OPENS_ARRAY, _OPENS_OBJECT = literal(r"\A[\s\ufeff]*+\["), literal(r"\A\s*+\{")
+# Spark's own output is always JSON lines, so it need not be looked into.
+_WRITTEN_BY_SPARK = literal(r"\Apart-\d+-[0-9a-f-]{36}[.-]c\d+\.json")
 
 
 def read_postings(spark: SparkSession, path: str, layout: str = "auto") -> DataFrame:
@@ -25,44 +28,64 @@ def read_postings(spark: SparkSession, path: str, layout: str = "auto") -> DataF
     to tell which. Only JSON lines can be split among tasks, so prefer them for large inputs.
 
     ``record_id`` and ``run_id`` are optional fields; a missing ``record_id`` becomes a hash of the
-    content. Text that cannot be parsed is flagged ``corrupt`` and kept in ``unparsed``.
+    content. A line or array item that is no posting is flagged ``corrupt`` and keeps its own text
+    in ``unparsed``. So does a whole array file that is not valid JSON.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
-    by_layout = _sort_files(spark, path) if layout == "auto" else {layout: [path]}
-    parts = [
-        spark.read.json(
-            paths,
-            _SCHEMA,
-            multiLine=kind == "array",
-            columnNameOfCorruptRecord="unparsed",
-            recursiveFileLookup=True,
-        )
-        for kind, paths in by_layout.items()
-    ]
-    return reduce(DataFrame.union, parts).selectExpr(
+    text = spark.read.text(path, wholetext=layout == "array", recursiveFileLookup=True)
+    items = {"auto": _routed_items, "lines": _line_items, "array": _array_items}[layout](text)
+
+    # Exploding a one-item array keeps later filters from repeating the parse.
+    record = f"from_json(item, {literal(_SCHEMA)}, map('columnNameOfCorruptRecord', 'unparsed'))"
+    records = items.selectExpr("item", f"inline_outer(array({record}))")
+    corrupt = f"unparsed IS NOT NULL OR NOT item RLIKE {_OPENS_OBJECT}"
+    return records.selectExpr(
         f"coalesce(record_id, xxhash64({listed(*POSTING_FIELDS)})) AS record_id",
-        "* EXCEPT (record_id)",
-        "unparsed IS NOT NULL AS corrupt",
+        "run_id",
+        *POSTING_FIELDS,
+        f"IF({corrupt}, item, NULL) AS unparsed",
+        f"{corrupt} AS corrupt",
     )
 
 
-def _sort_files(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under ``path`` by layout, judged by their first visible character."""
-    text = spark.read.text(path, recursiveFileLookup=True)
-    starts = text.where("_metadata.file_block_start = 0").selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file",
-        "monotonically_increasing_id() AS position",
-        f"regexp_extract(value, {_FIRST_CHARACTER}) AS opening",
+def _line_items(lines: DataFrame) -> DataFrame:
+    return lines.where(f"value RLIKE {_VISIBLE}").selectExpr("value AS item")
+
+
+def _array_items(contents: DataFrame) -> DataFrame:
+    """The JSON text of each item of whole files."""
+    items = r"from_json(trim(LEADING '\ufeff' FROM value), 'array<string>')"
+    texts = f"coalesce(transform({items}, item -> coalesce(item, 'null')), array(value))"
+    return contents.where(f"value RLIKE {_VISIBLE}").selectExpr(f"explode({texts}) AS item")
+
+
+def _routed_items(text: DataFrame) -> DataFrame:
+    """The items of files of either layout, which their first visible character tells apart."""
+    lines = text.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_name AS name",
+        "_metadata.file_block_start AS split",
+        "value",
     )
-    layouts = sql(
-        """
-        SELECT IF(min_by(opening, position) = '[', 'array', 'lines') AS layout, file
-        FROM $starts WHERE opening <> '' GROUP BY file
+    position = "(split, monotonically_increasing_id()) AS position"
+    heads = lines.where(f"split = 0 AND NOT name RLIKE {_WRITTEN_BY_SPARK}")
+    arrays = sql(
+        f"SELECT file FROM $heads GROUP BY file HAVING min_by(value RLIKE {_OPENS_ARRAY}, seen)",
+        heads=heads.where(f"value RLIKE {_VISIBLE}").selectExpr(
+            "*", "monotonically_increasing_id() AS seen"
+        ),
+    )
+    if (arrays := materialize(arrays)).isEmpty():
+        return _line_items(lines)
+
+    lines = lines.selectExpr("*", position)
+    contents = sql(
+        r"""
+        SELECT array_join(sort_array(collect_list((position, value))).value, '\n') AS value
+        FROM $lines GROUP BY file
         """,
-        starts=starts,
+        lines=attach(lines, arrays, ["file"], "position", "semi"),
     )
-    by_layout: dict[str, list[str]] = {}
-    for layout, file in layouts.collect():
-        by_layout.setdefault(layout, []).append(file)
-    return by_layout if len(by_layout) > 1 else {next(iter(by_layout), "lines"): [path]}
+    others = attach(lines, arrays, ["file"], "position", "anti")
+    return _array_items(contents).union(_line_items(others))
