@@ -41,7 +41,7 @@ def either_spark(request):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="session")

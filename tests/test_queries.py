@@ -1,5 +1,6 @@
 """Every ready-made query against its DuckDB statement: on regular, odd and empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,9 +12,9 @@ from tests.support import assert_same, expected
 
 
 @pytest.fixture(scope="module")
-def settings(spark, strained_spark, data_dir, odd_folder, tmp_path_factory):
+def settings(spark, strained_spark, odd_folder, tmp_path_factory):
     return {
-        "regular": (spark, f"{data_dir}/sf0.001"),
+        "regular": (spark, f"{os.environ.get('TEST_DATA_DIR')}/sf0.001"),
         "odd": (strained_spark, odd_folder),
         "empty": (spark, made_up.write_tables(tmp_path_factory.mktemp("empty"), {})),
     }
@@ -38,7 +39,9 @@ def results(request, settings):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["regular", "odd", "empty"])
-def test_query(name, tables, results, settings):
+def test_query(name, tables, results, settings, request):
+    if tables == "regular":
+        request.getfixturevalue("data_dir")
     result = results[name, tables].result()
     if name in statement_names():
         assert_same(result, expected(settings[tables][1], f"SELECT * FROM {name}"))
