@@ -86,4 +86,5 @@ def showcase_postings(flat_postings: DataFrame, limit: int = 6) -> DataFrame:
         "IF(ai_inflected, '✓', '') AS ai_mark",
         f"coalesce({money('monthly_point')}, '{NO_VALUE}') AS monthly_text",
         f"left(skill_names, {_SKILLS_SHOWN}) AS skills_text",
+        "monthly_point",
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from hirelake.functions.roles import CONTROL, in_cluster
-from hirelake.functions.salary import parse_salary
 from hirelake.functions.sqltext import sql
 from hirelake.functions.text import fold
 from hirelake.operators import reposts
@@ -14,12 +13,9 @@ from hirelake.session import materialize
 
 
 def source_coverage(postings: DataFrame) -> DataFrame:
-    """Postings per board and over ``all`` boards, with the share that states a usable salary."""
+    """Postings per board and over ``all`` boards, with the share that is ``salary_known``."""
     boards = sql(
-        f"""
-        SELECT source, count(*) AS n, count_if({parse_salary("salary_raw")}.salary_known) AS known
-        FROM $postings GROUP BY source
-        """,
+        "SELECT source, count(*) AS n, count_if(salary_known) AS known FROM $postings GROUP BY 1",
         postings=postings,
     )
     return sql(

@@ -2,17 +2,19 @@
 
 import argparse
 import json
+import pkgutil
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.analytics import dashboard, demand
+from hirelake.collection import board104
 from hirelake.collection.parsing import LIMIT_PER_KEYWORD
 from hirelake.collection.runs import BOARDS
 from hirelake.functions.roles import FOCUS
-from hirelake.jobs import collect, intake, merge, refresh
-from hirelake.operators import dedup, validation
+from hirelake.jobs import collect, cycle, intake, merge, refresh, serve, tags
+from hirelake.operators import validation
 from hirelake.operators.taxonomy import Rules
 from hirelake.plans.catalog import QUERIES
 from hirelake.plans.corpus import Corpus
@@ -23,9 +25,10 @@ from hirelake.sources.dictionary_files import import_dictionary
 from hirelake.sources.url_files import import_url_list
 from hirelake.storage import files
 from hirelake.storage.lake import open_lake
-from hirelake.storage.marts import MartStore
+from hirelake.storage.marts import DEFAULT_DATABASE, MartStore
 from hirelake.streaming import landing, marts, sightings
 from hirelake.streaming.runner import LogStream
+from hirelake.vocabulary import resolvers
 
 _OPTIONS = {
     "--input": {"required": True, "help": "JSON file or folder of raw postings"},
@@ -35,10 +38,17 @@ _OPTIONS = {
     "--context-window": {"type": int, "default": Rules.context_window, "help": "reach of a cue"},
     "--score-floor": {"type": float, "default": Rules.score_floor, "help": "least winning score"},
     "--output": {"required": True, "help": "folder for the job's tables"},
-    "--database": {"help": "catalog database for the serving tables"},
+    "--database": {"default": DEFAULT_DATABASE, "help": "catalog database for the serving tables"},
     "--log": {"required": True, "help": "the event log"},
     "--snapshot": {"required": True, "help": "folder for the snapshot of the last collection"},
     "--source": {"choices": BOARDS, "action": "append", "help": "board to collect; default all"},
+    "--keyword": {"action": "append", "help": "search to follow; repeatable; default all"},
+    "--merged-log": {"action": "append", "default": [], "help": "log that was merged; repeatable"},
+    "--built-from": {"help": "JSON file or folder that the lake was last refreshed from"},
+    "--cache": {"required": True, "help": "Parquet table of answers, which the job appends to"},
+    "--model": {"help": "MODULE:FUNCTION from prompt to reply; default: match near-misses"},
+    "--retry": {"action": "store_true", "help": "ask again where the resolver failed before"},
+    "--only-role": {"help": "id of the one role to show; default all"},
     "--limit": {"type": int, "default": LIMIT_PER_KEYWORD, "help": "results taken per keyword"},
     "--progress": {"required": True, "help": "folder for the stream's checkpoint"},
     "--interval": {"help": "keep running and look for new lines this often, such as '1 minute'"},
@@ -52,6 +62,8 @@ _OPTIONS = {
     "--save": {"help": "folder to write the whole result under; otherwise a preview is shown"},
 }
 _RULES = "--dictionary --context-window --score-floor"
+_RESOLVER = "--data --cache --model --retry"
+_TEXTS = "--built-from --layout --merged-log"
 _STREAM = "--log --output --progress --interval"
 
 
@@ -68,10 +80,20 @@ def _import_urls(spark: SparkSession, args: argparse.Namespace) -> None:
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn stored board responses into postings, log them and replace the snapshot."""
     stored, sources = Corpus(spark, args.data).responses(), args.source or BOARDS
-    result = collect.collect(stored, args.output, args.log, args.snapshot, sources, args.limit)
+    result = collect.collect(
+        stored, args.output, args.log, args.snapshot, sources, args.limit, args.keyword
+    )
     print(json.dumps({"appended": result.n_appended, "snapshot": result.n_snapshot}))
 
 
+def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Log the new collection runs, merge them into the lake and republish the marts."""
+    stored = Corpus(spark, args.data).responses()
+    result = cycle.run_cycle(stored, _rules(spark, args), args.log, args.output, args.database)
+    _update_charts(spark, args)
+    print(json.dumps({"appended": result.n_appended, "changed": result.n_changed}))
+
+
 def _log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the valid postings of JSON files to the log and replace the snapshot."""
     records = posting_files.read_postings(spark, args.input, args.layout)
@@ -98,20 +120,48 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     actions = merge.merge_log(lines, _rules(spark, args), args.output)
     refresh.publish(open_lake(spark, args.output), MartStore(spark, args.output, args.database))
     _update_charts(spark, args)
-    print(json.dumps(dict(actions.groupBy("action").count().collect())))
+    print(json.dumps(_tally(actions, "action")))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply the dictionary folder's alias_cache as synonyms to the lake built from the input."""
-    dictionary = _dictionary(spark, args)
-    records = validation.with_status(posting_files.read_postings(spark, args.input, args.layout))
-    postings = dedup.latest_postings(validation.accepted(records, "record_id"))
+    """Apply the dictionary folder's alias_cache as synonyms to the lake."""
+    dictionary, texts = _dictionary(spark, args), _texts(spark, args)
     cache = dictionary.table("alias_cache")
-    changed = merge.backfill_synonyms(postings, dictionary, cache, args.output, args.database)
+    changed = merge.backfill_synonyms(texts, dictionary, cache, args.output, args.database)
     _update_charts(spark, args)
     print(json.dumps({"changed": changed.count()}))
 
 
+def _resolve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put each unknown skill tag to a resolver once and add its answers to the cache."""
+    details, taxonomy = _details(spark, args), _dictionary(spark, args).taxonomy()
+    resolver = _resolver(spark, args)
+    asked = tags.resolve_unknown(details, taxonomy, args.cache, resolver, args.output, args.retry)
+    print(json.dumps(_tally(asked, "outcome")))
+
+
+def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Resolve the unknown skill tags into the cache, then backfill the lake from it."""
+    result = cycle.keep_dictionary(
+        _details(spark, args),
+        _texts(spark, args),
+        _dictionary(spark, args),
+        args.cache,
+        _resolver(spark, args),
+        args.output,
+        args.retry,
+        args.database,
+    )
+    _update_charts(spark, args)
+    print(json.dumps(_tally(result.asked, "outcome") | {"changed": result.changed.count()}))
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print every dashboard panel from the published lake and marts as JSON."""
+    served = serve.panel_rows(spark, args.output, args.only_role)
+    _print_json(served.orderBy("panel", "role", "place", "item"))
+
+
 def _skills(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one role's skill demand from the published mart as JSON."""
     mart = MartStore(spark, args.output).read("role_skill_demand")
@@ -127,7 +177,7 @@ def _brief(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over a folder of input tables."""
+    """Run a ready-made query over a folder of input tables, or a report over a job's output."""
     result = QUERIES[args.name](spark, args.data)
     if args.save:
         files.write_parquet(result, args.save, args.name)
@@ -165,12 +215,16 @@ def _stream_marts(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS = {
     "import-dictionary": (_import_dictionary, "--skills --roles --syllabus --dictionary"),
     "import-urls": (_import_urls, "--urls --run-id --data"),
-    "collect": (_collect, "--data --source --limit --output --log --snapshot"),
+    "collect": (_collect, "--data --source --keyword --limit --output --log --snapshot"),
+    "cycle": (_cycle, f"--data --log {_RULES} --output --database"),
     "log": (_log, "--input --layout --log --snapshot"),
     "replay": (_replay, "--log --output"),
     "refresh": (_refresh, f"--input --layout {_RULES} --output --database"),
     "merge": (_merge, f"--log {_RULES} --output --database"),
-    "backfill": (_backfill, f"--input --layout {_RULES} --output --database"),
+    "backfill": (_backfill, f"{_TEXTS} {_RULES} --output --database"),
+    "resolve": (_resolve, f"{_RESOLVER} {_RULES} --output"),
+    "upkeep": (_upkeep, f"{_RESOLVER} {_TEXTS} {_RULES} --output --database"),
+    "dashboard": (_dashboard, "--only-role --output"),
     "skills": (_skills, "--role --output"),
     "brief": (_brief, "--output"),
     "query": (_query, "name --data --save"),
@@ -194,7 +248,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(build_session(), args)
-    except files.NotPublishedError as missing:
+    except (files.NotPublishedError, merge.MissingTextError) as missing:
         sys.exit(str(missing))
 
 
@@ -211,6 +265,32 @@ def _syllabi(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return dictionary.table("syllabi") if dictionary.has("syllabi") else None
 
 
+def _texts(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    """The valid records and events behind the lake's rows."""
+    logs = (event_log.read_lines(spark, log) for log in args.merged_log)
+    texts = [event_log.events(event_log.parse_lines(lines)) for lines in logs]
+    if args.built_from:
+        records = posting_files.read_postings(spark, args.built_from, args.layout)
+        texts.append(validation.accepted(validation.with_status(records)))
+    return texts or sys.exit("Name the lake's texts with --built-from or --merged-log.")
+
+
+def _details(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return board104.details(Corpus(spark, args.data).table("detail_responses"))
+
+
+def _resolver(spark: SparkSession, args: argparse.Namespace) -> resolvers.Resolver:
+    dictionary = _dictionary(spark, args)
+    if not args.model:
+        return resolvers.spelling_resolver(dictionary.taxonomy())
+    complete, skills = pkgutil.resolve_name(args.model), dictionary.skill_rules().skills
+    return resolvers.model_resolver(complete, skills, name=args.model)
+
+
+def _tally(rows: DataFrame, column: str) -> dict[str, int]:
+    return dict(rows.groupBy(column).count().collect())
+
+
 def _update_charts(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.write_chart_data(MartStore(spark, args.output), args.output, _syllabi(spark, args))
 
@@ -220,5 +300,5 @@ def _log_stream(spark: SparkSession, args: argparse.Namespace) -> LogStream:
 
 
 def _print_json(report: DataFrame) -> None:
-    """Print a report that has at most one row per role or per skill."""
+    """Print a report whose size is bounded by the roles and skills."""
     print(json.dumps([row.asDict() for row in report.collect()], ensure_ascii=False, indent=2))

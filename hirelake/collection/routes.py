@@ -10,7 +10,7 @@ from hirelake.collection import board104, cake, screening
 from hirelake.collection.parsing import LIMIT_PER_KEYWORD
 from hirelake.functions.sqltext import listed, literal
 from hirelake.functions.text import first_filled, split_lines, strip
-from hirelake.operators.skew import look_up
+from hirelake.operators.skew import attach, look_up
 from hirelake.schemas import POSTING_FIELDS
 from hirelake.session import materialize
 
@@ -18,17 +18,27 @@ SEARCH_POSITION = ("run_id", "keyword_ord", "list_pos")
 LIST_POSITION = ("line_id", "run_id")
 
 
-def search_listing(search_responses: DataFrame, limit: int = LIMIT_PER_KEYWORD) -> DataFrame:
-    """Everything that board 104's searches listed, in JSON or in HTML, materialized.
+def challenged_runs(search_responses: DataFrame) -> DataFrame:
+    """The runs in which a search of board 104 was blocked, so that a browser took over."""
+    judged = screening.with_verdict(search_responses.where(f"source = '{board104.SOURCE}'"))
+    blocked = judged.where("verdict = 'blocked'").selectExpr("run_id", "true AS challenged")
+    return materialize(blocked.distinct())
 
-    ``challenged`` marks the runs in which a search was blocked, so that a browser took over.
-    """
+
+def search_listing(
+    search_responses: DataFrame, challenged: DataFrame, limit: int = LIMIT_PER_KEYWORD
+) -> DataFrame:
+    """All that board 104's searches listed, in JSON or HTML, marked if its run was challenged."""
     rows = board104.list_rows(search_responses, limit).selectExpr("*", "true AS in_json")
     links = board104.search_links(search_responses, limit).selectExpr("*", "false AS in_json")
-    listing = materialize(rows.unionByName(links, allowMissingColumns=True))
-    judged = screening.with_verdict(search_responses.where(f"source = '{board104.SOURCE}'"))
-    blocked = judged.where("verdict = 'blocked'").selectExpr("run_id", "true AS challenged")
-    return materialize(look_up(listing, blocked.distinct(), ["run_id"], listed(*SEARCH_POSITION)))
+    listing = rows.unionByName(links, allowMissingColumns=True)
+    return materialize(attach(listing, challenged, ["run_id"], listed(*SEARCH_POSITION)))
+
+
+def pages_of(job_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Board 104's parsed pages of some materialized runs. No other page is parsed."""
+    own = job_pages.where(f"source = '{board104.SOURCE}'")
+    return board104.page_fields(attach(own, runs, ["run_id"], "response_id", "semi"))
 
 
 def api_postings(listing: DataFrame, detail_responses: DataFrame) -> DataFrame:

@@ -1,20 +1,24 @@
 """Pick each collection run's routes and unite the boards."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirelake.collection import board104, cake, routes
 from hirelake.collection.parsing import LIMIT_PER_KEYWORD
-from hirelake.functions.sqltext import listed
-from hirelake.operators.skew import look_up, scan_groups
+from hirelake.functions.sqltext import listed, literals
+from hirelake.operators.skew import attach, scan_groups
 from hirelake.session import materialize, together
 
 BOARDS = (board104.SOURCE, cake.SOURCE)
 # Where in its run and board an entry was listed. Each route fills only its own part.
 POSITION = "line_id, keyword_ord, list_pos"
+# The order of a run's postings: board 104 first, and each board's as they were listed.
+PLACE = f"struct(source <> '{board104.SOURCE}', {POSITION})"
 
 
 class StoredResponses(NamedTuple):
@@ -33,6 +37,30 @@ class StoredResponses(NamedTuple):
             "page": self.job_pages,
         }
 
+    def with_keywords(self, keywords: Sequence[str]) -> "StoredResponses":
+        """The responses as if only these keywords had been searched, and in this order."""
+        place = f"array_position(cast(array({literals(keywords)}) AS array<string>), keyword)"
+        searches = self.search_responses.where(f"{place} > 0")
+        searches = searches.withColumn("keyword_ord", F.expr(f"int({place}) - 1"))
+        return self._replace(search_responses=searches)
+
+    def board_runs(self, sources: Collection[str]) -> DataFrame:
+        """Each ``run_id`` and ``source`` for which a search or a URL list is stored."""
+        searched = self.search_responses.select("run_id", "source")
+        imported = self.url_lists.selectExpr("run_id", f"'{board104.SOURCE}'")
+        return searched.union(imported).where(F.col("source").isin(*sources)).distinct()
+
+    def of_runs(self, board_runs: DataFrame) -> "StoredResponses":
+        """The responses of some ``board_runs``, chosen by a filter that reaches the scans."""
+        run_ids = dict(board_runs.groupBy("source").agg(F.collect_set("run_id")).collect())
+
+        def narrowed(table: DataFrame) -> DataFrame:
+            source = F.col("source") if "source" in table.columns else F.lit(board104.SOURCE)
+            chosen = ((source == name) & F.col("run_id").isin(run_ids[name]) for name in run_ids)
+            return table.where(reduce(or_, chosen, F.lit(False)))
+
+        return StoredResponses(*map(narrowed, self))
+
 
 def collect_entries(
     stored: StoredResponses, sources: Collection[str] = BOARDS, limit: int = LIMIT_PER_KEYWORD
@@ -49,31 +77,24 @@ def collect_entries(
 
 
 def numbered(postings: DataFrame, *columns: str) -> DataFrame:
-    """``run_id``, ``seq`` and the given columns. ``seq`` counts a run's postings from 1.
-
-    Board 104 comes first, and each board's postings are in the order in which they were listed.
-    """
-    place = f"struct(source <> '{board104.SOURCE}', {POSITION}) AS place"
-    placed = postings.selectExpr("run_id", place, "1 AS one", f"struct({listed(*columns)}) AS kept")
+    """``run_id``, ``seq`` and the given columns. ``seq`` counts a run's postings from 1."""
+    kept = f"struct({listed(*columns)}) AS kept"
+    placed = postings.selectExpr("run_id", f"{PLACE} AS place", "1 AS one", kept)
     counted = scan_groups(placed, ["run_id"], ["place"], summed=["one"])
     return counted.selectExpr("run_id", "int(running_one) AS seq", "kept.*")
 
 
 def _board104_entries(stored: StoredResponses, limit: int) -> DataFrame:
-    def searched() -> DataFrame:
-        listed_runs = stored.url_lists.select("run_id").distinct()
-        searches = look_up(stored.search_responses, listed_runs, ["run_id"], "response_id", "anti")
-        return routes.search_listing(searches, limit)
-
-    spark = stored.url_lists.sparkSession
-    listing, pages = together(
-        spark, searched, lambda: materialize(board104.page_fields(stored.job_pages))
-    )
+    imported = materialize(stored.url_lists.select("run_id").distinct())
+    searches = attach(stored.search_responses, imported, ["run_id"], "response_id", "anti")
+    challenged = routes.challenged_runs(searches)
+    listing = routes.search_listing(searches, challenged, limit)
+    pages_of = partial(routes.pages_of, stored.job_pages)
     api, browser, url_list = together(
-        spark,
+        stored.url_lists.sparkSession,
         partial(routes.api_postings, listing, stored.detail_responses),
-        partial(routes.browser_postings, listing, pages),
-        partial(routes.url_list_postings, stored.url_lists, pages),
+        lambda: routes.browser_postings(listing, pages_of(challenged)),
+        lambda: routes.url_list_postings(stored.url_lists, pages_of(imported)),
     )
     return _labelled(api=api, browser=browser, url_list=url_list)
 

@@ -37,3 +37,8 @@ def listed(*expressions: str) -> str:
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once per row and make it available to ``body`` as ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def once(value: str) -> str:
+    """``value``, marked so that Catalyst does not copy it into the filters that it pushes down."""
+    return f"IF(spark_partition_id() >= 0, {value}, NULL)"

@@ -1,28 +1,32 @@
 """The collection job: from stored board responses to the event log, snapshots and per-run marts."""
 
-from collections.abc import Collection, Mapping
+import json
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.analytics import marts
 from hirelake.collection import runs, screening
 from hirelake.collection.parsing import LIMIT_PER_KEYWORD
 from hirelake.collection.runs import BOARDS, StoredResponses
-from hirelake.functions.sqltext import sql
+from hirelake.functions.sqltext import literal, sql
 from hirelake.operators import normalize, validation
-from hirelake.operators.skew import look_up
+from hirelake.operators.skew import attach
 from hirelake.operators.taxonomy import Rules
 from hirelake.schemas import LAKE_TABLES, MARTS
 from hirelake.session import materialize, spread, together
 from hirelake.sources.posting_files import read_postings
 from hirelake.storage import event_log, files
-from hirelake.storage.keyed import KeyedTables
+from hirelake.storage.partitioned import PartitionedTables
+
+_BOARD_RUN = ["run_id", "source"]
 
 
 class Collected(NamedTuple):
-    """The postings of all runs, and how many went to the log and to the snapshot this time."""
+    """The newly collected postings, and how many went to the log and to the snapshot."""
 
     postings: DataFrame
     n_appended: int
@@ -36,25 +40,57 @@ def collect(
     snapshot: str,
     sources: Collection[str] = BOARDS,
     limit: int = LIMIT_PER_KEYWORD,
+    keywords: Sequence[str] | None = None,
 ) -> Collected:
-    """Append every run that the log lacks, and make the newest run the snapshot.
+    """Append what the log lacks of these boards' runs, and make their newest run the snapshot.
 
-    The log records which runs it holds, so a restart appends none of them twice.
+    ``keywords`` narrows the stored searches to some, in their order. The log holds a receipt for
+    each run and board that was collected with some keywords and limit, so the same call appends
+    nothing twice. Of the runs with a receipt, only the newest is parsed again, for the snapshot.
+    A run should therefore be stored in full before it is collected.
     """
     spark = stored.url_lists.sparkSession
-    postings = gather(stored, output, sources, limit)
-    logged = event_log.logged_runs(spark, log)
-    pending = postings
-    if logged is not None:
-        pending = look_up(postings, logged, ["run_id"], runs.POSITION, "anti")
-    newest = sql(
-        "SELECT * FROM $postings WHERE run_id = (SELECT max(run_id) FROM $postings)",
-        postings=postings,
+    stored = stored if keywords is None else stored.with_keywords(keywords)
+    selection = literal(json.dumps({"keywords": keywords, "limit": limit}))
+    pending, new, wanted = stored.board_runs(sources), stored, stored
+    if (logged := event_log.receipts_in(spark, log)) is not None:
+        logged = logged.where(f"selection = {selection}").join(pending, _BOARD_RUN, "semi")
+        pending = materialize(pending.join(logged, _BOARD_RUN, "anti"))
+        newest = _of_newest_run(logged.where("n_postings > 0")).select(_BOARD_RUN)
+        new, wanted = stored.of_runs(pending), stored.of_runs(pending.union(newest))
+
+    part = f"/segment={event_log.next_segment(spark, log)}"
+    entries, _ = together(
+        spark,
+        partial(runs.collect_entries, wanted, sources, limit),
+        partial(set_aside_responses, new.by_kind(), output, part),
     )
-    n_appended, n_snapshot = together(
+    latest = _of_newest_run(entries.where("found"))
+    if logged is not None:
+        entries = attach(entries, pending, _BOARD_RUN, runs.POSITION, "semi")
+    postings = entries.where("found").drop("found")
+
+    def append() -> int:
+        if logged is not None and pending.isEmpty():
+            return 0
+        receipts = sql(
+            f"""
+            SELECT run_id, source, {selection} AS selection, sum(n) AS n_postings
+            FROM (SELECT run_id, source, 0 AS n FROM $pending
+                  UNION ALL SELECT run_id, source, 1 FROM $postings)
+            GROUP BY run_id, source
+            """,
+            pending=pending,
+            postings=postings,
+        )
+        in_order = postings.orderBy("run_id", F.expr(runs.PLACE))
+        return event_log.append_events(in_order, log, receipts)
+
+    n_appended, n_snapshot, _ = together(
         spark,
-        partial(event_log.append_events, pending, log, pending.select("run_id").distinct()),
-        partial(event_log.write_snapshot, newest, snapshot),
+        append,
+        partial(event_log.write_snapshot, latest, snapshot),
+        partial(_set_aside_entries, entries, output, part),
     )
     return Collected(postings, n_appended, n_snapshot)
 
@@ -65,7 +101,7 @@ def gather(
     sources: Collection[str] = BOARDS,
     limit: int = LIMIT_PER_KEYWORD,
 ) -> DataFrame:
-    """All runs' postings. Unusable responses and entries without a page are set aside."""
+    """The given runs' postings. Unusable responses and entries without a page are set aside."""
     entries, _ = together(
         stored.url_lists.sparkSession,
         partial(runs.collect_entries, stored, sources, limit),
@@ -86,39 +122,58 @@ def write_route(entries: DataFrame, output: str) -> DataFrame:
     return postings
 
 
-def set_aside_responses(responses: Mapping[str, DataFrame], output: str) -> None:
-    """Write the blocked and failed responses of each kind with their verdict."""
-    unusable = {f"{kind}_responses": screening.unusable(rows) for kind, rows in responses.items()}
+def set_aside_responses(responses: Mapping[str, DataFrame], output: str, part: str = "") -> None:
+    """Write each kind's blocked and failed responses, as a table or as one ``part`` of it."""
+    unusable = {
+        f"{kind}_responses{part}": screening.unusable(rows) for kind, rows in responses.items()
+    }
     files.write_tables(unusable, f"{output}/set_aside")
 
 
-def open_run_marts(spark: SparkSession, output: str) -> KeyedTables:
-    """Each run's refined ``postings`` and its three marts, all with a ``run_id`` column."""
-    schemas = {"postings": LAKE_TABLES["postings"], **MARTS}
-    return KeyedTables(
+def open_run_marts(spark: SparkSession, output: str) -> PartitionedTables:
+    """Each run's refined ``postings`` and its three marts, all partitioned by ``run_id``."""
+    return PartitionedTables(
         spark,
         f"{output}/runs",
-        key="run_id",
+        column="run_id",
         main="postings",
-        schemas={name: f"run_id bigint, {schema}" for name, schema in schemas.items()},
+        schemas={"postings": LAKE_TABLES["postings"], **MARTS},
         derived={name: partial(build, by=["run_id"]) for name, build in marts.OF_POSTINGS.items()},
     )
 
 
-def refresh_runs(postings: DataFrame, rules: Rules, output: str) -> KeyedTables:
+def refresh_new_runs(stored: StoredResponses, rules: Rules, output: str) -> PartitionedTables:
+    """Collect and ``refresh_runs`` only the runs that have no marts under ``output`` yet."""
+    tables = open_run_marts(stored.url_lists.sparkSession, output)
+    tables.finish_pending()
+    if tables.exist():
+        done = tables.read("role_ai_penetration")
+        stored = stored.of_runs(stored.board_runs(BOARDS).join(done, "run_id", "anti"))
+    return refresh_runs(gather(stored, output), rules, output)
+
+
+def refresh_runs(postings: DataFrame, rules: Rules, output: str) -> PartitionedTables:
     """Store the given runs' snapshots and replace their marts, leaving all other runs alone.
 
     A snapshot is counted exactly as it was collected, repeats included.
     """
     spark = postings.sparkSession
-    tables = open_run_marts(spark, output)
-    name = f"snapshots/revision-{tables.latest_revision() + 1}"
+    number = max(files.numbered_in(spark, f"{output}/snapshots", "delivery-"), default=0) + 1
+    name = f"snapshots/delivery-{number}"
     files.write_json(postings, output, name)
     snapshots = validation.with_status(spread(read_postings(spark, f"{output}/{name}", "lines")))
     refined = normalize.refine(validation.accepted(snapshots, "run_id"), rules)
-    tables.upsert(normalize.nested(refined, "run_id"))
+
+    tables = open_run_marts(spark, output)
+    run_ids = postings.agg(F.collect_set("run_id")).first()[0]
+    tables.overwrite(normalize.nested(refined, "run_id").hint("rebalance", "run_id"), run_ids)
     return tables
 
 
-def _set_aside_entries(entries: DataFrame, output: str) -> None:
-    files.write_parquet(entries.where("NOT found"), f"{output}/set_aside", "entries_without_page")
+def _of_newest_run(rows: DataFrame) -> DataFrame:
+    return sql("SELECT * FROM $rows WHERE run_id = (SELECT max(run_id) FROM $rows)", rows=rows)
+
+
+def _set_aside_entries(entries: DataFrame, output: str, part: str = "") -> None:
+    lacking = entries.where("NOT found")
+    files.write_parquet(lacking, f"{output}/set_aside", f"entries_without_page{part}")

@@ -15,6 +15,14 @@ RECORD_QUARANTINE = "quarantine/records"
 LINE_QUARANTINE = "quarantine/lines"
 
 
+def land_records(records: DataFrame, output: str) -> DataFrame:
+    """Parse and check records once, into ``raw_records`` with one partition for each ``status``."""
+    checked, path = validation.with_status(records), f"{output}/raw_records"
+    writer = checked.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy="status")
+    return records.sparkSession.read.schema(checked.schema).parquet(path)
+
+
 def validate_records(records: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Write the valid records, typed and defaulted, and the others unchanged. Returns both."""
     checked = validation.with_status(records)
@@ -38,10 +46,12 @@ def replay_log(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     return events, bad
 
 
-def split_log(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+def split_log(
+    lines: DataFrame, output: str, quarantine: str = LINE_QUARANTINE
+) -> tuple[DataFrame, DataFrame]:
     """Parse a log once and quarantine its bad lines. Returns the events and those lines."""
     parsed = materialize(event_log.parse_lines(spread(lines)))
-    bad = files.write_parquet(event_log.bad_lines(parsed), output, LINE_QUARANTINE)
+    bad = files.write_parquet(event_log.bad_lines(parsed), output, quarantine)
     return event_log.events(parsed), bad
 
 

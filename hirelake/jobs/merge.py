@@ -1,5 +1,8 @@
 """Change the stored lake without rebuilding it: merge newer events, or apply new synonyms."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from hirelake.functions.sqltext import sql
@@ -7,75 +10,100 @@ from hirelake.functions.text import sorted_list
 from hirelake.jobs import intake, refresh
 from hirelake.operators import normalize
 from hirelake.operators.dedup import latest_postings
+from hirelake.operators.ranking import first_rows
 from hirelake.operators.taxonomy import Rules
 from hirelake.session import materialize
 from hirelake.sources.dictionary import Dictionary
 from hirelake.storage.lake import existing_lake
-from hirelake.storage.marts import MartStore
+from hirelake.storage.marts import DEFAULT_DATABASE, MartStore
+from hirelake.storage.partitioned import KeyedTables
 from hirelake.vocabulary.tags import with_cached_synonyms
 
 
+class MissingTextError(LookupError):
+    """A stored posting cannot be refined again, because its text was not among those given."""
+
+
 def merge_log(lines: DataFrame, rules: Rules, output: str) -> DataFrame:
+    """Quarantine a log's bad lines and ``merge_events`` the others into a published lake."""
+    lake = existing_lake(lines.sparkSession, output)
+    events, _ = intake.split_log(lines, output)
+    return merge_events(events, rules, lake)
+
+
+def merge_events(
+    events: DataFrame, rules: Rules, lake: KeyedTables, win_ties: bool = False
+) -> DataFrame:
     """Upsert each posting's latest event if it is new or was fetched later than the stored row.
 
-    Late and repeated events lose that comparison, so a merge can be repeated at any time. Returns
-    the changed postings' ids with the ``action``, ``inserted`` or ``updated``.
+    Late and repeated events lose that comparison, so a merge can be repeated at any time. Events
+    that are known to have been logged after all stored rows may also ``win_ties``. Returns the
+    changed postings' ids with the ``action``, ``inserted`` or ``updated``.
     """
-    lake = existing_lake(lines.sparkSession, output)
-    events, _ = intake.split_log(lines, output)
+    candidates = normalize.refine(latest_postings(events, "line_id"), rules)
+    candidates = materialize(normalize.nested(candidates))
     winners = sql(
-        """
+        f"""
         SELECT candidate.*, IF(stored.posting_id IS NULL, 'inserted', 'updated') AS action
         FROM $candidates candidate LEFT JOIN $stored stored USING (posting_id)
-        WHERE stored.posting_id IS NULL OR struct(candidate.fetched_at) > struct(stored.fetched_at)
+        WHERE stored.posting_id IS NULL
+              OR struct(candidate.fetched_at) {">=" if win_ties else ">"} struct(stored.fetched_at)
         """,
-        candidates=latest_postings(events, "line_id"),
-        stored=lake.read("postings"),
+        candidates=candidates,
+        stored=lake.rows_of(candidates),
     )
-    winners = materialize(normalize.nested(normalize.refine(winners, rules), "action"))
-    if not winners.isEmpty():
-        lake.upsert(winners.drop("action"))
+    winners = materialize(winners)
+    lake.upsert(winners.drop("action"))
     return winners.select("posting_id", "action")
 
 
 def backfill_synonyms(
-    postings: DataFrame,
+    texts: Sequence[DataFrame],
     dictionary: Dictionary,
     alias_cache: DataFrame,
     output: str,
-    database: str | None = None,
+    database: str = DEFAULT_DATABASE,
 ) -> DataFrame:
-    """Make cached spellings aliases, update the postings that gain a skill and republish the marts.
+    """Make cached spellings aliases, update the postings that change and republish the marts.
 
-    ``postings`` holds the texts behind the lake's rows, one per posting. A stored row that came
-    from another fetch is left alone. The revised dictionary, which later jobs should use, becomes a
-    new version under ``dictionary``. Returns how each changed posting changed.
+    ``texts`` are the valid records and events that the lake was built and merged from. Each stored
+    posting is refined again from the very text that it came from; if one is not there, this raises
+    ``MissingTextError`` and leaves the lake as it is. The revised dictionary, which later jobs
+    should use, becomes a version under ``dictionary``. Returns how each changed posting changed.
     """
-    spark = postings.sparkSession
+    spark = dictionary.spark
     lake = existing_lake(spark, output)
+    lake.tables.finish_pending()
     skills = with_cached_synonyms(dictionary.taxonomy(), alias_cache)
     revised = dictionary.write_version(skills, f"{output}/dictionary")
-    changed = sql(
-        """
-        SELECT new.*, array_except(new.skills.skill_id, old.skills.skill_id) AS added,
-               old.role AS old_role, old.ai_inflected AS old_ai_inflected
-        FROM $reprocessed new
-        JOIN $stored old ON new.posting_id = old.posting_id AND new.fetched_at <=> old.fetched_at
-        WHERE new.skills.skill_id <> old.skills.skill_id
-        """,
-        reprocessed=normalize.nested(normalize.refine(postings, revised.rules())),
-        stored=lake.read("postings"),
+
+    keys = ["posting_id", "text_hash"]
+    hashed = (rows.selectExpr("posting_id", normalize.TEXT_HASH, "jd_text") for rows in texts)
+    stored = lake.read("postings").selectExpr(
+        "* EXCEPT (role, in_cluster, skills, facets_present, ai_inflected)",
+        "struct(role, skills, ai_inflected) AS old",
     )
-    changed = materialize(changed)
-    if not changed.isEmpty():
-        lake.upsert(normalize.nested(changed))
+    distinct_texts = first_rows(reduce(DataFrame.union, hashed), keys, "jd_text")
+    redone = normalize.with_role(stored.join(distinct_texts, keys, "left"), revised.rules())
+    redone = normalize.nested(redone, "old", "jd_text IS NULL AS lacks_text")
+    changed = materialize(redone.where("lacks_text OR skills <> old.skills OR role <> old.role"))
+    lacking = changed.where("lacks_text")
+    n_lacking, example = lacking.selectExpr("count(*)", "min(posting_id)").first()
+    if n_lacking:
+        raise MissingTextError(
+            f"{n_lacking:,} stored postings, such as {example}, came from texts that were not "
+            "given. Pass every input and event log that the lake was built from."
+        )
+
+    lake.upsert(normalize.nested(changed))
     refresh.publish(lake, MartStore(spark, output, database))
+    added = "array_except(skills.skill_id, old.skills.skill_id)"
     return changed.selectExpr(
         "posting_id",
-        f"{sorted_list('added')} AS added_skill_ids",
-        "size(added) AS n_added",
-        "old_role",
+        f"{sorted_list(added)} AS added_skill_ids",
+        f"size({added}) AS n_added",
+        "old.role AS old_role",
         "role AS new_role",
-        "old_ai_inflected",
+        "old.ai_inflected AS old_ai_inflected",
         "ai_inflected AS new_ai_inflected",
     )

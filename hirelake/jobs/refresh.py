@@ -1,6 +1,7 @@
 """The batch refresh: from raw postings to the lake, the marts and the chart data.
 
 Every step replaces its own tables, so running the job again after a stop leaves one complete set.
+The earlier lake and marts stay readable until the new ones are complete.
 """
 
 from functools import partial
@@ -9,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.analytics import curriculum, dashboard, demand, marts, premium
 from hirelake.functions.sqltext import sql
-from hirelake.jobs.intake import RECORD_QUARANTINE
+from hirelake.jobs.intake import RECORD_QUARANTINE, land_records
 from hirelake.operators import normalize, validation
 from hirelake.operators.dedup import latest_postings
 from hirelake.operators.taxonomy import Rules
 from hirelake.session import together
 from hirelake.sources.posting_files import read_postings
 from hirelake.storage import files
-from hirelake.storage.keyed import KeyedTables
 from hirelake.storage.lake import export_csv, open_lake
-from hirelake.storage.marts import MartStore
+from hirelake.storage.marts import DEFAULT_DATABASE, MartStore
+from hirelake.storage.partitioned import KeyedTables
 
 
 def refresh(
@@ -28,11 +29,11 @@ def refresh(
     rules: Rules,
     syllabi: DataFrame | None = None,
     layout: str = "auto",
-    database: str | None = None,
+    database: str = DEFAULT_DATABASE,
 ) -> DataFrame:
     """Rebuild everything under ``output`` from JSON posting files and return its ``summary``."""
     lake = open_lake(spark, output)
-    build_lake(read_postings(spark, input_path, layout), rules, lake, output)
+    build_lake(land_records(read_postings(spark, input_path, layout), output), rules, lake, output)
     store = MartStore(spark, output, database)
     publish(lake, store)
     write_chart_data(store, output, syllabi)
@@ -41,24 +42,24 @@ def refresh(
 
 def build_lake(records: DataFrame, rules: Rules, lake: KeyedTables, output: str) -> None:
     """Replace the lake with the latest valid records, refined, and quarantine the invalid ones."""
-    checked = validation.with_status(records)
+    checked = records if "status" in records.columns else validation.with_status(records)
 
     def write_postings() -> None:
         postings = latest_postings(validation.accepted(checked, "record_id"))
-        lake.replace(normalize.nested(normalize.refine(postings, rules)))
+        lake.replace(normalize.nested(normalize.refine(postings, rules)), about=records.count())
 
     def write_quarantine() -> None:
         files.write_parquet(validation.rejected(checked), output, RECORD_QUARANTINE)
 
-    together(lake.spark, write_postings, write_quarantine)
+    together(records.sparkSession, write_postings, write_quarantine)
 
 
 def publish(lake: KeyedTables, store: MartStore) -> None:
     """Bring the three marts and the lake's CSV copies up to date with the lake."""
     together(
-        lake.spark,
+        store.spark,
         partial(store.publish_from, lake.read("postings"), marts.OF_POSTINGS),
-        *(partial(export_csv, lake, layout) for layout in lake.derived),
+        *(partial(export_csv, lake, layout) for layout in lake.tables.derived),
     )
 
 

@@ -1,8 +1,9 @@
 """Queue the skill tags that nothing resolves, and merge a resolver's answers into the cache."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.functions.sqltext import sql
+from hirelake.functions.sqltext import literal, sql
+from hirelake.operators.ranking import first_rows
 from hirelake.schemas import INPUT_TABLES
 from hirelake.session import materialize
 from hirelake.storage import files
@@ -10,6 +11,18 @@ from hirelake.vocabulary.resolvers import Resolver
 from hirelake.vocabulary.tags import UNRESOLVED, canonicalize_tags
 
 QUEUE = "surface string, resolution string, queued_at timestamp"
+ATTEMPTS = """surface string, resolver string, outcome string, skill_id string,
+    attempted_at timestamp"""
+
+
+def read_cache(spark: SparkSession, cache_path: str) -> DataFrame:
+    """The stored cache of answers. One that was never written is empty."""
+    return files.read_if_present(spark, cache_path, INPUT_TABLES["alias_cache"])
+
+
+def read_attempts(spark: SparkSession, output: str) -> DataFrame:
+    """Every time that a spelling was put to a resolver, with what came of it."""
+    return files.read_if_present(spark, f"{output}/tag_attempts", ATTEMPTS)
 
 
 def queue_unresolved(tags: DataFrame, output: str) -> None:
@@ -17,43 +30,82 @@ def queue_unresolved(tags: DataFrame, output: str) -> None:
     path = f"{output}/tag_queue"
     queued = files.read_if_present(tags.sparkSession, path, QUEUE)
     new = tags.where(UNRESOLVED).join(queued, "surface", "anti")
-    entries = new.selectExpr("surface", "resolution", "current_timestamp() AS queued_at")
-    entries.write.parquet(path, mode="append")
+    _append(new.selectExpr("surface", "resolution", "current_timestamp() AS queued_at"), path)
 
 
 def resolve_unknown(
-    details: DataFrame, taxonomy: DataFrame, cache_path: str, resolver: Resolver
+    details: DataFrame,
+    taxonomy: DataFrame,
+    cache_path: str,
+    resolver: Resolver,
+    output: str,
+    retry: bool = False,
 ) -> DataFrame:
-    """Put each unresolved spelling to ``resolver`` once and append its answers to the cache table.
+    """Queue the unresolved spellings, ask ``resolver``, and append its answers to the cache table.
 
-    The answers are materialized before use, so that no later action asks again, and a rerun finds
-    them in the cache. Returns every spelling asked with its ``outcome``: ``resolved``, ``rejected``
-    or ``unanswered``.
+    Each attempt is recorded under ``output``, and a resolver is not asked about a spelling again
+    unless ``retry`` is set. Returns the spellings asked this time with their ``outcome``:
+    ``resolved`` or ``rejected`` (not a skill), which enter the cache, or else ``invalid`` (no such
+    skill) or ``failed`` (no answer).
     """
-    cache = files.read_if_present(details.sparkSession, cache_path, INPUT_TABLES["alias_cache"])
-    pending = materialize(canonicalize_tags(details, taxonomy, cache).where(UNRESOLVED))
-    answers = materialize(resolver(pending.select("surface")))
-    entries = sql(
+    spark = details.sparkSession
+    cache = read_cache(spark, cache_path)
+    unresolved = materialize(canonicalize_tags(details, taxonomy, cache).where(UNRESOLVED))
+    queue_unresolved(unresolved, output)
+
+    tried = read_attempts(spark, output).where(f"resolver = {literal(resolver.name)}")
+    asked = unresolved if retry else materialize(unresolved.join(tried, "surface", "anti"))
+    attempts = sql(
+        f"""
+        SELECT surface, {literal(resolver.name)} AS resolver,
+               CASE WHEN answered IS NULL THEN 'failed'
+                    WHEN skill_id IS NULL THEN 'rejected'
+                    WHEN known THEN 'resolved'
+                    ELSE 'invalid' END AS outcome,
+               skill_id, current_timestamp() AS attempted_at, n_uses, n_jobs
+        FROM (SELECT surface, n_uses, n_jobs FROM $asked)
+        LEFT JOIN (SELECT surface, min(skill_id) AS skill_id, true AS answered
+                   FROM $answers GROUP BY surface) USING (surface)
+        LEFT JOIN (SELECT skill_id, true AS known FROM $taxonomy) USING (skill_id)
+        """,
+        asked=asked,
+        answers=materialize(resolver(asked.select("surface"))),
+        taxonomy=taxonomy,
+    )
+    attempts = materialize(attempts)
+    _append(attempts.drop("n_uses", "n_jobs"), f"{output}/tag_attempts")
+
+    # Taken from the record, so that answers also arrive if a run was stopped before this step.
+    recorded = read_attempts(spark, output).join(unresolved, "surface", "semi")
+    _append(_cache_entries(recorded, taxonomy, cache), cache_path)
+    return attempts.drop("resolver", "attempted_at")
+
+
+def _cache_entries(attempts: DataFrame, taxonomy: DataFrame, cache: DataFrame) -> DataFrame:
+    """Each spelling's latest answer that still holds, as an entry newer than all in ``cache``."""
+    accepted = sql(
+        """
+        SELECT * FROM $attempts WHERE outcome = 'rejected'
+            OR outcome = 'resolved' AND skill_id IN (SELECT skill_id FROM $taxonomy)
+        """,
+        attempts=attempts,
+        taxonomy=taxonomy,
+    )
+    return sql(
         """
         SELECT (SELECT coalesce(max(entry_id), 0) + 1 FROM $cache) + monotonically_increasing_id()
                    AS entry_id,
                surface, skill_id,
-               greatest(current_timestamp(), (SELECT max(resolved_at) FROM $cache)) AS resolved_at
+               greatest(attempted_at, (SELECT max(resolved_at) FROM $cache)) AS resolved_at
         FROM $answers
         """,
         cache=cache,
-        answers=answers,
-    )
-    entries.write.parquet(cache_path, mode="append")
-    return sql(
-        """
-        SELECT surface,
-               CASE WHEN answers.surface IS NULL THEN 'unanswered'
-                    WHEN answers.skill_id IS NULL THEN 'rejected'
-                    ELSE 'resolved' END AS outcome,
-               answers.skill_id, n_uses, n_jobs
-        FROM $pending LEFT JOIN $answers answers USING (surface)
-        """,
-        pending=pending,
-        answers=answers,
+        answers=first_rows(accepted, ["surface"], "attempted_at DESC, resolver"),
     )
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    """Add rows to a Parquet table, which stays untouched if there are none."""
+    rows = materialize(rows)
+    if not rows.isEmpty() or not files.exists(rows.sparkSession, path):
+        rows.write.parquet(path, mode="append")

@@ -1,16 +1,21 @@
 """Refine raw postings into the canonical model, and lay that model out for its readers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hirelake.functions.roles import in_cluster
 from hirelake.functions.salary import parse_salary
 from hirelake.functions.seniority import seniority_years
+from hirelake.functions.sqltext import once
 from hirelake.operators.classification import scores, winning_role
 from hirelake.operators.matching import with_skills
 from hirelake.operators.taxonomy import Rules
 
 SKILL_IDS = "array_join(skills.skill_id, ',') AS skill_ids"
 FACETS_PRESENT = "array_join(cast(facets_present AS array<string>), ',') AS facets_present"
+# Tells which text a stored posting was refined from, so that it can be refined again.
+TEXT_HASH = "xxhash64(title, jd_text) AS text_hash"
 
 
 def refine(postings: DataFrame, rules: Rules) -> DataFrame:
@@ -18,14 +23,20 @@ def refine(postings: DataFrame, rules: Rules) -> DataFrame:
 
     A row depends only on itself and the rules, so this shuffles nothing.
     """
-    return with_skills(postings, rules).selectExpr(
+    return with_role(postings, rules).selectExpr(
         "*",
-        f"{winning_role(rules, scores(rules))} AS role",
-        f"{parse_salary('salary_raw')} AS salary",
+        f"{once(parse_salary('salary_raw'))} AS salary",
         f"{seniority_years('seniority_raw')} AS seniority_years",
+        TEXT_HASH,
     )
 
 
+def with_role(postings: DataFrame, rules: Rules) -> DataFrame:
+    """Add all that depends on the rules: the skills, and the role that they show."""
+    role = once(winning_role(rules, scores(rules)))
+    return with_skills(postings, rules).selectExpr("*", f"{role} AS role")
+
+
 def nested(refined: DataFrame, *extras: str) -> DataFrame:
     """The canonical table, after any ``extras``: refined postings without their long texts."""
     return refined.selectExpr(
@@ -43,10 +54,11 @@ def nested(refined: DataFrame, *extras: str) -> DataFrame:
         "ai_inflected",
         "salary",
         "seniority_years",
+        "text_hash",
     )
 
 
-def flat(refined: DataFrame) -> DataFrame:
+def flat(refined: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """One row of plain values per posting. Its three lists have one item per skill."""
     return refined.selectExpr(
         "posting_id",
@@ -65,10 +77,11 @@ def flat(refined: DataFrame) -> DataFrame:
         "salary.monthly_min",
         "salary.monthly_max",
         "salary.monthly_point",
+        *extras,
     )
 
 
-def skill_rows(refined: DataFrame) -> DataFrame:
+def skill_rows(refined: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """One row per posting and skill."""
-    rows = refined.selectExpr("posting_id", "role", "inline(skills)")
-    return rows.select("posting_id", "skill_id", "role", "name", "facet", "ai_era")
+    rows = refined.selectExpr("posting_id", "role", "inline(skills)", *extras)
+    return rows.select("posting_id", "skill_id", "role", "name", "facet", "ai_era", *extras)

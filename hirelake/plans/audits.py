@@ -72,10 +72,11 @@ def resolve_unknown_tags(
     """Have the unresolved tags answered and merge the answers into a copy of the cache.
 
     Pass a ``model_resolver`` to ask a language model. The default needs no service: it answers
-    near-misses of known aliases and leaves every other spelling unanswered.
+    near-misses of known aliases and fails on every other spelling.
     """
     corpus, output = Corpus(spark, folder), fresh_folder(spark, "tags")
     files.write_parquet(corpus.table("alias_cache"), output, "alias_cache.parquet")
     details, taxonomy = board104.details(corpus.table("detail_responses")), corpus.taxonomy()
     resolver = resolver or spelling_resolver(taxonomy)
-    return tag_jobs.resolve_unknown(details, taxonomy, f"{output}/alias_cache.parquet", resolver)
+    cache_path = f"{output}/alias_cache.parquet"
+    return tag_jobs.resolve_unknown(details, taxonomy, cache_path, resolver, output)

@@ -1,12 +1,12 @@
 """From stored board responses to raw postings."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.collection import board104, cake, keywords, parsing, routes, runs, screening
-from hirelake.functions.sqltext import sql
+from hirelake.functions.sqltext import constant, sql
 from hirelake.jobs import collect
 from hirelake.operators.validation import POSTING_ID
 from hirelake.plans.corpus import Corpus
@@ -14,6 +14,17 @@ from hirelake.session import fresh_folder, together
 from hirelake.sources.tables import read_table
 
 _RESULT = ("run_id", "keyword_ord", "list_pos", "keyword")
+_COLLECTED = (
+    f"{POSTING_ID} AS posting_id",
+    "url",
+    "title",
+    "company",
+    "salary_raw",
+    "length(jd_text) AS jd_chars",
+    "fetched_at",
+)
+# The searches that ``collect_by_keyword`` follows unless it is given others.
+KEYWORDS = ("Warehouse Developer", "數據管道", "AI 產品", "Server-side", "Product Analyst")
 
 
 def screen_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +96,8 @@ def collect_api_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Write the postings of board 104's search lists and JSON details."""
     searches = read_table(spark, folder, "search_responses")
     details = read_table(spark, folder, "detail_responses")
-    route = partial(routes.api_postings, routes.search_listing(searches), details)
+    listing = routes.search_listing(searches, routes.challenged_runs(searches))
+    route = partial(routes.api_postings, listing, details)
     return _run_route(spark, route, search=searches, detail=details)
 
 
@@ -93,8 +105,9 @@ def collect_browser_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Write the postings of board 104's job pages in the runs whose search was blocked."""
     searches = read_table(spark, folder, "search_responses")
     job_pages = Corpus(spark, folder).job_pages()
-    listing, pages = routes.search_listing(searches), board104.page_fields(job_pages)
-    route = partial(routes.browser_postings, listing, pages)
+    challenged = routes.challenged_runs(searches)
+    listing = routes.search_listing(searches, challenged)
+    route = partial(routes.browser_postings, listing, routes.pages_of(job_pages, challenged))
     return _run_route(spark, route, search=searches, page=job_pages)
 
 
@@ -118,24 +131,24 @@ def collect_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole collection job into a new log and snapshot, and list each run's postings."""
     stored, output = Corpus(spark, folder).responses(), fresh_folder(spark, "collect")
     collected = collect.collect(stored, output, f"{output}/log", f"{output}/snapshot")
-    return runs.numbered(
-        collected.postings,
-        "route",
-        f"{POSTING_ID} AS posting_id",
-        "url",
-        "title",
-        "company",
-        "salary_raw",
-        "length(jd_text) AS jd_chars",
-        "fetched_at",
-    )
+    return runs.numbered(collected.postings, "route", *_COLLECTED)
+
+
+def collect_by_keyword(
+    spark: SparkSession, folder: str, chosen: Sequence[str] = KEYWORDS
+) -> DataFrame:
+    """Collect the ``chosen`` keywords board by board into one log, and list each run's postings."""
+    stored, output = Corpus(spark, folder).responses(), fresh_folder(spark, "collect")
+    into_one_log = partial(collect.collect, stored, output, f"{output}/log", f"{output}/snapshot")
+    by_board = [into_one_log([board], keywords=chosen).postings for board in runs.BOARDS]
+    keyword = f"get({constant(list(chosen), 'array<string>')}, keyword_ord) AS keyword"
+    return runs.numbered(reduce(DataFrame.unionByName, by_board), "route", keyword, *_COLLECTED)
 
 
 def collect_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build the three marts for each collection run and return their headline figures."""
     corpus, output = Corpus(spark, folder), fresh_folder(spark, "runs")
-    gather = partial(collect.gather, corpus.responses(), output)
-    tables = collect.refresh_runs(*together(spark, gather, corpus.rules), output)
+    tables = collect.refresh_new_runs(corpus.responses(), corpus.rules(), output)
     return sql(
         """
         SELECT run_id, role, n_postings, ai_inflected, ai_inflected_share, ai_median, non_ai_median,

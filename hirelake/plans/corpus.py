@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 
 from hirelake.collection.runs import StoredResponses
+from hirelake.functions.salary import parse_salary
 from hirelake.operators import dedup, normalize, validation
 from hirelake.operators.taxonomy import Rules
 from hirelake.session import spread, together
 from hirelake.sources import event_log
 from hirelake.sources.dictionary import Dictionary
+from hirelake.storage.lake import open_lake
 
 
 class Corpus(Dictionary):
-    """A folder of input tables: postings and stored responses beside their dictionary."""
+    """A folder of input tables: postings and stored responses beside their dictionary.
+
+    If the folder holds a published lake, reports on refined postings start from that instead.
+    """
 
     @property
     def log(self) -> str:
@@ -22,6 +27,10 @@ class Corpus(Dictionary):
         """The lines of the event log."""
         return event_log.read_lines(self.spark, self.log)
 
+    def log_events(self) -> DataFrame:
+        """The valid events of the event log."""
+        return event_log.events(event_log.parse_lines(spread(self.log_lines())))
+
     def job_pages(self) -> DataFrame:
         """The stored pages, in enough tasks to be parsed right away."""
         return spread(self.table("job_pages"))
@@ -50,13 +59,24 @@ class Corpus(Dictionary):
 
     def refined(self) -> DataFrame:
         """Each posting with its skills, role, salary and seniority."""
-        return normalize.refine(*self.postings_and_rules())
+        published = self._published()
+        return normalize.refine(*self.postings_and_rules()) if published is None else published
+
+    def with_salaries(self) -> DataFrame:
+        """Each posting with its salary, for reports that need no dictionary."""
+        if (published := self._published()) is not None:
+            return published
+        return self.postings().selectExpr("*", f"{parse_salary('salary_raw')} AS salary")
 
     def refined_snapshots(self) -> DataFrame:
         """Each posting as of every month in which it was fetched, refined."""
         records, rules = together(self.spark, self.records, self.rules)
         return normalize.refine(dedup.monthly_snapshots(records), rules)
 
+    def _published(self) -> DataFrame | None:
+        lake = open_lake(self.spark, self.folder)
+        return lake.read("postings") if lake.tables.exist() else None
+
 
 def _valid(records: DataFrame) -> DataFrame:
     return validation.accepted(validation.with_status(records), "record_id")

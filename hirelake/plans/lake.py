@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.collection import board104
+from hirelake.collection.runs import BOARDS, StoredResponses
 from hirelake.functions.sqltext import sql
-from hirelake.jobs import intake, merge, refresh
+from hirelake.jobs import cycle, intake, merge, refresh, tags
 from hirelake.operators.normalize import FACETS_PRESENT, SKILL_IDS
 from hirelake.operators.validation import POSTING_ID
 from hirelake.plans.corpus import Corpus
-from hirelake.session import fresh_folder
+from hirelake.session import fresh_folder, materialize
 from hirelake.sources import event_log
 from hirelake.sources.posting_files import read_postings
 from hirelake.sources.tables import read_table
-from hirelake.storage.keyed import KeyedTables
 from hirelake.storage.lake import export_csv, open_lake
+from hirelake.storage.marts import MartStore
+from hirelake.storage.partitioned import KeyedTables
+from hirelake.vocabulary.resolvers import replay_resolver
+from hirelake.vocabulary.tags import current_answers
 
 
 def normalize_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +76,62 @@ def taxonomy_backfill(spark: SparkSession, folder: str) -> DataFrame:
     corpus, output = Corpus(spark, folder), fresh_folder(spark, "backfill")
     lake = open_lake(spark, output)
     refresh.build_lake(corpus.table("raw_postings"), corpus.rules(), lake, output)
-    return merge.backfill_synonyms(corpus.postings(), corpus, corpus.table("alias_cache"), output)
+    return merge.backfill_synonyms([corpus.records()], corpus, corpus.table("alias_cache"), output)
+
+
+def resolve_and_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Run dictionary upkeep on a new lake and an empty cache, replaying ``alias_cache`` as answers.
+
+    Returns each spelling that was asked, and how many postings had its skill before and after.
+    """
+    corpus, output = Corpus(spark, folder), fresh_folder(spark, "upkeep")
+    lake, cache_path = open_lake(spark, output), f"{output}/alias_cache.parquet"
+    refresh.build_lake(corpus.table("raw_postings"), corpus.rules(), lake, output)
+    before = materialize(lake.read("posting_skills").groupBy("skill_id").count())
+
+    details = board104.details(corpus.table("detail_responses"))
+    texts, resolver = [corpus.records()], replay_resolver(corpus.table("alias_cache"))
+    upkeep = cycle.keep_dictionary(details, texts, corpus, cache_path, resolver, output)
+    return sql(
+        """
+        SELECT surface, n_uses, outcome, coalesce(in_cache, false) AS in_cache, skill_id,
+               IF(skill_id IS NULL, NULL, coalesce(earlier.count, 0)) AS n_before,
+               IF(skill_id IS NULL, NULL, coalesce(later.count, 0)) AS n_after
+        FROM $asked
+        LEFT JOIN (SELECT *, true AS in_cache FROM $cached) USING (surface)
+        LEFT JOIN $before earlier USING (skill_id)
+        LEFT JOIN $after later USING (skill_id)
+        """,
+        asked=upkeep.asked.drop("skill_id"),
+        cached=current_answers(tags.read_cache(spark, cache_path)),
+        before=before,
+        after=lake.read("posting_skills").groupBy("skill_id").count(),
+    )
+
+
+def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run one cycle before the newest collection run arrives and one after, and return the lake."""
+    corpus, output = Corpus(spark, folder), fresh_folder(spark, "cycles")
+    stored, rules, log = corpus.responses(), corpus.rules(), f"{output}/log"
+    newest = stored.board_runs(BOARDS).selectExpr("coalesce(max(run_id), 0)").first()[0]
+    earlier = StoredResponses(*(table.where(f"run_id < {newest}") for table in stored))
+    for arrived in (earlier, stored):
+        cycle.run_cycle(arrived, rules, log, output)
+    return sql(
+        f"""
+        SELECT posting_id, n_events, fetched_at, title, role, {SKILL_IDS}, ai_inflected,
+               salary.monthly_point, role_postings
+        FROM $postings
+        JOIN (SELECT posting_id, count(*) AS n_events FROM $events GROUP BY 1) USING (posting_id)
+        JOIN $roles USING (role)
+        """,
+        postings=open_lake(spark, output).read("postings"),
+        events=event_log.events(event_log.parse_lines(event_log.read_lines(spark, log))),
+        roles=MartStore(spark, output)
+        .read("role_ai_penetration")
+        .selectExpr("role", "n_postings AS role_postings")
+        .hint("broadcast"),
+    )
 
 
 def append_event_log(spark: SparkSession, folder: str) -> DataFrame:

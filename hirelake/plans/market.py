@@ -12,7 +12,8 @@ from hirelake.storage import files
 
 def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Postings per board and overall, with the share that states a usable salary."""
-    return market.source_coverage(Corpus(spark, folder).postings())
+    postings = Corpus(spark, folder).with_salaries()
+    return market.source_coverage(postings.select("source", "salary.salary_known"))
 
 
 def cluster_penetration(spark: SparkSession, folder: str) -> DataFrame:

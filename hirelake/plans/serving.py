@@ -1,39 +1,67 @@
-"""Publish the marts and answer the dashboard from them."""
+"""Publish the marts and answer the dashboard from them.
+
+A query that publishes does so under ``output``, by default a new folder, and points the serving
+tables of ``database`` there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.analytics import dashboard, demand, marts
 from hirelake.functions.roles import FOCUS
+from hirelake.jobs import merge, refresh, serve
 from hirelake.operators import normalize
 from hirelake.plans.corpus import Corpus
 from hirelake.session import fresh_folder, materialize
 from hirelake.storage import files
-from hirelake.storage.marts import MartStore
+from hirelake.storage.lake import open_lake
+from hirelake.storage.marts import DEFAULT_DATABASE, MartStore
 
 
-def role_ai_penetration(spark: SparkSession, folder: str) -> DataFrame:
+def role_ai_penetration(
+    spark: SparkSession, folder: str, output: str | None = None, database: str = DEFAULT_DATABASE
+) -> DataFrame:
     """Publish the mart of how many postings in each role ask for an AI-era skill."""
-    return _publish(spark, folder, "role_ai_penetration")
+    return _publish(folder, "role_ai_penetration", _store(spark, output, database))
 
 
-def ai_premium(spark: SparkSession, folder: str) -> DataFrame:
+def ai_premium(
+    spark: SparkSession, folder: str, output: str | None = None, database: str = DEFAULT_DATABASE
+) -> DataFrame:
     """Publish the mart that compares pay and skill count of AI and non-AI postings per role."""
-    return _publish(spark, folder, "ai_premium")
+    return _publish(folder, "ai_premium", _store(spark, output, database))
 
 
-def role_skill_demand(spark: SparkSession, folder: str) -> DataFrame:
+def role_skill_demand(
+    spark: SparkSession, folder: str, output: str | None = None, database: str = DEFAULT_DATABASE
+) -> DataFrame:
     """Publish the mart of how often each role's postings ask for each skill."""
-    return _publish(spark, folder, "role_skill_demand")
+    return _publish(folder, "role_skill_demand", _store(spark, output, database))
 
 
-def role_brief(spark: SparkSession, folder: str) -> DataFrame:
+def role_brief(
+    spark: SparkSession, folder: str, output: str | None = None, database: str = DEFAULT_DATABASE
+) -> DataFrame:
     """The dashboard's role list with AI share and salary headline, from the published marts."""
-    return dashboard.role_brief(*_headline_marts(spark, folder))
+    return dashboard.role_brief(*_headline_marts(folder, _store(spark, output, database)))
 
 
-def role_headlines(spark: SparkSession, folder: str) -> DataFrame:
+def role_headlines(
+    spark: SparkSession, folder: str, output: str | None = None, database: str = DEFAULT_DATABASE
+) -> DataFrame:
     """Each role's findings in one sentence, from the published marts."""
-    return dashboard.role_headlines(*_headline_marts(spark, folder))
+    return dashboard.role_headlines(*_headline_marts(folder, _store(spark, output, database)))
+
+
+def serve_dashboard(
+    spark: SparkSession, folder: str, output: str | None = None, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Build, merge and backfill the lake, then serve every panel from what was published."""
+    corpus, output = Corpus(spark, folder), output or fresh_folder(spark, "dashboard")
+    rules, texts = corpus.rules(), [corpus.records(), corpus.log_events()]
+    refresh.build_lake(corpus.table("raw_postings"), rules, open_lake(spark, output), output)
+    merge.merge_log(corpus.log_lines(), rules, output)
+    merge.backfill_synonyms(texts, corpus, corpus.table("alias_cache"), output, database)
+    return serve.panel_rows(spark, output)
 
 
 def penetration_chart(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,17 +78,20 @@ def skills_for_role(spark: SparkSession, folder: str, role: str = FOCUS) -> Data
 
 def showcase_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Six example postings per role, formatted for the dashboard."""
-    return dashboard.showcase_postings(normalize.flat(Corpus(spark, folder).refined()))
+    postings = normalize.flat(Corpus(spark, folder).refined())
+    return dashboard.showcase_postings(postings).drop("monthly_point")
+
+
+def _store(spark: SparkSession, output: str | None, database: str) -> MartStore:
+    return MartStore(spark, output or fresh_folder(spark, "marts"), database)
 
 
-def _publish(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    mart = marts.OF_POSTINGS[name](Corpus(spark, folder).refined())
-    return MartStore(spark, fresh_folder(spark, "marts")).publish(name, mart)
+def _publish(folder: str, name: str, store: MartStore) -> DataFrame:
+    return store.publish(name, marts.OF_POSTINGS[name](Corpus(store.spark, folder).refined()))
 
 
-def _headline_marts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _headline_marts(folder: str, store: MartStore) -> tuple[DataFrame, DataFrame]:
     """Publish the penetration and premium marts from one pass over the postings."""
-    store = MartStore(spark, fresh_folder(spark, "marts"))
-    tally = materialize(marts.salary_tally(Corpus(spark, folder).refined()))
+    tally = materialize(marts.salary_tally(Corpus(store.spark, folder).refined()))
     store.publish_from(tally, marts.OF_SALARY_TALLY)
     return store.read("role_ai_penetration"), store.read("ai_premium")

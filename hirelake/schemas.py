@@ -54,7 +54,7 @@ LAKE_TABLES = {
     "postings": f"""posting_id string, source string, title string, company string,
         posted_date date, fetched_at timestamp, role string, in_cluster boolean,
         skills array<{SKILL}>, facets_present array<bigint>, ai_inflected boolean,
-        salary {SALARY}, seniority_years int""",
+        salary {SALARY}, seniority_years int, text_hash bigint""",
     "normalized_postings": """posting_id string, source string, title string, company string,
         role string, ai_inflected boolean, seniority_years int, posted_date date, skill_ids string,
         skill_names string, facets_present string, salary_known boolean, salary_period string,

@@ -1,23 +1,36 @@
 """Read the posting event log, in one go or as a stream, and parse its lines into typed events.
 
 A log is either a Parquet table of (line_id, appended_at, line), whose path ends in ``.parquet``,
-or JSON-lines text: one file, or the folder that ``append_events`` writes.
+or JSON-lines text: one file, a folder of files, or the segments that ``append_events`` writes.
+
+Text lines are given ids that are unique and rise in the order of the log. A line of a segment is
+known by its segment, its part file and its place there, however the log is read. Other lines are
+numbered from 1, file after file in the order of their paths, and count as older than all segments.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.functions.sqltext import listed, literal
+from hirelake.functions.sqltext import listed, literal, sql
 from hirelake.functions.strict_json import json_object, typed
 from hirelake.functions.times import iso_timestamp
 from hirelake.operators import validation
+from hirelake.operators.skew import attach
 from hirelake.schemas import INPUT_TABLES, POSTING_FIELDS
+from hirelake.session import materialize
 from hirelake.storage import files
+from hirelake.storage.event_log import SEGMENT_PREFIX, segment_name
 
 _LINES = INPUT_TABLES["posting_log"]
 # Fields stay variants at first, so that a number or a list is not mistaken for a string.
 _EVENT = f"""struct<event_time: string,
     posting: struct<{listed(*(f"{name}: variant" for name in POSTING_FIELDS))}>>"""
 _NOT_BLANK = literal(r"\P{IsWhite_Space}")
+_SEGMENT_FILE = literal(rf"/{SEGMENT_PREFIX}(\d+)/part-(\d+)-[^/]*$")
+# The bits of an id: one that marks a segment's line, 21 for the segment, 17 for its part file and
+# 24 for the place there. Other lines have a stream's batch instead of the segment.
+_SEGMENT_MARK, _PER_SEGMENT, _PER_PART = 2**62, 2**41, 2**24
 
 
 def read_lines(spark: SparkSession, log: str) -> DataFrame:
@@ -26,18 +39,53 @@ def read_lines(spark: SparkSession, log: str) -> DataFrame:
         return files.no_rows(spark, _LINES)
     if _is_table(log):
         return spark.read.schema(_LINES).parquet(log)
-    return _identified(spark.read.text(log, recursiveFileLookup=True))
+    return numbered(_located(spark.read.text(log, recursiveFileLookup=True)))
+
+
+def read_segments(spark: SparkSession, log: str, segments: Collection[int]) -> DataFrame:
+    """The lines of some of a log's segments, with the ids that they have in the whole log."""
+    paths = [f"{log}/{segment_name(number)}" for number in segments]
+    return numbered(_located(spark.read.text(paths))) if paths else files.no_rows(spark, _LINES)
 
 
 def stream_lines(spark: SparkSession, log: str, batch_bytes: int) -> DataFrame:
-    """A log's lines as a stream, in batches of whole files that add up to about ``batch_bytes``."""
+    """A log as a stream of whole files, about ``batch_bytes`` at a time, yet to be ``numbered``."""
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     # File streams accept a single file only if it is named by a pattern.
     parent, slash, name = log.rstrip("/").rpartition("/")
     pattern = f"{parent}{slash}{{{name}}}"
     if _is_table(log):
         return reader.schema(_LINES).parquet(pattern, recursiveFileLookup=True)
-    return _identified(reader.text(pattern, recursiveFileLookup=True))
+    return _located(reader.text(pattern, recursiveFileLookup=True))
+
+
+def numbered(lines: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Give ids to lines that lack them. One pass counts each split's lines; no text is shuffled."""
+    if "line_id" in lines.columns:
+        return lines
+    lines = lines.selectExpr("*", "monotonically_increasing_id() AS seen")
+    segment, part = (
+        f"try_cast(regexp_extract(file, {_SEGMENT_FILE}, {group}) AS long)" for group in (1, 2)
+    )
+    splits = sql(
+        f"""
+        SELECT file, split, first_seen, n_lines, base,
+               sum(n_lines) OVER (PARTITION BY base ORDER BY file, split) - n_lines AS n_before
+        FROM (SELECT file, split, min(seen) AS first_seen, count(*) AS n_lines,
+                     {_SEGMENT_MARK} + {segment} * {_PER_SEGMENT} + {part} * {_PER_PART} AS base
+              FROM $lines GROUP BY file, split)
+        """,
+        lines=lines,
+    )
+    place = "n_before + seen - first_seen + 1"
+    line_id = f"""CASE
+        WHEN NOT coalesce(seen - first_seen BETWEEN 0 AND n_lines - 1, false)
+            THEN raise_error('The log was split in another way when it was read again.')
+        WHEN base IS NULL THEN {batch_id * _PER_SEGMENT} + {place}
+        WHEN {place} < {_PER_PART} THEN base + ({place})
+        ELSE raise_error('A part file of the log has too many lines.') END"""
+    placed = attach(lines, materialize(splits), ["file", "split"], "seen")
+    return placed.selectExpr(f"{line_id} AS line_id", "appended_at", "line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -75,10 +123,11 @@ def _is_table(log: str) -> bool:
     return log.rstrip("/").endswith(".parquet")
 
 
-def _identified(text: DataFrame) -> DataFrame:
-    """Text has no line numbers, so a line is known by a hash of its file's name and its content."""
+def _located(text: DataFrame) -> DataFrame:
+    """Lines with the file and split that they were read from."""
     return text.selectExpr(
-        "xxhash64(_metadata.file_name, value) AS line_id",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
         "_metadata.file_modification_time AS appended_at",
         "value AS line",
     )

@@ -1,7 +1,6 @@
 """Write the append-only posting event log and the snapshot of the last collection."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,34 +10,51 @@ from hirelake.storage import files
 
 logger = logging.getLogger(__name__)
 
-_RUN_IDS = "run_id bigint"
+SEGMENT_PREFIX = "segment-"
+# One board's part of one run, as collected under some choice of keywords and limit.
+RECEIPTS = "run_id bigint, source string, selection string, n_postings bigint"
 
 
-def append_events(postings: DataFrame, log: str, run_ids: DataFrame | None = None) -> int:
-    """Append one ``posting_seen`` line per valid posting and return how many there were.
+def segments(spark: SparkSession, log: str) -> list[int]:
+    """The numbers of the log's segments, one for each append, in the order of writing."""
+    return files.numbered_in(spark, log, SEGMENT_PREFIX)
 
-    The lines, and the ``run_ids`` they came from, are staged in a folder that readers skip and then
-    moved into the log in one step. Earlier lines are never touched.
+
+def next_segment(spark: SparkSession, log: str) -> int:
+    """The number that the next append will get."""
+    return max(segments(spark, log), default=0) + 1
+
+
+def segment_name(number: int) -> str:
+    """The name of a segment's folder in the log."""
+    return f"{SEGMENT_PREFIX}{number:07d}"
+
+
+def append_events(postings: DataFrame, log: str, receipts: DataFrame | None = None) -> int:
+    """Append one ``posting_seen`` line per valid posting, in order, and return their number.
+
+    The lines, and ``receipts`` for the runs they came from, are staged in a folder that readers
+    skip and then moved into the log in one step. Earlier lines are never touched.
     """
+    spark = postings.sparkSession
     events = postings.selectExpr(
         "'posting_seen' AS event_type",
         "current_timestamp() AS event_time",
         f"struct({listed(*POSTING_FIELDS)}) AS posting",
     )
-    segment = f"{'events' if run_ids is None else 'runs'}-{uuid.uuid4().hex}"
+    segment = segment_name(next_segment(spark, log))
     appended = files.write_json(events, log, f"_{segment}")
-    if run_ids is not None:
-        run_ids.write.parquet(f"{log}/_{segment}/_run_ids")
-    files.rename(postings.sparkSession, f"{log}/_{segment}", f"{log}/{segment}")
+    if receipts is not None:
+        files.write_parquet(receipts, f"{log}/_{segment}", "_receipts")
+    files.rename(spark, f"{log}/_{segment}", f"{log}/{segment}")
     logger.info("Appended %d events to %s", appended, log)
     return appended
 
 
-def logged_runs(spark: SparkSession, log: str) -> DataFrame | None:
-    """The ids of the collection runs that the log already holds, or None if it holds none."""
-    if not any(name.startswith("runs-") for name in files.names_in(spark, log)):
-        return None
-    return spark.read.schema(_RUN_IDS).parquet(f"{log}/runs-*/_run_ids/*.parquet")
+def receipts_in(spark: SparkSession, log: str) -> DataFrame | None:
+    """What the log already holds of the collection runs, or None if it holds none."""
+    pattern = f"{log}/{SEGMENT_PREFIX}*/_receipts/*.parquet"
+    return spark.read.schema(RECEIPTS).parquet(pattern) if files.matches(spark, pattern) else None
 
 
 def write_snapshot(postings: DataFrame, folder: str) -> int:

@@ -1,5 +1,6 @@
 """File formats, and the few file-system calls that jobs need, on any Hadoop-compatible store."""
 
+import json
 from collections.abc import Mapping
 from functools import partial
 
@@ -70,6 +71,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    store, location = _locate(spark, pattern)
+    return bool(store.globStatus(location))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is missing."""
     store, location = _locate(spark, folder)
@@ -79,8 +86,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def numbered_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers of a folder's entries that are named ``prefix`` plus a number, ascending."""
-    endings = (name.partition(prefix)[2] for name in names_in(spark, folder))
-    return sorted(int(ending) for ending in endings if ending.isdigit())
+    names = (name for name in names_in(spark, folder) if name.startswith(prefix))
+    endings = (name.removeprefix(prefix) for name in names)
+    return sorted(int(ending) for ending in endings if ending.removeprefix("-").isdigit())
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -95,8 +103,36 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(location)
 
 
+def write_note(spark: SparkSession, path: str, value: dict) -> None:
+    """Store a small value as a new JSON file, which appears whole or not at all."""
+    store, draft = _locate(spark, f"{path}.draft")
+    stream = store.create(draft)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+    rename(spark, f"{path}.draft", path)
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The value that ``write_note`` stored."""
+    store, location = _locate(spark, path)
+    stream = store.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a small folder to a path that is still free."""
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    settings = spark._jsc.hadoopConfiguration()
+    tools.copy(*_locate(spark, path), *_locate(spark, new_path), False, False, settings)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Move a folder to a path that is still free."""
+    """Move a file or folder to a path that is still free."""
     store, location = _locate(spark, path)
     new_location = _locate(spark, new_path)[1]
     if store.exists(new_location) or not store.rename(location, new_location):

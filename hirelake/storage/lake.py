@@ -1,34 +1,39 @@
 """The lake: the nested ``postings`` table and its two layouts for analysts.
 
-``normalized_postings`` is flat and ``posting_skills`` has one row per posting and skill.
+``normalized_postings`` is flat and ``posting_skills`` has one row per posting and skill. All three
+are plain Parquet tables, partitioned by a hash ``bucket`` of the posting.
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from hirelake.operators import normalize
 from hirelake.schemas import LAKE_TABLES
 from hirelake.storage import files
-from hirelake.storage.keyed import KeyedTables
+from hirelake.storage.partitioned import KeyedTables, PartitionedTables
 
 LAYOUTS = {"normalized_postings": normalize.flat, "posting_skills": normalize.skill_rows}
 
 
 def open_lake(spark: SparkSession, output: str, layouts: Iterable[str] = LAYOUTS) -> KeyedTables:
     """The lake under a job's output folder, whether or not it has been written yet."""
-    derived = {name: LAYOUTS[name] for name in layouts}
-    return KeyedTables(spark, f"{output}/lake", "posting_id", "postings", LAKE_TABLES, derived)
+    derived = {name: partial(LAYOUTS[name], extras=["bucket"]) for name in layouts}
+    tables = PartitionedTables(spark, f"{output}/lake", "bucket", "postings", LAKE_TABLES, derived)
+    return KeyedTables("posting_id", tables)
 
 
 def existing_lake(spark: SparkSession, output: str) -> KeyedTables:
-    """The lake of a finished refresh. Raises ``NotPublishedError`` if there is none."""
+    """The lake of a finished refresh. Raises ``NotPublishedError`` if a table of it is missing."""
     lake = open_lake(spark, output)
-    if lake.latest_revision() < 0:
-        raise files.NotPublishedError(f"There is no complete lake at {lake.folder}; refresh first.")
+    for name in LAKE_TABLES:
+        if not (lake.tables.exist() and lake.tables.partitions(name)):
+            problem = f"There is no complete lake at {lake.tables.folder}: {name} is missing"
+            raise files.NotPublishedError(f"{problem}; refresh first.")
     return lake
 
 
 def export_csv(lake: KeyedTables, layout: str) -> None:
     """Replace the CSV copy of one layout with the lake's present rows."""
-    files.write_csv(lake.read(layout), lake.folder, f"{layout}.csv")
+    files.write_csv(lake.read(layout), lake.tables.folder, f"{layout}.csv")

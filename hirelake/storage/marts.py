@@ -1,6 +1,11 @@
-"""Publish each mart as Parquet, as ordered CSV and as a table in Spark's catalog."""
+"""Publish each mart as Parquet, as ordered CSV and as a table in Spark's catalog.
 
-import hashlib
+Every publication is a new, unchanging folder ``_versions/NAME/version-N``. ``MartStore.read`` and
+the catalog table move on to it once it is complete, so their readers never meet a missing or
+half-written mart. ``NAME`` and ``NAME.csv`` are copies for other tools, exchanged by renaming.
+"""
+
+import threading
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -12,6 +17,9 @@ from hirelake.schemas import MARTS
 from hirelake.session import together
 from hirelake.storage import files
 
+DEFAULT_DATABASE = "hirelake"
+
+_CATALOG_LOCK = threading.Lock()
 # How each mart's CSV is ordered inside a role.
 _ROW_ORDER = {
     "role_ai_penetration": "role",
@@ -21,33 +29,33 @@ _ROW_ORDER = {
 
 
 class MartStore:
-    """The marts under a job's output folder.
+    """The marts under a job's output folder, with their serving tables in ``database``."""
 
-    Serving tables go into ``database``. By default it is named after the folder, so that jobs with
-    different outputs never replace each other's tables.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, output: str, database: str = DEFAULT_DATABASE):
         self.spark = spark
         self.folder = files.absolute(spark, f"{output}/marts")
-        digest = hashlib.sha256(self.folder.encode()).hexdigest()
-        self.database = database or f"hirelake_{digest[:12]}"
+        self.database = database
 
     def publish(self, name: str, mart: DataFrame) -> DataFrame:
         """Replace a mart and return it as published.
 
         A mart has at most one row per role and skill, so it is written as a single file.
         """
-        location = literal(f"{self.folder}/catalog")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
-        mart.repartition(1).write.saveAsTable(
-            f"`{self.database}`.{name}", "parquet", "overwrite", path=f"{self.folder}/{name}"
-        )
-        published = self.read(name)
+        draft = f"{self.folder}/_versions/{name}/draft"
+        written = files.write_parquet(mart.repartition(1), draft, "table")
         order = f"{report_order('role')}, {_ROW_ORDER[name]}"
-        ordered = sql(f"SELECT * FROM $mart SORT BY {order}", mart=published.coalesce(1))
-        files.write_csv(ordered, self.folder, f"{name}.csv")
-        return published
+        ordered = sql(f"SELECT * FROM $mart SORT BY {order}", mart=written.coalesce(1))
+        files.write_csv(ordered, draft, f"{name}.csv")
+
+        version = self._version(name, self._latest(name) + 1)
+        files.rename(self.spark, draft, version)
+        self._serve(name, f"{version}/table")
+        files.copy(self.spark, f"{version}/table", f"{version}/{name}")
+        for entry in (name, f"{name}.csv"):
+            if files.exists(self.spark, f"{self.folder}/{entry}"):
+                files.rename(self.spark, f"{self.folder}/{entry}", f"{version}/previous-{entry}")
+            files.rename(self.spark, f"{version}/{entry}", f"{self.folder}/{entry}")
+        return self.read(name)
 
     def publish_from(
         self, rows: DataFrame, builders: Mapping[str, Callable[[DataFrame], DataFrame]]
@@ -61,7 +69,26 @@ class MartStore:
 
     def read(self, name: str) -> DataFrame:
         """A published mart. Raises ``NotPublishedError`` if there is none."""
-        path = f"{self.folder}/{name}"
-        if not any(entry.endswith(".parquet") for entry in files.names_in(self.spark, path)):
-            raise files.NotPublishedError(f"The mart {name} is missing at {path}; refresh first.")
-        return self.spark.read.schema(MARTS[name]).parquet(path)
+        if not (number := self._latest(name)):
+            problem = f"The mart {name} is missing at {self.folder}"
+            raise files.NotPublishedError(f"{problem}; refresh first.")
+        return self.spark.read.schema(MARTS[name]).parquet(f"{self._version(name, number)}/table")
+
+    def _latest(self, name: str) -> int:
+        numbers = files.numbered_in(self.spark, f"{self.folder}/_versions/{name}", "version-")
+        return max(numbers, default=0)
+
+    def _version(self, name: str, number: int) -> str:
+        return f"{self.folder}/_versions/{name}/version-{number}"
+
+    def _serve(self, name: str, path: str) -> None:
+        """Point the serving table at ``path``, without ever dropping it."""
+        table, home = f"`{self.database}`.{name}", literal(f"{self.folder}/_catalog")
+        location = f"LOCATION {literal(path)}"
+        with _CATALOG_LOCK:
+            for statement in (
+                f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}",
+                f"CREATE TABLE IF NOT EXISTS {table} ({MARTS[name]}) USING parquet {location}",
+                f"ALTER TABLE {table} SET {location}",
+            ):
+                self.spark.sql(statement)

@@ -1,7 +1,8 @@
 """Keep the marts current as postings arrive and change.
 
 A batch adds its postings' new versions to the marts' tallies and subtracts the versions that they
-replace. The marts follow from the tallies, so no batch re-aggregates the stored postings.
+replace. The marts follow from the tallies, so no batch re-aggregates the stored postings. Of those
+it reads and rewrites only the buckets that hold its own, and shuffles only its own.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -16,13 +17,17 @@ from hirelake.functions.sqltext import sql
 from hirelake.operators import normalize
 from hirelake.operators.ranking import first_rows
 from hirelake.operators.taxonomy import Rules
+from hirelake.schemas import SALARY, SKILL
 from hirelake.session import materialize, together
-from hirelake.storage.keyed import KeyedTables
-from hirelake.storage.marts import MartStore
+from hirelake.storage.marts import DEFAULT_DATABASE, MartStore
+from hirelake.storage.partitioned import KeyedTables, PartitionedTables
 from hirelake.streaming.landing import NORMALIZED_EVENT
 from hirelake.streaming.runner import LogStream
 from hirelake.streaming.tables import BatchTable
 
+_CHANGE = f"""{NORMALIZED_EVENT}, replaced struct<role: string, ai_inflected: boolean,
+    skills: array<{SKILL}>, salary: {SALARY}>"""
+
 
 class Tally(NamedTuple):
     """Running counts, how postings contribute to them, and the marts that follow from them."""
@@ -53,23 +58,26 @@ SKILLS = Tally(
 def current_postings(spark: SparkSession, output: str) -> KeyedTables:
     """Each posting's latest version by event time, as the table ``current_postings``."""
     name = "current_postings"
-    return KeyedTables(spark, output, "posting_id", name, {name: NORMALIZED_EVENT})
+    tables = PartitionedTables(spark, output, "bucket", name, {name: NORMALIZED_EVENT})
+    return KeyedTables("posting_id", tables)
 
 
 def maintain_marts(
     stream: LogStream,
     rules: Rules,
     tallies: Collection[Tally] = (SALARIES, SKILLS),
-    database: str | None = None,
+    database: str = DEFAULT_DATABASE,
 ) -> StreamingQuery:
     """Upsert each batch's postings and republish the marts of the given tallies."""
+    store = MartStore(stream.spark, stream.output, database)
+    journal = BatchTable(f"{stream.output}/posting_changes", _CHANGE)
 
     def update(events: DataFrame, batch_id: int) -> None:
         spark = events.sparkSession
         current = current_postings(spark, stream.output)
-        store = MartStore(spark, stream.output, database)
-        stored = current.read(current.main, batch_id - 1)
-        changes = materialize(_newer_versions(events, stored, rules))
+        # A replayed batch may find its own upsert done, so it goes by the changes as first found.
+        find_changes = partial(_newer_versions, events, current, rules)
+        changes = journal.write_once(spark, find_changes, batch_id)
         signed = sql(
             """
             SELECT role, ai_inflected, skills, salary, 1 AS sign FROM $changes
@@ -84,15 +92,18 @@ def maintain_marts(
             totals = table.add_to_totals(change, tally.counts, batch_id)
             store.publish_from(totals, tally.marts)
 
-        upsert = partial(current.upsert, changes.drop("replaced"), batch_id)
+        upsert = partial(current.upsert, changes.drop("replaced"))
         together(spark, upsert, *(partial(republish, tally) for tally in tallies))
 
     return stream.start(update)
 
 
-def _newer_versions(events: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
+def _newer_versions(events: DataFrame, current: KeyedTables, rules: Rules) -> DataFrame:
     """The batch's refined postings that are new or newer, with the version they ``replaced``."""
-    newer = sql(
+    latest = first_rows(events, ["posting_id"], "event_time DESC, line_id DESC")
+    refined = normalize.refine(latest, rules)
+    arrived = materialize(normalize.nested(refined, "line_id", "event_time"))
+    return sql(
         """
         SELECT new.*, IF(old.posting_id IS NULL, NULL,
                          struct(old.role, old.ai_inflected, old.skills, old.salary)) AS replaced
@@ -100,7 +111,6 @@ def _newer_versions(events: DataFrame, stored: DataFrame, rules: Rules) -> DataF
         WHERE old.posting_id IS NULL
               OR (new.event_time, new.line_id) > (old.event_time, old.line_id)
         """,
-        arrived=first_rows(events, ["posting_id"], "event_time DESC, line_id DESC"),
-        stored=stored,
+        arrived=arrived,
+        stored=current.rows_of(arrived),
     )
-    return normalize.nested(normalize.refine(newer, rules), "replaced", "line_id", "event_time")

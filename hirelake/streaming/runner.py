@@ -49,7 +49,7 @@ class LogStream:
 
         def process(lines: DataFrame, batch_id: int) -> None:
             self.quarantine.expect_next(lines.sparkSession, batch_id)
-            parsed = event_log.parse_lines(spread(lines)).persist()
+            parsed = event_log.parse_lines(spread(event_log.numbered(lines, batch_id))).persist()
             try:
                 together(
                     lines.sparkSession,

@@ -1,6 +1,6 @@
 """Tables that a stream writes one micro-batch at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,16 @@ class BatchTable:
         rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
         return self.read_batch(rows.sparkSession, batch_id)
 
+    def write_once(
+        self, spark: SparkSession, compute: Callable[[], DataFrame], batch_id: int
+    ) -> DataFrame:
+        """A batch's rows as first stored in full. They are computed only if that is yet to come."""
+        complete = f"{self.path}/batch={batch_id}/_COMPLETE"
+        if not files.exists(spark, complete):
+            self.write(compute(), batch_id)
+            files.touch(spark, complete)
+        return self.read_batch(spark, batch_id)
+
     def expect_next(self, spark: SparkSession, batch_id: int) -> None:
         """Fail unless this batch comes next, which it does not once progress or output was lost."""
         behind = batch_id > 0 and not files.exists(spark, f"{self.path}/batch={batch_id - 1}")

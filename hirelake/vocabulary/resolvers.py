@@ -1,19 +1,18 @@
-"""Resolvers, which say what an unknown spelling means.
-
-A resolver takes distinct folded spellings (``surface``) and returns ``surface`` and ``skill_id``
-for those that it can answer, with a null id for "not a skill".
-"""
+"""Resolvers, which say what an unknown spelling means."""
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from hirelake.functions.sqltext import literal, sql
 from hirelake.operators.taxonomy import Skill
+from hirelake.vocabulary.tags import current_answers
 
-Resolver = Callable[[DataFrame], DataFrame]
+logger = logging.getLogger(__name__)
 
 # An alias shorter than this is too easily one slip away from an unrelated word.
 MIN_LENGTH_FOR_TYPO = 5
@@ -25,6 +24,27 @@ _INSTRUCTION = (
 )
 
 
+@dataclass(frozen=True)
+class Resolver:
+    """A source of answers, and the name under which its attempts are recorded.
+
+    ``answer`` takes distinct folded spellings (``surface``) and returns ``surface`` and
+    ``skill_id`` for those that it can answer, with a null id for "not a skill".
+    """
+
+    name: str
+    answer: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, spellings: DataFrame) -> DataFrame:
+        return self.answer(spellings)
+
+
+def replay_resolver(earlier_answers: DataFrame) -> Resolver:
+    """Repeat what a table shaped like ``alias_cache`` last answered."""
+    answers = current_answers(earlier_answers)
+    return Resolver("replay", lambda spellings: spellings.join(answers, "surface"))
+
+
 def spelling_resolver(taxonomy: DataFrame) -> Resolver:
     """Answer spellings that differ from exactly one skill's aliases by separators or one slip.
 
@@ -66,25 +86,30 @@ def spelling_resolver(taxonomy: DataFrame) -> Resolver:
             aliases=aliases,
         )
 
-    return resolve
+    return Resolver("spelling", resolve)
 
 
 def model_resolver(
-    complete: Callable[[str], str], skills: Sequence[Skill], batch_size: int = 50
+    complete: Callable[[str], str],
+    skills: Sequence[Skill],
+    batch_size: int = 50,
+    name: str = "model",
 ) -> Resolver:
     """Ask a language model, from the executors, about ``batch_size`` spellings at a time.
 
     ``complete`` takes a prompt and returns the model's reply. Replies are not trusted: only answers
-    to the spellings asked count, and only null or an id from ``skills``. The rest stay unanswered.
+    to the spellings asked count, and only null or an id from ``skills``. The rest stay unanswered,
+    as do the spellings of a call that fails, which costs no other call its answers.
     """
     names = {skill.skill_id: skill.name for skill in skills}
 
     def answers_for(spellings: list[str]) -> list[tuple[str, str | None]]:
         question = json.dumps({"skills": names, "spellings": spellings}, ensure_ascii=False)
-        reply = complete(f"{_INSTRUCTION}\n{question}")
         try:
+            reply = complete(f"{_INSTRUCTION}\n{question}")
             answers = json.loads(reply[reply.find("{") : reply.rfind("}") + 1])
-        except json.JSONDecodeError:
+        except Exception:
+            logger.exception("No usable reply for %d spellings", len(spellings))
             return []
         return [
             (spelling, answer)
@@ -99,4 +124,4 @@ def model_resolver(
                 answers = answers_for(spellings[start : start + batch_size])
                 yield pd.DataFrame(answers, columns=["surface", "skill_id"])
 
-    return lambda spellings: spellings.mapInPandas(ask, "surface string, skill_id string")
+    return Resolver(name, lambda asked: asked.mapInPandas(ask, "surface string, skill_id string"))

@@ -1,6 +1,8 @@
 """Comparing results."""
 
 import datetime
+from contextlib import contextmanager
+from itertools import takewhile
 
 import duckdb
 import pyarrow as pa
@@ -43,6 +45,25 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
         )
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Fills a list with the number of rows that each stage run inside the block shuffled."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList([], False, False, no_quantiles, [])
+        newest_first = listed.iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last_before, counts = next((stage.stageId() for stage in stages()), -1), []
+    yield counts
+    inside = takewhile(lambda stage: stage.stageId() > last_before, stages())
+    counts += [stage.shuffleWriteRecords() for stage in inside]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
 

@@ -48,9 +48,23 @@ def test_from_yaml_and_json_files_to_answers(run, tmp_path):
 
     cache = made_up.table("alias_cache", [(1, "We sell", "trino", made_up.at(0))])
     pq.write_table(cache, tmp_path / "dictionary" / "alias_cache.parquet")
-    assert run(f"backfill {postings} {dictionary} {output}") == {"changed": 1}
+    texts = f"--built-from {EXAMPLES}/postings.json"
+    with pytest.raises(SystemExit, match="104:new"):
+        run(f"backfill {texts} {dictionary} {output}")
+    texts += f" --merged-log {tmp_path}/log"
+    assert run(f"backfill {texts} {dictionary} {output}") == {"changed": 1}
     revised = f"--dictionary {tmp_path}/output/dictionary/version-1"
-    assert run(f"backfill {postings} {revised} {output}") == {"changed": 0}
+    assert run(f"backfill {texts} {revised} {output}") == {"changed": 0}
+
+
+def test_a_cycle_then_upkeep_then_the_dashboard(run, odd_folder, tmp_path):
+    folders = f"--data {odd_folder} --dictionary {odd_folder} --output {tmp_path}"
+    counts = run(f"cycle {folders} --log {tmp_path}/log")
+    assert run(f"resolve {folders} --cache {tmp_path}/cache") == {"resolved": 2, "failed": 2}
+    upkeep = f"upkeep {folders} --cache {tmp_path}/cache --merged-log {tmp_path}/log --retry"
+    assert run(upkeep) == {"failed": 2, "changed": 0}
+    served = run(f"dashboard --output {tmp_path} --only-role nobody")
+    assert {row["item"]: row["n"] for row in served}["all"] == counts["changed"]
 
 
 def test_collect_and_query(run, spark, odd_folder, tmp_path):

@@ -5,14 +5,19 @@ import json
 import pytest
 
 from hirelake.analytics.demand import skills_for_role
-from hirelake.jobs import collect, intake, merge, refresh
-from hirelake.schemas import LAKE_TABLES, MARTS
+from hirelake.collection import board104
+from hirelake.collection.runs import StoredResponses
+from hirelake.jobs import collect, cycle, intake, merge, refresh, serve
+from hirelake.operators import normalize
+from hirelake.plans import boards, serving, skills
+from hirelake.schemas import MARTS, POSTING_FIELDS
 from hirelake.sources import event_log
-from hirelake.sources.dictionary import Dictionary
 from hirelake.sources.posting_files import read_postings
 from hirelake.storage import files
 from hirelake.storage.lake import open_lake
 from hirelake.storage.marts import MartStore
+from hirelake.vocabulary.resolvers import replay_resolver
+from tests import made_up
 from tests.made_up import posting
 from tests.support import assert_same, expected, rows
 
@@ -21,6 +26,18 @@ def stated(odd, name):
     return expected(odd.folder, f"SELECT * FROM {name}")
 
 
+def logged_events(spark, log):
+    return event_log.events(event_log.parse_lines(event_log.read_lines(spark, log)))
+
+
+def runs_where(stored, condition):
+    return StoredResponses(*(table.where(condition) for table in stored))
+
+
+def lake_files(output):
+    return set(output.glob("lake/*/bucket=*/*.parquet"))
+
+
 def built_lake(odd, rules, output):
     lake = open_lake(odd.spark, output)
     refresh.build_lake(odd.table("raw_postings"), rules, lake, output)
@@ -63,6 +80,20 @@ def test_arrays_and_lines_mix_in_one_folder(spark, tmp_path):
     assert rows(invalid, "status", "unparsed") == [("bad_time", None), ("corrupt", lines[1])]
 
 
+@pytest.mark.parametrize("layout", ["auto", "array"])
+def test_a_bad_array_item_costs_only_itself(spark, tmp_path, layout):
+    # These items, and the second file, are corrupted on purpose.
+    bad = [None, 7, [posting("nested")], posting("mistyped", record_id="r-1")]
+    items = [posting(str(number)) for number in range(200)] + bad
+    (tmp_path / "a.json").write_text(json.dumps(items, indent=1), encoding="utf-8-sig")
+    (tmp_path / "b.json").write_text('[{"source": "1')
+    records = intake.land_records(read_postings(spark, str(tmp_path), layout), f"{tmp_path}/_out")
+    assert records.where("status = 'valid'").count() == 200
+    corrupt = rows(records.where("status = 'corrupt'"), "unparsed")
+    texts = {"".join(text.split()) for (text,) in corrupt}
+    assert texts == {*(json.dumps(item, separators=",:") for item in bad), '[{"source":"1'}
+
+
 def test_a_replayed_log_is_valid_input_for_a_refresh(spark, odd, tmp_path):
     events, _ = intake.replay_log(odd.log_lines(), str(tmp_path))
     records = read_postings(spark, f"{tmp_path}/postings.json")
@@ -78,25 +109,143 @@ def test_merging_twice_changes_nothing_and_skills_follow_the_winners(odd, rules,
     lake = built_lake(odd, rules, str(tmp_path))
     actions = merge.merge_log(odd.log_lines(), rules, str(tmp_path))
     assert set(rows(actions, "action")) == {("inserted",), ("updated",)}
+    merged_files = lake_files(tmp_path)
     assert merge.merge_log(odd.log_lines(), rules, str(tmp_path)).isEmpty()
-    assert lake.latest_revision() == 1
-    for name, derive in lake.derived.items():
-        assert_same(lake.read(name), derive(lake.read("postings")))
-
-
-def test_a_backfill_equals_a_rebuild_with_the_revised_dictionary(spark, odd, rules, tmp_path):
-    output, rebuilt_output = f"{tmp_path}/backfilled", f"{tmp_path}/rebuilt"
-    lake = built_lake(odd, rules, output)
-    changed = merge.backfill_synonyms(odd.postings(), odd, odd.table("alias_cache"), output)
-    assert not changed.isEmpty()
-
-    (version,) = (tmp_path / "backfilled" / "dictionary").iterdir()
-    rebuilt = built_lake(odd, Dictionary(spark, str(version)).rules(), rebuilt_output)
-    refresh.publish(rebuilt, MartStore(spark, rebuilt_output))
-    for name in LAKE_TABLES:
-        assert_same(lake.read(name), rebuilt.read(name))
-    for name in MARTS:
-        assert_same(*(MartStore(spark, folder).read(name) for folder in (output, rebuilt_output)))
+    assert lake_files(tmp_path) == merged_files
+    assert_same(lake.read("normalized_postings"), normalize.flat(lake.read("postings")))
+    assert_same(lake.read("posting_skills"), normalize.skill_rows(lake.read("postings")))
+
+
+@pytest.fixture(scope="module")
+def rebuilt_folder(odd, tmp_path_factory):
+    """Tables whose raw postings are a merge's winners and whose aliases include the cached ones."""
+    fields = ", ".join(set(POSTING_FIELDS) - {"source_job_id", "posted_date"})
+    winners = expected(
+        odd.folder,
+        f"""
+        SELECT row_number() OVER () AS record_id, {fields}, posted_date::VARCHAR AS posted_date,
+            posting_id[length(source) + 2:] AS source_job_id
+        FROM (SELECT *, true AS stored FROM latest_postings
+              UNION ALL BY NAME
+              SELECT *, false AS stored FROM read_event_log WHERE status = 'valid')
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY posting_id ORDER BY fetched_at DESC NULLS LAST, stored DESC, line_id DESC)
+        """,
+    )
+    synonyms = {"loom": ["lo om"], "echo": ["ecko"]}
+    skill_defs = [
+        (*skill[:-1], (skill[-1] or []) + synonyms.get(skill[1], []))
+        for skill in made_up.DICTIONARY["skill_defs"]
+    ]
+    tables = made_up.DICTIONARY | {"raw_postings": winners.to_pylist(), "skill_defs": skill_defs}
+    return made_up.write_tables(tmp_path_factory.mktemp("rebuilt"), tables)
+
+
+def test_what_is_served_after_a_merge_and_a_backfill_equals_a_rebuild(
+    spark, odd, rebuilt_folder, tmp_path
+):
+    output = str(tmp_path)
+    with pytest.raises(files.NotPublishedError, match="postings is missing"):
+        serve.panel_rows(spark, output)
+    served = serving.serve_dashboard(spark, odd.folder, output)
+    assert_same(served, expected(rebuilt_folder, "SELECT * FROM dashboard_panels"))
+    of_one_role = serve.panel_rows(spark, output, "backend")
+    assert_same(of_one_role, served.where("role IN ('backend', 'all')"))
+    from_the_lake = skills.top_skills(spark, output)
+    assert_same(from_the_lake, expected(rebuilt_folder, "SELECT * FROM top_skills"))
+
+    published = {
+        "lake/normalized_postings": "lake_postings",
+        "lake/posting_skills": "lake_posting_skills",
+        **{f"marts/{name}": name for name in MARTS},
+    }
+    for path, name in published.items():
+        plainly_read = spark.read.parquet(f"{output}/{path}").drop("bucket")
+        assert_same(plainly_read, expected(rebuilt_folder, f"SELECT * FROM {name}"))
+
+
+def test_a_backfill_refuses_to_skip_postings_whose_text_it_lacks(odd, rules, tmp_path):
+    built_lake(odd, rules, str(tmp_path))
+    stored_files, some = lake_files(tmp_path), odd.records().where("posting_id <> '104:hot'")
+    with pytest.raises(merge.MissingTextError, match="1 stored postings, such as 104:hot"):
+        merge.backfill_synonyms([some], odd, odd.table("alias_cache"), str(tmp_path))
+    assert lake_files(tmp_path) == stored_files
+
+
+def test_upkeep_asks_and_changes_nothing_the_second_time(odd, rules, tmp_path):
+    def keep():
+        details = board104.details(odd.table("detail_responses"))
+        cache, resolver = f"{tmp_path}/cache", replay_resolver(odd.table("alias_cache"))
+        return cycle.keep_dictionary(details, [odd.records()], odd, cache, resolver, str(tmp_path))
+
+    def stored_files():
+        folders = ("cache", "dictionary", "tag_queue", "tag_attempts")
+        return lake_files(tmp_path), [set((tmp_path / name).rglob("*")) for name in folders]
+
+    built_lake(odd, rules, str(tmp_path))
+    assert not keep().changed.isEmpty()
+    before, again = stored_files(), keep()
+    assert again.asked.isEmpty() and again.changed.isEmpty()
+    assert stored_files() == before
+
+
+def test_cycles_survive_a_stop_and_do_not_depend_on_how_runs_are_grouped(
+    spark, odd, rules, tmp_path, monkeypatch
+):
+    def run_cycle(condition):
+        arrived = runs_where(odd.responses(), condition)
+        return cycle.run_cycle(arrived, rules, f"{tmp_path}/log", str(tmp_path))
+
+    run_cycle("run_id = 1")
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(refresh, "publish", lambda *_: 1 / 0)
+        run_cycle("true")
+    assert run_cycle("true").n_appended == 0
+    stored_files = lake_files(tmp_path), set((tmp_path / "marts").rglob("*"))
+    assert run_cycle("true") == (0, 0)
+    assert stored_files == (lake_files(tmp_path), set((tmp_path / "marts").rglob("*")))
+
+    wanted, fields = stated(odd, "scheduled_refresh"), ("posting_id", "fetched_at", "title", "role")
+    assert rows(open_lake(spark, str(tmp_path)).read("postings"), *fields) == rows(wanted, *fields)
+    assert logged_events(spark, f"{tmp_path}/log").count() == sum(wanted["n_events"].to_pylist())
+    mart = MartStore(spark, str(tmp_path)).read("role_ai_penetration")
+    assert set(rows(mart, "role", "n_postings")) == set(rows(wanted, "role", "role_postings"))
+
+
+def test_boards_collected_one_by_one_all_reach_the_log(spark, odd, tmp_path):
+    log, snapshot = f"{tmp_path}/log", f"{tmp_path}/snapshot"
+    appended = [
+        collect.collect(odd.responses(), str(tmp_path), log, snapshot, sources).n_appended
+        for sources in (["104"], ["cake"], ["104", "cake"])
+    ]
+    wanted, fields = stated(odd, "collected_postings"), ("source", "url", "jd_text", "fetched_at")
+    assert appended == [wanted.num_rows - 2, 2, 0]
+    assert rows(logged_events(spark, log), *fields) == rows(wanted, *fields)
+
+
+def test_logged_runs_but_the_newest_are_not_parsed_again(odd, tmp_path):
+    folders = str(tmp_path), f"{tmp_path}/log", f"{tmp_path}/snapshot"
+    collect.collect(runs_where(odd.responses(), "run_id > 1"), *folders)
+    guarded = "IF(run_id = 2, raise_error('A logged run was read.'), body) AS body"
+    *responses, url_lists = odd.responses()
+    responses = (table.selectExpr("* EXCEPT (body)", guarded) for table in responses)
+    late = collect.collect(StoredResponses(*responses, url_lists), *folders)
+    assert late.n_appended == stated(odd, "collected_postings WHERE run_id = 1").num_rows
+    assert late.n_snapshot == stated(odd, "collected_postings WHERE run_id = 3").num_rows
+
+
+def test_chosen_keywords_count_as_if_no_other_search_were_stored(spark, odd, tmp_path):
+    chosen, tables = ["web", "k++ *~", "WEB"], made_up.odd_tables()
+    tables["search_responses"] = [
+        (*search[:3], chosen.index(search[4]), *search[4:])
+        for search in tables["search_responses"]
+        if search[4] in chosen
+    ]
+    wanted = expected(made_up.write_tables(tmp_path, tables), "SELECT * FROM collect_all_sources")
+    collected = boards.collect_by_keyword(spark, odd.folder, chosen)
+    assert_same(collected.drop("keyword"), wanted)
+    found_by = {("api", "k++ *~"), ("cake", "k++ *~"), ("url_list", None)}
+    assert set(rows(collected, "route", "keyword")) == found_by
 
 
 def test_a_restarted_collection_appends_no_run_twice(spark, odd, tmp_path, monkeypatch):
@@ -111,8 +260,7 @@ def test_a_restarted_collection_appends_no_run_twice(spark, odd, tmp_path, monke
 
     fields = ("source", "source_job_id", "jd_text", "fetched_at")
     wanted = stated(odd, "collected_postings")
-    logged = event_log.events(event_log.parse_lines(event_log.read_lines(spark, log)))
-    assert rows(logged, *fields) == rows(wanted, *fields)
+    assert rows(logged_events(spark, log), *fields) == rows(wanted, *fields)
     assert first.n_appended + second.n_appended == wanted.num_rows
     newest = stated(odd, "collected_postings WHERE run_id = 3")
     assert rows(read_postings(spark, snapshot), "url") == rows(newest, "url")
@@ -143,3 +291,5 @@ def test_reprocessing_a_run_replaces_only_its_marts(odd, rules, tmp_path):
     assert others == {name: rows(tables.read(name).where("run_id <> 2")) for name in MARTS}
     again = {name: rows(tables.read(name).where("run_id = 2"), "role") for name in MARTS}
     assert again == {"role_ai_penetration": [("other",)], "ai_premium": [], "role_skill_demand": []}
+    collect.refresh_new_runs(odd.responses(), rules, str(tmp_path))
+    assert rows(tables.read("role_ai_penetration", [2]), "role") == [("other",)]

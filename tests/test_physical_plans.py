@@ -27,6 +27,16 @@ def test_texts_are_read_and_matched_once(plan_of, name):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["top_skills", "showcase_postings", "penetration_chart", "adjusted_ai_premium"]
+)
+def test_roles_are_scored_and_salaries_parsed_once(plan_of, name):
+    plan = plan_of(name)
+    title_keyword, salary_marker = "後端", "電議"
+    assert plan.count(title_keyword) == 1
+    assert plan.count(salary_marker) == (name in ("showcase_postings", "adjusted_ai_premium"))
+
+
 def test_repeated_fetches_are_dropped_before_the_shuffle(plan_of):
     above, below = plan_of("extract_skills").split("Exchange hashpartitioning")
     assert "row_number(), 1, Partial" in below
@@ -44,4 +54,4 @@ def test_a_board_s_pages_are_filtered_in_the_scan_and_parsed_without_python(plan
 
 
 def test_log_lines_are_parsed_once(plan_of):
-    assert plan_of("sighting_history").count("parseJson") == 1
+    assert plan_of("sighting_history").count("$[1]") == 1

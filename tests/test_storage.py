@@ -1,8 +1,10 @@
 import csv
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import PySparkException
 
 from hirelake.analytics import marts
 from hirelake.functions.roles import LABELS
@@ -10,7 +12,7 @@ from hirelake.jobs import intake
 from hirelake.schemas import POSTING_FIELDS
 from hirelake.sources import event_log
 from hirelake.sources.posting_files import read_postings
-from hirelake.storage import files, keyed
+from hirelake.storage import files, partitioned
 from hirelake.storage.marts import MartStore
 from tests.support import assert_same, rows
 
@@ -26,51 +28,68 @@ def read_csv(folder):
 def counters(spark, folder):
     """Tables in which key k with size n has n derived rows."""
     units = "explode(array_repeat(size, size)) AS unit"
-    return keyed.KeyedTables(
+    tables = partitioned.PartitionedTables(
         spark,
         str(folder),
-        key="key",
+        column="bucket",
         main="sizes",
         schemas={"sizes": "key int, size int", "units": "key int, unit int"},
-        derived={"units": lambda stored: stored.selectExpr("key", units)},
+        derived={"units": lambda stored: stored.selectExpr("key", units, "bucket")},
     )
+    return partitioned.KeyedTables("key", tables)
 
 
 def sizes(spark, values):
     return spark.createDataFrame(list(values.items()), "key int, size int")
 
 
-def assert_holds(tables, values):
-    assert rows(tables.read("sizes")) == sorted(values.items())
+def assert_holds(keyed, values):
+    """Both the library and an ordinary Parquet reader see exactly these values."""
     units = [(key, size) for key, size in sorted(values.items()) for _ in range(size)]
-    assert rows(tables.read("units")) == units
-
-
-def test_upserts_behave_like_a_dict_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "COMPACT_EVERY", 3)
-    tables, values, pick = counters(spark, tmp_path), {}, random.Random(6)
-    assert_holds(tables, {})
-    for size in (4, 3, 0, 2, 3, 3, 1):
-        change = {key: pick.randrange(3) for key in pick.sample(range(6), size)}
-        tables.upsert(sizes(spark, change))
+    for name, wanted in (("sizes", sorted(values.items())), ("units", units)):
+        plain = keyed.tables.spark.read.parquet(f"{keyed.tables.folder}/{name}").drop("bucket")
+        assert sorted(rows(keyed.read(name))) == sorted(rows(plain)) == wanted
+
+
+def test_upserts_behave_like_a_dict_while_buckets_grow(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(partitioned.BUCKET_ROWS_SETTING, "2")
+    tables, values, pick = counters(session, tmp_path), {}, random.Random(6)
+    assert rows(tables.read("sizes")) == []
+    for size in (0, 4, 3, 0, 50, 3):
+        change = {key: pick.randrange(3) for key in pick.sample(range(size + 2), size)}
+        tables.upsert(sizes(session, change))
         values |= change
         assert_holds(tables, values)
-    tables.replace(sizes(spark, {9: 1}))
-    assert_holds(tables, {9: 1})
-    assert spark.read.parquet(f"{tmp_path}/sizes").count() == 1
+    assert len(tables.tables.partitions("sizes")) > partitioned.MIN_BUCKETS
+    tables.replace(sizes(session, {9: 0}))
+    assert_holds(tables, {9: 0})
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    def stored_files():
+        return set(tmp_path.glob("*/bucket=*/*.parquet"))
+
+    tables, values = counters(spark, tmp_path), dict.fromkeys(range(99), 1)
+    tables.replace(sizes(spark, values))
+    before = stored_files()
+    tables.upsert(sizes(spark, {5: 0}))
+    assert_holds(tables, values | {5: 0})
+    assert len({path.parent.name for path in before ^ stored_files()}) == 1
 
 
-def test_a_stopped_upsert_is_invisible_and_leaves_stored_files_alone(spark, tmp_path, monkeypatch):
+def test_failed_writes_change_nothing_and_stopped_ones_are_completed(spark, tmp_path, monkeypatch):
     tables = counters(spark, tmp_path)
     tables.replace(sizes(spark, {1: 1, 2: 2}))
-    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    with pytest.raises(PySparkException, match="on purpose"):
+        tables.replace(spark.range(1).selectExpr("1 AS key", "int(raise_error('on purpose')) size"))
+    assert_holds(tables, {1: 1, 2: 2})
+
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(files, "touch", lambda *_: 1 / 0)
+        stopped.setitem(tables.tables.derived, "units", lambda _: 1 / 0)
         tables.upsert(sizes(spark, {1: 2, 5: 1}))
-    assert_holds(tables, {1: 1, 2: 2})
-    tables.upsert(sizes(spark, {2: 0}))
-    assert_holds(tables, {1: 1, 2: 0})
-    assert before == {path: path.stat().st_mtime_ns for path in before}
+    tables.upsert(sizes(spark, {}))
+    assert_holds(tables, {1: 2, 2: 2, 5: 1})
 
 
 def test_csv_keeps_every_text(spark, tmp_path):
@@ -96,6 +115,42 @@ def test_a_mart_is_replaced_in_all_three_forms(spark, odd, tmp_path):
     assert len(order) == mart.count()
 
 
+def test_a_mart_can_be_read_throughout_its_republication(spark, odd, tmp_path):
+    store, name = MartStore(spark, str(tmp_path), "republished"), "role_ai_penetration"
+    mart = store.publish(name, marts.role_ai_penetration(odd.refined()))
+    wanted, n_reads = rows(mart), 0
+    with ThreadPoolExecutor(1) as pool:
+        publishing = pool.submit(lambda: [store.publish(name, mart) for _ in range(5)])
+        while not publishing.done():
+            assert rows(store.read(name)) == rows(spark.table(f"republished.{name}")) == wanted
+            n_reads += 1
+        publishing.result()
+    assert n_reads > 1
+    assert rows(spark.read.parquet(f"{tmp_path}/marts/{name}")) == wanted
+
+
+def test_text_lines_are_numbered_in_order_across_files_and_splits(either_spark, tmp_path):
+    lines = [f"line {number % 7}" * (number % 3) for number in range(600)]
+    (tmp_path / "a.jsonl").write_text("\n".join(lines[:500]) + "\n")
+    (tmp_path / "b.jsonl").write_text("\n".join(lines[500:]) + "\n")
+    either_spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        found = rows(event_log.read_lines(either_spark, str(tmp_path)), "line_id", "line")
+    finally:
+        either_spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(found) == list(enumerate(lines, 1))
+
+
+def test_logged_lines_keep_their_ids_and_later_ones_get_greater_ids(spark, odd, tmp_path):
+    log, records = f"{tmp_path}/log", odd.table("raw_postings").repartition(3)
+    intake.log_postings(records, log, f"{tmp_path}/snapshot")
+    first = sorted(rows(event_log.read_lines(spark, log), "line_id", "line"))
+    intake.log_postings(records, log, f"{tmp_path}/snapshot")
+    second = sorted(rows(event_log.read_segments(spark, log, [2]), "line_id", "line"))
+    assert sorted(rows(event_log.read_lines(spark, log), "line_id", "line")) == first + second
+    assert len(dict(first + second)) == 2 * odd.records().count()
+
+
 def test_postings_survive_the_log_and_earlier_lines_stay(strained_spark, odd, tmp_path):
     log, snapshot = tmp_path / "log", str(tmp_path / "snapshot")
     records = strained_spark.read.parquet(f"{odd.folder}/raw_postings.parquet")

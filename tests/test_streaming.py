@@ -9,13 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from hirelake.analytics.marts import OF_POSTINGS
 from hirelake.jobs import intake
-from hirelake.storage import keyed
+from hirelake.operators import normalize
 from hirelake.storage.marts import MartStore
 from hirelake.streaming import landing, marts, sightings
 from hirelake.streaming.runner import LogStream
 from hirelake.streaming.tables import Ledger
 from tests import made_up
-from tests.support import assert_same, expected
+from tests.support import assert_same, expected, rows, shuffled_rows
 
 
 @pytest.fixture
@@ -102,8 +102,7 @@ def test_daily_sightings(spark, stream, feed, rules, odd_folder):
     assert_same(sightings.daily_role_sightings(spark, stream.output), wanted)
 
 
-def test_marts_withdraw_replaced_versions(spark, stream, feed, rules, odd_folder, monkeypatch):
-    monkeypatch.setattr(keyed, "COMPACT_EVERY", 2)
+def test_marts_withdraw_replaced_versions(spark, stream, feed, rules, odd_folder):
     feed(lambda: marts.maintain_marts(stream, rules))
     current = marts.current_postings(spark, stream.output).read("current_postings")
     wanted = expected(odd_folder, "SELECT line_id, role FROM current_events")
@@ -112,6 +111,37 @@ def test_marts_withdraw_replaced_versions(spark, stream, feed, rules, odd_folder
         assert_same(MartStore(spark, stream.output).read(name), build(current))
 
 
+def test_a_small_batch_does_not_shuffle_a_large_state(spark, odd, stream, rules, tmp_path):
+    template = normalize.nested(odd.refined(), "0L AS line_id", "timestamp '2020' AS event_time")
+    numbered = template.limit(1).selectExpr("*", "explode(sequence(1, 50000)) AS number")
+    state = numbered.selectExpr("* EXCEPT (posting_id, number)", "'104:' || number AS posting_id")
+    current = marts.current_postings(spark, stream.output)
+    current.replace(state)
+
+    edits = (made_up.posting(str(number), title="new") for number in range(10))
+    lines = [made_up.event_line(made_up.at(0), edit) for edit in edits]
+    log = made_up.table("posting_log", [(n, made_up.at(0), line) for n, line in enumerate(lines)])
+    pq.write_table(log, tmp_path / "log.parquet")
+    with shuffled_rows(spark) as per_stage:
+        marts.maintain_marts(stream, rules).awaitTermination()
+    assert 0 < max(per_stage) < 500
+    stored = current.read("current_postings")
+    assert (stored.count(), stored.where("title = 'new'").count()) == (50_001, 10)
+
+
+def test_of_text_lines_with_one_time_the_later_wins(spark, rules, tmp_path):
+    log = tmp_path / "log"
+    log.mkdir()
+    stream = LogStream(spark, str(log), f"{tmp_path}/output", f"{tmp_path}/progress")
+    for name, titles in (("b", "01"), ("a", "23")):
+        edits = (made_up.posting(str(n), title=title) for title in titles for n in range(30))
+        lines = (made_up.event_line(made_up.at(0), edit) for edit in edits)
+        (log / name).write_text("\n".join(lines))
+        marts.maintain_marts(stream, rules, tallies=()).awaitTermination()
+        current = marts.current_postings(spark, stream.output).read("current_postings")
+        assert rows(current, "title") == [(titles[-1],)] * 30
+
+
 def test_the_json_lines_log_can_be_tailed_but_not_with_a_lost_folder(spark, odd, tmp_path):
     log, output = f"{tmp_path}/log", f"{tmp_path}/output"
     stream, appended = LogStream(spark, log, output, f"{tmp_path}/progress"), 0

@@ -2,19 +2,28 @@
 
 import json
 import random
+from dataclasses import replace
+from functools import partial
 
 from hirelake.collection import board104
 from hirelake.jobs import tags as tag_jobs
+from hirelake.plans import audits
+from hirelake.plans.corpus import Corpus
 from hirelake.storage import files
 from hirelake.vocabulary import phrases, tags
 from hirelake.vocabulary.resolvers import model_resolver, spelling_resolver
-from tests.support import rows
+from tests.support import expected, rows
 
 
 def spellings(spark, surfaces):
     return spark.createDataFrame([(surface,) for surface in surfaces], "surface string")
 
 
+def resolution(odd, cache, resolver, output):
+    details = board104.details(odd.table("detail_responses"))
+    return partial(tag_jobs.resolve_unknown, details, odd.taxonomy(), cache, resolver, str(output))
+
+
 def test_spelling_resolver_answers_only_clear_near_misses(spark):
     skills = {"oven": ["hot oven"], "porch": ["porch"], "torch": ["torch"], "kiln": ["kiln", "窯爐"]}
     taxonomy = spark.createDataFrame(skills.items(), "skill_id string, aliases array<string>")
@@ -52,16 +61,44 @@ def test_each_spelling_is_put_to_the_model_once(odd, rules, tmp_path):
         return json.dumps({spelling: {"seive": "sieve"}.get(spelling) for spelling in batch})
 
     files.write_parquet(odd.table("alias_cache"), str(tmp_path), "cache")
-    details, path = board104.details(odd.table("detail_responses")), f"{tmp_path}/cache"
+    path = f"{tmp_path}/cache"
     resolver = model_resolver(complete, rules.skills)
-    outcome = tag_jobs.resolve_unknown(details, odd.taxonomy(), path, resolver)
-    assert rows(outcome, "surface", "outcome") == [("quern", "rejected"), ("seive", "resolved")]
-    assert tag_jobs.resolve_unknown(details, odd.taxonomy(), path, resolver).isEmpty()
+    resolve = resolution(odd, path, resolver, tmp_path)
+    assert rows(resolve(), "surface", "outcome") == [("quern", "rejected"), ("seive", "resolved")]
+    assert resolve().isEmpty()
     assert sorted(asked.read_text().split()) == ["quern", "seive"]
     entry_ids = rows(odd.spark.read.parquet(path), "entry_id")
     assert len(set(entry_ids)) == len(entry_ids) == odd.table("alias_cache").count() + 2
 
 
+def test_a_failed_call_loses_no_other_answer_and_is_retried_only_on_request(odd, rules, tmp_path):
+    def complete(prompt):
+        (spelling,) = json.loads(prompt.splitlines()[-1])["spellings"]
+        return json.dumps({spelling: {"seive": "sieve", "lunch": None, "lo om": "loom"}[spelling]})
+
+    path = f"{tmp_path}/cache"
+    resolver = model_resolver(complete, rules.skills, batch_size=1)
+    resolve = resolution(odd, path, resolver, tmp_path)
+    assert rows(resolve().where("outcome = 'failed'"), "surface") == [("quern",)]
+    assert tag_jobs.read_cache(odd.spark, path).count() == 3
+    assert resolve().isEmpty()
+    assert rows(resolve(retry=True), "surface") == [("quern",)]
+    assert rows(tag_jobs.read_attempts(odd.spark, str(tmp_path)), "resolver") == [("model",)] * 5
+
+
+def test_near_misses_agree_with_the_cached_answers(spark, data_dir):
+    corpus = Corpus(spark, f"{data_dir}/sf0.01")
+    tagged = expected(corpus.folder, "SELECT * FROM canonicalize_skill_tags")
+    known = rows(tagged, "surface", "resolution", "skill_id")
+    asked = rows(audits.resolve_unknown_tags(spark, corpus.folder), "surface")
+    assert asked == [(surface,) for surface, how, _ in known if how in ("miss", "stale")]
+
+    cached = {surface: skill for surface, how, skill in known if how in ("cached", "rejected")}
+    answers = rows(spelling_resolver(corpus.taxonomy())(spellings(spark, cached)))
+    assert len(answers) >= 0.25 * len(cached)
+    assert sum(cached[surface] == skill for surface, skill in answers) >= 0.9 * len(answers)
+
+
 def test_a_rerun_queues_nothing_twice(odd, tmp_path):
     details = board104.details(odd.table("detail_responses"))
     resolved = tags.canonicalize_tags(details, odd.taxonomy(), odd.table("alias_cache"))
@@ -91,3 +128,28 @@ def test_phrases_in_skill_slots_are_found_and_boilerplate_is_not(spark, odd, rul
         ("seive", "synonym", "sieve"),
     }
     assert not {("旅遊",), ("games",), ("snacks",)} & set(rows(found, "phrase"))
+
+
+def test_a_phrase_is_found_in_slots_that_are_all_uncommon(spark, odd, rules):
+    frames = [f"a b c d e before{number} {{}} after{number} f g h" for number in range(300)]
+    texts = [frame.format("Loom") for frame in frames + frames[:60]]
+    texts += [frame.format("slow salt glaze firing") for frame in frames[60:]]
+    postings = spark.createDataFrame(
+        [(str(number), "", text) for number, text in enumerate(texts)],
+        "posting_id string, title string, jd_text string",
+    )
+    found = phrases.discover_skill_phrases(postings, rules, spelling_resolver(odd.taxonomy()))
+    assert rows(found, "phrase", "n_postings") == [("slow salt glaze firing", 240)]
+
+
+def test_skills_taken_out_of_the_dictionary_are_found_again(spark, data_dir):
+    corpus = Corpus(spark, f"{data_dir}/sf0.01")
+    rules = corpus.skill_rules()
+    common = "SELECT skill_id FROM lake_posting_skills GROUP BY 1 HAVING count(*) >= 30"
+    hidden = {skill_id for (skill_id,) in rows(expected(corpus.folder, common))[::5]}
+    poorer = replace(rules, skills=tuple(s for s in rules.skills if s.skill_id not in hidden))
+    resolver = spelling_resolver(corpus.taxonomy())
+    found = rows(phrases.discover_skill_phrases(corpus.postings(), poorer, resolver), "phrase")
+    recovered = {s.skill_id for s in rules.skills if any((alias,) in found for alias in s.aliases)}
+    assert len(recovered & hidden) >= 0.9 * len(hidden)
+    assert len(found) <= 20 * len(hidden)
