@@ -18,12 +18,6 @@ from hirelake.llm import (
 from hirelake.llm.documents import texts
 from hirelake.session import spread
 
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>",
-    "conversations": "conv_id long, turn long, role string, text string",
-}
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
@@ -35,8 +29,8 @@ QUALITY_METADATA = ("floor(log2(coalesce(octet_length(text), 0) + 1))",)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a corpus table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    """Read ``documents``, ``labels``, ``embeddings`` or ``conversations``, with all columns."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
@@ -93,15 +87,16 @@ def sentencepiece_digests(
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The ``packing_manifest`` of all documents."""
-    return packing_manifest(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+    """Each piece's place in the 2,048-token sequences, with a checksum in place of its ids."""
+    pieces = checksummed_pieces(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+    return packing.pack(pieces.drop("ids"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece's place in the 2,048-token sequences, with a checksum of its ids."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most 2,048 token ``ids``, each with its ``ids_crc32``."""
     tokenizer_file = _tokenizer_file(tokenizer_dir, BYTE_BPE_FILE)
     pieces = packing.cut_into_pieces(spread(texts(docs)), tokenizer_file)
-    return packing.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

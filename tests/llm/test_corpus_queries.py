@@ -9,10 +9,16 @@ from hirelake.llm import duckdb_statements, queries
 from tests.llm.made_up import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_same, rows
 
+TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "embeddings": "vec_id long, embedding array<float>",
+}
+
 
 def ask(folder, statement, **results):
     with duckdb.connect() as connection:
-        for name in queries.TABLES.keys() - results.keys():
+        for name in TABLES.keys() - results.keys():
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         for name, result in results.items():
             connection.register(name, result.toArrow())
@@ -85,6 +91,6 @@ def test_every_stage_takes_odd_rows_and_extra_columns(spark, data_dir):
 
 @pytest.mark.usefixtures("tokenizer_dir")
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
-    for name, schema in queries.TABLES.items():
+    for name, schema in TABLES.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
