@@ -8,7 +8,7 @@ ties and repeated rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.llm import exact_dedup, jaccard_join, quality, queries, toxicity
+from hirelake.llm import exact_dedup, jaccard_join, packing, quality, queries, toxicity
 from hirelake.session import fresh_folder
 from hirelake.storage.files import write_parquet
 
@@ -34,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a sequence."""
-    return queries.packing_manifest(docs)
+    """Tokenise the documents and return each piece's ids with its place in a sequence."""
+    return packing.pack(queries.checksummed_pieces(docs))
 
 
 STAGES = [
