@@ -39,7 +39,7 @@ MAX_TERMS = 100_000
 
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
-# Imagined clean documents that hold every term, which keep rare terms from looking certain.
+# Imagined clean uses of every term, which keep rare terms from looking certain.
 _DOUBT = 2
 _COUNTS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
 
@@ -140,7 +140,7 @@ def _features(lexicons: Sequence[Lexicon], choice: Column) -> Column:
 def _learn_lexicons(sample: DataFrame, base_rate: float, max_terms: int) -> list[Lexicon]:
     """The lexicon of the whole sample, followed by one for each fold that leaves the fold out.
 
-    A term's strength is how far the toxic share of its documents lies from the base rate towards 1.
+    A term's strength is how far the toxic share of its uses lies from the base rate towards 1.
     """
 
     def strength(left_out: int | None) -> str:
@@ -163,14 +163,21 @@ def _learn_lexicons(sample: DataFrame, base_rate: float, max_terms: int) -> list
 
 
 def _count_terms(block: pa.RecordBatch) -> dict:
-    """For each term of a block, how many clean and toxic documents of each fold hold it."""
+    """How often each term is used in a block's clean and toxic documents of each fold.
+
+    A use is a distinct word of a document, so a stem gains weight from its different endings.
+    """
     words = split_words(block["text"])
-    terms = terms_of(plain_spellings(words.vocabulary)).dictionary_encode()
-    n_terms = len(terms.dictionary)
-    owners, codes, _ = words.tally(words.codes, len(words.vocabulary))
-    terms_by_word = terms.indices.to_numpy().reshape(-1, len(words.vocabulary))
-    pairs = np.sort(owners * n_terms + terms_by_word[:, codes], axis=None)
-    owners, held = np.divmod(pairs[run_starts(pairs)], n_terms)
+    spellings = plain_spellings(words.vocabulary).dictionary_encode()
+    terms = terms_of(spellings.dictionary).dictionary_encode()
+    n_spellings, n_terms = len(spellings.dictionary), len(terms.dictionary)
+    owners, used, _ = words.tally(spellings.indices.to_numpy()[words.codes], n_spellings)
+
+    # The first row has the whole words. A short word is also its own stems, but counts once.
+    held = terms.indices.to_numpy().reshape(-1, n_spellings)[:, used]
+    counted = held != held[0]
+    counted[0] = True
+    owners, held = np.broadcast_to(owners, held.shape)[counted], held[counted]
 
     columns = (2 * block["fold"].to_numpy() + block["label"].to_numpy()).astype(np.int64)
     counts = np.bincount(columns[owners] * n_terms + held, minlength=len(_COUNTS) * n_terms)
