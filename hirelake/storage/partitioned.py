@@ -133,6 +133,8 @@ class KeyedTables:
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The main rows of some materialized keys. Few keys are found without any shuffle."""
+        if not self.tables.exist():
+            return self.read(self.tables.main)
         stored = self.tables.read(self.tables.main, self._buckets_of(keys, self._n_buckets()))
         return stored.join(self._key_list(keys), self.key, "semi").drop(self.tables.column)
 
