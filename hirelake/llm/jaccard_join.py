@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,20 +104,19 @@ def _classes(docs: DataFrame, width: int) -> DataFrame:
 def _screen(docs: DataFrame, n_shingles: int, width: int, threshold: Threshold) -> DataFrame:
     """The ids of documents that share with all others together as many blocks as one link needs.
 
-    This is the only step that shuffles something per block of every document, so keys travel in
-    packed arrays and cut to 32 bits. A false match merely lets one more document through.
+    This is the only step that shuffles something per block of every document, so keys, cut to 32
+    bits, and the answers travel in packed arrays. A false match merely lets a document through.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = cores + n_shingles // _SHINGLES_PER_SHARD
     deal = partial(_deal_keys, shards=shards, width=width, threshold=threshold)
     parcels = map_blocks(docs, deal, "shard long, keys binary, holders binary", _SCREEN_BLOCK_BYTES)
-    counts = parcels.groupBy("shard").applyInArrow(
-        _count_shared_keys, "doc_id long, band int, needed int, n_shared long"
-    )
-    return sql(
-        "SELECT doc_id FROM $counts GROUP BY doc_id, band, needed HAVING sum(n_shared) >= needed",
-        counts=counts,
-    )
+
+    def report(shard: pa.Table) -> pa.Table:
+        return _report_shared_keys(shard, shards)
+
+    reports = parcels.groupBy("shard").applyInArrow(report, "shard long, n binary, holders binary")
+    return reports.groupBy("shard").applyInArrow(_sharing_enough, "doc_id long")
 
 
 def _deal_keys(block: pa.RecordBatch, shards: int, width: int, threshold: Threshold) -> dict:
@@ -135,35 +135,44 @@ def _deal_keys(block: pa.RecordBatch, shards: int, width: int, threshold: Thresh
     surplus = order[2:][keys[order[2:]] == keys[order[:-2]]]
     own_shard = scramble(holders["doc_id"].astype(np.uint64)) << 32
     keys[surplus] = own_shard[held_by[surplus]] | _KNOWN_SHARED
+    return _parcels((keys >> 32) % shards, keys=keys.astype("<u4"), holders=holders.take(held_by))
 
-    shard = ((keys >> 32) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    parcels = np.split(order, run_starts(shard[order])[1:])
-    return {
-        "shard": [int(shard[parcel[0]]) for parcel in parcels],
-        "keys": [keys[parcel].astype("<u4").tobytes() for parcel in parcels],
-        "holders": [holders.take(held_by[parcel]).tobytes() for parcel in parcels],
-    }
 
-
-def _count_shared_keys(parcels: pa.Table) -> pa.Table:
-    """For each holder in one shard's parcels, how many of its keys there occur again."""
-    keys = np.frombuffer(b"".join(parcels["keys"].to_pylist()), "<u4")
+def _report_shared_keys(parcels: pa.Table, shards: int) -> pa.Table:
+    """Tell each holder's own shard how many of its keys in this shard occur again."""
+    keys = _unpacked(parcels["keys"], "<u4")
     order = np.argsort(keys)
     repeats = np.flatnonzero(np.diff(keys[order]) == 0)
     shared = keys == _KNOWN_SHARED
     shared[order[repeats]] = shared[order[repeats + 1]] = True
 
-    holders = np.frombuffer(b"".join(parcels["holders"].to_pylist()), _HOLDER)[shared]
+    holders = _unpacked(parcels["holders"], _HOLDER)[shared]
     starts = np.union1d(run_starts(holders["doc_id"]), run_starts(holders["band"]))
-    return pa.table(
-        {
-            "doc_id": holders["doc_id"][starts],
-            "band": holders["band"][starts].astype(np.int32),
-            "needed": holders["needed"][starts],
-            "n_shared": np.diff(starts, append=len(holders)),
-        }
-    )
+    counts = np.diff(starts, append=len(holders)).astype("<i4")
+    own_shard = scramble(holders["doc_id"][starts].astype(np.uint64)) % shards
+    schema = pa.schema({"shard": pa.int64(), "n": pa.binary(), "holders": pa.binary()})
+    return pa.table(_parcels(own_shard, n=counts, holders=holders[starts]), schema)
+
+
+def _sharing_enough(reports: pa.Table) -> pa.Table:
+    """The documents whose reports add up to what they need in some band."""
+    holders = _unpacked(reports["holders"], _HOLDER)
+    counts = {name: holders[name].copy() for name in _HOLDER.names}
+    counts["n"] = _unpacked(reports["n"], "<i4")
+    totals = pa.table(counts).group_by(_HOLDER.names, use_threads=False).aggregate([("n", "sum")])
+    return totals.select(["doc_id"]).filter(pc.greater_equal(totals["n_sum"], totals["needed"]))
+
+
+def _parcels(shard: np.ndarray, **columns: np.ndarray) -> dict:
+    """One row for each shard that occurs, with its entries of every column packed as bytes."""
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    entries = np.split(order, run_starts(shard[order]))[1:]
+    packed = {name: [column.take(e).tobytes() for e in entries] for name, column in columns.items()}
+    return {"shard": [int(shard[e[0]]) for e in entries], **packed}
+
+
+def _unpacked(parcels: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels.to_pylist()), dtype)
 
 
 def _sketch(block: pa.RecordBatch, width: int, threshold: Threshold) -> dict:
