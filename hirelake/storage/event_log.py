@@ -45,7 +45,7 @@ def append_events(postings: DataFrame, log: str, receipts: DataFrame | None = No
     segment = segment_name(next_segment(spark, log))
     appended = files.write_json(events, log, f"_{segment}")
     if receipts is not None:
-        files.write_parquet(receipts, f"{log}/_{segment}", "_receipts")
+        receipts.write.parquet(f"{log}/_{segment}/_receipts")
     files.rename(spark, f"{log}/_{segment}", f"{log}/{segment}")
     logger.info("Appended %d events to %s", appended, log)
     return appended

@@ -70,7 +70,7 @@ class PartitionedTables:
         self.finish_pending()
         change = {"partitions": sorted(partitions), "marks": [*marks, _CREATED]}
         if self.exist():
-            files.write_parquet(rows, self.folder, "_pending")
+            rows.write.parquet(f"{self.folder}/_pending", mode="overwrite")
             files.write_note(self.spark, f"{self.folder}/{_READY}", change)
             self.finish_pending()
             return
