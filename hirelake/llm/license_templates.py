@@ -10,6 +10,7 @@ disclaimer in the documentation and/or other materials provided with the distrib
 def _gnu(name: str, version: str) -> tuple[str, ...]:
     return (
         f"Licensed under the GNU {name}, version {version}.",
+        f"GNU {name} Version {version}",
         f"""This program is free software: you can redistribute it and/or modify it under the terms
         of the GNU {name} as published by the Free Software Foundation, either version {version} of
         the License, or (at your option) any later version.""",
@@ -57,8 +58,22 @@ TEMPLATES = {
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at""",
     ),
+    "MPL-1.1": (
+        "Mozilla Public License Version 1.1",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+        "License"); you may not use this file except in compliance with the License. You may obtain
+        a copy of the License at""",
+    ),
+    "GFDL-1.3": (
+        "GNU Free Documentation License Version 1.3",
+        """Permission is granted to copy, distribute and/or modify this document under the terms of
+        the GNU Free Documentation License, Version 1.3 or any later version published by the Free
+        Software Foundation""",
+    ),
+    "GPL-1.0": _gnu("General Public License", "1"),
     "GPL-2.0": _gnu("General Public License", "2"),
     "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.0": _gnu("Library General Public License", "2"),
     "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
     "LGPL-3.0": _gnu("Lesser General Public License", "3"),
     "AGPL-3.0": _gnu("Affero General Public License", "3"),
@@ -68,7 +83,7 @@ TEMPLATES = {
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal.",),
+    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal.", "CC0 1.0 Universal"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
 }

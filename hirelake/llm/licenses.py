@@ -2,6 +2,8 @@
 
 Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors.
 A file without a notice of its own inherits the licence file of its nearest ancestor directory.
+A file gets one licence even if it quotes several, and a licence without a template can pass for a
+close relative that has one, so check ``similarity`` where the difference matters.
 
 Files have ``doc_id``, ``repository``, ``path`` (with ``/``) and ``text``; other columns are not
 read. A null text has no notice. A row whose repository or path is null neither inherits nor passes
@@ -29,7 +31,7 @@ MIN_SIMILARITY = 0.6
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
 # A passage is compared only if it holds one of these. Every template does.
-_CUES = r"(?i)licen[cs]|rights reserved|permission|redistribut|public domain"
+_CUES = r"(?i)licen[cs]|rights reserved|permission|redistribut|public domain|cc0"
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]\w*")
 _LINE_WITHOUT_WORDS = re.compile(r"\n[^\w\n]*(?=\n)")
 # Spellings and verbs that notices use interchangeably.
