@@ -44,9 +44,12 @@ def build_lake(records: DataFrame, rules: Rules, lake: KeyedTables, output: str)
     """Replace the lake with the latest valid records, refined, and quarantine the invalid ones."""
     checked = records if "status" in records.columns else validation.with_status(records)
 
-    def write_postings() -> None:
+    def refined() -> DataFrame:
         postings = latest_postings(validation.accepted(checked, "record_id"))
-        lake.replace(normalize.nested(normalize.refine(postings, rules)), about=records.count())
+        return normalize.nested(normalize.refine(postings, rules))
+
+    def write_postings() -> None:
+        lake.replace(*together(records.sparkSession, refined, records.count))
 
     def write_quarantine() -> None:
         files.write_parquet(validation.rejected(checked), output, RECORD_QUARANTINE)
