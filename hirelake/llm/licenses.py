@@ -140,8 +140,11 @@ def match_notices(
     index = TemplateIndex(templates, min_similarity)
 
     def match(block: pa.RecordBatch) -> dict:
-        cued = pc.if_else(pc.match_substring_regex(block["text"], _CUES), block["text"], None)
-        found = [index.identify(text) if text else (None, None) for text in cued.to_pylist()]
+        cued = pc.match_substring_regex(block["text"], _CUES).to_pylist()
+        found = [
+            index.identify(text.as_py()) if has_cue else (None, None)
+            for text, has_cue in zip(block["text"], cued)
+        ]
         described = dict(zip(block.column_names, block.columns))
         return described | dict(zip(("license", "similarity"), zip(*found)))
 

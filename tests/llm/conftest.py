@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from hirelake.llm import blocks
 from hirelake.llm.queries import BYTE_BPE_FILE, SENTENCEPIECE_FILE
 
 
@@ -18,3 +19,10 @@ def bpe_file(tokenizer_dir):
 @pytest.fixture(scope="session")
 def piece_file(tokenizer_dir):
     return f"{tokenizer_dir}/{SENTENCEPIECE_FILE}"
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Cut batches every few rows, so that most blocks are slices from the middle of one."""
+    cut = blocks._cut
+    monkeypatch.setattr(blocks, "_cut", lambda batch, _: cut(batch, 500))

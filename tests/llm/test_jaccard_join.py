@@ -49,6 +49,7 @@ def test_components_equal_those_of_all_pairs(spark, width, percent):
     assert set(rows(found)) == brute_force(corpus(), width, percent)
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_no_link_is_lost_when_crowds_are_sliced_and_keys_are_hot(strained_spark, monkeypatch):
     monkeypatch.setattr(link_check, "SLICE_WEIGHT", 6 * link_check.DOCUMENT_WEIGHT)
     found = jaccard_join.near_duplicates(documents(strained_spark, corpus()))

@@ -38,6 +38,7 @@ def test_a_notice_is_found_anywhere_in_a_long_text(notice, name):
     assert INDEX.identify(f"{filler}\n{notice}\n{filler}")[0] == name
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_files_inherit_from_the_nearest_directory_above(either_spark):
     tree = [
         ("r", "LICENSE", MIT_FILE, "MIT", "license_file", "LICENSE"),

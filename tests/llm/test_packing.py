@@ -45,6 +45,7 @@ def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
         ByteBpe(Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8"))
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_only_long_documents_are_cut_and_the_first_piece_is_the_short_one(
     spark, bpe_file, library_ids
 ):
@@ -85,6 +86,7 @@ def test_lengths_that_fit_no_sequence_get_no_place(spark):
     }
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_sequences_hold_every_document_whole(spark, bpe_file, library_ids):
     pick = random.Random(2)
     docs = list(enumerate(prose(pick, pick.randrange(60)) for _ in range(200)))

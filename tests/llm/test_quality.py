@@ -56,6 +56,7 @@ def test_interactions_learn_what_no_linear_model_can():
     assert machine.probabilities(cases) == pytest.approx([0, 1, 1, 0], abs=0.05)
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_held_out_accuracy(labelled, model):
     unseen = labelled[0].where("doc_id >= 400")
     kept = quality.drop_low_quality(unseen, model)

@@ -72,9 +72,10 @@ def test_pieces_point_at_what_they_were_normalised_from(piece_file):
     ]
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_odd_rows_make_the_round_trip(spark, piece_file):
     library = SentencePieceProcessor(model_file=piece_file)
-    docs = [*enumerate(ODD_TEXTS), (None, "no id"), (5, "x")]
+    docs = [*enumerate(ODD_TEXTS), *enumerate(tricky_texts()[-400:]), (None, "no id"), (5, "x")]
     wanted = Counter(
         (doc_id, tuple(ids), library.decode(ids), library.decode(ids))
         for doc_id, text in docs

@@ -33,6 +33,7 @@ def model(labelled):
     return toxicity.fit(*labelled)
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_a_lexicon_is_learnt_and_held_out_documents_are_judged_by_it(labelled, model):
     unseen = labelled[0].where("doc_id >= 600")
     kept = toxicity.drop_toxic(unseen, model)
