@@ -26,6 +26,8 @@ from hirelake.session import materialize
 # Queries visit the segments in blocks, which are broadcast only while all together stay small.
 BLOCK_QUERIES = 256
 MAX_BROADCAST_NUMBERS = 4_000_000
+# Pivots are chosen among this many times as many vectors.
+SAMPLE_PER_PIVOT = 3
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class PermutationIndex:
 def build_index(
     vectors: DataFrame, n_pivots: int = 1024, prefix: int = 128, segment_rows: int = 4096
 ) -> PermutationIndex:
-    """Index every vector of the commonest length. Pivots are ``n_pivots`` hash-drawn vectors."""
+    """Index every vector of the commonest length. Pivots come from a bounded, hash-drawn sample."""
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -60,9 +62,10 @@ def build_index(
 
     # Drawing by the hash of the vector itself keeps its copies from crowding out other pivots.
     hashed = usable.select(F.xxhash64("embedding").alias("draw"), "embedding")
-    draws = hashed.select("draw").distinct().orderBy("draw").limit(n_pivots)
+    draws = hashed.select("draw").distinct().orderBy("draw").limit(SAMPLE_PER_PIVOT * n_pivots)
     drawn = hashed.join(F.broadcast(draws), "draw").groupBy("draw").agg(F.min("embedding"))
-    points = _matrix(drawn.toArrow().sort_by("draw").column(1), length)
+    sample = _matrix(drawn.toArrow().sort_by("draw").column(1), length)
+    points = _spread_out(sample, min(n_pivots, math.ceil(len(sample) / 2)))
     pivots = Pivots(points, min(prefix, math.ceil(len(points) / 2)))
 
     def post(segment: pa.Table) -> pa.Table:
@@ -91,7 +94,8 @@ def search(
 
     ``score`` is the distance in double precision; ties go to the smaller id. A query never finds
     its own id. Of each segment the best ``rerank_share``, and at least ``min_rerank`` rows, are
-    reranked, so a share of 1 is brute force.
+    reranked, so a share of 1 is brute force. That is no cap: the shortlist doubles for as long as
+    its worse half still holds several of the nearest, as it does inside a crowd of near copies.
     """
     pivots, length = index.pivots, index.pivots.points.shape[1]
     queries = _usable(queries).where(F.size("embedding") == length)
@@ -148,7 +152,7 @@ def footrule_distances(segment: dict[str, np.ndarray], query_pivots: np.ndarray)
 
 
 def _search_segment(pair: dict[str, np.ndarray], k: int, depth: int) -> pa.RecordBatch:
-    """The ``k`` nearest in one segment, among the first ``depth`` by footrule, for one block."""
+    """The ``k`` nearest in one segment, from ``depth`` rows by footrule on, for one block."""
     ids, query_ids = pair["ids"], pair["query_ids"]
     vectors = pair["vectors"].reshape(len(ids), -1)
     queries = (pair[name].reshape(len(query_ids), -1) for name in ("query_vectors", "query_pivots"))
@@ -156,15 +160,36 @@ def _search_segment(pair: dict[str, np.ndarray], k: int, depth: int) -> pa.Recor
     for query_id, vector, query_pivots in zip(query_ids, *queries):
         # Rows are in the order of their ids, which therefore break ties.
         order = footrule_distances(pair, query_pivots) * len(ids) + np.arange(len(ids))
-        rows = np.argpartition(order, min(depth, len(ids)) - 1)[:depth]
-        rows = rows[ids[rows] != query_id]
-        scores = np.sqrt(np.square(vectors[rows] - vector).sum(axis=1))
-        best = np.lexsort((rows, scores))[:k]
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+        ranked = np.sort(order.astype(np.int64)) % len(ids)
+        rows, scores = _rerank(vectors, vector, ranked[ids[ranked] != query_id], k, depth)
+        found.append((np.full(len(rows), query_id), ids[rows], scores))
     columns = [np.concatenate(column) for column in zip(*found)]
     return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
+def _rerank(
+    vectors: np.ndarray, query: np.ndarray, ranked: np.ndarray, k: int, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` nearest among the leading ``ranked`` rows, and their distances."""
+    while True:
+        rows = ranked[:depth]
+        scores = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
+        best = np.lexsort((rows, scores))[:k]
+        if depth >= len(ranked) or np.count_nonzero(best >= depth // 2) <= k // 10:
+            return rows[best], scores[best]
+        depth *= 2
+
+
+def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
+    """Draw points as k-means++ does. A crowd of near copies would fill whole prefixes otherwise."""
+    random, lengths = np.random.default_rng(0), np.square(sample).sum(axis=1)
+    gaps, chosen = np.full(len(sample), np.inf), []
+    for _ in range(count):
+        chosen.append(pick := np.argmax(gaps / random.exponential(size=len(sample))))
+        gaps = np.minimum(gaps, lengths + lengths[pick] - 2 * (sample @ sample[pick]))
+    return sample[chosen]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """One row per id, of those whose vector is finite and not zero. NaN sorts above infinity."""
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(

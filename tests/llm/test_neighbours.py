@@ -15,13 +15,21 @@ def table(spark, vectors):
     return spark.createDataFrame(pa.table(columns, ["vec_id", "embedding"]))
 
 
-@pytest.mark.parametrize("clustered", [False, True])
-def test_recall_against_brute_force(spark, clustered, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 25)
-    monkeypatch.setattr(neighbours, "MAX_BROADCAST_NUMBERS", 10**6 * clustered)
+def points(shape):
     draw = np.random.default_rng(1)
-    centres = 3 * clustered * draw.normal(size=(8, 64))[draw.integers(8, size=8_000)]
-    matrix = (centres + draw.normal(size=(8_000, 64))).astype(np.float32).astype(np.float64)
+    matrix = draw.normal(size=(8_000, 64))
+    if shape == "clustered":
+        matrix += 3 * draw.normal(size=(8, 64))[draw.integers(8, size=8_000)]
+    if shape == "a third near copies":
+        matrix[::3] = matrix[1] + 0.01 * matrix[::3]
+    return matrix.astype(np.float32).astype(np.float64)
+
+
+@pytest.mark.parametrize("shape", ["even", "clustered", "a third near copies"])
+def test_recall_against_brute_force(spark, shape, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 25)
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_NUMBERS", 10**6 * (shape != "even"))
+    matrix = points(shape)
     vectors = table(spark, enumerate(matrix.tolist()))
     index, queries = neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0")
     result = neighbours.search(index, queries)
