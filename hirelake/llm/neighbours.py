@@ -19,10 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hirelake.llm.blocks import offsets_of
 from hirelake.session import materialize
 
+# What the narrow numbers of a posting can hold, with room for unevenly dealt segments.
+MAX_PREFIX = 128
+MAX_SEGMENT_ROWS = 25_000
 # Queries visit the segments in blocks, which are broadcast only while all together stay small.
 BLOCK_QUERIES = 256
 MAX_BROADCAST_NUMBERS = 4_000_000
@@ -32,7 +37,7 @@ SAMPLE_PER_PIVOT = 3
 
 @dataclass(frozen=True)
 class Pivots:
-    """The reference points, and how many of the nearest represent a vector."""
+    """The pivots' points, and how many of the nearest represent a vector."""
 
     points: np.ndarray
     prefix: int
@@ -55,6 +60,8 @@ def build_index(
     vectors: DataFrame, n_pivots: int = 1024, prefix: int = 128, segment_rows: int = 4096
 ) -> PermutationIndex:
     """Index every vector of the commonest length. Pivots come from a bounded, hash-drawn sample."""
+    if prefix > MAX_PREFIX or segment_rows > MAX_SEGMENT_ROWS:
+        raise ValueError(f"The limits are {MAX_PREFIX} pivots and {MAX_SEGMENT_ROWS} rows.")
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -68,18 +75,21 @@ def build_index(
     points = _spread_out(sample, min(n_pivots, math.ceil(len(sample) / 2)))
     pivots = Pivots(points, min(prefix, math.ceil(len(points) / 2)))
 
+    # Vectors keep the type that they came in, and a posting takes three bytes.
+    schema = StructType.fromDDL(
+        f"""ids array<long>, vectors {usable.schema["embedding"].dataType.simpleString()},
+            list_starts array<long>, rows array<short>, places array<byte>"""
+    )
+    arrow_schema = to_arrow_schema(schema)
+
     def post(segment: pa.Table) -> pa.Table:
         ids, matrix, nearest = _represent(segment, pivots)
         rows, places = np.divmod(np.argsort(nearest, axis=None, kind="stable"), pivots.prefix)
         list_starts = offsets_of(np.bincount(nearest.ravel(), minlength=len(points)))
-        postings = {"rows": rows.astype(np.int32), "places": places.astype(np.int16)}
-        return _one_row(ids=ids, vectors=matrix, list_starts=list_starts, **postings)
+        columns = {"list_starts": list_starts, "rows": rows, "places": places}
+        return _one_row(ids=ids, vectors=matrix, **columns).cast(arrow_schema)
 
-    segments = _dealt(usable, math.ceil(n_rows / segment_rows)).applyInArrow(
-        post,
-        """ids array<long>, vectors array<double>, list_starts array<long>, rows array<int>,
-           places array<short>""",
-    )
+    segments = _dealt(usable, math.ceil(n_rows / segment_rows)).applyInArrow(post, schema)
     return PermutationIndex(pivots, materialize(segments))
 
 
@@ -199,6 +209,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
         AND greatest(array_max(embedding), -array_min(embedding)) < double('infinity')
         """
     )
+    if vectors.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return rows
     return materialize(rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
 
 
