@@ -5,7 +5,7 @@ training features use the lexicon of the other folds, so the trees see it as the
 texts. The trees learn from all folds but one, which is kept for the calibration.
 
 Scoring reads every whole text once and shuffles nothing. A null text scores like an empty one, and
-repeated rows get equal scores. With too few examples of either class to fill the folds, every text
+repeated rows get equal scores. If fewer than three folds hold examples of both classes, every text
 scores the share of toxic examples, or 0 if there are no examples.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.blocks import block_column, map_blocks
@@ -30,7 +30,7 @@ from hirelake.llm.toxicity_features import (
     plain_spellings,
     terms_of,
 )
-from hirelake.llm.words import run_starts, split_words
+from hirelake.llm.words import split_words
 from hirelake.session import materialize
 
 THRESHOLD = 0.7
@@ -38,7 +38,7 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 100_000
 
 _FOLDS = 5
-_CALIBRATION_FOLD = 0
+_LEAST_MIXED_FOLDS = 3
 # Imagined clean uses of every term, which keep rare terms from looking certain.
 _DOUBT = 2
 _COUNTS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
@@ -68,14 +68,15 @@ def fit(
     """
     sample = training_sample(docs, labels, "toxic", max_training_rows)
     sample = sample.withColumn("example", F.xxhash64("text"))
-    dealt = F.row_number().over(Window.partitionBy("label").orderBy("example")) % _FOLDS
-    folds = materialize(sample.select("example", "label", dealt.alias("fold")))
-    n_toxic, n_examples = folds.selectExpr("count_if(label = 1)", "count(*)").first()
-    base_rate = n_toxic / max(n_examples, 1)
-    if min(n_toxic, n_examples - n_toxic) < _FOLDS:
+    sample = sample.withColumn("fold", F.pmod("example", F.lit(_FOLDS)))
+    sizes = np.zeros((_FOLDS, 2))
+    for fold, label, n in sample.groupBy("fold", "label").count().collect():
+        sizes[fold, label] = n
+    base_rate = float(sizes[:, 1].sum() / max(sizes.sum(), 1))
+    mixed_folds = np.flatnonzero(sizes.all(axis=1))
+    if len(mixed_folds) < _LEAST_MIXED_FOLDS:
         return ToxicityModel(base_rate)
 
-    sample = sample.join(F.broadcast(folds.drop("label")), "example")
     lexicon, *out_of_fold = _learn_lexicons(sample, base_rate, max_terms)
     features = _features(out_of_fold, F.col("fold")).alias("features")
     # A few numbers per example are too little work to spread, and a fixed order fixes the trees.
@@ -92,9 +93,11 @@ def fit(
         checkpointInterval=-1,
         seed=0,
     )
-    trees = booster.fit(examples.where(F.col("fold") != _CALIBRATION_FOLD))
-    unseen = _with_vote(examples.where(F.col("fold") == _CALIBRATION_FOLD), trees, "features", "vote")
-    return ToxicityModel(base_rate, lexicon, trees, IsotonicRegression(featuresCol="vote").fit(unseen))
+    calibrating = F.col("fold") == int(mixed_folds[0])
+    trees = booster.fit(examples.where(~calibrating))
+    votes = _with_vote(examples.where(calibrating), trees, "features", "vote")
+    calibration = IsotonicRegression(featuresCol="vote").fit(votes)
+    return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
 def with_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -114,7 +117,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return with_score(docs, model, score).where(F.col(score) < threshold).drop(score)
 
 
-def _with_vote(rows: DataFrame, trees: GBTClassificationModel, features: str, vote: str) -> DataFrame:
+def _with_vote(
+    rows: DataFrame, trees: GBTClassificationModel, features: str, vote: str
+) -> DataFrame:
     """Add the trees' uncalibrated probability."""
     trees = trees.copy().setFeaturesCol(features).setProbabilityCol(vote)
     voted = trees.setRawPredictionCol("").setPredictionCol("").transform(rows)
@@ -158,7 +163,8 @@ def _learn_lexicons(sample: DataFrame, base_rate: float, max_terms: int) -> list
         *(f"{strength(fold)} AS without_{fold}" for fold in range(_FOLDS)),
     )
     telling = rated.where(F.greatest(*rated.columns[1:]) >= min(STRENGTH_TIERS))
-    terms, *strengths = telling.orderBy(F.desc("overall"), "term").limit(max_terms).toArrow().columns
+    strongest = telling.orderBy(F.desc("overall"), "term").limit(max_terms)
+    terms, *strengths = strongest.toArrow().columns
     return [Lexicon(terms.combine_chunks(), column.to_numpy()) for column in strengths]
 
 
