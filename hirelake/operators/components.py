@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.sqltext import sql
 from hirelake.operators.skew import attach
-from hirelake.session import materialize
+from hirelake.session import fresh_folder, materialize
+from hirelake.storage.files import write_parquet
 
 # Passes that rank the nodes alike pull a whole shallow component onto its first node.
 _PASSES_PER_RANKING = 3
@@ -20,10 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of passes grows with the logarithm of the largest component.
     """
     edges = materialize(edges.select("a", "b"))
+    folder = fresh_folder(edges.sparkSession, "components")
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_leaders(edges, len(merges) // _PASSES_PER_RANKING)))
-        edges = materialize(_contract(edges, merges[-1]))
+        # A checkpoint would inherit the joins' size estimate, whose digits triple with every pass
+        # until planning stalls. A written table starts again from its real size.
+        edges = write_parquet(_contract(edges, merges[-1]), folder, f"edges-{len(merges)}")
 
     roots = merges.pop().toDF("node", "root")
     for leaders in reversed(merges):
