@@ -39,10 +39,14 @@ def _hot_among(counts: DataFrame, keys: Sequence[str], n_rows: str) -> DataFrame
     return counts.where(f"{n_rows} > {most}").selectExpr(*keys, parts)
 
 
+def broadcast_rows(rows: DataFrame) -> int:
+    """How many narrow rows may be sent to every executor."""
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a narrow, materialized table is short enough to send to every executor."""
-    most = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return table.count() <= int(most)
+    return table.count() <= broadcast_rows(table)
 
 
 def attach(
