@@ -1,14 +1,16 @@
 """Tables of documents: rows with an integer ``doc_id``, a ``text`` and any other columns."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.skew import fits_broadcast
+from hirelake.operators.skew import broadcast_rows, fits_broadcast
 from hirelake.session import materialize
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
+_BLOOM_BITS_PER_ID = 3
+
 
 def texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with a null text as the empty one."""
@@ -24,10 +26,33 @@ def unused_name(docs: DataFrame, name: str) -> str:
 
 
 def filter_by_id(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
-    """Keep or drop the documents with the given ids. A short list is applied during the scan."""
+    """Keep or drop the documents with the given ids. A null id is never among them.
+
+    A short list is applied during the scan. Of a long one a Bloom filter is, so that only the
+    listed documents and the filter's false matches are shuffled for the exact answer.
+    """
     ids = materialize(ids.select("doc_id"))
-    ids = (F.broadcast(ids) if fits_broadcast(ids) else ids).toDF(unused_name(docs, "listed_id"))
-    return docs.join(ids, F.col("doc_id") == F.col(ids.columns[0]), "semi" if keep else "anti")
+    listed, how = unused_name(docs, "listed_id"), "semi" if keep else "anti"
+    is_listed = F.col("doc_id") == F.col(listed)
+    if fits_broadcast(ids):
+        return docs.join(F.broadcast(ids.toDF(listed)), is_listed, how)
+
+    bloom, may_be_listed = _bloom_filter(ids, listed)
+    decided = docs.join(bloom, may_be_listed, "semi").join(ids.toDF(listed), is_listed, how)
+    return decided if keep else decided.union(docs.join(bloom, may_be_listed, "anti"))
+
+
+def _bloom_filter(ids: DataFrame, name: str) -> tuple[DataFrame, Column]:
+    """As many 64-bit words as may be broadcast, in the column ``name``, and the test for an id."""
+    word = f"pmod(xxhash64(bigint(doc_id)), {max(broadcast_rows(ids), 1)})"
+    bits = " | ".join(
+        f"shiftleft(1L, hash({number}, bigint(doc_id)) & 63)"
+        for number in range(_BLOOM_BITS_PER_ID)
+    )
+    words = ids.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    bloom = F.broadcast(materialize(words.select(F.struct("word", "bits").alias(name))))
+    test = f"doc_id IS NOT NULL AND {word} = {name}.word AND (({bits}) & ~{name}.bits) = 0"
+    return bloom, F.expr(test)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
