@@ -166,9 +166,16 @@ def _sharing_enough(reports: pa.Table) -> pa.Table:
 def _parcels(shard: np.ndarray, **columns: np.ndarray) -> dict:
     """One row for each shard that occurs, with its entries of every column packed as bytes."""
     order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-    entries = np.split(order, run_starts(shard[order]))[1:]
-    packed = {name: [column.take(e).tobytes() for e in entries] for name, column in columns.items()}
-    return {"shard": [int(shard[e[0]]) for e in entries], **packed}
+    starts = run_starts(shard[order])
+    packed = {name: _packed(column.take(order), starts) for name, column in columns.items()}
+    return {"shard": shard[order[starts]].astype(np.int64), **packed}
+
+
+def _packed(entries: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The entries' bytes, cut before each start. The cost does not grow with the number of cuts."""
+    borders = pa.array(np.append(starts, len(entries)) * entries.itemsize, pa.int32())
+    buffers = [None, borders.buffers()[1], pa.py_buffer(entries.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
 def _unpacked(parcels: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
