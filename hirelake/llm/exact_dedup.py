@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.documents import ASCII_SPACE, unused_name
+from hirelake.llm.documents import ASCII_SPACE, filter_by_id, unused_name
 from hirelake.session import materialize
 
 COUNTERS = 4096
@@ -25,7 +25,45 @@ COUNTERS = 4096
 
 def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
-    entries = _entries(docs)
+    return _settle(_entries(docs), counters).selectExpr(
+        "claim.doc_id",
+        "winner.doc_id AS keep_id",
+        "group_size",
+        "kept",
+        "lower(hex(digest)) AS text_sha256",
+    )
+
+
+def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
+    """The rows that stay, with all their columns whatever these are called.
+
+    The losers are found among the digests and dropped by id, so the texts stay where they are.
+    Only rows that their id does not decide, since it is null or shared with a row of the other
+    fate, are shuffled with their texts.
+    """
+    settled = materialize(_settle(_entries(docs), counters).select("digest", "claim", "kept"))
+    fates = settled.groupBy("claim.doc_id").agg(
+        F.bool_or("kept").alias("some_stay"), F.bool_and("kept").alias("all_stay")
+    )
+    losing = materialize(fates.where("NOT all_stay"))
+    unbeaten = filter_by_id(docs.where("doc_id IS NOT NULL"), losing, keep=False)
+    undecided = filter_by_id(docs, losing.where("some_stay"), keep=True)
+    undecided = undecided.union(docs.where("doc_id IS NULL"))
+    return unbeaten.union(_winning_rows(undecided, settled.where("kept")))
+
+
+def _winning_rows(docs: DataFrame, winners: DataFrame) -> DataFrame:
+    """One row for each of the winners' (``digest``, ``claim``) that the documents hold."""
+    digest, winner, place = (unused_name(docs, name) for name in ("digest", "winner", "place"))
+    order = Window.partitionBy(digest).orderBy(_claim(), "text")
+    ranked = docs.withColumn(digest, _digest()).withColumn(place, F.row_number().over(order))
+    winners = winners.select(F.struct("digest", "claim").alias(winner))
+    wins = (F.col(winner)["digest"] == F.col(digest)) & (F.col(winner)["claim"] == _claim())
+    return ranked.where(F.col(place) == 1).join(winners, wins, "semi").drop(digest, place)
+
+
+def _settle(entries: DataFrame, counters: int) -> DataFrame:
+    """Add to each entry its digest's ``winner`` and ``group_size``, and whether it is ``kept``."""
     routed = entries.join(F.broadcast(heavy_winners(entries, counters)), "digest", "left")
     beaten = F.coalesce(F.col("claim") != F.col("winner"), F.lit(False))
 
@@ -38,27 +76,7 @@ def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
             "kept": F.row_number().over(group.orderBy("claim")) == 1,
         }
     )
-    return settled_early.unionByName(shuffled).selectExpr(
-        "claim.doc_id",
-        "winner.doc_id AS keep_id",
-        "group_size",
-        "kept",
-        "lower(hex(digest)) AS text_sha256",
-    )
-
-
-def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The rows that stay, with all their columns whatever these are called."""
-    digest, winner, place = (unused_name(docs, name) for name in ("digest", "winner", "place"))
-    winners = heavy_winners(_entries(docs), counters).select("digest", "winner")
-    contenders = (
-        docs.withColumn(digest, _digest())
-        .join(F.broadcast(winners.toDF(digest, winner)), digest, "left")
-        .where(F.col(winner).isNull() | (F.col(winner) == _claim()))
-    )
-    order = Window.partitionBy(digest).orderBy(_claim(), "text")
-    ranked = contenders.withColumn(place, F.row_number().over(order))
-    return ranked.where(F.col(place) == 1).drop(digest, winner, place)
+    return settled_early.unionByName(shuffled)
 
 
 def heavy_winners(entries: DataFrame, counters: int) -> DataFrame:

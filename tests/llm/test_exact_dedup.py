@@ -46,6 +46,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows(kept) == rows(with_clashing_columns(winners))
 
 
+def test_rows_that_share_or_lack_an_id_are_told_apart_by_their_texts(either_spark):
+    pick = random.Random(2)
+    ids = [None, None, *range(60)]
+    docs = [(pick.choice(ids), f"{pick.randrange(90)}{' ' * (n % 3)}") for n in range(200)]
+    kept = exact_dedup.drop_copies(documents(either_spark, docs), counters=8)
+    assert Counter(rows(kept)) == Counter(members[0] for members in groups_of(docs).values())
+
+
 def test_summaries_find_every_digest_above_their_bound(spark):
     digest = "binary(string(IF(id % 6 < 2, id % 6, id))) AS digest"
     entries = spark.range(0, 30_000, numPartitions=5).selectExpr(digest)
