@@ -74,14 +74,20 @@ def pack(
     """Set ``sequence_id`` and ``offset`` for rows with a ``length`` from 1 to ``capacity``.
 
     Both are null for any other row. Other columns pass through, and only lengths climb the tree.
+    A full piece is a sequence by itself, and is settled where it lies.
     """
     item = unused_name(pieces, "item")
     numbered = pieces.withColumn(item, F.monotonically_increasing_id())
     numbered = materialize(numbered.drop("sequence_id", "offset"))
-    fitting = numbered.where(F.col("length").between(1, capacity))
-    items = fitting.selectExpr(f"{item} AS item", "bigint(length) AS size")
+    is_full = F.col("length").eqNullSafe(capacity)
+    full = numbered.where(is_full).selectExpr("*", f"{item} AS sequence_id", "0L AS offset")
+
+    fitting = numbered.where(F.col("length").between(1, capacity - 1))
+    items = materialize(fitting.selectExpr(f"{item} AS item", "bigint(length) AS size"))
     places = _place(items, capacity, items_per_partition, level=0)
-    return numbered.join(places.toDF(item, "sequence_id", "offset"), item, "left").drop(item)
+    places = places.toDF(item, "sequence_id", "offset")
+    placed = numbered.where(~is_full).join(places, item, "left")
+    return full.drop(item).union(placed.drop(item))
 
 
 def build_sequences(

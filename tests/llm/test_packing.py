@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from hirelake.llm import packing
 from hirelake.llm.byte_bpe import SETTLED_RANGES, ByteBpe
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import rows, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +74,13 @@ def test_the_tree_merges_the_residue_of_many_partitions(spark):
     assert set(rows(placed, "item", "size")) == {("own item", "own size")}
 
 
+def test_full_pieces_are_sequences_of_their_own_and_are_not_shuffled(spark):
+    pieces = spark.range(2_000).selectExpr("IF(id < 20, 5, 10) AS length")
+    with shuffled_rows(spark) as shuffled:
+        assert count_gapless_sequences(packing.pack(pieces, 10), 10) == 1_990
+    assert max(shuffled) <= 20
+
+
 def test_packing_ends_when_nothing_fits_together(spark):
     pieces = spark.range(300).selectExpr("60 AS length")
     assert count_gapless_sequences(packing.pack(pieces, 100, items_per_partition=20), 100) == 300
