@@ -3,6 +3,8 @@
 Spark cuts Arrow batches by rows. Working memory follows bytes, so tasks cut them again.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -30,6 +32,7 @@ def map_blocks(
         for batch in batches:
             for block in _cut(batch, block_bytes):
                 yield pa.RecordBatch.from_pydict(compute(block), arrow_schema)
+            release_memory()
 
     return rows.mapInArrow(over_blocks, schema)
 
@@ -41,12 +44,25 @@ def block_column(
 
     def over_blocks(rows: pa.Array) -> pa.Array:
         blocks = _cut(pa.RecordBatch.from_struct_array(rows), BLOCK_BYTES)
-        return pa.concat_arrays([compute(block) for block in blocks])
+        column = pa.concat_arrays([compute(block) for block in blocks])
+        release_memory()
+        return column
 
     inputs = F.struct(F.expr("coalesce(text, '')").alias("text"), *others)
     return F.arrow_udf(over_blocks, result_type)(inputs)
 
 
+def release_memory() -> None:
+    """Hand freed working memory back to the system.
+
+    Spark reuses Python workers, and both Arrow's allocator and glibc's hold on to what was freed,
+    so every idle worker would otherwise stay as large as its heaviest task made it.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.sqltext import sql
-from hirelake.llm.blocks import map_blocks, offsets_of
+from hirelake.llm.blocks import map_blocks, offsets_of, release_memory
 from hirelake.llm.documents import filter_by_id, one_row_per_id, texts
 from hirelake.llm.link_check import linked_components
 from hirelake.llm.parity_sketch import Threshold, shingle_sets
@@ -36,7 +36,6 @@ PERCENT = 80
 
 # A shard of the screen receives about one key for every two shingles.
 _SHINGLES_PER_SHARD = 3_000_000
-_SCREEN_BLOCK_BYTES = 4 << 20
 _HOLDER = np.dtype([("doc_id", "<i8"), ("band", "u1"), ("needed", "<i4")])
 _KNOWN_SHARED = 0
 
@@ -110,10 +109,12 @@ def _screen(docs: DataFrame, n_shingles: int, width: int, threshold: Threshold)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = cores + n_shingles // _SHINGLES_PER_SHARD
     deal = partial(_deal_keys, shards=shards, width=width, threshold=threshold)
-    parcels = map_blocks(docs, deal, "shard long, keys binary, holders binary", _SCREEN_BLOCK_BYTES)
+    parcels = map_blocks(docs, deal, "shard long, keys binary, holders binary")
 
     def report(shard: pa.Table) -> pa.Table:
-        return _report_shared_keys(shard, shards)
+        answers = _report_shared_keys(shard, shards)
+        release_memory()
+        return answers
 
     reports = parcels.groupBy("shard").applyInArrow(report, "shard long, n binary, holders binary")
     return reports.groupBy("shard").applyInArrow(_sharing_enough, "doc_id long")
