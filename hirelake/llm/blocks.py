@@ -1,6 +1,7 @@
 """Running numpy and Arrow code over blocks of texts whose size in bytes is bounded.
 
-Spark cuts Arrow batches by rows. Working memory follows bytes, so tasks cut them again.
+Working memory follows bytes, not rows. So Spark is asked for small Arrow batches, unless the
+session has chosen their size itself, and tasks cut whatever arrives into blocks.
 """
 
 import ctypes
@@ -17,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES = 2 * BLOCK_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_blocks(
@@ -34,20 +37,25 @@ def map_blocks(
                 yield pa.RecordBatch.from_pydict(compute(block), arrow_schema)
             release_memory()
 
+    _bound_batches(rows)
     return rows.mapInArrow(over_blocks, schema)
 
 
 def block_column(
-    compute: Callable[[pa.RecordBatch], pa.Array], result_type: str, *others: Column
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], pa.Array],
+    result_type: str,
+    *others: Column,
 ) -> Column:
-    """A column computed from blocks that hold ``text`` (null as empty) and the ``others``."""
+    """A column for ``rows``, from blocks that hold ``text`` (null as empty) and the ``others``."""
 
-    def over_blocks(rows: pa.Array) -> pa.Array:
-        blocks = _cut(pa.RecordBatch.from_struct_array(rows), BLOCK_BYTES)
+    def over_blocks(batch: pa.Array) -> pa.Array:
+        blocks = _cut(pa.RecordBatch.from_struct_array(batch), BLOCK_BYTES)
         column = pa.concat_arrays([compute(block) for block in blocks])
         release_memory()
         return column
 
+    _bound_batches(rows)
     inputs = F.struct(F.expr("coalesce(text, '')").alias("text"), *others)
     return F.arrow_udf(over_blocks, result_type)(inputs)
 
@@ -68,9 +76,16 @@ def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def _bound_batches(rows: DataFrame) -> None:
+    """Lower Spark's default of 64 MB a batch, of which a task keeps several copies off the heap."""
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def _cut(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Slices that hold at most ``block_bytes`` of text plus one document."""
-    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // block_bytes, prepend=-1))
+    offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+    starts = np.flatnonzero(np.diff(offsets // block_bytes, prepend=-1))
     for start, stop in pairwise([*starts, len(batch)]):
         yield batch.slice(start, stop - start)

@@ -61,7 +61,7 @@ def fit(
     """
     categories = f"{_categories(metadata)} AS categories"
     sample = training_sample(docs, labels, "quality", max_training_rows, categories)
-    features = block_column(feature_rows, _ROW_TYPE, F.col("categories")).alias("features")
+    features = block_column(sample, feature_rows, _ROW_TYPE, F.col("categories")).alias("features")
     examples = sample.select(F.xxhash64("text").alias("order"), "label", features).toArrow()
     examples = examples.sort_by("order")
     rows, targets = examples["features"].combine_chunks(), examples["label"].to_numpy()
@@ -71,14 +71,14 @@ def fit(
 
 def with_score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Set the column ``name`` to the probability of good quality. Others pass through."""
-    return docs.withColumn(name, _score(model))
+    return docs.withColumn(name, _score(docs, model))
 
 
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score at least ``threshold``, unchanged."""
-    return docs.where(_score(model) >= threshold)
+    return docs.where(_score(docs, model) >= threshold)
 
 
 def feature_rows(block: pa.RecordBatch) -> pa.ListArray:
@@ -127,13 +127,14 @@ def structure_statistics(texts: pa.Array, words: Words) -> np.ndarray:
     )
 
 
-def _score(model: QualityModel) -> Column:
+def _score(docs: DataFrame, model: QualityModel) -> Column:
     machine = model.machine
 
     def score(block: pa.RecordBatch) -> pa.Array:
         return pa.array(machine.probabilities(feature_rows(block)))
 
-    return block_column(score, "double", F.expr(_categories(model.metadata)).alias("categories"))
+    categories = F.expr(_categories(model.metadata)).alias("categories")
+    return block_column(docs, score, "double", categories)
 
 
 def _categories(metadata: Sequence[str]) -> str:

@@ -78,7 +78,7 @@ def fit(
         return ToxicityModel(base_rate)
 
     lexicon, *out_of_fold = _learn_lexicons(sample, base_rate, max_terms)
-    features = _features(out_of_fold, F.col("fold")).alias("features")
+    features = _features(sample, out_of_fold, F.col("fold")).alias("features")
     # A few numbers per example are too little work to spread, and a fixed order fixes the trees.
     examples = sample.select("example", "fold", "label", features).repartition(1)
     examples = materialize(examples.sortWithinPartitions("example"))
@@ -105,7 +105,7 @@ def with_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> Da
     if model.trees is None:
         return docs.withColumn(name, F.lit(model.base_rate))
     features, vote, score = (unused_name(docs, stem) for stem in ("features", "vote", "calibrated"))
-    described = docs.withColumn(features, _features([model.lexicon], F.lit(0)))
+    described = docs.withColumn(features, _features(docs, [model.lexicon], F.lit(0)))
     calibration = model.calibration.copy().setFeaturesCol(vote).setPredictionCol(score)
     scored = calibration.transform(_with_vote(described, model.trees, features, vote))
     return scored.drop(*{features, vote, name} - {score}).withColumnRenamed(score, name)
@@ -126,7 +126,7 @@ def _with_vote(
     return voted.withColumn(vote, vector_to_array(F.col(vote))[1])
 
 
-def _features(lexicons: Sequence[Lexicon], choice: Column) -> Column:
+def _features(docs: DataFrame, lexicons: Sequence[Lexicon], choice: Column) -> Column:
     """The feature vector of each text under the lexicon that ``choice`` numbers."""
 
     def describe(block: pa.RecordBatch) -> pa.Array:
@@ -139,7 +139,7 @@ def _features(lexicons: Sequence[Lexicon], choice: Column) -> Column:
         matrix = matrix[np.argsort(np.argsort(choices, kind="stable"))]
         return pa.ListArray.from_arrays(np.arange(len(block) + 1) * matrix.shape[1], matrix.ravel())
 
-    return array_to_vector(block_column(describe, "array<double>", choice.alias("choice")))
+    return array_to_vector(block_column(docs, describe, "array<double>", choice.alias("choice")))
 
 
 def _learn_lexicons(sample: DataFrame, base_rate: float, max_terms: int) -> list[Lexicon]:
