@@ -1,7 +1,7 @@
 """The collection job: from stored board responses to the event log, snapshots and per-run marts."""
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from hirelake.schemas import LAKE_TABLES, MARTS
 from hirelake.session import materialize, spread, together
 from hirelake.sources.posting_files import read_postings
 from hirelake.storage import event_log, files
-from hirelake.storage.partitioned import PartitionedTables
+from hirelake.storage.partitioned import GroupedTables, PartitionedTables
 
 _BOARD_RUN = ["run_id", "source"]
 
@@ -130,44 +130,53 @@ def set_aside_responses(responses: Mapping[str, DataFrame], output: str, part: s
     files.write_tables(unusable, f"{output}/set_aside")
 
 
-def open_run_marts(spark: SparkSession, output: str) -> PartitionedTables:
-    """Each run's refined ``postings`` and its three marts, all partitioned by ``run_id``."""
-    return PartitionedTables(
+def open_run_marts(spark: SparkSession, output: str) -> GroupedTables:
+    """Each run's refined ``postings`` and its three marts, all in hash buckets of ``run_id``.
+
+    Runs are many and mostly small, so a folder for each would cost far more than its rows do.
+    """
+    schemas = {"postings": LAKE_TABLES["postings"], **MARTS}
+    tables = PartitionedTables(
         spark,
-        f"{output}/runs",
-        column="run_id",
+        f"{output}/run_marts",
+        column="bucket",
         main="postings",
-        schemas={"postings": LAKE_TABLES["postings"], **MARTS},
-        derived={name: partial(build, by=["run_id"]) for name, build in marts.OF_POSTINGS.items()},
+        schemas={name: f"{schema}, run_id bigint" for name, schema in schemas.items()},
+        derived={name: partial(_per_run, build) for name, build in marts.OF_POSTINGS.items()},
     )
+    return GroupedTables("run_id", tables)
 
 
-def refresh_new_runs(stored: StoredResponses, rules: Rules, output: str) -> PartitionedTables:
+def refresh_new_runs(stored: StoredResponses, rules: Rules, output: str) -> GroupedTables:
     """Collect and ``refresh_runs`` only the runs that have no marts under ``output`` yet."""
-    tables = open_run_marts(stored.url_lists.sparkSession, output)
-    tables.finish_pending()
-    if tables.exist():
-        done = tables.read("role_ai_penetration")
+    run_marts = open_run_marts(stored.url_lists.sparkSession, output)
+    run_marts.tables.finish_pending()
+    if run_marts.tables.exist():
+        done = run_marts.read("role_ai_penetration")
         stored = stored.of_runs(stored.board_runs(BOARDS).join(done, "run_id", "anti"))
     return refresh_runs(gather(stored, output), rules, output)
 
 
-def refresh_runs(postings: DataFrame, rules: Rules, output: str) -> PartitionedTables:
-    """Store the given runs' snapshots and replace their marts, leaving all other runs alone.
+def refresh_runs(postings: DataFrame, rules: Rules, output: str) -> GroupedTables:
+    """Store the given runs' snapshots and replace their marts. All other runs keep their rows.
 
     A snapshot is counted exactly as it was collected, repeats included.
     """
     spark = postings.sparkSession
     number = max(files.numbered_in(spark, f"{output}/snapshots", "delivery-"), default=0) + 1
     name = f"snapshots/delivery-{number}"
-    files.write_json(postings, output, name)
+    n_postings = files.write_json(postings, output, name)
     snapshots = validation.with_status(spread(read_postings(spark, f"{output}/{name}", "lines")))
     refined = normalize.refine(validation.accepted(snapshots, "run_id"), rules)
 
-    tables = open_run_marts(spark, output)
-    run_ids = postings.agg(F.collect_set("run_id")).first()[0]
-    tables.overwrite(normalize.nested(refined, "run_id").hint("rebalance", "run_id"), run_ids)
-    return tables
+    run_marts = open_run_marts(spark, output)
+    run_ids = materialize(postings.select("run_id").distinct())
+    run_marts.replace_keys(run_ids, normalize.nested(refined, "run_id"), n_postings)
+    return run_marts
+
+
+def _per_run(build: Callable[..., DataFrame], postings: DataFrame) -> DataFrame:
+    return build(postings, by=["bucket", "run_id"]).hint("rebalance", "bucket")
 
 
 def _of_newest_run(rows: DataFrame) -> DataFrame:

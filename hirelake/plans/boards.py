@@ -10,6 +10,7 @@ from hirelake.functions.sqltext import constant, sql
 from hirelake.jobs import collect
 from hirelake.operators.validation import POSTING_ID
 from hirelake.plans.corpus import Corpus
+from hirelake.schemas import MARTS
 from hirelake.session import fresh_folder, together
 from hirelake.sources.tables import read_table
 
@@ -161,7 +162,7 @@ def collect_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
         LEFT JOIN (SELECT run_id, role, count(*) AS n_skills
                    FROM $role_skill_demand GROUP BY ALL) USING (run_id, role)
         """,
-        **{name: tables.read(name) for name in tables.derived},
+        **{name: tables.read(name) for name in MARTS},
     )
 
 

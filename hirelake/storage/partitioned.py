@@ -12,7 +12,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.skew import fits_broadcast
+from hirelake.functions.sqltext import listed
+from hirelake.operators.skew import attach, fits_broadcast
 from hirelake.session import together
 from hirelake.storage import files
 
@@ -148,23 +149,35 @@ class KeyedTables:
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace everything that is stored for the keys of the materialized ``rows``."""
-        n_buckets, n_rows, main = self._n_buckets(), rows.count(), self.tables.main
+        self.replace_keys(rows, rows, rows.count())
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, about: int) -> None:
+        """Make ``rows``, at most ``about`` so many, all that is stored for materialized ``keys``.
+
+        A key that has none of the rows loses what it had.
+        """
+        n_buckets, main = self._n_buckets(), self.tables.main
         if not self.tables.exist():
-            self.replace(rows, n_rows)
-        elif n_rows:
-            buckets, keys = self._buckets_of(rows, n_buckets), self._key_list(rows)
+            self.replace(rows, about)
+        elif buckets := self._buckets_of(keys, n_buckets):
             touched = self.tables.read(main, buckets)
-            per_bucket = (touched.count() + n_rows) // len(buckets)
+            per_bucket = (touched.count() + about) // len(buckets)
             if per_bucket > 2 * self._bucket_rows():
-                kept = self.read(main).join(keys, self.key, "anti")
+                kept = self._without(self.read(main), keys)
                 self.replace(rows.unionByName(kept), per_bucket * n_buckets)
             else:
-                kept = touched.join(keys, self.key, "anti")
+                kept = self._without(touched, keys)
                 self.tables.overwrite(self._in_buckets(rows, n_buckets).unionByName(kept), buckets)
 
+    def _without(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        return stored.join(self._key_list(keys), self.key, "anti")
+
     def _n_buckets(self) -> int:
         """The number of buckets, once any change that was cut short has been completed."""
         self.tables.finish_pending()
+        return self._marked_buckets()
+
+    def _marked_buckets(self) -> int:
         marked = files.numbered_in(self.tables.spark, self.tables.folder, _BUCKETS)
         return max(marked, default=MIN_BUCKETS)
 
@@ -183,3 +196,22 @@ class KeyedTables:
     def _key_list(self, rows: DataFrame) -> DataFrame:
         keys = rows.select(self.key)
         return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
+class GroupedTables(KeyedTables):
+    """Keyed tables in which any number of main rows share one bigint ``key``.
+
+    Folders and files grow in number with the rows, however small the groups are.
+    """
+
+    def read(self, name: str, keys: Collection[int] | None = None) -> DataFrame:
+        """A table's current rows, or those of some keys, for which no other bucket is read."""
+        if keys is None:
+            return super().read(name)
+        wanted = self.tables.spark.createDataFrame(zip(keys), f"{self.key} bigint")
+        stored = self.tables.read(name, self._buckets_of(wanted, self._marked_buckets()))
+        return stored.where(F.col(self.key).isin(*keys)).drop(self.tables.column)
+
+    def _without(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        whole_row = f"struct({listed(*stored.columns)})"
+        return attach(stored, keys.select(self.key), [self.key], whole_row, "anti")

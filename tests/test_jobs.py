@@ -13,7 +13,7 @@ from hirelake.plans import boards, serving, skills
 from hirelake.schemas import MARTS, POSTING_FIELDS
 from hirelake.sources import event_log
 from hirelake.sources.posting_files import read_postings
-from hirelake.storage import files
+from hirelake.storage import files, partitioned
 from hirelake.storage.lake import open_lake
 from hirelake.storage.marts import MartStore
 from hirelake.vocabulary.resolvers import replay_resolver
@@ -293,3 +293,39 @@ def test_reprocessing_a_run_replaces_only_its_marts(odd, rules, tmp_path):
     assert again == {"role_ai_penetration": [("other",)], "ai_premium": [], "role_skill_demand": []}
     collect.refresh_new_runs(odd.responses(), rules, str(tmp_path))
     assert rows(tables.read("role_ai_penetration", [2]), "role") == [("other",)]
+
+
+def postings_of_runs(spark, run_ids, each=1, **fields):
+    """Made-up raw postings, ``each`` so many in every run."""
+    given = {"source": "104", "jd_text": "Loom, kiln", "salary_raw": "月薪 50,000"} | fields
+    values = tuple(({"source_job_id": "1"} | given).get(name) for name in POSTING_FIELDS)
+    schema = ", ".join(["run_id bigint", *(f"{name} string" for name in POSTING_FIELDS)])
+    return spark.createDataFrame([(run_id, *values) for run_id in run_ids] * each, schema)
+
+
+def test_many_small_runs_share_a_few_files(spark, rules, tmp_path):
+    run_ids = [number * 10**9 for number in range(-5, 115)]
+    tables = collect.refresh_runs(postings_of_runs(spark, run_ids, 2), rules, str(tmp_path))
+
+    counted = rows(tables.read("role_ai_penetration"), "run_id", "n_postings")
+    assert sorted(counted) == [(run_id, 2) for run_id in run_ids]
+    assert len(list(tmp_path.rglob("*.parquet"))) <= (1 + len(MARTS)) * partitioned.MIN_BUCKETS
+
+
+def test_runs_stored_beside_a_reprocessed_one_keep_their_rows(either_spark, rules, tmp_path):
+    def refresh_runs(run_ids, each, **fields):
+        postings = postings_of_runs(either_spark, run_ids, each, **fields)
+        return collect.refresh_runs(postings, rules, str(tmp_path))
+
+    def others():
+        return [rows(tables.read(name).where("run_id > 19")) for name in ("postings", *MARTS)]
+
+    tables = refresh_runs(range(60), 8)
+    before = others()
+    refresh_runs(range(20), 3)
+    refresh_runs([7], 1, source="no such board")
+
+    assert others() == before
+    counted = rows(tables.read("role_ai_penetration", [6, 7, 20, 99]), "run_id", "n_postings")
+    assert sorted(counted) == [(6, 3), (20, 8)]
+    assert rows(tables.read("role_skill_demand", [7])) == rows(tables.read("postings", [])) == []
