@@ -5,19 +5,23 @@ Employers list unknown skills in the same slots as known ones: after 熟悉 or "
 Chinese prose, and a phrase is skill-like if its neighbours vary the way a known skill's do.
 """
 
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from hirelake.functions.sqltext import literal, sql
-from hirelake.functions.text import HAN
+from hirelake.functions.sqltext import sql
 from hirelake.operators.skew import attach
 from hirelake.operators.taxonomy import Rules
 from hirelake.session import materialize
+from hirelake.vocabulary import token_blocks
 from hirelake.vocabulary.coverage import with_gaps
 from hirelake.vocabulary.resolvers import Resolver
 
-_LATIN_TAIL = r"[a-z0-9+#]*+(?:[.\-][a-z0-9+#]++)*+"
-# A Latin word or any other single character, with the blank before it.
-_TOKEN = literal(f"( ?+(?:[a-z0-9]{_LATIN_TAIL}|[^ ]))")
+cloudpickle.register_pickle_by_value(token_blocks)
+
+# How much text shares a vocabulary. This bounds a task's working memory and changes no result.
+BLOCK_BYTES = 1 << 19
 
 
 def discover_skill_phrases(
@@ -39,8 +43,8 @@ def discover_skill_phrases(
     known skills' neighbouring tokens, on its weaker side. A phrase that ``resolver`` recognises
     is a ``synonym`` of ``skill_id``; any other is a ``new_skill``.
     """
-    gaps = materialize(_tokenized_gaps(postings, rules))
-    slots = _filled_slots(gaps, materialize(_border_tokens(gaps)), max_words, max_characters)
+    blocks = materialize(_tokenized_gaps(postings, rules))
+    slots = _filled_slots(blocks, materialize(_border_tokens(blocks)), max_words, max_characters)
     scored = _scored(slots)
     likely = materialize(scored.where(f"n_postings >= {min_postings:d} AND score >= {min_score}"))
     return likely.join(resolver(likely.select("surface")), "surface", "left").selectExpr(
@@ -53,28 +57,25 @@ def discover_skill_phrases(
 
 
 def _tokenized_gaps(postings: DataFrame, rules: Rules) -> DataFrame:
-    """The ``tokens`` of each stretch between mentions, and on which sides it has a mention."""
-    gaps = with_gaps(postings, rules).selectExpr("posting_id", "explode_outer(gaps) AS gap")
-    # A gap's edge is a mention's outermost character, or a line feed at the ends of the text.
-    inner = "substr(gap, 1 + int(follows), length(gap) - int(follows) - int(precedes))"
-    plain = rf"regexp_replace(regexp_replace({inner}, '\\R', '\n'), '\\h+', ' ')"
-    return gaps.selectExpr(
-        "posting_id",
-        r"NOT startswith(gap, '\n') AS follows",
-        r"NOT endswith(gap, '\n') AS precedes",
-        f"regexp_extract_all({plain}, {_TOKEN}) AS tokens",
-    )
+    """The tokens of all stretches between mentions, in numbered blocks of whole postings."""
+    gaps = with_gaps(postings, rules).select("posting_id", "gaps")
+    schema = f"""posting_ids array<{dict(gaps.dtypes)["posting_id"]}>, tokens array<string>,
+        posting_ends array<int>, gap_offsets array<int>,
+        n array<int>, n_opening array<int>, n_closing array<int>, codes binary"""
+    blocks = gaps.mapInArrow(partial(token_blocks.encode, block_bytes=BLOCK_BYTES), schema)
+    return blocks.selectExpr("monotonically_increasing_id() AS block", "*")
 
 
-def _border_tokens(gaps: DataFrame) -> DataFrame:
+def _border_tokens(blocks: DataFrame) -> DataFrame:
     """Each token beside a known mention: its shares of ``opening``, ``closing`` and all places."""
     counts = sql(
         """
-        SELECT ltrim(token) AS token, count(*) AS n, count_if(follows AND place = 0) AS n_closing,
-               count_if(precedes AND place = size(tokens) - 1) AS n_opening
-        FROM $gaps LATERAL VIEW posexplode(tokens) AS place, token GROUP BY 1
+        SELECT ltrim(used.tokens) AS token, sum(used.n) AS n, sum(used.n_closing) AS n_closing,
+               sum(used.n_opening) AS n_opening
+        FROM $blocks LATERAL VIEW inline(arrays_zip(tokens, n, n_opening, n_closing)) used
+        GROUP BY 1
         """,
-        gaps=gaps,
+        blocks=blocks,
     )
     return sql(
         """
@@ -87,39 +88,43 @@ def _border_tokens(gaps: DataFrame) -> DataFrame:
     )
 
 
+def _with_borders(blocks: DataFrame, borders: DataFrame) -> DataFrame:
+    """Give each block the ``borders`` among its tokens. A share of 0 opens or closes nothing."""
+    used = blocks.selectExpr("block", "posexplode(tokens) AS (code, token)")
+    used = used.selectExpr("block", "code", "ltrim(token) AS token")
+    return sql(
+        """
+        WITH known AS (
+            SELECT block, collect_list((code, coalesce(opening, 0) AS opening,
+                                        IF(closing > overall, closing, 0) AS closing)) AS borders
+            FROM $used GROUP BY block)
+        SELECT /*+ SHUFFLE_HASH(known) */
+               posting_ids, posting_ends, gap_offsets, tokens, codes, borders
+        FROM $blocks JOIN known USING (block)
+        """,
+        blocks=blocks,
+        used=attach(used, borders, ["token"], "block", "inner"),
+    )
+
+
 def _filled_slots(
-    gaps: DataFrame, borders: DataFrame, max_words: int, max_characters: int
+    blocks: DataFrame, borders: DataFrame, max_words: int, max_characters: int
 ) -> DataFrame:
     """Every phrase from an opening to the next closing token, once per posting, with both."""
-    openers = borders.where("opening > 0").selectExpr("token AS opener", "opening")
-    closers = borders.where("closing > overall").selectExpr("token AS closer", "closing")
-    starts = gaps.selectExpr("*", "posexplode(tokens) AS (place, token)").selectExpr(
-        "posting_id",
-        "ltrim(token) AS opener",
-        f"slice(tokens, place + 2, {max(max_words, max_characters) + 1:d}) AS ahead",
-    )
-    opened = attach(starts, openers, ["opener"], "posting_id", "inner")
-    ends = opened.selectExpr("*", "posexplode(ahead) AS (size, token)").where("size > 0")
-    ends = ends.selectExpr("*", "ltrim(token) AS closer")
-
-    word, character = f"[a-z]{_LATIN_TAIL}", f"[{HAN}]"
-    latin = f"{word}(?: {word}){{0,{max_words - 1:d}}}"
-    han = f"{character}(?: ?{character}){{1,{max_characters - 1:d}}}"
+    fill = partial(token_blocks.fill_slots, max_words=max_words, max_characters=max_characters)
+    schema = f"""posting_id {blocks.schema["posting_ids"].dataType.elementType.simpleString()},
+        surface string, opener string, opening double, closer string, closing double"""
+    # With hashes in place of the tokens, Spark groups these rows without sorting them.
     return sql(
-        f"""
-        WITH closed AS (
-            SELECT *, ltrim(array_join(slice(ahead, 1, size), '')) AS surface,
-                   array(('open' AS side, opener AS token, opening AS share),
-                         ('close' AS side, closer AS token, closing AS share)) AS neighbours
-            FROM $ends),
-        shortest AS (
-            SELECT posting_id, min(surface) AS surface, min_by(neighbours, size) AS neighbours
-            FROM closed WHERE surface RLIKE {literal(rf"\A(?:{latin}|{han})\z")}
-            GROUP BY posting_id, xxhash64(opener, ahead))
-        SELECT surface, min_by(neighbours, xxhash64(posting_id, neighbours.token)) AS neighbours
-        FROM shortest GROUP BY surface, posting_id
+        """
+        SELECT surface, array(
+            ('open' AS side, min_by(xxhash64(opener), lot) AS token, min_by(opening, lot) AS share),
+            ('close' AS side, min_by(xxhash64(closer), lot) AS token, min_by(closing, lot) AS share)
+        ) AS neighbours
+        FROM (SELECT *, xxhash64(posting_id, opener, closer) AS lot FROM $slots)
+        GROUP BY surface, posting_id
         """,
-        ends=attach(ends, closers, ["closer"], "posting_id", "inner"),
+        slots=_with_borders(blocks, borders).mapInArrow(fill, schema),
     )
 
 

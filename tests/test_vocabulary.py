@@ -2,17 +2,22 @@
 
 import json
 import random
+import re
 from dataclasses import replace
 from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 
 from hirelake.collection import board104
 from hirelake.jobs import tags as tag_jobs
 from hirelake.plans import audits
 from hirelake.plans.corpus import Corpus
 from hirelake.storage import files
-from hirelake.vocabulary import phrases, tags
+from hirelake.vocabulary import phrases, tags, token_blocks
 from hirelake.vocabulary.resolvers import model_resolver, spelling_resolver
-from tests.support import expected, rows
+from tests.support import expected, rows, shuffled_rows
 
 
 def spellings(spark, surfaces):
@@ -142,6 +147,61 @@ def test_a_phrase_is_found_in_slots_that_are_all_uncommon(spark, odd, rules):
     assert rows(found, "phrase", "n_postings") == [("slow salt glaze firing", 240)]
 
 
+def phrases_in(spark, odd, rules, texts, **options):
+    """All phrases of the given pairs of posting id and text, whatever their count and score."""
+    postings = spark.createDataFrame(texts, "posting_id string, jd_text string")
+    postings = postings.selectExpr("*", "'' AS title")
+    resolver = spelling_resolver(Corpus(spark, odd.folder).taxonomy())
+    found = phrases.discover_skill_phrases(postings, rules, resolver, 1, 0.0, **options)
+    return rows(found, "phrase", "n_postings", "score")
+
+
+def test_phrase_discovery_shuffles_no_row_per_token(strained_spark, odd, rules):
+    filler = " and so on," * 200
+    texts = [
+        (f"{name} {number}", f"before{number} {name} after{number}{filler}")
+        for number in range(20)
+        for name in ("Loom", "salt glaze")
+    ]
+    with shuffled_rows(strained_spark) as counts:
+        found = phrases_in(strained_spark, odd, rules, texts)
+    assert found == [("salt glaze", 20, 1.0)]
+    assert max(counts) < len(filler.split())
+
+
+def test_phrases_keep_to_their_script_length_and_gap(spark, odd, rules, monkeypatch):
+    names = ["Loom", "c++ x.y", "a b c", "釉 藥", "釉藥調", "釉藥調配", "釉", "釉 x", "3d", "a kiln b"]
+    texts = [(name, f"({name})") for name in names]
+    texts += [("open", "(cut"), ("shut", ")"), ("blank", ""), ("missing", None)]
+    texts += [(None, "(twice) (twice)")] * 2
+    found = partial(phrases_in, spark, odd, rules, max_words=2, max_characters=3)
+
+    in_shared_blocks = found(texts)
+    wanted = {"c++ x.y": 1, "釉 藥": 1, "釉藥調": 1, "twice": 1, "a": 1, "b c": 1}
+    assert {phrase: n_postings for phrase, n_postings, _ in in_shared_blocks} == wanted
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 1)
+    assert found(texts) == in_shared_blocks
+    assert found([]) == []
+
+
+def test_blocks_hold_each_word_or_other_character_with_its_blank():
+    # Random characters, made up to meet every rule of words, blanks and line breaks.
+    pick, letters = random.Random(4), "az09++##..--  \t\xa0\u3000\r\n\x85\u2028\0é釉🎉"
+    texts = ["".join(pick.choices(letters, k=pick.randrange(12))) for _ in range(5000)]
+    postings = pa.record_batch({"posting_id": texts, "gaps": [[f"<{text}>"] for text in texts]})
+
+    found = []
+    for batch in token_blocks.encode([postings], block_bytes=20_000):
+        (block,) = batch.to_pylist()
+        codes = np.frombuffer(block["codes"], np.min_scalar_type(len(block["tokens"])))
+        tokens = [block["tokens"][code] for code in codes]
+        found += [tokens[start:end] for start, end in pairwise(block["gap_offsets"])]
+
+    token = re.compile(r" ?(?:[a-z0-9][a-z0-9+#]*(?:[.-][a-z0-9+#]+)*|[^ ])")
+    lines = (re.sub("\r\n|[\r\x85\u2028]", "\n", text) for text in texts)
+    assert found == [token.findall(re.sub("[ \t\xa0\u3000]+", " ", text)) for text in lines]
+
+
 def test_skills_taken_out_of_the_dictionary_are_found_again(spark, data_dir):
     corpus = Corpus(spark, f"{data_dir}/sf0.01")
     rules = corpus.skill_rules()
